@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can write to."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,17 +10,20 @@ class SharedPath:
     """A path on HDFS, an object store or the local disk, reached through Spark's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
-        self._location = self._path.toString()
 
     def __str__(self) -> str:
-        return self._location
+        return self._path.toString()
+
+    def __add__(self, suffix: str) -> "SharedPath":
+        longer = copy.copy(self)
+        longer._path = self._path.suffix(suffix)
+        return longer
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
+        return self + f"/{name}"
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -47,7 +51,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all. An existing file is an error."""
-        draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.tmp")
+        draft = self + f".{uuid.uuid4().hex}.tmp"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())

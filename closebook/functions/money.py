@@ -14,7 +14,8 @@ MILLION = 1_000_000
 def parse_amount(text: Column) -> Column:
     """A plain or comma-grouped amount as money; null for anything else, so that it can be reported."""
     digits = F.replace(strip(text), F.lit(","), F.lit(""))
-    return F.when(matches(digits, r"[+-]?[0-9]{1,18}(?:\.[0-9]{1,2})?"), digits.try_cast(MONEY))
+    bare_integer = F.when(matches(text, "-?[0-9]{1,18}"), text.cast("bigint").cast(MONEY))
+    return bare_integer.when(matches(digits, r"[+-]?[0-9]{1,18}(?:\.[0-9]{1,2})?"), digits.cast(MONEY))
 
 
 def or_zero(amount: Column | str) -> Column:

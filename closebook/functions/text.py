@@ -1,5 +1,10 @@
-"""Normalisation of hand-typed names and codes."""
+"""Normalisation of hand-typed names and codes.
 
+Most values are typed correctly, so the keys first test whether there is anything to clean. That one
+test costs a fraction of the cleaning, which would otherwise be most of the work of a ledger load.
+"""
+
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -36,16 +41,17 @@ def title_case(text: Column) -> Column:
 
 def account_key(name: Column, acronyms: Sequence[str] = ACCOUNT_ACRONYMS) -> Column:
     """The spelling of an account name on which ledger, budget and chart are joined."""
-    key = title_case(strip(name))
+    key, word = title_case(strip(name)), "[A-Z][a-z]*+"
     for acronym in acronyms:
         key = F.replace(key, F.lit(acronym.title()), F.lit(acronym))
-    return key
+        word = f"(?:{re.escape(acronym)}|(?!{re.escape(acronym.title())}){word})"
+    return F.when(matches(name, f"{word}(?:[ &,/-]++{word})*+"), name).otherwise(key)
 
 
 def cost_center_key(code: Column) -> Column:
     """A ledger's cost center code: trimmed, `ST-7` padded to `ST-07`, and UNASSIGNED if blank."""
     padded = F.regexp_replace(strip(code), r"\AST-([0-9])\z", "ST-0$1")
-    return F.when(padded != "", padded).otherwise(UNASSIGNED)
+    return F.when(matches(code, "[A-Z]++(?:-[0-9]{2,})?"), code).when(padded != "", padded).otherwise(UNASSIGNED)
 
 
 def position_in(value: Column, choices: Sequence[str]) -> Column:

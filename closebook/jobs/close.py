@@ -16,6 +16,7 @@ from closebook.operators.facts import dated, slice_facts
 from closebook.operators.payloads import build_payloads, flatten_payloads
 from closebook.operators.quality import warehouse_checks
 from closebook.operators.report import variance_report
+from closebook.scaling.frames import one_row
 from closebook.schemas import Schema, conform
 from closebook.sources.inputs import input_path, read_inputs
 from closebook.sources.payloads import PAYLOADS, write_payloads
@@ -75,21 +76,16 @@ def verify_drafts(docs: DataFrame, payloads: DataFrame, store: TableStore) -> Da
 
 
 def _summary(store: TableStore, period: str) -> DataFrame:
-    def count(table: str, condition: str = "true"):
-        return store.read(table).agg(F.count_if(F.expr(condition))).scalar()
-
-    loaded = store.read(CHECKPOINT_TABLE).withColumnRenamed("latest_period", "period")
-    payload = flatten_payloads(slice_facts(store.read(PAYLOADS), period))
-    summary = loaded.join(payload, "period", "left").withColumns(
-        {
-            "checks_failed": count(QUALITY_REPORT, "NOT passed"),
-            "report_rows": count(VARIANCE_REPORT),
-            "worst_store": F.get("top_store_misses", 0)["store"],
-            "commentaries_checked": count(VERDICTS),
-            "commentaries_rejected": count(VERDICTS, "NOT passed"),
-        }
+    summary = one_row(
+        store.read(CHECKPOINT_TABLE).select("actual_rows", "duplicates_removed"),
+        store.read(QUALITY_REPORT).selectExpr("count_if(NOT passed) AS checks_failed", "every(passed) AS released"),
+        store.read(VARIANCE_REPORT).selectExpr("count(*) AS report_rows"),
+        flatten_payloads(slice_facts(store.read(PAYLOADS), period)),
+        store.read(VERDICTS).selectExpr(
+            "count(*) AS commentaries_checked", "count_if(NOT passed) AS commentaries_rejected"
+        ),
     )
-    return conform(summary.withColumn("released", F.col("checks_failed") == 0), CLOSE_SUMMARY)
+    return conform(summary.withColumn("worst_store", F.get("top_store_misses", 0)["store"]), CLOSE_SUMMARY)
 
 
 def run_close(input_dir: str, store: TableStore, period: str) -> DataFrame:

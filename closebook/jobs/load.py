@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.text import fingerprint
-from closebook.operators.cleaning import budget_cells, content_columns, convert_ledger, dedup_ledger, parse_posting_dates
+from closebook.jobs.ingest import ingest_workbooks, screen_ledger_files
+from closebook.operators.cleaning import (
+    budget_cells,
+    content_columns,
+    convert_ledger,
+    dedup_ledger,
+    parse_posting_dates,
+)
 from closebook.operators.dimensions import Warehouse, build_dim_account
-from closebook.operators.facts import build_fact, map_and_sign, remap_fact, slice_facts
+from closebook.operators.facts import build_fact, map_and_sign, remap_fact
 from closebook.operators.load_audit import load_profile
 from closebook.operators.quality import check_latest_period, enforce
 from closebook.operators.star import restatement_moves
 from closebook.operators.upserts import BUDGET_KEY, budget_revisions, last_change_wins, latest_store_rows
-from closebook.jobs.ingest import ingest_workbooks, screen_ledger_files
 from closebook.rules import ACTUAL
-from closebook.scaling.frames import side_by_side
+from closebook.scaling.frames import one_row, side_by_side
 from closebook.schemas import CHART_OF_ACCOUNTS, FACT, MONEY_TOTAL, Schema, conform, ddl
 from closebook.sources import workbooks
 from closebook.sources.inputs import read_inputs
@@ -53,8 +59,8 @@ ACTUAL_LINES: Schema = {
 
 def _checkpoint(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
     counted = {"raw": ledger, **{name: df for name, df in warehouse._asdict().items() if name.startswith("dim_")}}
-    sizes = {f"{name}_rows": df.agg(F.count("*")).scalar() for name, df in counted.items()}
-    profile = load_profile(warehouse.fact_pnl).withColumns(sizes)
+    sizes = (df.selectExpr(f"count(*) AS {name}_rows") for name, df in counted.items())
+    profile = one_row(load_profile(warehouse.fact_pnl), *sizes)
     return conform(profile.withColumn("duplicates_removed", F.col("raw_rows") - F.col("actual_rows")), CHECKPOINT)
 
 
@@ -66,11 +72,8 @@ def load_warehouse(input_dir: str, store: TableStore, close_period: str) -> Data
     ledger, budget, chart, stores = read_inputs(store.spark, input_dir, *WAREHOUSE_INPUTS)
     with store.transaction():
         warehouse = write_warehouse(build_fact(ledger, budget_cells(budget), chart), chart, stores, store)
-        checkpoint, _ = side_by_side(
-            store.spark,
-            lambda: store.write(CHECKPOINT_TABLE, _checkpoint(ledger, warehouse)),
-            lambda: enforce(check_latest_period(slice_facts(warehouse.fact_pnl, scenario=ACTUAL), close_period)),
-        )
+        checkpoint = store.write(CHECKPOINT_TABLE, _checkpoint(ledger, warehouse))
+        enforce(check_latest_period(checkpoint.selectExpr("latest_period AS period"), close_period))
     return checkpoint
 
 
@@ -100,7 +103,8 @@ def _possible_copies(stored: DataFrame, ledger: DataFrame) -> DataFrame:
     The periods prune partitions, and the times skip the files of earlier increments by their statistics.
     """
     spans = ledger.groupBy("posting_date").agg(F.min("entered_at").alias("first"), F.max("entered_at").alias("last"))
-    periods, first, last = parse_posting_dates(spans).agg(F.collect_set("period"), F.min("first"), F.max("last")).first()
+    extent = parse_posting_dates(spans).agg(F.collect_set("period"), F.min("first"), F.max("last"))
+    periods, first, last = extent.first()
     entered = F.col("entered_at").between(*(F.lit(time and str(time)).cast("timestamp_ntz") for time in (first, last)))
     return stored.where((F.col("period").isin(periods) | F.col("period").isNull()) & entered)
 
@@ -128,4 +132,4 @@ def restate_chart(fact: DataFrame, chart: DataFrame, workbook_files: DataFrame,
         new_chart = workbooks.newest_chart(decoded) or chart
         restated = write_fact(remap_fact(fact, new_chart), store)
         store.write("dim_account", build_dim_account(new_chart, restated))
-    return restatement_moves(fact, new_chart)
+    return restatement_moves(restated, chart, new_chart)

@@ -30,7 +30,7 @@ def _category_curves(history: DataFrame) -> DataFrame:
     return points.groupBy("category").agg(F.map_from_entries(F.collect_list("point")).alias("curve"))
 
 
-def forecast_revenue(sales: DataFrame, origins: Sequence[str], horizon: int = 3, memory: float = 0.8) -> DataFrame:
+def forecast_revenue(sales: DataFrame, origins: Sequence[str], horizon: int = 3, memory: float = 0.5) -> DataFrame:
     """The next `horizon` months for each store and category that has revenue in an origin period.
 
     The level is the mean of the store's revenue over the category's curve, each month weighing `memory`

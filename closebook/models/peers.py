@@ -33,10 +33,12 @@ def peer_groups(ratios: DataFrame, groups: int = 4, starts: int = 3) -> DataFram
     if points.isEmpty():
         assigned = points.withColumn("prediction", F.lit(0))
     else:
-        fits = [KMeans(k=groups, seed=seed, initSteps=groups, maxIter=100, tol=1e-6).fit(points) for seed in range(starts)]
+        kmeans = KMeans(k=groups, initSteps=groups, maxIter=100, tol=1e-6)
+        fits = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
         best = min(fits, key=lambda fit: (-sum(map(bool, fit.summary.clusterSizes)), fit.summary.trainingCost))
         assigned = best.transform(points)
     members = assigned.select(*ratios.columns, (F.col("prediction") + 1).alias("peer_group"))
-    centres = members.groupBy("peer_group").agg(F.struct(*(F.avg(name).alias(name) for name in COST_RATIOS)).alias("mean"))
+    mean = F.struct(*(F.avg(name).alias(name) for name in COST_RATIOS))
+    centres = members.groupBy("peer_group").agg(mean.alias("mean"))
     distance = F.sqrt(sum((F.col(name) - F.col("mean")[name]) ** 2 for name in COST_RATIOS))
     return lookup(members, centres, ["peer_group"], "inner").withColumn("distance", distance).drop("mean")

@@ -43,7 +43,8 @@ SIDES: Cues = {"miss": ("cần ghé thăm", "kém nhất"), "beat": ("điểm s
 
 _STORE = rf"(?:ST|HQ)-[0-9]+|{UNASSIGNED}"
 _YEAR = r"(?:19|20)[0-9]{2}(?!\s*tri)"
-_FIGURE = r"[-+−]?[0-9]+(?:\.[0-9]{3})*+(?:,[0-9]+)?%?"
+_FIGURE = r"[-+−]?[0-9]+(?:[.,][0-9]+)*+%?"
+_VIETNAMESE_FIGURE = r"[-+−]?[0-9]+(?:\.[0-9]{3})*+(?:,[0-9]+)?%?"
 _SENTENCE_END = r"[.!?](?![0-9])|\n"
 
 
@@ -84,8 +85,8 @@ def _tokens(docs: DataFrame) -> DataFrame:
 def extract_claims(docs: DataFrame) -> DataFrame:
     """One row per figure, with the `metric`, `store` and `direction` that the text attaches to it.
 
-    The subject is the last one named in the sentence, else the next one, else that of an earlier sentence
-    if the figure has an aspect of its own. Other cues reach only as far as the next figure.
+    The subject is the last one named in the sentence, else the next one, else the text's current topic if
+    the figure has an aspect of its own. A text opens on revenue. Other cues reach only to the next figure.
     """
     in_text = Window.partitionBy("doc_id").orderBy("position")
     earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
@@ -101,7 +102,7 @@ def extract_claims(docs: DataFrame) -> DataFrame:
     named_subject = F.last("subject", ignorenulls=True)
     figures = numbered.withColumns(
         {
-            "topic": named_subject.over(in_text),
+            "topic": F.coalesce(named_subject.over(in_text), F.lit("revenue")),
             "subject": F.coalesce(named_subject.over(in_sentence), named_subject.over(ahead_in_sentence)),
             "side": F.last("side", ignorenulls=True).over(in_sentence),
             **{cue: F.last(cue, ignorenulls=True).over(lead_in) for cue in ("aspect", "direction", "store")},
@@ -118,10 +119,13 @@ def extract_claims(docs: DataFrame) -> DataFrame:
         .when(token.endswith("%"), F.concat(F.coalesce(subject, "topic"), F.lit("_var_pct")))
         .otherwise(F.concat(subject, F.lit("_"), side_quoted, F.lit("_m")))
     )
+    in_vietnamese = F.when(matches(token, _VIETNAMESE_FIGURE), F.translate(token, "−,.%", "-.")).cast("double")
+    in_english = F.translate(token, "−,%", "-").try_cast("double")
     written_sign = F.when(token.rlike("^[-−]"), "down").when(token.startswith("+"), "up")
     return figures.select(
         *("doc_id", "figure_no", "payload_id", "token"),
-        (F.translate(token, "−,.%", "-.").cast("double") + 0.0).alias("value"),
+        (F.coalesce(in_vietnamese, in_english) + 0.0).alias("value"),
+        in_english.alias("value_in_english"),
         metric.alias("metric"),
         F.when(aspect == "compared", F.concat(subject, F.lit("_var_m"))).alias("other_reading"),
         "store",
@@ -133,17 +137,17 @@ def extract_claims(docs: DataFrame) -> DataFrame:
 def check_claims(docs: DataFrame, payloads: DataFrame, tolerance: float = QUOTE_TOLERANCE) -> DataFrame:
     """One row per quoted figure, with the value `expected` of its metric and a `verdict`.
 
-    `payloads` are parsed and carry their `allowed` values. A true figure in the wrong place is
-    `wrong_metric`, `wrong_store` or `wrong_direction`. The other verdicts are `confirmed`, `no_payload`,
-    `unsupported` (nowhere in the payload) and `unattributed` (the text does not say what it is).
+    `payloads` are parsed and carry their `allowed` values. A true figure that misleads is `wrong_metric`,
+    `wrong_store`, `wrong_direction` or `wrong_notation` (English separators). The other verdicts are
+    `confirmed`, `no_payload`, `unsupported` (nowhere in the payload) and `unattributed` (the text does not
+    say what it is).
     """
     fields = {column: f"{section}.{field}" for section, names in SECTIONS.items() for field, column in names.items()}
     figures = F.map_from_arrays(F.lit(list(fields)), F.array(*(F.col(path).cast("double") for path in fields.values())))
     facts = payloads.select("payload_id", "readable", "allowed", figures.alias("figures"), *STORE_LISTS)
-    size = F.abs("value")
 
-    def agrees(expected: Column) -> Column:
-        return F.abs(size - F.abs(expected)) <= tolerance
+    def agrees(expected: Column, quoted: str = "value") -> Column:
+        return F.abs(F.abs(quoted) - F.abs(expected)) <= tolerance
 
     def listed(name: str) -> Column:
         return F.get(F.filter(name, lambda entry: entry["store"] == F.col("store")), 0)["var_m"]
@@ -165,8 +169,9 @@ def check_claims(docs: DataFrame, payloads: DataFrame, tolerance: float = QUOTE_
     verdict = (
         F.when(~F.col("readable").eqNullSafe(True), "no_payload")
         .when(agrees(expected) & contradicted, "wrong_direction")
-        .when(agrees(expected), "confirmed")
-        .when(~is_supported(size, F.col("allowed"), tolerance), "unsupported")
+        .when(agrees(expected) & matches(F.col("token"), _VIETNAMESE_FIGURE), "confirmed")
+        .when(agrees(expected, "value_in_english"), "wrong_notation")
+        .when(~is_supported(F.abs("value"), F.col("allowed"), tolerance), "unsupported")
         .when(F.col("store").isNotNull(), "wrong_store")
         .when(F.col("metric").isin(*fields), "wrong_metric")
         .otherwise("unattributed")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from closebook.functions.money import parse_amount
 from closebook.functions.periods import parse_date, period_from_label, period_of
-from closebook.functions.text import account_key, cost_center_key, strip
+from closebook.functions.text import account_key, cost_center_key
 from closebook.rules import ACCOUNT_ACRONYMS, POSTING_DATE_FORMATS
 from closebook.scaling.frames import computed_once
-from closebook.schemas import BUDGET_IDS, MONEY
+from closebook.schemas import BUDGET_IDS, MONEY, conform
 
 
 def parse_amounts(df: DataFrame, column: str = "amount_vnd") -> DataFrame:
@@ -38,7 +38,7 @@ def parse_posting_dates(
     df: DataFrame, column: str = "posting_date", formats: Sequence[str] = POSTING_DATE_FORMATS
 ) -> DataFrame:
     """Add `posting_day` and its `period`, read from text in any of the formats."""
-    dated = df.withColumn("posting_day", parse_date(strip(F.col(column)), formats))
+    dated = df.withColumn("posting_day", parse_date(F.col(column), formats))
     return dated.withColumn("period", period_of(F.col("posting_day")))
 
 
@@ -64,7 +64,7 @@ def dedup_ledger(ledger: DataFrame, id_column: str = "line_id") -> DataFrame:
     Raw values are compared, so lines that differ only in case or padding both stay. This is an aggregate
     and not a window, so a line that was delivered a billion times collapses before the shuffle.
     """
-    return count_copies(ledger, id_column).select(*ledger.columns)
+    return count_copies(ledger, id_column).drop("copies")
 
 
 def convert_ledger(ledger: DataFrame) -> DataFrame:
@@ -85,12 +85,12 @@ def clean_ledger(ledger: DataFrame) -> DataFrame:
 
 def unpivot_budget(wide: DataFrame, ids: Sequence[str] = tuple(BUDGET_IDS)) -> DataFrame:
     """One row with `period_label` and `amount` per cell outside the id columns, empty cells included."""
-    months = [F.col(f"`{name}`").cast(MONEY).alias(name) for name in wide.columns if name not in ids]
-    return wide.select(*ids, *months).unpivot(list(ids), None, "period_label", "amount")
+    typed = conform(wide, {name: "string" if name in ids else MONEY for name in wide.columns})
+    return typed.unpivot(list(ids), None, "period_label", "amount")
 
 
 def budget_cells(wide: DataFrame) -> DataFrame:
     """The budget sheet as `cost_center`, `account`, `period` and `amount`. Cost centers stay as typed."""
     named = computed_once(normalize_accounts(wide).drop("account_name"), ["account"])
     cells = parse_period_labels(unpivot_budget(named, ["cost_center", "account"]))
-    return cells.select("cost_center", "account", "period", "amount")
+    return computed_once(cells, ["period"]).select("cost_center", "account", "period", "amount")

@@ -97,10 +97,11 @@ def _derivable(suspects: DataFrame, permitted: DataFrame, tolerance: float) -> D
         .where(first >= 0)
         .withColumn("cell", F.explode(F.array(cell(size - first), cell(size + first))))
     )
+    nearby_cells = F.array_distinct(F.array(cell(second - 2 * tolerance), cell(second + 2 * tolerance)))
     offered = (
         permitted.select("payload_id", F.explode("allowed").alias("second"))
         .where(second >= 0)
-        .withColumn("cell", F.explode(F.array_distinct(F.array(cell(second - 2 * tolerance), cell(second + 2 * tolerance)))))
+        .withColumn("cell", F.explode(nearby_cells))
     )
     explains = (F.abs(size - (first + second)) <= tolerance) | (F.abs(size - F.abs(first - second)) <= tolerance)
     found = wanted.join(offered, ["payload_id", "cell"]).where((first != second) & explains)

@@ -1,14 +1,15 @@
 """What the load did to the ledger: rows removed, values it could not read and keys it could not map."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.measures import is_actual, is_budget, is_revenue
 from closebook.functions.money import total
-from closebook.functions.periods import periods_of_year
+from closebook.functions.periods import month_bit, periods_of_year
 from closebook.operators.cleaning import content_columns, convert_ledger, count_copies, dedup_ledger
-from closebook.operators.facts import apply_sign_convention, map_accounts, resolve_chart, slice_facts
+from closebook.operators.facts import apply_sign_convention, balances, map_accounts, resolve_chart, slice_facts
 from closebook.rules import UNASSIGNED, UNMAPPED
+from closebook.scaling.frames import one_row
 from closebook.scaling.joins import lookup
 from closebook.scaling.scratch import materialize
 
@@ -86,15 +87,13 @@ def budget_completeness(lines: DataFrame, cells: DataFrame, year: int) -> DataFr
     pair = ["cost_center", "account"]
     budgeted = cells.select(*pair, "period", "amount", F.lit(True).alias("is_cell"))
     posted = lines.select(*pair, "period", "amount", F.lit(False).alias("is_cell"))
-    # A set of months is kept as the bits of an integer, which aggregates without a second shuffle.
-    month_bit = F.expr("shiftleft(1, int(substring(period, 6, 2)) - 1)")
-    is_cell = F.col("is_cell")
+    is_cell, month = F.col("is_cell"), month_bit("period")
     pairs = slice_facts(budgeted.union(posted), year=year).dropna(subset=pair).groupBy(*pair).agg(
-        F.bit_or(F.when(is_cell, month_bit).otherwise(0)).alias("present"),
-        F.bit_or(F.when(is_cell & F.col("amount").isNotNull(), month_bit).otherwise(0)).alias("filled"),
+        F.bit_or(F.when(is_cell, month).otherwise(0)).alias("present"),
+        F.bit_or(F.when(is_cell & F.col("amount").isNotNull(), month).otherwise(0)).alias("filled"),
         F.count_if(~is_cell).alias("actual_lines"),
     )
-    missing = F.filter(F.lit(periods_of_year(year)), lambda _, month: F.bit_get("filled", month) == 0)
+    missing = F.filter(F.lit(periods_of_year(year)), lambda _, index: F.bit_get("filled", index) == 0)
     status = F.when(F.col("present") == 0, "unbudgeted").when(F.bit_count("filled") == 12, "complete")
     return pairs.select(
         *pair,
@@ -127,24 +126,26 @@ def ledger_to_fact_trail(ledger: DataFrame, chart: DataFrame) -> DataFrame:
 
 
 def load_profile(fact: DataFrame) -> DataFrame:
-    """One row of exact control figures. Distinct counts and the latest period are those of Actual rows."""
-    keys = ("period", "account", "cost_center")
-    # Each key is reduced to its distinct values first, so the final counts see little data.
-    per_key = fact.groupingSets([["scenario", key] for key in keys], "scenario", *keys).agg(
-        (F.grouping("period") == 0).alias("by_period"),
-        F.count("*").alias("rows"),
-        F.count_if(F.col("pnl_group") == UNMAPPED).alias("unmapped"),
-        F.sum("amount").alias("amount"),
-    )
-    actual, budget = F.col("by_period") & is_actual(), F.col("by_period") & is_budget()
-    counts = {"actual_rows": (actual, "rows"), "budget_rows": (budget, "rows"), "unmapped_rows": (actual, "unmapped")}
-    return per_key.agg(
-        *(F.coalesce(F.sum(F.when(rows, F.col(n))), F.lit(0)).alias(name) for name, (rows, n) in counts.items()),
-        *(F.count(F.when(is_actual(), F.col(key))).alias(f"{key}s") for key in keys),
-        F.max(F.when(is_actual(), F.col("period"))).alias("latest_period"),
-        total("amount", actual).alias("actual_total"),
-        total("amount", budget).alias("budget_total"),
+    """One row of exact control figures. Distinct counts and the latest period are those of Actual rows.
+
+    Several distinct counts in one aggregate multiply its input rows, so they are taken on the balances.
+    """
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("fact_rows"))), F.lit(0))
+
+    period, account = (F.when(is_actual(), F.col(key)) for key in ("period", "account"))
+    by_account = balances(fact, ["period", "account"]).agg(
+        rows(is_actual()).alias("actual_rows"),
+        rows(is_budget()).alias("budget_rows"),
+        rows(is_actual() & (F.col("pnl_group") == UNMAPPED)).alias("unmapped_rows"),
+        F.size(F.collect_set(period)).cast("bigint").alias("periods"),
+        F.count_distinct(account).alias("accounts"),
+        F.max(period).alias("latest_period"),
+        total("amount", is_actual()).alias("actual_total"),
+        total("amount", is_budget()).alias("budget_total"),
     )
+    return one_row(by_account, fact.where(is_actual()).agg(F.count_distinct("cost_center").alias("cost_centers")))
 
 
 def increment_effect(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,30 +1,31 @@
-"""Data checks on the fact. Each gives rows of `check_name`, `observed`, `expected` and `passed`."""
+"""Data checks on the fact. Each gives one row of `check_name`, `observed`, `expected` and `passed`."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.money import total
+from closebook.functions.periods import month_bit
 from closebook.operators.cleaning import dedup_ledger
 from closebook.operators.facts import slice_facts
 from closebook.operators.tie_out import revenue_tie_out
 from closebook.rules import ACTUAL, BUDGET, TIE_OUT_TOLERANCE
-from closebook.scaling.frames import stack
-from closebook.schemas import MONEY_TOTAL
+from closebook.scaling.frames import one_row, stack
+from closebook.schemas import MONEY_TOTAL, Schema, conform
+
+_CHECK: Schema = {"check_name": "string", "observed": MONEY_TOTAL, "expected": MONEY_TOTAL, "passed": "boolean"}
 
 
 class ChecksFailed(Exception):
     """Raised to keep data that failed a check from being used."""
 
 
-def _verdict(measured: DataFrame, name: Column, expected: Column, passed: Column | None = None) -> DataFrame:
-    figures = measured.select(
-        name.alias("check_name"),
-        F.col("observed").cast(MONEY_TOTAL).alias("observed"),
-        expected.cast(MONEY_TOTAL).alias("expected"),
-    )
-    return figures.withColumn("passed", F.col("observed") == F.col("expected") if passed is None else passed)
+def _verdict(measured: DataFrame, name: str, expected: str = "0", passed: str = "observed = expected") -> DataFrame:
+    figures = measured.withColumns({"check_name": F.lit(name), "expected": F.expr(expected)})
+    return conform(figures.withColumn("passed", F.expr(passed)), _CHECK)
 
 
 def check_tie_out(fact: DataFrame, sales: DataFrame, tolerance: float = TIE_OUT_TOLERANCE) -> DataFrame:
@@ -33,26 +34,29 @@ def check_tie_out(fact: DataFrame, sales: DataFrame, tolerance: float = TIE_OUT_
     Periods found on one side only are not compared; `revenue_tie_out` lists them.
     """
     gaps = revenue_tie_out(fact, sales).agg(total(F.abs("gap")).alias("observed"))
-    return _verdict(gaps, F.lit("revenue_tie_out"), F.lit(0), F.col("observed") < tolerance)
+    return _verdict(gaps, "revenue_tie_out", passed=f"observed < {tolerance}")
 
 
-def check_row_count(df: DataFrame, expected: Column | int, name: str = "actual_row_count") -> DataFrame:
-    """The number of rows equals a control total."""
-    return _verdict(df.agg(F.count("*").alias("observed")), F.lit(name), F.lit(expected))
+def check_row_count(df: DataFrame, expected: DataFrame | int, name: str = "actual_row_count") -> DataFrame:
+    """The number of rows equals a control total, or the number of rows of another frame."""
+    counted = df.selectExpr("count(*) AS observed")
+    if isinstance(expected, int):
+        return _verdict(counted, name, str(expected))
+    return _verdict(one_row(counted, expected.selectExpr("count(*) AS control")), name, "control")
 
 
-def check_not_null(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """No row is null in a column. `columns` maps each check's name to its column; one scan serves all."""
-    nulls = df.agg(*(F.count_if(F.col(column).isNull()).alias(name) for name, column in columns.items()))
-    return _verdict(nulls.unpivot([], None, "name", "observed"), F.col("name"), F.lit(0))
+def check_not_null(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """No row is null in any of the columns."""
+    incomplete = reduce(or_, (F.isnull(column) for column in columns))
+    return _verdict(df.where(incomplete).selectExpr("count(*) AS observed"), name)
 
 
 def check_budget_complete(fact: DataFrame, year: int, months: int = 12) -> DataFrame:
     """Every budgeted pair of cost center and account has all months of the year, even if some are empty."""
     cells = slice_facts(fact, year=year, scenario=BUDGET).dropna(subset=["cost_center", "account"])
-    pairs = cells.groupBy("cost_center", "account").agg(F.count_distinct("period").alias("months"))
-    incomplete = pairs.agg(F.count_if(F.col("months") != months).alias("observed"))
-    return _verdict(incomplete, F.lit("budget_complete"), F.lit(0))
+    pairs = cells.groupBy("cost_center", "account").agg(F.bit_or(month_bit("period")).alias("present"))
+    incomplete = pairs.agg(F.count_if(F.bit_count("present") != months).alias("observed"))
+    return _verdict(incomplete, "budget_complete")
 
 
 def check_latest_period(df: DataFrame, expected: str) -> DataFrame:
@@ -77,11 +81,11 @@ def warehouse_checks(fact: DataFrame, ledger: DataFrame, sales: DataFrame, year:
     actuals = slice_facts(fact, scenario=ACTUAL)
     return quality_report(
         check_tie_out(fact, sales),
-        check_row_count(actuals, dedup_ledger(ledger).agg(F.count("*")).scalar()),
-        check_not_null(actuals, {"period_not_null": "period"}),
-        check_not_null(fact, {"group_not_null": "pnl_group"}),
+        check_row_count(actuals, dedup_ledger(ledger)),
+        check_not_null(actuals, ["period"], "period_not_null"),
+        check_not_null(fact, ["pnl_group"], "group_not_null"),
         check_budget_complete(fact, year),
-        check_not_null(fact, {"cost_center_not_null": "cost_center"}),
+        check_not_null(fact, ["cost_center"], "cost_center_not_null"),
     )
 
 

@@ -86,9 +86,12 @@ def reconcile_model(warehouse: Warehouse) -> DataFrame:
     return sides.withColumn("reconciled", agree)
 
 
-def restatement_moves(fact: DataFrame, new_chart: DataFrame) -> DataFrame:
-    """Per period, scenario and account: the money that a new chart moves to another P&L group."""
-    before = balances(fact, ["period", "account"]).withColumns(
+def restatement_moves(fact: DataFrame, old_chart: DataFrame, new_chart: DataFrame) -> DataFrame:
+    """Per period, scenario and account: the money that the new chart moves to another P&L group.
+
+    The fact may be mapped by either chart.
+    """
+    before = remap_fact(balances(fact, ["period", "account"]), old_chart).withColumns(
         {"old_group": F.col("pnl_group"), "old_amount": or_zero("amount")}
     )
     moved = remap_fact(before, new_chart).where(F.col("pnl_group") != F.col("old_group"))

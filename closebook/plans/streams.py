@@ -1,71 +1,52 @@
 """The streaming jobs, backfilled by replaying the input tables. Each returns its stored result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook import schemas
 from closebook.jobs.load import LINES_TABLE
-from closebook.operators.cleaning import budget_cells
-from closebook.operators.facts import budget_fact
-from closebook.plans._inputs import read_ledger_and_chart
-from closebook.sources.inputs import input_path, read_input, read_inputs
-from closebook.sources.store import open_store
-from closebook.streaming import commentary, corrections, ledger
+from closebook.schemas import FACT
+from closebook.sources.inputs import input_path
+from closebook.sources.store import TableStore, open_store
+from closebook.streaming import feeds
+from closebook.streaming.commentary import DRAFT_VERDICTS
+from closebook.streaming.corrections import RESTATED_PNL
+from closebook.streaming.ledger import DAILY_QUALITY, OVERRUN_ALERTS, RUNNING_VARIANCE
 from closebook.streaming.runner import catch_up, replay
 
 
-def _ledger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, input_path(data_dir, "gl_raw"), schemas.RAW_LEDGER)
-
-
-def _budget_and_chart(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    budget, chart = read_inputs(spark, data_dir, "budget_wide", "chart_of_accounts")
-    return budget_fact(budget_cells(budget), chart), chart
+def _backfill(spark: SparkSession, data_dir: str, feed: Callable[..., feeds.Feed]) -> TableStore:
+    store = open_store(spark)
+    stream, handler = feed(lambda table, schema: replay(spark, input_path(data_dir, table), schema), data_dir, store)
+    catch_up(stream, handler, store)
+    return store
 
 
 def stream_ledger_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Actual fact, loaded batch by batch with duplicates removed across batches."""
-    store = open_store(spark)
-    chart = read_input(spark, data_dir, "chart_of_accounts")
-    catch_up(_ledger_stream(spark, data_dir), store, ledger.fact_loader(chart, store))
-    return store.read(LINES_TABLE).select(*schemas.FACT, "document_no", "entered_at")
+    return _backfill(spark, data_dir, feeds.fact).read(LINES_TABLE).select(*FACT, "document_no", "entered_at")
 
 
 def stream_running_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cost center's monthly revenue and EBIT against budget, updated as ledger lines arrive."""
-    store = open_store(spark)
-    tracker = ledger.variance_tracker(*_budget_and_chart(spark, data_dir), store)
-    catch_up(_ledger_stream(spark, data_dir), store, tracker)
-    return store.read(ledger.RUNNING_VARIANCE)
+    return _backfill(spark, data_dir, feeds.variance).read(RUNNING_VARIANCE)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicates and faulty lines per day of entry, updated as ledger lines arrive."""
-    store = open_store(spark)
-    chart = read_input(spark, data_dir, "chart_of_accounts")
-    catch_up(_ledger_stream(spark, data_dir), store, ledger.quality_monitor(chart, store))
-    return store.read(ledger.DAILY_QUALITY)
+    return _backfill(spark, data_dir, feeds.quality).read(DAILY_QUALITY)
 
 
 def stream_budget_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the cost centers whose spending in a cost group has passed its monthly budget."""
-    store = open_store(spark)
-    watcher = ledger.overrun_watcher(*_budget_and_chart(spark, data_dir), store)
-    catch_up(_ledger_stream(spark, data_dir), store, watcher)
-    return store.read(ledger.OVERRUN_ALERTS)
+    return _backfill(spark, data_dir, feeds.overruns).read(OVERRUN_ALERTS)
 
 
 def stream_extract_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The P&L before and after the ledger's correction files, restated as each batch of them lands."""
-    store = open_store(spark)
-    files = replay(spark, input_path(data_dir, "csv_files"), schemas.CSV_FILES)
-    catch_up(files, store, corrections.correction_applier(*read_ledger_and_chart(spark, data_dir), store))
-    return store.read(corrections.RESTATED_PNL)
+    return _backfill(spark, data_dir, feeds.corrections).read(RESTATED_PNL)
 
 
 def stream_commentary_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on each draft, given as soon as both the draft and its payload have arrived."""
-    store = open_store(spark)
-    docs = replay(spark, input_path(data_dir, "commentaries"), schemas.COMMENTARIES)
-    payloads = replay(spark, input_path(data_dir, "payload_files"), schemas.PAYLOAD_FILES)
-    catch_up(commentary.drafts_and_payloads(docs, payloads), store, commentary.draft_verifier(store))
-    return store.read(commentary.DRAFT_VERDICTS).drop("written_at", "figures")
+    return _backfill(spark, data_dir, feeds.verdicts).read(DRAFT_VERDICTS).drop("written_at", "figures")

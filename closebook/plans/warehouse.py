@@ -13,9 +13,8 @@ from closebook.operators.facts import slice_facts
 from closebook.operators.quality import ChecksFailed
 from closebook.plans._inputs import read_budget_cells, read_cost_centers, read_fact, read_ledger_and_chart, read_lines
 from closebook.rules import ACTUAL, CLOSE_PERIOD, REVENUE, UNMAPPED
-from closebook.scaling.scratch import materialize
 from closebook.schemas import ddl
-from closebook.sources.inputs import read_input, read_inputs
+from closebook.sources.inputs import read_inputs
 from closebook.sources.store import open_store
 from closebook.sources.warehouse import write_fact
 
@@ -112,5 +111,4 @@ def fact_incremental_load(
 def chart_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Re-map the fact under the newest submitted chart, and show what changes group and what that does to EBIT."""
     chart, workbook_files = read_inputs(spark, data_dir, "chart_of_accounts", "workbook_files")
-    fact = materialize(read_fact(spark, data_dir))
-    return load.restate_chart(fact, chart, workbook_files, open_store(spark, output_dir))
+    return load.restate_chart(read_fact(spark, data_dir), chart, workbook_files, open_store(spark, output_dir))

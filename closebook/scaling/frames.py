@@ -2,12 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -17,14 +16,20 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def one_row(*frames: DataFrame) -> DataFrame:
+    """The columns of several one-row frames in a single row. Spark computes the frames at the same time."""
+    sparse = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    return sparse.selectExpr(*(f"any_value(`{name}`, true) AS `{name}`" for name in sparse.columns))
+
+
 def computed_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The same frame, with the named columns evaluated once per row.
+    """The same rows, with the named columns moved to the end and evaluated only once per row.
 
     Catalyst pushes a filter below a projection by pasting in the expression behind each column, so a
     costly parse is repeated for every predicate on its result. It does not push filters through a generator.
     """
-    others = [name for name in df.columns if name not in columns]
-    return df.select(*others, F.inline(F.array(F.struct(*columns)))).select(*df.columns)
+    names = ", ".join(f"`{name}`" for name in columns)
+    return df.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def spread(scan: DataFrame) -> DataFrame:

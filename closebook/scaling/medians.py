@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.scaling.frames import computed_once
 from closebook.scaling.joins import lookup
 from closebook.scaling.ordering import ranked
 from closebook.scaling.scratch import materialize, materialize_measuring
@@ -18,14 +19,15 @@ def _middle_rank(rows: Column) -> Column:
 
 
 def _lower_middle(values: Column) -> Column:
-    return F.element_at(F.sort_array(values), _middle_rank(F.size(values)).cast("int"))
+    return F.element_at(F.sort_array(values), _middle_rank(F.col("group_rows")).cast("int"))
 
 
 def _from_arrays(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     groups = rows.groupBy(*by).agg(F.count("*").alias("group_rows"), F.collect_list(value).alias("values"))
     deviations = F.transform("values", lambda item: F.abs(item - F.col("median")))
-    centred = groups.withColumn("median", _lower_middle(F.col("values")))
-    return centred.withColumn("median_deviation", _lower_middle(deviations)).drop("values")
+    centred = computed_once(groups.withColumn("median", _lower_middle(F.col("values"))), ["median"])
+    measured = centred.withColumn("median_deviation", _lower_middle(deviations)).drop("values")
+    return computed_once(measured, ["median_deviation"])
 
 
 def _from_ranks(rows: DataFrame, by: Sequence[str], value: str, unique_id: str) -> DataFrame:

@@ -44,9 +44,19 @@ BUDGET_DRIVERS: Schema = {
     "budget_revenue": MONEY,
 }
 
-DELIVERED_FILE: Schema = {"file_id": "bigint", "file_name": "string", "received_at": "timestamp_ntz"}
-CSV_FILES: Schema = {**DELIVERED_FILE, "feed": "string", "content": "string"}
-WORKBOOK_FILES: Schema = {**DELIVERED_FILE, "content": "binary"}
+CSV_FILES: Schema = {
+    "file_id": "bigint",
+    "file_name": "string",
+    "feed": "string",
+    "received_at": "timestamp_ntz",
+    "content": "string",
+}
+WORKBOOK_FILES: Schema = {
+    "file_id": "bigint",
+    "file_name": "string",
+    "received_at": "timestamp_ntz",
+    "content": "binary",
+}
 PAYLOAD_FILES: Schema = {
     "payload_id": "bigint",
     "unit_code": "string",

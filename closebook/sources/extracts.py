@@ -24,10 +24,13 @@ _WHOLE_NUMBER = "[+-]?[0-9]+"
 _DECIMAL_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 
 
-def read_csv_source(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """Headed CSV files of any size as one table: all text without a schema, and failing on a bad record."""
+def read_csv_source(spark: SparkSession, path: str, schema: Schema | None = None, multiline: bool = True) -> DataFrame:
+    """Headed CSV files as one table: all text without a schema, and failing on a malformed record.
+
+    Turn `multiline` off if no field holds a line break; Spark can then split a large file between tasks.
+    """
     reader = spark.read if schema is None else spark.read.schema(ddl(schema))
-    return reader.csv(path, header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST")
+    return reader.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline, mode="FAILFAST")
 
 
 def _field_value(field: Column) -> Column:

@@ -26,6 +26,11 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return parse_payloads(read_payload_files(spark, folder))
 
 
+def as_payload_files(payloads: DataFrame) -> DataFrame:
+    """A close's own payloads as if each were a file `<period>.json`, to verify texts named after periods."""
+    return payloads.select(F.xxhash64("period").alias("payload_id"), F.to_json(F.struct(*PAYLOAD)).alias("content"))
+
+
 def write_payloads(payloads: DataFrame, store: TableStore, table: str = PAYLOADS) -> DataFrame:
     """Store one line of JSON per payload, null fields included, and return the documents as read back."""
     return store.write(table, payloads, file_format="json", ignoreNullFields=False)

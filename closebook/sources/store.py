@@ -34,6 +34,7 @@ class TableStore:
         self.root = SharedPath(spark, root)
         self._in_transaction = False
         self._commits: dict[str, int] = {}
+        self._listed: dict[str, tuple[list[str], DataFrame]] = {}
         series = _PUBLISHED if published else _CURRENT
         latest = self._last_commit(series)
         manifest = json.loads(self._manifest(series, latest).read_text()) if latest else {}
@@ -70,7 +71,10 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The table, under the schema it was written with. Later writes do not change the frame."""
-        return self._read(table, self._entry(table)["paths"])
+        paths = self._entry(table)["paths"]
+        if table not in self._listed or self._listed[table][0] != paths:
+            self._listed[table] = paths, self._read(table, paths)
+        return self._listed[table][1]
 
     def read_or_create(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table, which is first written from `build()` if it does not exist."""
@@ -135,7 +139,7 @@ class TableStore:
         entry, base = self._entry(table), f"{self.root}/{table}"
         schema = StructType.fromJson(entry["schema"])
         scan = self.spark.read.load([f"{base}/{path}" for path in paths], entry["format"], schema, basePath=base)
-        return scan.select(*(f"`{name}`" for name in schema.names))
+        return scan.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _manifest(self, series: str, number: int) -> SharedPath:
         return self.root / f"{series}/{number:010d}.json"

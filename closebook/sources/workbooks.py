@@ -78,6 +78,12 @@ def budget_sheet_cells(decoded: DataFrame) -> DataFrame:
     return dated(parse_period_labels(cells)).select(*_ROW_ID, "period", "cost_center", "account", amount)
 
 
+def month_labels(decoded: DataFrame) -> list[str]:
+    """The headers of the budget sheets that name a month, in calendar order."""
+    headers = _body(decoded, BUDGET_SHEET).select(F.explode(F.map_keys("numbers")).alias("period_label")).distinct()
+    return [row.period_label for row in dated(parse_period_labels(headers)).orderBy("period").collect()]
+
+
 def store_updates(decoded: DataFrame) -> DataFrame:
     """The rows of the store sheets that name a store."""
     return sheet_table(decoded, STORE_SHEET, schemas.STORE_MASTER).dropna(subset="store_code")

@@ -27,7 +27,8 @@ def _lines_gained_and_lost(tracked: DataFrame) -> DataFrame:
     changed = tracked.where(F.col("changes") > 0)
     arrived = changed.select(*LEDGER_VALUES, F.lit(1).alias("moved"))
     left = changed.where(F.col("original").isNotNull()).select("original.*", F.lit(-1))
-    net = materialize(arrived.union(left).groupBy(*LEDGER_VALUES).agg(F.sum("moved").alias("moved")).where("moved != 0"))
+    moves = arrived.union(left).groupBy(*LEDGER_VALUES).agg(F.sum("moved").alias("moved"))
+    net = materialize(moves.where(F.col("moved") != 0))
     copies = lookup(tracked, net, LEDGER_VALUES, "left_semi").groupBy(*LEDGER_VALUES).count()
     now = F.coalesce("count", F.lit(0))
     presence = (now > 0).cast("int") - (now - F.col("moved") > 0).cast("int")

@@ -17,7 +17,8 @@ _LAST_BATCH = "last_batch"
 
 def read_inbox(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in, or later land in, the folder."""
-    return spark.readStream.schema(ddl(schema)).load(folder, "parquet", maxFilesPerTrigger=files_per_batch)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(ddl(schema)).options(**options).parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) -> DataFrame:
@@ -33,7 +34,7 @@ def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) ->
     return read_inbox(spark, path, schema, math.ceil(files / batches))
 
 
-def start(stream: DataFrame, store: TableStore, handle: BatchHandler, every: str | None = None) -> StreamingQuery:
+def start(stream: DataFrame, handle: BatchHandler, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Apply `handle` to each batch in one transaction: at an interval such as `1 minute`, or until caught up.
 
     After a stop Spark repeats the last batch. If that batch was already committed, it is skipped. The
@@ -51,9 +52,9 @@ def start(stream: DataFrame, store: TableStore, handle: BatchHandler, every: str
     return writer.start(checkpointLocation=str(store.root / "_stream"))
 
 
-def catch_up(stream: DataFrame, store: TableStore, handle: BatchHandler) -> None:
+def catch_up(stream: DataFrame, handle: BatchHandler, store: TableStore) -> None:
     """Process all that has arrived so far and return. The job's tables exist even if nothing has."""
-    start(stream, store, handle).awaitTermination()
+    start(stream, handle, store).awaitTermination()
     if _LAST_BATCH not in store.notes:
         with store.transaction():
             handle(store.spark.createDataFrame([], stream.schema))
