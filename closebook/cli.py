@@ -120,7 +120,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _paths(spark: SparkSession, args: Namespace) -> None:
     """Print the paths that make up a stored table, for a reporting tool to read."""
-    print(*TableStore(spark, args.output, args.published).paths(args.table), sep="\n")
+    store = TableStore(spark, args.output, args.published)
+    print(*(store.unused_folders if args.unused else store.paths)(args.table), sep="\n")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a stored table into few, evenly sized files."""
+    TableStore(spark, args.output).compact(args.table)
 
 
 def _period(text: str) -> str:
@@ -144,6 +150,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running at this interval, such as '5 minutes'; otherwise stop when caught up"},
     "--files": {"help": "most files to take in one batch", "type": int},
     "--published": {"help": "the last published close, not the latest draft", "action": "store_true"},
+    "--unused": {"help": "the folders that the table no longer needs", "action": "store_true"},
     "name": {"choices": PLANS, "metavar": "name", "help": ", ".join(PLANS)},
     "job": {"choices": feeds.FEEDS},
     "table": {"help": "a table such as fact_pnl"},
@@ -161,7 +168,8 @@ _COMMANDS = {
     "verify": (_verify, "", "--texts --payloads --input --output"),
     "report": (_report, "name --input", "--output --period"),
     "stream": (_stream, "job --inbox --input --output", "--every --files"),
-    "paths": (_paths, "table --output", "--published"),
+    "paths": (_paths, "table --output", "--published --unused"),
+    "compact": (_compact, "table --output", ""),
 }
 
 

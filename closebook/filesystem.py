@@ -33,14 +33,6 @@ class SharedPath:
         """The names in this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
-    def describe_files(self) -> list[tuple[str, int, int]]:
-        """Path, size and modification time of every file at or below this path."""
-        found, listing = [], self._fs.listFiles(self._path, True)
-        while listing.hasNext():
-            entry = listing.next()
-            found.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
-        return sorted(found)
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

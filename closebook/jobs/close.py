@@ -1,13 +1,11 @@
 """The month-end close: load, check, analyse, export and verify. Each stage can also be run on its own."""
 
-import hashlib
 import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.filesystem import SharedPath
 from closebook.functions.periods import year_of
 from closebook.jobs.load import CHECKPOINT_TABLE, WAREHOUSE_INPUTS, load_warehouse
 from closebook.operators.bridge import sales_bridge
@@ -18,7 +16,7 @@ from closebook.operators.quality import warehouse_checks
 from closebook.operators.report import variance_report
 from closebook.scaling.frames import one_row
 from closebook.schemas import Schema, conform
-from closebook.sources.inputs import input_path, read_inputs
+from closebook.sources.inputs import input_versions, read_inputs
 from closebook.sources.payloads import PAYLOADS, write_payloads
 from closebook.sources.store import TableStore
 from closebook.sources.warehouse import FACT_TABLE
@@ -91,32 +89,35 @@ def _summary(store: TableStore, period: str) -> DataFrame:
 def run_close(input_dir: str, store: TableStore, period: str) -> DataFrame:
     """Run every stage that is not finished yet, publish if all checks pass, and return a one-row summary.
 
-    A stage is committed together with a digest of the period and of the input files it depends on. A later
-    run skips it while that digest holds, so a stopped close resumes and corrected inputs are picked up.
+    A stage is committed together with the period and the versions of the tables it reads and writes. A
+    later run skips it while those are the same, so a stopped close resumes and corrections are picked up.
     With a failed check the outputs stay drafts and the close published before stays as it is. If the load
     is refused, `ChecksFailed` is raised and nothing else runs.
     """
+    figures = WAREHOUSE_INPUTS + SALES_INPUTS
+    versions = input_versions(store.spark, input_dir, *figures, *COMMENTARY_INPUTS)
+
+    def stage(name: str, inputs: tuple[str, ...], tables: tuple[str, ...], run: Callable[[], object]) -> None:
+        def state() -> str:
+            stored = [store.paths(table) for table in tables if table in store]
+            return repr((period, [versions[table] for table in inputs], stored))
 
-    def stage(name: str, inputs: tuple[str, ...], run: Callable[[], object]) -> None:
-        files = [SharedPath(store.spark, input_path(input_dir, table)).describe_files() for table in inputs]
-        digest = hashlib.sha256(repr((period, files)).encode()).hexdigest()
-        if store.notes.get(name) == digest:
+        if store.notes.get(name) == state():
             log.info("%s: already finished", name)
             return
         with store.transaction():
             run()
-            store.notes[name] = digest
+            store.notes[name] = state()
         log.info("%s: finished", name)
 
     def verify() -> None:
         verify_drafts(*read_inputs(store.spark, input_dir, *COMMENTARY_INPUTS), store)
 
-    figures = WAREHOUSE_INPUTS + SALES_INPUTS
-    stage("load", WAREHOUSE_INPUTS, lambda: load_warehouse(input_dir, store, period))
-    stage("check", figures, lambda: check_warehouse(input_dir, store, period))
-    stage("analyse", figures, lambda: analyse_period(input_dir, store, period))
-    stage("export", figures, lambda: export_payloads(input_dir, store))
-    stage("verify", COMMENTARY_INPUTS, verify)
+    stage("load", WAREHOUSE_INPUTS, (FACT_TABLE,), lambda: load_warehouse(input_dir, store, period))
+    stage("check", figures, (FACT_TABLE, QUALITY_REPORT), lambda: check_warehouse(input_dir, store, period))
+    stage("analyse", figures, (FACT_TABLE, VARIANCE_REPORT), lambda: analyse_period(input_dir, store, period))
+    stage("export", figures, (FACT_TABLE, PAYLOADS), lambda: export_payloads(input_dir, store))
+    stage("verify", COMMENTARY_INPUTS, (VERDICTS,), verify)
 
     failed = [row.check_name for row in store.read(QUALITY_REPORT).where("NOT passed").collect()]
     if failed:

@@ -55,8 +55,12 @@ def _verified(payloads: DataFrame, text: Column) -> DataFrame:
 
 
 def plain_commentaries(payloads: DataFrame) -> DataFrame:
-    """Add a plain `text` to each payload, with the `figures` read back from it and whether it `passed`."""
-    return _verified(payloads, _plain_text())
+    """Add a plain `text` to each payload, with the `figures` read back from it and whether it `passed`.
+
+    A text that did not pass would be a fault in the template, so it fails the job instead of being used.
+    """
+    released = F.when(F.col("passed"), F.col("text")).otherwise(F.raise_error("a plain text failed verification"))
+    return _verified(payloads, _plain_text()).withColumn("text", released)
 
 
 def draft_commentaries(payloads: DataFrame, model: LanguageModel | None = None) -> DataFrame:

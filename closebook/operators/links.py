@@ -22,9 +22,11 @@ def correction_chains(ledger: DataFrame) -> DataFrame:
         .groupBy(F.col("document_no").alias("node"))
         .agg(F.min(F.regexp_extract("memo", CORRECTS, 1)).alias("parent"))
     )
-    documents = ledger.select(F.col("document_no").alias("root")).distinct().withColumn("posted", F.lit(True))
+    chains = follow_to_roots(links)
+    documents = ledger.select(F.col("document_no").alias("root")).distinct()
+    posted_roots = documents.join(chains.select("root").distinct(), "root", "left_semi")
     status = F.when(F.col("root").isNull(), "cycle").when(F.col("posted"), "resolved").otherwise("dangling")
-    return lookup(follow_to_roots(links), documents, ["root"]).select(
+    return lookup(chains, posted_roots.withColumn("posted", F.lit(True)), ["root"]).select(
         F.col("node").alias("document_no"),
         F.col("parent").alias("parent_no"),
         F.col("root").alias("root_no"),

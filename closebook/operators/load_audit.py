@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 from closebook.functions.measures import is_actual, is_budget, is_revenue
 from closebook.functions.money import total
 from closebook.functions.periods import month_bit, periods_of_year
-from closebook.operators.cleaning import content_columns, convert_ledger, count_copies, dedup_ledger
+from closebook.operators.cleaning import (
+    content_columns,
+    convert_ledger,
+    count_copies,
+    dedup_ledger,
+    normalize_accounts,
+)
 from closebook.operators.facts import apply_sign_convention, balances, map_accounts, resolve_chart, slice_facts
+from closebook.operators.statements import scenario_variance
 from closebook.rules import UNASSIGNED, UNMAPPED
 from closebook.scaling.frames import one_row
 from closebook.scaling.joins import lookup
@@ -67,6 +74,16 @@ def unmapped_report(ledger: DataFrame, chart: DataFrame) -> DataFrame:
     )
 
 
+def chart_conflicts(fact: DataFrame, chart: DataFrame) -> DataFrame:
+    """Accounts that the chart puts in several groups: the group used, each one overruled, and the money."""
+    listed = normalize_accounts(chart).select("account", F.coalesce("pnl_group", F.lit(UNMAPPED)).alias("overruled"))
+    conflicts = map_accounts(listed.distinct(), chart).where(F.col("overruled") != F.col("pnl_group"))
+    at_stake = scenario_variance(lookup(fact, conflicts, ["account"], "left_semi"), ["account"])
+    return lookup(conflicts, at_stake, ["account"]).fillna(0).selectExpr(
+        "account", "pnl_group", "overruled AS overruled_group", "actual", "budget"
+    )
+
+
 def orphan_keys(fact: DataFrame, chart: DataFrame, dim_costcenter: DataFrame) -> DataFrame:
     """The cost centers and accounts that the fact uses and master data lacks, with their rows and money."""
     masters = resolve_chart(chart).selectExpr("'account' AS dimension", "account AS key_value")

@@ -22,13 +22,13 @@ from closebook.schemas import MONEY
 
 def trace_unassigned(ledger: DataFrame) -> DataFrame:
     """For each clean line without a cost center: the cost centers on the other lines of its document."""
-    unassigned = clean_ledger(ledger.where(cost_center_key(F.col("cost_center")) == UNASSIGNED))
+    unassigned = materialize(clean_ledger(ledger.where(cost_center_key(F.col("cost_center")) == UNASSIGNED)))
+    codes = normalize_cost_centers(ledger.select("document_no", "cost_center").dropna()).distinct()
     documents = (
-        normalize_cost_centers(ledger.select("document_no", "cost_center").dropna())
-        .where(F.col("cost_center") != UNASSIGNED)
-        .distinct()
+        lookup(codes, unassigned.select("document_no").distinct(), ["document_no"], "left_semi")
+        .withColumn("candidate", F.nullif("cost_center", F.lit(UNASSIGNED)))
         .groupBy("document_no")
-        .agg(F.count("*").alias("candidates"), F.min("cost_center").alias("candidate"))
+        .agg(F.count("candidate").alias("candidates"), F.min("candidate").alias("candidate"))
     )
     candidates = F.coalesce("candidates", F.lit(0))
     return lookup(unassigned, documents, ["document_no"]).select(
@@ -193,7 +193,7 @@ def monetary_unit_sample(lines: DataFrame, points: int = 100) -> DataFrame:
         return whole_quotient(money * (2 * points) + F.col("period_total"), F.col("period_total") * 2)
 
     offsets = block_offsets(sized, ["period"], list(blocks), "size")
-    totals = sized.groupBy("period").agg(total("size").alias("period_total"))
+    totals = offsets.groupBy("period").agg(total("block_total").alias("period_total"))
     hit_blocks = lookup(offsets, totals, ["period"], "inner").where(
         points_up_to(F.col("offset") + F.col("block_total")) > points_up_to(F.col("offset"))
     )

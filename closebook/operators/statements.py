@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.measures import is_actual, is_budget, per_scenario, revenue_and_ebit
 from closebook.functions.money import (
+    divide_half_even,
     format_millions,
     format_percent,
     or_zero,
@@ -20,7 +21,7 @@ from closebook.functions.money import (
     total,
     whole_millions,
 )
-from closebook.functions.periods import periods_of_year, year_of
+from closebook.functions.periods import months_before, periods_of_year, year_of
 from closebook.operators.facts import balances, slice_facts
 from closebook.rules import COGS, COST_GROUPS, STATEMENT_LINES
 from closebook.scaling.joins import lookup
@@ -130,6 +131,38 @@ def present_figures(totals: DataFrame, figures: Sequence[str], by: Sequence[str]
     return totals.select(*by, *(text(name).alias(name) for name in figures))
 
 
+def gross_profit_bridge(fact: DataFrame, by: Sequence[str] = BY_PERIOD) -> DataFrame:
+    """Split the gross profit variance into `sales_effect` and `margin_effect`.
+
+    The sales effect is the revenue variance at the budgeted margin, and is 0 without budgeted revenue.
+    The margin effect is the rest: what the goods sold cost beyond their budgeted share of revenue.
+    """
+    at_budget_margin = F.col("revenue_var") * F.col("gross_profit_budget")
+    return (
+        headline_totals(fact, by)
+        .withColumn("sales_effect", or_zero(divide_half_even(at_budget_margin, F.col("revenue_budget"), 2)))
+        .withColumn("margin_effect", F.expr("gross_profit_actual - gross_profit_budget - sales_effect"))
+        .select(*by, "gross_profit_budget", "sales_effect", "margin_effect", "gross_profit_actual")
+    )
+
+
+def account_flux(actuals: DataFrame, period: str) -> DataFrame:
+    """Each account's actuals in `period` against the month before and the same month a year earlier.
+
+    It is the review of a month that needs no budget, and so covers unbudgeted accounts too.
+    """
+    months = {"amount": period, "last_month": months_before(period, 1), "last_year": months_before(period, 12)}
+    flux = (
+        actuals.where(F.col("period").isin(*months.values()))
+        .groupBy("account", "pnl_group")
+        .agg(*(total("amount", F.col("period") == month).alias(name) for name, month in months.items()))
+    )
+    changes = {"month_pct": "last_month", "year_pct": "last_year"}
+    return flux.withColumns(
+        {name: percent(F.col("amount") - F.col(base), F.abs(base)) for name, base in changes.items()}
+    )
+
+
 def ytd_and_outlook(fact: DataFrame, close_period: str, by: Sequence[str]) -> DataFrame:
     """Year-to-date variance and full-year outlook for every month from January to the close.
 

@@ -23,6 +23,23 @@ def store_variance(fact: DataFrame, by: Sequence[str] = BY_PERIOD) -> DataFrame:
     return scenario_variance(revenue, [*by, "cost_center"])
 
 
+def traced_store_variance(variance: DataFrame, traced_lines: DataFrame) -> DataFrame:
+    """Monthly `store_variance` before and after unassigned revenue goes to the store its document names.
+
+    `traced_lines` are the unassigned lines, mapped and signed, with their `suggested_cost_center`. It
+    shows which misses are only a blank field in the ledger. Each period's moves add up to 0.
+    """
+    traced = dated(traced_lines).where(is_revenue()).dropna(subset="suggested_cost_center")
+    gains = traced.selectExpr("period", "suggested_cost_center AS cost_center", "amount AS moved")
+    losses = traced.select("period", F.lit(UNASSIGNED), -F.col("amount"))
+    return (
+        variance.unionByName(gains.union(losses), allowMissingColumns=True)
+        .groupBy("period", "cost_center")
+        .agg(*(total(name).alias(name) for name in ("actual", "budget", "variance", "moved")))
+        .withColumn("traced_variance", F.col("variance") + F.col("moved"))
+    )
+
+
 def attach_store_names(df: DataFrame, dim_costcenter: DataFrame) -> DataFrame:
     """Add `store_name`; null for a code that the dimension lacks."""
     return lookup(df, dim_costcenter.select("cost_center", "store_name"), ["cost_center"])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.measures import is_actual, is_revenue
+from closebook.functions.measures import is_actual, is_budget, is_revenue
 from closebook.functions.money import or_zero, total
 from closebook.functions.periods import month_number
 from closebook.operators.facts import dated
@@ -59,6 +59,23 @@ def store_tie_out(fact: DataFrame, sales: DataFrame, tolerance: float = TIE_OUT_
     return breaks.withColumn("timing", F.coalesce(reversed_in(-1) | reversed_in(1), F.lit(False)))
 
 
+def budget_tie_out(fact: DataFrame, planned: DataFrame, tolerance: float = TIE_OUT_TOLERANCE) -> DataFrame:
+    """The store months whose revenue on the budget sheet differs from that of their planned sales.
+
+    The statement starts from the first and the bridge from the second, so such a gap is a part of the
+    revenue variance that neither volume nor price explains.
+    """
+    sheet = fact.where(is_budget() & is_revenue()).selectExpr("cost_center", "period", "amount")
+    sales = planned.selectExpr("store AS cost_center", "period", "budget_revenue")
+    return (
+        sheet.unionByName(sales, allowMissingColumns=True)
+        .groupBy("cost_center", "period")
+        .agg(total("amount").alias("sheet_revenue"), total("budget_revenue").alias("planned_revenue"))
+        .withColumn("gap", F.col("sheet_revenue") - F.col("planned_revenue"))
+        .where(F.abs("gap") >= tolerance)
+    )
+
+
 def release_decisions(fact: DataFrame, sales: DataFrame) -> DataFrame:
     """Per period with Actual rows: whether it is `released`, and the `reason` if it is not."""
     periods = fact.where(is_actual()).groupBy("period", "pnl_group", "scenario").agg(total("amount").alias("amount"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.jobs import close
 from closebook.operators import bridge, star, statements, stores
-from closebook.operators.facts import dated, slice_facts
+from closebook.operators.facts import dated, map_and_sign, slice_facts
 from closebook.operators.payloads import build_regional_payloads, flatten_payloads
+from closebook.operators.postings import trace_unassigned
 from closebook.operators.quality import ChecksFailed
-from closebook.plans._inputs import read_actuals, read_cost_centers, read_effects, read_fact
-from closebook.rules import CLOSE_PERIOD
+from closebook.plans._inputs import read_actuals, read_cost_centers, read_effects, read_fact, read_ledger_and_chart
+from closebook.rules import CLOSE_PERIOD, COGS, REVENUE
 from closebook.scaling.frames import side_by_side
 from closebook.scaling.scratch import materialize
 from closebook.schemas import ddl
@@ -106,6 +107,17 @@ def ebit_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.ebit_walk(read_fact(spark, data_dir), bridge.bridge_summary(read_effects(spark, data_dir)))
 
 
+def gross_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each store's monthly gross profit missed its budget through lower sales or a thinner margin."""
+    trading = slice_facts(dated(read_fact(spark, data_dir)), groups=[REVENUE, COGS])
+    return statements.gross_profit_bridge(trading, ["period", "cost_center"])
+
+
+def account_flux(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
+    """How each account moved in `period` against the month before and the same month last year."""
+    return statements.account_flux(read_actuals(spark, data_dir), period)
+
+
 def store_headline_pack(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
     """Every cost center's headline figures for `period`, as text in millions that is ready to print."""
     month = slice_facts(read_fact(spark, data_dir), period).dropna(subset="cost_center")
@@ -120,6 +132,12 @@ def store_variance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("period", "cost_center", "store_name", "actual", "budget", "variance", "store_rank")
 
 
+def traced_store_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's revenue variance once unassigned revenue is given back to the store on its document."""
+    ledger, chart = read_ledger_and_chart(spark, data_dir)
+    return stores.traced_store_variance(_store_variance(spark, data_dir), map_and_sign(trace_unassigned(ledger), chart))
+
+
 def top_misses_and_beats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stores furthest below and the three furthest above their revenue budget, per month."""
     return stores.top_misses_and_beats(materialize(_store_variance(spark, data_dir)))

@@ -7,8 +7,8 @@ from closebook.jobs.close import check_warehouse
 from closebook.jobs.load import WAREHOUSE_INPUTS
 from closebook.jobs.release import release_periods
 from closebook.operators import load_audit, tie_out
-from closebook.operators.cleaning import budget_cells, parse_posting_dates
-from closebook.operators.facts import build_fact
+from closebook.operators.cleaning import budget_cells, normalize_accounts, parse_posting_dates
+from closebook.operators.facts import budget_fact, build_fact, map_accounts, slice_facts
 from closebook.operators.quality import check_latest_period
 from closebook.operators.star import reconcile_model
 from closebook.plans._inputs import (
@@ -19,7 +19,8 @@ from closebook.plans._inputs import (
     read_ledger_and_chart,
     read_lines,
 )
-from closebook.rules import CLOSE_PERIOD
+from closebook.rules import CLOSE_PERIOD, REVENUE
+from closebook.scaling.frames import computed_once
 from closebook.sources.inputs import read_input, read_inputs
 from closebook.sources.store import open_store
 from closebook.sources.warehouse import write_fact, write_warehouse
@@ -61,6 +62,25 @@ def store_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return tie_out.store_tie_out(read_actuals(spark, data_dir), read_input(spark, data_dir, "actual_drivers"))
 
 
+def common_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that have both ledger revenue and till totals, which are all that the quality gate ties out."""
+    ledger, chart = read_ledger_and_chart(spark, data_dir)
+    postings = parse_posting_dates(normalize_accounts(ledger.select("posting_date", "account_name").distinct()))
+    revenue = slice_facts(map_accounts(computed_once(postings, ["period"]), chart), groups=[REVENUE])
+    return tie_out.common_periods(revenue, read_input(spark, data_dir, "actual_drivers"))
+
+
+def budget_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores and months where the budget sheet and the planned units and prices disagree on revenue."""
+    budget, chart, planned = read_inputs(spark, data_dir, "budget_wide", "chart_of_accounts", "budget_drivers")
+    return tie_out.budget_tie_out(budget_fact(budget_cells(budget), chart), planned)
+
+
+def chart_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that the chart lists under more than one group, with the money that depends on the choice."""
+    return load_audit.chart_conflicts(read_fact(spark, data_dir), read_input(spark, data_dir, "chart_of_accounts"))
+
+
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control figures that a load would report, without writing anything."""
     return load_audit.load_profile(read_fact(spark, data_dir))

@@ -33,9 +33,10 @@ def computed_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to decode. A large scan is left as it is."""
+    """Give every core a share of a few small files whose rows are costly. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    few_and_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores) if few_and_small else scan
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -14,6 +14,7 @@ def _read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         "content",
+        F.element_at(F.split("path", "/"), -2).alias("folder_name"),
     )
 
 
@@ -25,15 +26,15 @@ def _subject() -> Column:
     return F.substring_index("file_name", ".", 1)
 
 
-def read_csv_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The folder's `.csv` files as rows of `csv_files`, all belonging to one feed."""
-    files = _read_files(spark, folder, "csv").withColumns({"feed": F.lit(feed), "content": _text()})
-    return schemas.conform(files, schemas.CSV_FILES)
+def read_csv_files(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    """The folder's `.csv` files as rows of `csv_files`. Unless it is given, a file's feed is its subfolder."""
+    columns = {"feed": F.lit(feed) if feed else F.col("folder_name"), "content": _text()}
+    return schemas.conform(_read_files(spark, folder, "csv").withColumns(columns), schemas.CSV_FILES)
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's `.xlsx` files as rows of `workbook_files`."""
-    return _read_files(spark, folder, "xlsx")
+    return schemas.conform(_read_files(spark, folder, "xlsx"), schemas.WORKBOOK_FILES)
 
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:

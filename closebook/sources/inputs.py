@@ -1,11 +1,17 @@
-"""The input tables: one Parquet file or folder per table, named `<table>.parquet`."""
+"""The input tables: one Parquet file or folder per table, named `<table>.parquet`.
+
+A table of delivered files may instead be a plain folder `<table>` that holds the files themselves.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook import schemas
-from closebook.scaling.frames import side_by_side, spread
+from closebook.filesystem import SharedPath
+from closebook.scaling.frames import side_by_side, spread, stack
+from closebook.sources import folders
 
 # The ledger and the budget sheet are open-ended: further columns tell rows apart, or are months.
 REQUIRED_COLUMNS = {
@@ -21,24 +27,50 @@ REQUIRED_COLUMNS = {
     "commentaries": schemas.COMMENTARIES,
 }
 
-# Tables with a whole document in each row, where a small file still means a lot of decoding.
-_DOCUMENT_TABLES = ("csv_files", "workbook_files", "payload_files", "commentaries")
+_FOLDER_READERS = {
+    "csv_files": folders.read_csv_files,
+    "workbook_files": folders.read_workbook_files,
+    "payload_files": folders.read_payload_files,
+    "commentaries": folders.read_commentaries,
+}
+
+# Tables whose every row turns into many, so that even a small file is a lot of work.
+_EXPANDING_TABLES = ("budget_wide", *_FOLDER_READERS)
 
 
 def input_path(folder: str, table: str) -> str:
-    """Where an input table lies."""
+    """Where an input table lies as Parquet."""
     return f"{folder}/{table}.parquet"
 
 
+def _plain_folder(spark: SparkSession, folder: str, table: str) -> str | None:
+    in_files = table in _FOLDER_READERS and not SharedPath(spark, input_path(folder, table)).exists()
+    return f"{folder}/{table}" if in_files else None
+
+
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One input table. Raises `ValueError` if it lacks a required column."""
+    if files := _plain_folder(spark, folder, table):
+        return _FOLDER_READERS[table](spark, files)
     df = spark.read.parquet(input_path(folder, table))
     missing = [name for name in REQUIRED_COLUMNS[table] if name not in df.columns]
     if missing:
         raise ValueError(f"{table} in {folder} lacks the columns {', '.join(missing)}")
-    return spread(df) if table in _DOCUMENT_TABLES else df
+    return spread(df) if table in _EXPANDING_TABLES else df
 
 
 def read_inputs(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     """Several input tables, listed and checked at the same time."""
     return side_by_side(spark, *(partial(read_input, spark, folder, table) for table in tables))
+
+
+def input_versions(spark: SparkSession, folder: str, *tables: str) -> dict[str, int]:
+    """For each table, a number that changes when one of its files is added, removed or saved again."""
+
+    def listing(table: str) -> DataFrame:
+        path = _plain_folder(spark, folder, table) or input_path(folder, table)
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr(f"'{table}' AS input", "xxhash64(path, length, modificationTime) AS version")
+
+    versions = stack(*map(listing, tables)).groupBy("input").agg(F.bit_xor("version"))
+    return dict.fromkeys(tables, 0) | dict(versions.collect())

@@ -122,6 +122,21 @@ class TableStore:
         self._save(table, merged, self._entry(table), sorted(untouched))
         return self.read(table)
 
+    def compact(self, table: str) -> DataFrame:
+        """Rewrite a table that many appends or upserts have left in small files."""
+        entry = self._entry(table)
+        self._save(table, self.read(table).hint("rebalance", *entry["partition_by"]), entry, kept_paths=[])
+        return self.read(table)
+
+    def unused_folders(self, table: str) -> list[str]:
+        """The table's folders that neither its current nor its published version uses.
+
+        They are what replaced tables and stopped jobs leave behind, and may be removed while no job runs.
+        """
+        views = (TableStore(self.spark, str(self.root), published) for published in (False, True))
+        used = {path.split("/")[0] for view in views if table in view for path in view._entry(table)["paths"]}
+        return [f"{self.root}/{table}/{name}" for name in sorted(set((self.root / table).names()) - used)]
+
     def _entry(self, table: str) -> dict:
         if table not in self:
             raise FileNotFoundError(f"there is no table {table} in {self.root}")

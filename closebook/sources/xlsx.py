@@ -103,7 +103,8 @@ def decode(batches: Iterable[pa.RecordBatch], sheets: Collection[str]) -> Iterat
     """Turn batches of workbook files into `SHEET_ROWS`. A damaged file gives only a row with its `problem`."""
     pending = []
     for batch in batches:
-        for file in batch.to_pylist():
+        for index in range(batch.num_rows):
+            (file,) = batch.slice(index, 1).to_pylist()
             try:
                 rows = _workbook_rows(file.pop("content"), sheets)
             except _DAMAGE as error:

@@ -10,6 +10,7 @@ import pytest
 from closebook import schemas
 from closebook.jobs.merge import merge_ledger
 from closebook.operators.payloads import flatten_payloads
+from closebook.plans.deliveries import ledger_csv_ingest
 from closebook.sources.extracts import read_csv_source, split_records
 from closebook.sources.folders import read_csv_files
 from closebook.sources.inputs import read_inputs
@@ -44,6 +45,14 @@ def test_a_stray_quote_spoils_no_other_record(spark):
     assert rows_of(split_records(files, "feed", COLUMNS), "record_no", "field_count", "b") == expected
 
 
+def test_a_folder_of_files_can_stand_in_for_the_table(spark, tmp_path):
+    for feed in ("ledger", "drivers"):
+        (tmp_path / "csv_files" / feed).mkdir(parents=True)
+        (tmp_path / "csv_files" / feed / "day.csv").write_text("header\n7,,,,,,,2026-09-03 10:00:00\nTOTAL,5\n")
+    records = ledger_csv_ingest(spark, str(tmp_path))
+    assert rows_of(records, "record_no", "line_id", "reject_reason") == [(1, 7, None), (2, None, "field_count")]
+
+
 def test_a_plain_csv_source_is_read_as_text(spark, tmp_path):
     records = [("007", 'say "hi",\nthen \\', None), ("1,250", " padded ", "đ")]
     (tmp_path / "source.csv").write_bytes(as_csv(records, lineterminator="\n").encode())

@@ -63,6 +63,17 @@ def test_readers_of_the_published_store_do_not_see_drafts(spark, reopen):
     assert rows_of(reopen(published=True).read("table")) == [("released", 1)]
 
 
+def test_compacting_frees_the_folders_that_are_not_published(spark, reopen):
+    store = reopen()
+    store.append("table", frame(spark, SCHEMA, [("a", 1)]), ["key"])
+    store.publish()
+    store.append("table", frame(spark, SCHEMA, [("a", 2)]))
+    _, unpublished = store.paths("table")
+    compacted = store.compact("table")
+    assert (rows_of(compacted), len(compacted.inputFiles())) == ([("a", 1), ("a", 2)], 1)
+    assert store.unused_folders("table") == [unpublished]
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, reopen):
     first, second = reopen(), reopen()
     first.write("table", frame(spark, SCHEMA, [("first", 1)]))
