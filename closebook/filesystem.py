@@ -2,6 +2,8 @@
 
 import copy
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,13 @@ class SharedPath:
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def new_temporary_folder(self, prefix: str) -> Iterator["SharedPath"]:
+        """Make a uniquely named subfolder that is removed again at the end of the block."""
+        folder = self.new_session_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+            self._fs.cancelDeleteOnExit(folder._path)

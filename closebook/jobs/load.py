@@ -20,11 +20,12 @@ from closebook.operators.star import restatement_moves
 from closebook.operators.upserts import BUDGET_KEY, budget_revisions, last_change_wins, latest_store_rows
 from closebook.rules import ACTUAL
 from closebook.scaling.frames import one_row, side_by_side
+from closebook.scaling.scratch import materialize
 from closebook.schemas import CHART_OF_ACCOUNTS, FACT, MONEY_TOTAL, Schema, conform, ddl
 from closebook.sources import workbooks
 from closebook.sources.inputs import read_inputs
 from closebook.sources.store import TableStore
-from closebook.sources.warehouse import write_fact, write_warehouse
+from closebook.sources.warehouse import FACT_TABLE, write_dimensions, write_fact, write_warehouse
 
 WAREHOUSE_INPUTS = ("gl_raw", "budget_wide", "chart_of_accounts", "store_master")
 
@@ -57,11 +58,10 @@ ACTUAL_LINES: Schema = {
 }
 
 
-def _checkpoint(ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
-    counted = {"raw": ledger, **{name: df for name, df in warehouse._asdict().items() if name.startswith("dim_")}}
-    sizes = (df.selectExpr(f"count(*) AS {name}_rows") for name, df in counted.items())
-    profile = one_row(load_profile(warehouse.fact_pnl), *sizes)
-    return conform(profile.withColumn("duplicates_removed", F.col("raw_rows") - F.col("actual_rows")), CHECKPOINT)
+def _checkpoint(profile: DataFrame, ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
+    counted = {"raw": ledger, **{name: df for name, df in warehouse._asdict().items() if name != FACT_TABLE}}
+    figures = one_row(profile, *(df.selectExpr(f"count(*) AS {name}_rows") for name, df in counted.items()))
+    return conform(figures.withColumn("duplicates_removed", F.col("raw_rows") - F.col("actual_rows")), CHECKPOINT)
 
 
 def load_warehouse(input_dir: str, store: TableStore, close_period: str) -> DataFrame:
@@ -71,8 +71,11 @@ def load_warehouse(input_dir: str, store: TableStore, close_period: str) -> Data
     """
     ledger, budget, chart, stores = read_inputs(store.spark, input_dir, *WAREHOUSE_INPUTS)
     with store.transaction():
-        warehouse = write_warehouse(build_fact(ledger, budget_cells(budget), chart), chart, stores, store)
-        checkpoint = store.write(CHECKPOINT_TABLE, _checkpoint(ledger, warehouse))
+        fact = write_fact(build_fact(ledger, budget_cells(budget), chart), store)
+        warehouse, profile = side_by_side(
+            store.spark, lambda: write_dimensions(chart, stores, store), lambda: materialize(load_profile(fact))
+        )
+        checkpoint = store.write(CHECKPOINT_TABLE, _checkpoint(profile, ledger, warehouse))
         enforce(check_latest_period(checkpoint.selectExpr("latest_period AS period"), close_period))
     return checkpoint
 

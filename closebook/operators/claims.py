@@ -123,7 +123,10 @@ def extract_claims(docs: DataFrame) -> DataFrame:
     in_english = F.translate(token, "−,%", "-").try_cast("double")
     written_sign = F.when(token.rlike("^[-−]"), "down").when(token.startswith("+"), "up")
     return figures.select(
-        *("doc_id", "figure_no", "payload_id", "token"),
+        "doc_id",
+        "figure_no",
+        "payload_id",
+        "token",
         (F.coalesce(in_vietnamese, in_english) + 0.0).alias("value"),
         in_english.alias("value_in_english"),
         metric.alias("metric"),
@@ -177,6 +180,14 @@ def check_claims(docs: DataFrame, payloads: DataFrame, tolerance: float = QUOTE_
         .otherwise("unattributed")
     )
     return computed_once(claims, ["expected"]).select(
-        *("doc_id", "figure_no", "payload_id", "token", "value", "metric", "store", "direction", "expected"),
+        "doc_id",
+        "figure_no",
+        "payload_id",
+        "token",
+        "value",
+        "metric",
+        "store",
+        "direction",
+        "expected",
         verdict.alias("verdict"),
     )

@@ -93,7 +93,8 @@ def _derivable(suspects: DataFrame, permitted: DataFrame, tolerance: float) -> D
 
     size, first, second = F.abs("value"), F.col("first"), F.col("second")
     wanted = (
-        suspects.select("payload_id", "value", F.explode("allowed").alias("first"))
+        lookup(suspects.select("payload_id", "value").distinct(), permitted, ["payload_id"], "inner")
+        .select("payload_id", "value", F.explode("allowed").alias("first"))
         .where(first >= 0)
         .withColumn("cell", F.explode(F.array(cell(size - first), cell(size + first))))
     )
@@ -126,7 +127,11 @@ def unsupported_numbers(docs: DataFrame, payloads: DataFrame, tolerance: float =
         .otherwise("unexplained")
     )
     return lookup(suspects, derived, ["payload_id", "value"]).select(
-        *("doc_id", "figure_no", "payload_id", "token", "value"),
+        "doc_id",
+        "figure_no",
+        "payload_id",
+        "token",
+        "value",
         F.array_min(by_distance)["other"].alias("nearest_allowed"),
         cause.alias("cause"),
     )
@@ -150,7 +155,10 @@ def release_commentaries(docs: DataFrame, payloads: DataFrame) -> DataFrame:
         .join(drafts, "payload_id", "left")
         .fillna(0, ["drafts", "rejected_drafts"])
         .select(
-            *("payload_id", "unit_code", "drafts", "rejected_drafts"),
+            "payload_id",
+            "unit_code",
+            "drafts",
+            "rejected_drafts",
             F.col("chosen.doc_id").alias("released_doc_id"),
             F.col("chosen.text").alias("released_text"),
             status.otherwise("blocked").alias("status"),

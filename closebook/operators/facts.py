@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.periods import in_year
+from closebook.functions.periods import in_year, parse_date, period_of
 from closebook.operators.cleaning import clean_ledger, normalize_accounts
 from closebook.rules import ACTUAL, BUDGET, CREDIT_GROUPS, UNMAPPED
 from closebook.scaling.frames import stack
@@ -98,6 +98,19 @@ def slice_facts(
     return fact
 
 
+def ledger_of_periods(ledger: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """The raw rows that are posted to the periods.
+
+    Copies are posted alike, so a report on some periods can drop the others before it deduplicates.
+    """
+    return ledger.where(period_of(parse_date(F.col("posting_date"))).isin(list(periods)))
+
+
+def ledger_of_groups(ledger: DataFrame, chart: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The raw rows whose account is in one of the groups; like `ledger_of_periods`, it shrinks the shuffle."""
+    return slice_facts(map_accounts(normalize_accounts(ledger), chart), groups=groups).select(*ledger.columns)
+
+
 def dated(df: DataFrame) -> DataFrame:
     """The rows that have a period."""
     return df.where(F.col("period").isNotNull())

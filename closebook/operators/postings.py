@@ -32,7 +32,11 @@ def trace_unassigned(ledger: DataFrame) -> DataFrame:
     )
     candidates = F.coalesce("candidates", F.lit(0))
     return lookup(unassigned, documents, ["document_no"]).select(
-        *("line_id", "document_no", "period", "account", "amount"),
+        "line_id",
+        "document_no",
+        "period",
+        "account",
+        "amount",
         candidates.alias("candidates"),
         F.when(candidates == 0, "untraced").when(candidates == 1, "traced").otherwise("ambiguous").alias("status"),
         F.when(candidates == 1, F.col("candidate")).alias("suggested_cost_center"),
@@ -102,7 +106,10 @@ def match_reversals(mapped_lines: DataFrame, within_days: int = 60) -> DataFrame
     originals = days.withColumn("latest", latest_debit).select(*same_charge, "posting_day", in_reach.alias("original"))
     period, original_period = period_of(F.col("posting_day")), period_of(F.col("original.posting_day"))
     return lookup(credits, originals, [*same_charge, "posting_day"]).select(
-        *("line_id", "cost_center", "account", "amount"),
+        "line_id",
+        "cost_center",
+        "account",
+        "amount",
         period.alias("period"),
         F.col("original.line_id").alias("original_line_id"),
         original_period.alias("original_period"),

@@ -16,9 +16,10 @@ from closebook.scaling.joins import lookup
 
 def star_view(warehouse: Warehouse) -> DataFrame:
     """Every fact row with its account, store and calendar attributes; null where a key has no match."""
-    rows = lookup(warehouse.fact_pnl, warehouse.dim_account.drop("pnl_group"), ["account"])
-    rows = lookup(rows, warehouse.dim_costcenter, ["cost_center"])
-    return lookup(rows, warehouse.dim_date.drop("month"), ["period"])
+    fact, accounts, stores = warehouse.fact_pnl, warehouse.dim_account.drop("pnl_group"), warehouse.dim_costcenter
+    dates = warehouse.dim_date.drop("month")
+    rows = lookup(lookup(lookup(fact, stores, ["cost_center"]), accounts, ["account"]), dates, ["period"])
+    return rows.select(*dict.fromkeys(fact.columns + accounts.columns + stores.columns + dates.columns))
 
 
 def with_region(df: DataFrame, dim_costcenter: DataFrame, code: str = "cost_center") -> DataFrame:

@@ -21,7 +21,7 @@ from closebook.functions.money import (
     total,
     whole_millions,
 )
-from closebook.functions.periods import months_before, periods_of_year, year_of
+from closebook.functions.periods import periods_of_year, year_of
 from closebook.operators.facts import balances, slice_facts
 from closebook.rules import COGS, COST_GROUPS, STATEMENT_LINES
 from closebook.scaling.joins import lookup
@@ -146,12 +146,12 @@ def gross_profit_bridge(fact: DataFrame, by: Sequence[str] = BY_PERIOD) -> DataF
     )
 
 
-def account_flux(actuals: DataFrame, period: str) -> DataFrame:
+def account_flux(actuals: DataFrame, period: str, last_month: str, last_year: str) -> DataFrame:
     """Each account's actuals in `period` against the month before and the same month a year earlier.
 
     It is the review of a month that needs no budget, and so covers unbudgeted accounts too.
     """
-    months = {"amount": period, "last_month": months_before(period, 1), "last_year": months_before(period, 12)}
+    months = {"amount": period, "last_month": last_month, "last_year": last_year}
     flux = (
         actuals.where(F.col("period").isin(*months.values()))
         .groupBy("account", "pnl_group")

@@ -1,13 +1,25 @@
 """The prepared frames that many plans start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.operators.bridge import sales_bridge
 from closebook.operators.cleaning import budget_cells, clean_ledger
 from closebook.operators.dimensions import build_dim_costcenter
-from closebook.operators.facts import actual_fact, build_fact, map_accounts
+from closebook.operators.facts import (
+    actual_fact,
+    build_fact,
+    ledger_of_groups,
+    ledger_of_periods,
+    map_accounts,
+    slice_facts,
+)
 from closebook.sources.inputs import read_input, read_inputs
 
+Names = Sequence[str] | None
+
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ledger lines."""
@@ -30,15 +42,22 @@ def read_budget_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget_cells(read_input(spark, data_dir, "budget_wide"))
 
 
-def read_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Actual rows of the fact."""
-    return actual_fact(*read_ledger_and_chart(spark, data_dir))
+def _narrowed(ledger: DataFrame, chart: DataFrame, periods: Names, groups: Names) -> DataFrame:
+    rows = ledger_of_periods(ledger, periods) if periods else ledger
+    return ledger_of_groups(rows, chart, groups) if groups else rows
+
+
+def read_actuals(spark: SparkSession, data_dir: str, periods: Names = None, groups: Names = None) -> DataFrame:
+    """The Actual rows of the fact, or those of some periods and P&L groups."""
+    ledger, chart = read_ledger_and_chart(spark, data_dir)
+    return actual_fact(_narrowed(ledger, chart, periods, groups), chart)
 
 
-def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact in both scenarios."""
+def read_fact(spark: SparkSession, data_dir: str, periods: Names = None, groups: Names = None) -> DataFrame:
+    """The fact in both scenarios, or its rows of some periods and P&L groups."""
     ledger, budget, chart = read_inputs(spark, data_dir, "gl_raw", "budget_wide", "chart_of_accounts")
-    return build_fact(ledger, budget_cells(budget), chart)
+    cells = budget_cells(budget).where(F.col("period").isin(list(periods))) if periods else budget_cells(budget)
+    return slice_facts(build_fact(_narrowed(ledger, chart, periods, groups), cells, chart), groups=groups)
 
 
 def read_cost_centers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.functions.periods import months_before, periods_of_year, year_of
 from closebook.jobs import close
 from closebook.operators import bridge, star, statements, stores
-from closebook.operators.facts import dated, map_and_sign, slice_facts
+from closebook.operators.facts import dated, map_and_sign
 from closebook.operators.payloads import build_regional_payloads, flatten_payloads
 from closebook.operators.postings import trace_unassigned
 from closebook.operators.quality import ChecksFailed
@@ -23,14 +24,20 @@ from closebook.sources.warehouse import write_fact
 log = logging.getLogger(__name__)
 
 _PACK_FIGURES = (
-    *("revenue_actual", "revenue_budget", "revenue_var", "revenue_var_pct"),
-    *("margin_actual_pct", "margin_budget_pct"),
-    *("ebit_actual", "ebit_budget", "ebit_var"),
+    "revenue_actual",
+    "revenue_budget",
+    "revenue_var",
+    "revenue_var_pct",
+    "margin_actual_pct",
+    "margin_budget_pct",
+    "ebit_actual",
+    "ebit_budget",
+    "ebit_var",
 )
 
 
 def _store_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stores.store_variance(dated(read_fact(spark, data_dir)))
+    return stores.store_variance(dated(read_fact(spark, data_dir, groups=[REVENUE])))
 
 
 def month_end_close(
@@ -99,7 +106,8 @@ def measures_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ytd_and_outlook(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
     """Year-to-date variance and full-year outlook per cost center and group, for each month up to `period`."""
-    return statements.ytd_and_outlook(read_fact(spark, data_dir), period, ["cost_center", "pnl_group"])
+    year = read_fact(spark, data_dir, periods_of_year(year_of(period)))
+    return statements.ytd_and_outlook(year, period, ["cost_center", "pnl_group"])
 
 
 def ebit_walk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,18 +117,19 @@ def ebit_walk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gross_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each store's monthly gross profit missed its budget through lower sales or a thinner margin."""
-    trading = slice_facts(dated(read_fact(spark, data_dir)), groups=[REVENUE, COGS])
+    trading = dated(read_fact(spark, data_dir, groups=[REVENUE, COGS]))
     return statements.gross_profit_bridge(trading, ["period", "cost_center"])
 
 
 def account_flux(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
     """How each account moved in `period` against the month before and the same month last year."""
-    return statements.account_flux(read_actuals(spark, data_dir), period)
+    compared = [period, months_before(period, 1), months_before(period, 12)]
+    return statements.account_flux(read_actuals(spark, data_dir, compared), *compared)
 
 
 def store_headline_pack(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
     """Every cost center's headline figures for `period`, as text in millions that is ready to print."""
-    month = slice_facts(read_fact(spark, data_dir), period).dropna(subset="cost_center")
+    month = read_fact(spark, data_dir, [period]).dropna(subset="cost_center")
     totals = statements.headline_totals(month, ["cost_center"])
     return statements.present_figures(totals, _PACK_FIGURES, ["cost_center"])
 

@@ -48,12 +48,12 @@ def commentary_release(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def commentary_from_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a plain, verified commentary for each region and month."""
+    """Store a plain, verified commentary for each region and month, as lines of UTF-8 JSON."""
     payloads = build_regional_payloads(
         read_fact(spark, data_dir), read_effects(spark, data_dir), read_cost_centers(spark, data_dir)
     )
     texts = drafting.plain_commentaries(materialize(payloads)).select("period", "region", "text", "figures", "passed")
-    return open_store(spark, output_dir).write("regional_commentary", texts)
+    return open_store(spark, output_dir).write("regional_commentary", texts, file_format="json")
 
 
 def commentary_drafting(spark: SparkSession, data_dir: str, model: drafting.LanguageModel | None = None) -> DataFrame:

@@ -2,23 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.functions.periods import year_of
+from closebook.functions.periods import periods_of_year, year_of
 from closebook.jobs.close import check_warehouse
 from closebook.jobs.load import WAREHOUSE_INPUTS
 from closebook.jobs.release import release_periods
 from closebook.operators import load_audit, tie_out
-from closebook.operators.cleaning import budget_cells, normalize_accounts, parse_posting_dates
-from closebook.operators.facts import budget_fact, build_fact, map_accounts, slice_facts
+from closebook.operators.cleaning import budget_cells, clean_ledger, normalize_accounts, parse_posting_dates
+from closebook.operators.facts import budget_fact, build_fact, ledger_of_periods, map_accounts, slice_facts
 from closebook.operators.quality import check_latest_period
 from closebook.operators.star import reconcile_model
-from closebook.plans._inputs import (
-    read_actuals,
-    read_budget_cells,
-    read_cost_centers,
-    read_fact,
-    read_ledger_and_chart,
-    read_lines,
-)
+from closebook.plans._inputs import read_actuals, read_cost_centers, read_fact, read_ledger_and_chart
 from closebook.rules import CLOSE_PERIOD, REVENUE
 from closebook.scaling.frames import computed_once
 from closebook.sources.inputs import read_input, read_inputs
@@ -54,12 +47,14 @@ def period_release(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def revenue_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger revenue against till revenue per month, including months that only one side has."""
-    return tie_out.revenue_tie_out(read_actuals(spark, data_dir), read_input(spark, data_dir, "actual_drivers"))
+    revenue = read_actuals(spark, data_dir, groups=[REVENUE])
+    return tie_out.revenue_tie_out(revenue, read_input(spark, data_dir, "actual_drivers"))
 
 
 def store_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores and months where ledger and till revenue differ, with mere timing differences marked."""
-    return tie_out.store_tie_out(read_actuals(spark, data_dir), read_input(spark, data_dir, "actual_drivers"))
+    revenue = read_actuals(spark, data_dir, groups=[REVENUE])
+    return tie_out.store_tie_out(revenue, read_input(spark, data_dir, "actual_drivers"))
 
 
 def common_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +112,9 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_completeness(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
     """The budget months that each cost center and account lacks in the year of `period`."""
-    lines, cells = read_lines(spark, data_dir), read_budget_cells(spark, data_dir)
-    return load_audit.budget_completeness(lines, cells, year_of(period))
+    ledger, budget = read_inputs(spark, data_dir, "gl_raw", "budget_wide")
+    lines = clean_ledger(ledger_of_periods(ledger, periods_of_year(year_of(period))))
+    return load_audit.budget_completeness(lines, budget_cells(budget), year_of(period))
 
 
 def ledger_to_fact_trail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,14 +30,14 @@ def _from_arrays(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return computed_once(measured, ["median_deviation"])
 
 
-def _from_ranks(rows: DataFrame, by: Sequence[str], value: str, unique_id: str) -> DataFrame:
-    def middle_rows(df: DataFrame, column: str) -> DataFrame:
-        in_order = ranked(df, by, [column, unique_id], "_rank")
-        return in_order.where(F.col("_rank") == _middle_rank(F.col("group_rows")))
+def _from_ranks(rows: DataFrame, sizes: DataFrame, by: Sequence[str], value: str, unique_id: str) -> DataFrame:
+    def with_middle(groups: DataFrame, measure: Column, name: str) -> DataFrame:
+        in_order = ranked(lookup(rows, groups, by, "inner").withColumn(name, measure), by, [name, unique_id], "_rank")
+        middle = in_order.where(F.col("_rank") == _middle_rank(F.col("group_rows")))
+        return materialize(middle.select(*groups.columns, name))
 
-    medians = materialize(middle_rows(rows, value).select(*by, F.col(value).alias("median")))
-    deviations = lookup(rows, medians, by).withColumn("median_deviation", F.abs(F.col(value) - F.col("median")))
-    return middle_rows(deviations, "median_deviation").select(*by, "group_rows", "median", "median_deviation")
+    medians = with_middle(sizes, F.col(value), "median")
+    return with_middle(medians, F.abs(F.col(value) - F.col("median")), "median_deviation")
 
 
 def median_and_deviation(
@@ -53,4 +53,4 @@ def median_and_deviation(
     if not large_groups:
         return _from_arrays(rows, by, value)
     small = _from_arrays(lookup(rows, large, by, "left_anti"), by, value)
-    return small.unionByName(_from_ranks(lookup(rows, large, by, "inner"), by, value, unique_id))
+    return small.unionByName(_from_ranks(rows, large, by, value, unique_id))

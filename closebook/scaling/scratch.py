@@ -1,11 +1,18 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive lost executors."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from closebook.filesystem import SharedPath
 
+_PREFIX = "closebook"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -17,8 +24,21 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts as long as the Spark application."""
-    return str(SharedPath(spark, _shared_folder(spark)).new_session_folder("closebook"))
+    """A new, empty folder that lasts as long as the Spark application, or as the enclosing `scratch_scope`."""
+    if scope := _scope.get():
+        return f"{scope}/{uuid.uuid4().hex}"
+    return str(SharedPath(spark, _shared_folder(spark)).new_session_folder(_PREFIX))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made in the block at its end, so that a long-lived job does not pile them up."""
+    with SharedPath(spark, _shared_folder(spark)).new_temporary_folder(_PREFIX) as folder:
+        outer = _scope.set(str(folder))
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z|\A\x{{FEFF}}){_FIELD}(?:,{_FIELD})*+"
 
 _WHOLE_NUMBER = "[+-]?[0-9]+"
-_DECIMAL_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+_WHOLE_HUNDREDTHS = r"[+-]?[0-9]+(?:\.[0-9]{1,2}0*)?"
 
 
 def read_csv_source(spark: SparkSession, path: str, schema: Schema | None = None, multiline: bool = True) -> DataFrame:
@@ -43,12 +43,18 @@ def split_records(files: DataFrame, feed: str, schema: Schema) -> DataFrame:
     """One row per record after the header of the feed's files: `record_no`, `field_count` and text fields.
 
     Fields are named by position. A byte-order mark and empty lines are skipped; an empty field is null.
+    The records are rebalanced before their fields are read, so one huge file does not hold up the rest.
     """
     records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0)).alias("record_no", "record")
     fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
     rows = files.where(F.col("feed") == feed).select("file_id", "received_at", records).where("record_no > 0")
-    return computed_once(rows.withColumn("fields", F.transform(fields, _field_value)), ["fields"]).selectExpr(
-        *("file_id", "received_at", "record_no", "record", "size(fields) AS field_count"),
+    split = rows.hint("rebalance").withColumn("fields", F.transform(fields, _field_value))
+    return computed_once(split, ["fields"]).selectExpr(
+        "file_id",
+        "received_at",
+        "record_no",
+        "record",
+        "size(fields) AS field_count",
         *(f"get(fields, {index}) AS {name}" for index, name in enumerate(schema)),
     )
 
@@ -58,7 +64,10 @@ def _screen(records: DataFrame, schema: Schema, faults: dict[str, Column]) -> Da
     faults = {"field_count": F.col("field_count") != len(schema), **faults}
     reason = F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
     return computed_once(records.withColumn("reject_reason", reason), ["reject_reason"]).selectExpr(
-        *("file_id", "received_at", "record_no", "reject_reason"),
+        "file_id",
+        "received_at",
+        "record_no",
+        "reject_reason",
         "IF(reject_reason IS NULL, NULL, record) AS rejected_text",
         *(f"IF(reject_reason IS NULL, TRY_CAST({name} AS {kind}), NULL) AS {name}" for name, kind in schema.items()),
     )
@@ -85,8 +94,8 @@ def sales_records(files: DataFrame) -> DataFrame:
         "period": F.col("period").isNull() | ~is_period(F.col("period")),
         "category": F.col("category").isNull(),
         "units": unreadable("units", _WHOLE_NUMBER),
-        "revenue": unreadable("revenue", _DECIMAL_NUMBER),
-        "avg_price": unreadable("avg_price", _DECIMAL_NUMBER),
+        "revenue": unreadable("revenue", _WHOLE_HUNDREDTHS),
+        "avg_price": unreadable("avg_price", _WHOLE_HUNDREDTHS),
     }
     return _screen(split_records(files, SALES_FEED, ACTUAL_DRIVERS), ACTUAL_DRIVERS, faults)
 

@@ -18,20 +18,24 @@ def write_fact(fact: DataFrame, store: TableStore) -> DataFrame:
     return store.write(FACT_TABLE, conform(fact, FACT).hint("rebalance", "period"), ["period"])
 
 
-def write_warehouse(fact: DataFrame, chart: DataFrame, stores: DataFrame, store: TableStore) -> Warehouse:
-    """Replace all four tables at once. Dimensions come from the written fact, so the ledger is read once."""
+def write_dimensions(chart: DataFrame, stores: DataFrame, store: TableStore) -> Warehouse:
+    """Replace the dimensions. They are derived from the stored fact, so the ledger is cleaned only once."""
+    fact = store.read(FACT_TABLE)
     with store.transaction():
-        written, dim_costcenter = side_by_side(
+        dimensions = side_by_side(
             store.spark,
-            lambda: write_fact(fact, store),
+            lambda: store.write("dim_account", build_dim_account(chart, fact)),
             lambda: store.write("dim_costcenter", build_dim_costcenter(stores)),
+            lambda: store.write("dim_date", build_dim_date(fact)),
         )
-        dim_account, dim_date = side_by_side(
-            store.spark,
-            lambda: store.write("dim_account", build_dim_account(chart, written)),
-            lambda: store.write("dim_date", build_dim_date(written)),
-        )
-    return Warehouse(written, dim_account, dim_costcenter, dim_date)
+    return Warehouse(fact, *dimensions)
+
+
+def write_warehouse(fact: DataFrame, chart: DataFrame, stores: DataFrame, store: TableStore) -> Warehouse:
+    """Replace all four tables at once and return the written copies."""
+    with store.transaction():
+        write_fact(fact, store)
+        return write_dimensions(chart, stores, store)
 
 
 def read_warehouse(store: TableStore) -> Warehouse:

@@ -22,7 +22,8 @@ def drafts_and_payloads(docs: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def _verdicts(drafts: DataFrame, payloads: DataFrame) -> DataFrame:
     decided = F.col("allowed").isNotNull()
-    return judge(lookup(drafts, payloads, ["payload_id"])).select(
+    quoted = payloads.join(drafts.select("payload_id").distinct(), "payload_id", "left_semi")
+    return judge(lookup(drafts, quoted, ["payload_id"])).select(
         *_DRAFT,
         F.when(~decided, "waiting").when(F.col("passed"), "passed").otherwise("rejected").alias("status"),
         "numbers_found",

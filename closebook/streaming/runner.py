@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.scaling.scratch import scratch_folder
+from closebook.scaling.scratch import scratch_folder, scratch_scope
 from closebook.schemas import Schema, ddl
 from closebook.sources.store import TableStore
 
@@ -43,7 +43,7 @@ def start(stream: DataFrame, handle: BatchHandler, store: TableStore, every: str
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.notes.get(_LAST_BATCH, -1):
-            with store.transaction():
+            with scratch_scope(store.spark), store.transaction():
                 handle(batch)
                 store.notes[_LAST_BATCH] = batch_id
 

@@ -41,6 +41,22 @@ def books_with(folder, texts, payloads=(PAYLOAD,)):
     return write_inputs(folder, {"payload_files": [*files, (99, "unit", NOW, "{")], "commentaries": drafts})
 
 
+def test_the_guardrail_flags_exactly_the_figures_that_the_payload_lacks(spark, tmp_path):
+    suspects = {
+        "ST-04 tháng 9/2026: 12.340": [],
+        "giảm 560 (−4,3%)": [],
+        "-66": [-66],
+        "44,5% trừ 41,0% là 3,5 điểm": [3.5],
+        "999 và 999": [999],
+        "41,1 và 41,2": [41.2],
+        "12340": [40, 123],
+        "Không có số.": [],
+    }
+    verdicts = commentary.commentary_verify(spark, books_with(tmp_path, [(1, text) for text in suspects]))
+    expected = [(doc_id, found, not found) for doc_id, found in enumerate(suspects.values())]
+    assert rows_of(verdicts, "doc_id", "suspects", "passed") == expected
+
+
 def test_claims_are_judged_by_what_the_text_says_they_are(spark, tmp_path):
     others = [(99, "EBIT đạt 5"), (None, "EBIT đạt 5"), (1, None), (1, "Không có số.")]
     checked = commentary.commentary_claim_check(spark, books_with(tmp_path, [(1, text) for text in CLAIMS] + others))

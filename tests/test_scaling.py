@@ -9,11 +9,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from closebook.filesystem import SharedPath
+from closebook.scaling.frames import side_by_side
 from closebook.scaling.graphs import connected_components, follow_to_roots
 from closebook.scaling.joins import lookup
 from closebook.scaling.medians import median_and_deviation
 from closebook.scaling.ordering import block_offsets, ranked, with_previous, with_running_total
-from closebook.scaling.scratch import scratch_folder
+from closebook.scaling.scratch import materialize, scratch_folder, scratch_scope
 from tests.support.tables import frame, in_order, rows_of
 
 SCHEMA = {"key": "string", "id": "bigint", "value": "bigint"}
@@ -95,6 +97,14 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()) in scratch_folder(spark)
 
 
+def test_a_scope_removes_its_own_scratch_and_no_other(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = side_by_side(spark, lambda: materialize(spark.range(3)))
+        assert inside.count() == 3
+    assert [SharedPath(spark, df.inputFiles()[0]).exists() for df in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
