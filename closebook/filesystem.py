@@ -12,16 +12,17 @@ class SharedPath:
     """A path on HDFS, an object store or the local disk, reached through Spark's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
-        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(str(location))
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._path.toString().removesuffix("/")
 
     def __add__(self, suffix: str) -> "SharedPath":
         longer = copy.copy(self)
-        longer._path = self._path.suffix(suffix)
+        longer._path = self._hadoop_path(f"{self}{suffix}")
         return longer
 
     def __truediv__(self, name: str) -> "SharedPath":

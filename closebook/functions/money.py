@@ -39,6 +39,17 @@ def whole_quotient(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator - F.try_mod(numerator, denominator), denominator).cast("decimal(32,0)")
 
 
+def prorate(units: Column, part: Column, whole: Column) -> tuple[Column, Column]:
+    """A whole number of `units` times `part` over `whole`: the quotient cut toward zero, and the remainder.
+
+    The product can need more than a decimal's 38 digits, so this is a long division in two steps.
+    """
+    base = F.lit(10**12)
+    high = whole_quotient(units, base) * part
+    low = (high % whole) * base + (units % base) * part
+    return whole_quotient(high, whole) * base + whole_quotient(low, whole), low % whole
+
+
 def divide_half_even(numerator: Column, denominator: Column, decimals: int) -> Column:
     """The exact quotient of two decimals rounded half to even; null if the denominator is 0.
 

@@ -109,7 +109,7 @@ def _possible_copies(stored: DataFrame, ledger: DataFrame) -> DataFrame:
     extent = parse_posting_dates(spans).agg(F.collect_set("period"), F.min("first"), F.max("last"))
     periods, first, last = extent.first()
     entered = F.col("entered_at").between(*(F.lit(time and str(time)).cast("timestamp_ntz") for time in (first, last)))
-    return stored.where((F.col("period").isin(periods) | F.col("period").isNull()) & entered)
+    return stored.where(F.col("period").isin(periods) | F.isnull("period")).where(entered | F.isnull("entered_at"))
 
 
 def load_increment(ledger: DataFrame, chart: DataFrame, store: TableStore) -> DataFrame:

@@ -35,7 +35,7 @@ class Warehouse(NamedTuple):
 
 def missing_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of `key` that the fact uses and the dimension lacks."""
-    return fact.select(key).dropna().distinct().subtract(dimension.select(key))
+    return fact.select(key).dropna().distinct().join(dimension, key, "left_anti")
 
 
 def add_group_order(df: DataFrame, order: Sequence[str] = GROUP_DISPLAY_ORDER) -> DataFrame:
@@ -92,10 +92,14 @@ def accounts_in_use(ledger: DataFrame, cells: DataFrame) -> DataFrame:
     return computed_once(spellings, ["account"]).select("account").union(cells.select("account"))
 
 
+def posted_periods(ledger: DataFrame) -> DataFrame:
+    """The `period` values of the raw ledger, found without cleaning it: each raw date is read once."""
+    return computed_once(parse_posting_dates(ledger.select("posting_date").distinct()), ["period"]).select("period")
+
+
 def periods_in_use(ledger: DataFrame, cells: DataFrame) -> DataFrame:
-    """The `period` values of the fact, found without building it: each raw date is read once."""
-    days = parse_posting_dates(ledger.select("posting_date").distinct())
-    return computed_once(days, ["period"]).select("period").union(cells.select("period"))
+    """The `period` values of the fact, found without building it."""
+    return posted_periods(ledger).union(cells.select("period"))
 
 
 def build_warehouse(ledger: DataFrame, cells: DataFrame, chart: DataFrame, stores: DataFrame) -> Warehouse:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.measures import is_revenue
-from closebook.functions.money import percent, total, whole_millions, whole_quotient
+from closebook.functions.money import percent, prorate, total, whole_millions
 from closebook.functions.periods import month_number, shift_period
 from closebook.operators.facts import dated
 from closebook.operators.statements import BY_PERIOD, scenario_variance
@@ -94,20 +94,21 @@ def miss_streaks(variance: DataFrame, close_period: str, min_months: int = 3) ->
     )
 
 
-def like_for_like_growth(actuals: DataFrame, stores: DataFrame) -> DataFrame:
-    """Revenue against the same month a year earlier, per region: in all, and for stores trading in both."""
-    store_months = materialize(
-        dated(actuals)
-        .groupBy("period", F.when(is_revenue(), F.col("cost_center")).alias("store_code"))
-        .agg(total("amount", is_revenue()).alias("amount"))
-    )
-    a_year_on = store_months.withColumn("period", shift_period(F.col("period"), 12))
-    reported = store_months.select("period").distinct().join(a_year_on.select("period").distinct(), "period")
+def like_for_like_growth(actuals: DataFrame, stores: DataFrame, posted: DataFrame) -> DataFrame:
+    """Revenue against the same month a year earlier, per region: in all, and for stores trading in both.
+
+    A month is reported if it and the month a year earlier are both a `period` of `posted`.
+    """
+    a_year_on = shift_period(F.col("period"), 12).alias("period")
+    periods = posted.select("period").distinct()
+    reported = periods.join(periods.select(a_year_on), "period")
+    as_this_year = F.struct("period", F.lit(False).alias("is_prior"))
+    as_last_year = F.struct(a_year_on, F.lit(True).alias("is_prior"))
     both_years = (
-        store_months.withColumn("is_prior", F.lit(False))
-        .union(a_year_on.withColumn("is_prior", F.lit(True)))
+        store_variance(dated(actuals))
+        .select(F.col("cost_center").alias("store_code"), "actual", F.inline(F.array(as_this_year, as_last_year)))
         .groupBy("period", "store_code")
-        .agg(total("amount", ~F.col("is_prior")).alias("now"), total("amount", F.col("is_prior")).alias("prior"))
+        .agg(total("actual", ~F.col("is_prior")).alias("now"), total("actual", F.col("is_prior")).alias("prior"))
     )
     located = both_years.join(stores.select("store_code", "region"), "store_code")
     comparable = (F.col("now") > 0) & (F.col("prior") > 0)
@@ -149,13 +150,9 @@ def allocate_head_office(actuals: DataFrame) -> DataFrame:
         (total("costs", F.col("cost_center") == HEAD_OFFICE) * 100).cast("decimal(32,0)").alias("pool"),
         total("revenue", sells).alias("all_revenue"),
     )
-    weighted = F.col("pool") * F.col("revenue")
-    shares = lookup(results.where(sells), pools, ["period"], "inner").withColumns(
-        {
-            "share": whole_quotient(weighted, F.col("all_revenue")),
-            "lost": F.abs(weighted % F.col("all_revenue")),
-        }
-    )
+    share, remainder = prorate(F.col("pool"), F.col("revenue"), F.col("all_revenue"))
+    sellers = lookup(results.where(sells), pools, ["period"], "inner")
+    shares = sellers.withColumns({"share": share, "lost": F.abs(remainder)})
     queue = ranked(shares, ["period"], [F.desc("lost"), "cost_center"], "place")
     leftovers = queue.groupBy("period").agg((F.max("pool") - F.sum("share")).cast("bigint").alias("leftover"))
     extra = F.when(F.col("place") <= F.abs("leftover"), F.signum("leftover").cast("int")).otherwise(0)

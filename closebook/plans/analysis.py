@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.functions.periods import months_before, periods_of_year, year_of
 from closebook.jobs import close
 from closebook.operators import bridge, star, statements, stores
+from closebook.operators.dimensions import posted_periods
 from closebook.operators.facts import dated, map_and_sign
 from closebook.operators.payloads import build_regional_payloads, flatten_payloads
 from closebook.operators.postings import trace_unassigned
@@ -16,7 +17,7 @@ from closebook.rules import CLOSE_PERIOD, COGS, REVENUE
 from closebook.scaling.frames import side_by_side
 from closebook.scaling.scratch import materialize
 from closebook.schemas import ddl
-from closebook.sources.inputs import read_input
+from closebook.sources.inputs import read_input, read_inputs
 from closebook.sources.payloads import write_payloads
 from closebook.sources.store import open_store
 from closebook.sources.warehouse import write_fact
@@ -159,7 +160,8 @@ def miss_streaks(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD)
 
 def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue growth on last year per region, with and without the effect of openings and closures."""
-    return stores.like_for_like_growth(read_actuals(spark, data_dir), read_input(spark, data_dir, "store_master"))
+    ledger, master = read_inputs(spark, data_dir, "gl_raw", "store_master")
+    return stores.like_for_like_growth(read_actuals(spark, data_dir, groups=[REVENUE]), master, posted_periods(ledger))
 
 
 def hq_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

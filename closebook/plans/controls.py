@@ -8,6 +8,7 @@ from closebook.jobs.load import WAREHOUSE_INPUTS
 from closebook.jobs.release import release_periods
 from closebook.operators import load_audit, tie_out
 from closebook.operators.cleaning import budget_cells, clean_ledger, normalize_accounts, parse_posting_dates
+from closebook.operators.dimensions import posted_periods
 from closebook.operators.facts import budget_fact, build_fact, ledger_of_periods, map_accounts, slice_facts
 from closebook.operators.quality import check_latest_period
 from closebook.operators.star import reconcile_model
@@ -28,8 +29,7 @@ def quality_gate(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD)
 
 def close_period_check(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
     """Whether the ledger ends in the close period; a cheap way to learn if a load would be refused."""
-    dates = read_input(spark, data_dir, "gl_raw").select("posting_date").distinct()
-    return check_latest_period(parse_posting_dates(dates), period)
+    return check_latest_period(posted_periods(read_input(spark, data_dir, "gl_raw")), period)
 
 
 def bi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

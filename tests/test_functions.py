@@ -114,6 +114,13 @@ def test_division_is_exact_even_next_to_a_tie(evaluate):
     assert quotients == [round(Fraction(part) / Fraction(whole), 1) for part, whole in pairs] + [None]
 
 
+def test_prorating_is_exact_where_the_product_has_too_many_digits(evaluate):
+    cases = [(100, 1, 3), (-100, 2, 3), (10**22 + 7, 10**21 + 3, 3 * 10**21 + 1), (-(10**22) - 7, 5, 7)]
+    shares = evaluate(lambda *columns: F.array(*money.prorate(*columns)), cases, MONEY_TOTAL)
+    cuts = [int(Fraction(units * part, whole)) for units, part, whole in cases]
+    assert shares == [[cut, units * part - cut * whole] for cut, (units, part, whole) in zip(cuts, cases)]
+
+
 def test_printed_figures_take_the_sign_of_the_unrounded_value(evaluate):
     amounts = evaluate(lambda amount: money.format_millions(amount, True), [-300_000, 0, 12_340_400_000], MONEY_TOTAL)
     assert amounts == ["-0", "+0", "+12,340"]
