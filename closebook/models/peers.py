@@ -1,12 +1,15 @@
 """Peer groups of stores with a similar cost structure."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.measures import is_revenue
 from closebook.functions.money import total
+from closebook.scaling.frames import side_by_side
 from closebook.scaling.joins import lookup
 from closebook.scaling.scratch import materialize
 
@@ -24,19 +27,20 @@ def cost_ratios(actuals: DataFrame, stores: DataFrame) -> DataFrame:
     return listed.selectExpr("cost_center", *(f"double({name}) / double(revenue) AS {name}" for name in COST_RATIOS))
 
 
-def peer_groups(ratios: DataFrame, groups: int = 4, starts: int = 3) -> DataFrame:
-    """Add `peer_group`, numbered from 1, and the store's `distance` to the mean ratios of that group.
+def _best_clustering(points: DataFrame, groups: int, starts: int) -> KMeansModel:
+    """Of several seeded k-means runs, the one that fills the most groups, most tightly."""
+    seeded = (KMeans(k=groups, seed=seed, initSteps=groups, maxIter=100, tol=1e-6) for seed in range(starts))
+    fits = side_by_side(points.sparkSession, *(partial(kmeans.fit, points) for kmeans in seeded))
+    return min(fits, key=lambda fit: (-sum(map(bool, fit.summary.clusterSizes)), fit.summary.trainingCost))
 
-    k-means is run from several seeded starts. The one that fills the most groups, most tightly, is kept.
-    """
+
+def peer_groups(ratios: DataFrame, groups: int = 4, starts: int = 3) -> DataFrame:
+    """Add `peer_group`, numbered from 1, and the store's `distance` to the mean ratios of that group."""
     points = materialize(ratios).withColumn("features", array_to_vector(F.array(*COST_RATIOS)))
     if points.isEmpty():
         assigned = points.withColumn("prediction", F.lit(0))
     else:
-        kmeans = KMeans(k=groups, initSteps=groups, maxIter=100, tol=1e-6)
-        fits = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]
-        best = min(fits, key=lambda fit: (-sum(map(bool, fit.summary.clusterSizes)), fit.summary.trainingCost))
-        assigned = best.transform(points)
+        assigned = _best_clustering(points, groups, starts).transform(points)
     members = assigned.select(*ratios.columns, (F.col("prediction") + 1).alias("peer_group"))
     mean = F.struct(*(F.avg(name).alias(name) for name in COST_RATIOS))
     centres = members.groupBy("peer_group").agg(mean.alias("mean"))

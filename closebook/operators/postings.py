@@ -63,14 +63,21 @@ def swapped_dates(ledger: DataFrame, entry_lag_days: int = 7) -> DataFrame:
 
 
 def double_postings(lines: DataFrame, within_days: int = 7) -> DataFrame:
-    """Lines that repeat the cost center, account and amount of a line posted shortly before."""
+    """Lines that repeat the cost center, account and amount of a line posted shortly before.
+
+    Most charges occur only once. Counting a hash of them sets those aside before anything is sorted.
+    """
     same_charge = ["cost_center", "account", "amount"]
-    charges = lines.dropna(subset=["account", "posting_day"]).where(F.col("amount") != 0)
+    posted = lines.dropna(subset=["account", "posting_day"]).where(F.col("amount") != 0)
+    charges = materialize(
+        posted.select(*same_charge, "posting_day", "line_id", "document_no", F.xxhash64(*same_charge).alias("hash"))
+    )
+    repeated = charges.groupBy("hash").count().where(F.col("count") > 1)
     chained = with_previous(
-        charges.select(*same_charge, "posting_day", "line_id", "document_no"),
+        lookup(charges, repeated, ["hash"], "left_semi"),
         by=same_charge,
         order=["posting_day", "line_id"],
-        block=["posting_day", id_blocks("line_id")[-1]],
+        blocks=["posting_day", *id_blocks("line_id")],
         columns=["line_id", "posting_day", "document_no"],
     )
     same_document = F.col("document_no") == F.col("previous.document_no")

@@ -40,21 +40,24 @@ def with_previous(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column | str],
-    block: Sequence[Column | str],
+    blocks: Sequence[Column | str],
     columns: Sequence[str],
-    name: str = "previous",
 ) -> DataFrame:
-    """Add `name`: a struct of the `columns` of the row before, in the `by` group; null for the first.
+    """Add `previous`: a struct of the `columns` of the row before, in the `by` group; null for the first.
 
-    `block` must cut each group into runs of consecutive rows. Rows find their predecessor inside their
-    block, and only the first and last row of each block meet in a second, group-wide window.
+    `blocks` must cut each group into nested runs of consecutive rows, from coarse to fine. Rows look for
+    their predecessor in their finest block, and only a block's first and last row move up to the next.
     """
-    current = F.struct(*columns)
-    in_block = Window.partitionBy(*by, *block).orderBy(*order)
-    local = df.withColumns({"_before": F.lag(current).over(in_block), "_after": F.lead(current).over(in_block)})
-    interior = F.col("_before").isNotNull() & F.col("_after").isNotNull()
-    block_ends = Window.partitionBy(*by, F.when(interior, F.xxhash64(*block))).orderBy(*order)
-    return local.select(*df.columns, F.coalesce("_before", F.lag(current).over(block_ends)).alias(name))
+    current, at_an_end = F.struct(*columns), F.col("_at_an_end")
+    rows = df.withColumns({"previous": F.lit(None), "_at_an_end": F.lit(True)})
+    for depth in reversed(range(len(blocks) + 1)):
+        stays_behind = F.when(~at_an_end, F.xxhash64(*blocks))
+        block = Window.partitionBy(*by, *blocks[:depth], stays_behind).orderBy(*order)
+        before, after = F.lag(current).over(block), F.lead(current).over(block)
+        rows = rows.withColumns(
+            {"previous": F.coalesce("previous", before), "_at_an_end": at_an_end & (before.isNull() | after.isNull())}
+        )
+    return rows.drop("_at_an_end")
 
 
 def block_offsets(df: DataFrame, by: Sequence[str], blocks: Sequence[str], value: str) -> DataFrame:

@@ -18,17 +18,23 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+LOCAL_JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
+
+def _local_settings(cores: int) -> dict[str, str]:
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+        "spark.sql.shuffle.partitions": str(cores),
+        # Lets a single file of a few megabytes be read by several cores.
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
 
 def get_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session: on this machine if `local_cores` is given, else where spark-submit says."""
-    local = {}
-    if local_cores:
-        local = {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            # Lets a single file of a few megabytes be read by several cores.
-            "spark.sql.files.openCostInBytes": "512k",
-            "spark.ui.showConsoleProgress": "false",
-        }
+    local = _local_settings(local_cores) if local_cores else {}
     builder = SparkSession.builder.appName("closebook")
     return builder.config(map={**SETTINGS, **local, **(settings or {})}).getOrCreate()

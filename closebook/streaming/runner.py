@@ -27,11 +27,12 @@ def replay(spark: SparkSession, path: str, schema: Schema, batches: int = 3) ->
     A table with too few files to be streamed in place is first copied into enough of them.
     """
     table = spark.read.schema(ddl(schema)).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        path, files = f"{scratch_folder(spark)}/inbox", batches * max(table.rdd.getNumPartitions(), 1)
-        table.repartition(files).write.parquet(path)
-    return read_inbox(spark, path, schema, math.ceil(files / batches))
+    if len(table.inputFiles()) < batches:
+        rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
+        path = f"{scratch_folder(spark)}/inbox"
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = spark.read.schema(ddl(schema)).parquet(path)
+    return read_inbox(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
 
 
 def start(stream: DataFrame, handle: BatchHandler, store: TableStore, every: str | None = None) -> StreamingQuery:

@@ -3,19 +3,16 @@ from pathlib import Path
 
 import pytest
 
-from closebook.session import get_session
+from closebook.session import LOCAL_JVM_OPTIONS, get_session
 from tests.support import messy_books, small_books
 from tests.support.tables import write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.driver.memory": "6g",
-        # The suite runs thousands of tiny jobs, for which quick compilation beats optimised code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = get_session(4, settings)
+    # The suite runs thousands of tiny jobs, for which quick compilation beats optimised code.
+    jvm_options = f"{LOCAL_JVM_OPTIONS} -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    session = get_session(4, {"spark.driver.extraJavaOptions": jvm_options})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

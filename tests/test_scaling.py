@@ -43,8 +43,9 @@ def test_ranks_run_on_through_the_pieces_of_a_group(skewed, groups, as_on_a_clus
     assert len(result.inputFiles()) > 2
 
 
-def test_predecessors_are_found_across_blocks(skewed, groups):
-    result = with_previous(skewed, ["key"], ["id"], [F.floor(F.col("id") / 25)], ["id"])
+@pytest.mark.parametrize("block_sizes", [[25], [200, 50, 5]])
+def test_predecessors_are_found_across_blocks(skewed, groups, block_sizes):
+    result = with_previous(skewed, ["key"], ["id"], [F.floor(F.col("id") / size) for size in block_sizes], ["id"])
     pairs = (zip(rows, [None, *rows]) for rows in groups.values())
     expected = in_order((row[1], before and (before[1],)) for chain in pairs for row, before in chain)
     assert rows_of(result, "id", "previous") == expected

@@ -13,7 +13,7 @@ from closebook.sources.store import TableStore
 from closebook.streaming import feeds
 from closebook.streaming.commentary import DRAFT_VERDICTS
 from closebook.streaming.ledger import DAILY_QUALITY, OVERRUN_ALERTS
-from closebook.streaming.runner import catch_up, read_inbox
+from closebook.streaming.runner import catch_up, read_inbox, replay
 from tests.support import small_books
 from tests.support.tables import in_order, rows_of, run_sql, write_table
 
@@ -86,6 +86,14 @@ def test_a_draft_waits_for_its_payload(deliver, run):
     assert verdicts == [(1, "passed", received), (2, "rejected", received), (3, "waiting", None)]
 
 
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, small_dir, tmp_path):
+    batches = []
+    stream = replay(spark, f"{small_dir}/gl_raw.parquet", schemas.RAW_LEDGER, batches=3)
+    catch_up(stream, lambda batch: batches.append(rows_of(batch)), TableStore(spark, str(tmp_path)))
+    assert len(batches) == 3
+    assert in_order(row for batch in batches for row in batch) == small_books.LEDGER
+
+
 def test_an_empty_inbox_gives_empty_tables(run, tmp_path):
     (tmp_path / "inbox" / "gl_raw").mkdir(parents=True)
     assert run(feeds.overruns).read(OVERRUN_ALERTS).isEmpty()
