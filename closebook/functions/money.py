@@ -53,7 +53,7 @@ def prorate(units: Column, part: Column, whole: Column) -> tuple[Column, Column]
 def divide_half_even(numerator: Column, denominator: Column, decimals: int) -> Column:
     """The exact quotient of two decimals rounded half to even; null if the denominator is 0.
 
-    Spark rounds a decimal quotient to a few places, which can turn a near tie into a tie. The
+    Spark keeps only a few places of a decimal quotient, which can turn a near tie into a tie. The
     remainder is exact, so it decides instead.
     """
     scaled = numerator * 10**decimals

@@ -19,6 +19,15 @@ def _decode(spark: SparkSession, path: str, sheets: list[str]) -> DataFrame:
     return decoded
 
 
+def _read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The extract with its entry times typed, and its line ids too unless some are not numbers."""
+    ledger = read_csv_source(spark, path)
+    types = {name: kind for name, kind in schemas.RAW_LEDGER.items() if name in ledger.columns}
+    if not ledger.where(F.col("line_id").try_cast("bigint").isNull()).isEmpty():
+        del types["line_id"]
+    return ledger.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+
+
 def land_sources(
     spark: SparkSession, ledger_csv: str, budget_xlsx: str, master_xlsx: str, sales_csv: str, input_dir: str
 ) -> None:
@@ -26,8 +35,6 @@ def land_sources(
 
     There is no commentary before the first close, so its two tables start empty.
     """
-    ledger = read_csv_source(spark, ledger_csv)
-    typed = {name: F.col(name).cast(kind) for name, kind in schemas.RAW_LEDGER.items() if name in ledger.columns}
     budget = _decode(spark, budget_xlsx, [workbooks.BUDGET_SHEET, workbooks.PLANNED_SALES_SHEET])
     master = _decode(spark, master_xlsx, [workbooks.CHART_SHEET, workbooks.STORE_SHEET])
     months = dict.fromkeys(workbooks.month_labels(budget), schemas.MONEY)
@@ -36,7 +43,7 @@ def land_sources(
         return schemas.conform(workbooks.sheet_table(decoded, name, schema), schema)
 
     tables = {
-        "gl_raw": ledger.withColumns(typed),
+        "gl_raw": _read_ledger(spark, ledger_csv),
         "actual_drivers": read_csv_source(spark, sales_csv, schemas.ACTUAL_DRIVERS, multiline=False),
         "budget_wide": sheet(budget, workbooks.BUDGET_SHEET, {**schemas.BUDGET_IDS, **months}),
         "budget_drivers": sheet(budget, workbooks.PLANNED_SALES_SHEET, schemas.BUDGET_DRIVERS),

@@ -18,8 +18,10 @@ def release_periods(fact: DataFrame, sales: DataFrame, store: TableStore) -> Dat
     Both tables change in one commit, so a reader never finds a period in both or in part.
     """
 
-    def write(table: str, periods: DataFrame) -> DataFrame:
-        rows = lookup(fact, periods, ["period"], "left_semi")
+    def write(table: str, chosen: DataFrame) -> DataFrame:
+        # There is one decision per month. As literals, the months prune the fact's partitions.
+        periods = [row.period for row in chosen.collect()]
+        rows = fact.where(F.col("period").isin(periods) | (F.isnull("period") & (None in periods)))
         return store.write(table, rows, ["period"]).groupBy("period").count()
 
     with store.transaction():

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closebook.functions.money import divide_half_even, or_zero, total
@@ -47,7 +47,7 @@ def sales_bridge(actual: DataFrame, budget: DataFrame) -> DataFrame:
     return bridge_effects(align_drivers(actual, budget))
 
 
-def _summed(groups: GroupedData, *extra) -> DataFrame:
+def _summed(groups: GroupedData, *extra: Column) -> DataFrame:
     sums = groups.agg(
         *extra,
         total("budget_revenue").alias("budget_revenue"),

@@ -4,9 +4,8 @@ A text is reduced to its figures and the cue phrases around them. Each figure is
 field by the cues of its sentence, and is then compared with that field alone.
 """
 
-import re
 import unicodedata
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,8 +33,17 @@ DIRECTIONS: Cues = {"down": ("giảm", "hụt", "thiếu"), "up": ("tăng", "vư
 ASPECTS: Cues = {
     "actual": ("thực tế", "đạt", "ghi", "khép lại với", "dừng ở"),
     "budget": ("ngân sách", "kế hoạch", "mục tiêu"),
-    "var": ("khoảng cách với kế hoạch", "cách mục tiêu", "lệch ngân sách", "vượt ngân sách", "vượt kế hoạch")
-    + ("chênh", "lệch", *DIRECTIONS["down"], *DIRECTIONS["up"]),
+    "var": (
+        "chênh",
+        "lệch",
+        "lệch ngân sách",
+        "cách mục tiêu",
+        "khoảng cách với kế hoạch",
+        "vượt ngân sách",
+        "vượt kế hoạch",
+        *DIRECTIONS["down"],
+        *DIRECTIONS["up"],
+    ),
     "compared": ("thấp hơn ngân sách", "cao hơn ngân sách", "thấp hơn kế hoạch", "cao hơn kế hoạch"),
 }
 # Phrases that introduce the weakest and the strongest stores.
@@ -48,59 +56,64 @@ _VIETNAMESE_FIGURE = r"[-+−]?[0-9]+(?:\.[0-9]{3})*+(?:,[0-9]+)?%?"
 _SENTENCE_END = r"[.!?](?![0-9])|\n"
 
 
-def _spellings(phrase: str) -> set[str]:
-    """Accents may be stored composed or as separate marks."""
-    return {unicodedata.normalize(form, phrase) for form in ("NFC", "NFD")}
+def _spellings(phrases: Iterable[str]) -> list[str]:
+    """The phrases with their accents composed and as separate marks, longest first."""
+    forms = {unicodedata.normalize(form, phrase) for phrase in phrases for form in ("NFC", "NFD")}
+    return sorted(forms, key=lambda text: (-len(text), text))
 
 
-def _any_of(phrases: Sequence[str]) -> str:
-    spellings = {spelling for phrase in phrases for spelling in _spellings(phrase)}
-    return "|".join(re.escape(spelling) for spelling in sorted(spellings, key=lambda text: (-len(text), text)))
+_PHRASES = _spellings(phrase for cues in (SUBJECTS, ASPECTS, SIDES) for group in cues.values() for phrase in group)
 
 
-def _meaning(word: Column, cues: Cues) -> Column:
-    return F.coalesce(*(F.when(word.rlike(rf"\A(?:{_any_of(phrases)})"), name) for name, phrases in cues.items()))
+def _meaning(cues: Cues) -> Column:
+    """What the cue in `word` means. A longer phrase keeps the meaning of the cue that it starts with."""
+    cases = []
+    for meaning, phrases in cues.items():
+        words = ", ".join(f"'{phrase}'" for phrase in _PHRASES if phrase.startswith(tuple(_spellings(phrases))))
+        cases.append(f"WHEN word IN ({words}) THEN '{meaning}'")
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def _tokens(docs: DataFrame) -> DataFrame:
     """One row per cue, store code, figure and sentence end, in order of `position`."""
-    phrases = [phrase for cues in (SUBJECTS, ASPECTS, SIDES) for group in cues.values() for phrase in group]
-    dates = rf"(?iU)\b(?:(?:{_any_of(['tháng'])})\s+[0-9]{{1,2}}|[0-9]{{1,2}}/[0-9]{{4}}|(?<!-){_YEAR})\b"
-    wanted = rf"(?iU)\b(?:{_STORE}|{_any_of(phrases)})\b|{_FIGURE}|{_SENTENCE_END}"
+    month, cue = "|".join(_spellings(["tháng"])), "|".join(_PHRASES)
+    dates = rf"(?iU)\b(?:(?:{month})\s+[0-9]{{1,2}}|[0-9]{{1,2}}/[0-9]{{4}}|(?<!-){_YEAR})\b"
+    wanted = rf"(?iU)(?<!\w)(?=\w)(?:{_STORE}|{cue})\b|{_FIGURE}|{_SENTENCE_END}"
     found = F.regexp_extract_all(F.regexp_replace("text", dates, " "), F.lit(wanted), 0)
-    token, word = F.col("token"), F.lower("token")
-    return docs.select("doc_id", "payload_id", F.posexplode(found).alias("position", "token")).withColumns(
+    token = F.col("token")
+    tokens = docs.select("doc_id", "payload_id", F.posexplode(found).alias("position", "token"))
+    return tokens.withColumn("word", F.lower(token)).withColumns(
         {
             "is_figure": matches(token, _FIGURE),
             "ends_sentence": matches(token, _SENTENCE_END),
             "store": F.when(matches(token, _STORE), token),
-            "subject": _meaning(word, SUBJECTS),
-            "aspect": _meaning(word, ASPECTS),
-            "direction": _meaning(word, DIRECTIONS),
-            "side": _meaning(word, SIDES),
+            "subject": _meaning(SUBJECTS),
+            "aspect": _meaning(ASPECTS),
+            "direction": _meaning(DIRECTIONS),
+            "side": _meaning(SIDES),
         }
     )
 
 
-def extract_claims(docs: DataFrame) -> DataFrame:
-    """One row per figure, with the `metric`, `store` and `direction` that the text attaches to it.
+def _figures_with_cues(tokens: DataFrame) -> DataFrame:
+    """The figures, each with the cues that apply to it. No window reaches beyond one text.
 
-    The subject is the last one named in the sentence, else the next one, else the text's current topic if
-    the figure has an aspect of its own. A text opens on revenue. Other cues reach only to the next figure.
+    The `subject` is the last one named in the sentence, else the next one. The `topic` is the last one named
+    anywhere; a text opens on revenue. A `side` holds for its sentence, other cues only up to the next figure.
     """
     in_text = Window.partitionBy("doc_id").orderBy("position")
     earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
     in_sentence = Window.partitionBy("doc_id", "sentence").orderBy("position")
     ahead_in_sentence = Window.partitionBy("doc_id", "sentence").orderBy(F.desc("position"))
     lead_in = Window.partitionBy("doc_id", "sentence", "figure_no").orderBy("position")
-    numbered = _tokens(docs).withColumns(
+    numbered = tokens.withColumns(
         {
             "sentence": F.count_if("ends_sentence").over(earlier),
             "figure_no": (F.count_if("is_figure").over(earlier) + 1).cast("int"),
         }
     )
     named_subject = F.last("subject", ignorenulls=True)
-    figures = numbered.withColumns(
+    return numbered.withColumns(
         {
             "topic": F.coalesce(named_subject.over(in_text), F.lit("revenue")),
             "subject": F.coalesce(named_subject.over(in_sentence), named_subject.over(ahead_in_sentence)),
@@ -109,6 +122,13 @@ def extract_claims(docs: DataFrame) -> DataFrame:
         }
     ).where("is_figure")
 
+
+def extract_claims(docs: DataFrame) -> DataFrame:
+    """One row per figure, with the `metric`, `store` and `direction` that the text attaches to it.
+
+    Where its sentence names no subject, a figure that has an aspect is about the text's current topic.
+    """
+    figures = _figures_with_cues(_tokens(docs))
     token, aspect = F.col("token"), F.col("aspect")
     subject = F.coalesce("subject", F.when(aspect.isNotNull(), F.col("topic")))
     side_quoted = F.when(aspect == "compared", "budget").otherwise(F.coalesce(aspect, F.lit("actual")))

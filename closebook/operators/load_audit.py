@@ -13,7 +13,14 @@ from closebook.operators.cleaning import (
     dedup_ledger,
     normalize_accounts,
 )
-from closebook.operators.facts import apply_sign_convention, balances, map_accounts, resolve_chart, slice_facts
+from closebook.operators.facts import (
+    apply_sign_convention,
+    balances,
+    build_fact,
+    map_accounts,
+    resolve_chart,
+    slice_facts,
+)
 from closebook.operators.statements import scenario_variance
 from closebook.rules import UNASSIGNED, UNMAPPED
 from closebook.scaling.frames import one_row
@@ -74,11 +81,12 @@ def unmapped_report(ledger: DataFrame, chart: DataFrame) -> DataFrame:
     )
 
 
-def chart_conflicts(fact: DataFrame, chart: DataFrame) -> DataFrame:
+def chart_conflicts(ledger: DataFrame, cells: DataFrame, chart: DataFrame) -> DataFrame:
     """Accounts that the chart puts in several groups: the group used, each one overruled, and the money."""
     listed = normalize_accounts(chart).select("account", F.coalesce("pnl_group", F.lit(UNMAPPED)).alias("overruled"))
     conflicts = map_accounts(listed.distinct(), chart).where(F.col("overruled") != F.col("pnl_group"))
-    at_stake = scenario_variance(lookup(fact, conflicts, ["account"], "left_semi"), ["account"])
+    disputed = lookup(normalize_accounts(ledger), conflicts, ["account"], "left_semi").drop("account")
+    at_stake = scenario_variance(build_fact(disputed, cells, chart), ["account"])
     return lookup(conflicts, at_stake, ["account"]).fillna(0).selectExpr(
         "account", "pnl_group", "overruled AS overruled_group", "actual", "budget"
     )

@@ -128,7 +128,8 @@ def match_reversals(mapped_lines: DataFrame, within_days: int = 60) -> DataFrame
 def missing_accruals(actuals: DataFrame) -> DataFrame:
     """Costs that were booked three months running and then not, though the cost center was still active.
 
-    The proposed accrual is the middle one of the three monthly sums, with the fact's sign.
+    The proposed accrual is the middle one of the three monthly sums, with the fact's sign. Lines are summed
+    per month first, so an account's window is no longer than the calendar.
     """
     monthly = materialize(
         dated(actuals).groupBy("cost_center", "account", "pnl_group", "period").agg(total("amount").alias("amount"))

@@ -1,6 +1,6 @@
 """The close report in millions, as one long table of section, item, measure and value."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from closebook.operators.bridge import BRIDGE_STEPS, bridge_by_category, sales_b
 from closebook.operators.facts import slice_facts
 from closebook.operators.statements import headline_totals, pnl_statement, rounded_headlines
 from closebook.operators.stores import attach_store_names, rank_stores, store_variance
-from closebook.scaling.frames import stack
+from closebook.scaling.frames import side_by_side, stack
 
 _VALUE = "decimal(38,1)"
 
@@ -36,36 +36,38 @@ def _in_millions(item: Column, measures: Sequence[str]) -> list[Column]:
     return [_figure(item, measure, whole_millions(F.col(measure))) for measure in measures]
 
 
-def _section(df: DataFrame, section: Column, figures: Sequence[Column], labels: Mapping[str, str]) -> DataFrame:
+def _section(
+    df: DataFrame, section: Column, figures: Sequence[Column], item_order: str = "NULL", store_name: str = "NULL"
+) -> DataFrame:
     return df.select(
         section.alias("section"),
         F.inline(F.array(*figures)),
-        F.expr(labels.get("item_order", "NULL")).cast("int").alias("item_order"),
-        F.expr(labels.get("store_name", "NULL")).cast("string").alias("store_name"),
+        F.expr(f"int({item_order}) AS item_order"),
+        F.expr(f"string({store_name}) AS store_name"),
     )
 
 
 def _statement(fact: DataFrame) -> DataFrame:
     figures = _in_millions(F.col("pnl_group"), ["actual", "budget", "variance"])
-    return _section(pnl_statement(fact), F.lit("statement"), figures, {"item_order": "line_order"})
+    return _section(pnl_statement(fact), F.lit("statement"), figures, item_order="line_order")
 
 
 def _headlines(fact: DataFrame) -> DataFrame:
     figures = [_figure(F.lit(item), measure, F.col(column)) for item, measure, column in _HEADLINES]
-    return _section(rounded_headlines(headline_totals(fact)), F.lit("headline"), figures, {})
+    return _section(rounded_headlines(headline_totals(fact)), F.lit("headline"), figures)
 
 
 def _stores(fact: DataFrame, dim_costcenter: DataFrame) -> DataFrame:
     ranking = attach_store_names(rank_stores(store_variance(fact)), dim_costcenter)
     figures = _in_millions(F.col("cost_center"), ["variance"])
-    return _section(ranking, F.lit("stores"), figures, {"item_order": "store_rank", "store_name": "store_name"})
+    return _section(ranking, F.lit("stores"), figures, item_order="store_rank", store_name="store_name")
 
 
 def _bridge(effects: DataFrame) -> DataFrame:
     section = F.when(F.col("is_total"), "bridge").otherwise("categories")
     item = F.when(F.col("is_total"), "total").otherwise(F.col("category"))
     residual = _figure(item, "residual", divide_half_even(F.col("residual"), F.lit(MILLION), 1))
-    rows = _section(bridge_by_category(effects), section, [*_in_millions(item, BRIDGE_STEPS), residual], {})
+    rows = _section(bridge_by_category(effects), section, [*_in_millions(item, BRIDGE_STEPS), residual])
     return rows.where("section = 'bridge' OR measure != 'residual'")
 
 
@@ -77,5 +79,11 @@ def variance_report(
     Rounding comes last, so a variance may differ by 1 from the difference of its rounded sides.
     """
     fact, actual_sales, budget_sales = (slice_facts(df, period) for df in (fact, actual_sales, budget_sales))
-    effects = sales_bridge(actual_sales, budget_sales)
-    return stack(_statement(fact), _headlines(fact), _stores(fact, dim_costcenter), _bridge(effects))
+    sections = side_by_side(
+        fact.sparkSession,
+        lambda: _statement(fact),
+        lambda: _headlines(fact),
+        lambda: _stores(fact, dim_costcenter),
+        lambda: _bridge(sales_bridge(actual_sales, budget_sales)),
+    )
+    return stack(*sections)

@@ -56,6 +56,7 @@ def pnl_statement(
 ) -> DataFrame:
     """Exactly the statement's lines for each `by`. A line without any fact row is null, not 0."""
     line = F.struct("pnl_group", F.struct("actual", "budget", "variance"))
+    # At most one entry per line of the statement is collected.
     listed = F.collect_list(F.when(F.col("pnl_group").isin(*lines), line))
     statements = scenario_variance(fact, [*by, "pnl_group"]).groupBy(*by).agg(
         F.map_from_entries(listed).alias("found")

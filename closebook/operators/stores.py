@@ -75,7 +75,10 @@ def top_misses_and_beats(variance: DataFrame, k: int = 3, by: Sequence[str] = BY
 
 
 def miss_streaks(variance: DataFrame, close_period: str, min_months: int = 3) -> DataFrame:
-    """Runs of consecutive months, up to the close, in which a store stayed below a positive budget."""
+    """Runs of consecutive months, up to the close, in which a store stayed below a positive budget.
+
+    `variance` has one row per store and month, so a store's window is no longer than the calendar.
+    """
     misses = variance.where((F.col("period") <= close_period) & (F.col("budget") > 0) & (F.col("variance") < 0))
     earlier_misses = F.row_number().over(Window.partitionBy("cost_center").orderBy("period"))
     streaks = misses.withColumn("streak", month_number(F.col("period")) - earlier_misses)

@@ -42,7 +42,10 @@ def revenue_tie_out(fact: DataFrame, sales: DataFrame, tolerance: float = TIE_OU
 
 
 def store_tie_out(fact: DataFrame, sales: DataFrame, tolerance: float = TIE_OUT_TOLERANCE) -> DataFrame:
-    """The store months that do not tie. `timing` marks a gap that the month before or after reverses."""
+    """The store months that do not tie. `timing` marks a gap that the month before or after reverses.
+
+    Both sides are summed first, so a store's window holds one row per month however much it posts.
+    """
     sides = _both_sides(dated(fact), sales, ["cost_center", "period"])
     breaks = (
         sides.withColumns({side: or_zero(side) for side in ("ledger_revenue", "driver_revenue")})

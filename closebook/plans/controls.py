@@ -73,7 +73,8 @@ def budget_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that the chart lists under more than one group, with the money that depends on the choice."""
-    return load_audit.chart_conflicts(read_fact(spark, data_dir), read_input(spark, data_dir, "chart_of_accounts"))
+    ledger, budget, chart = read_inputs(spark, data_dir, "gl_raw", "budget_wide", "chart_of_accounts")
+    return load_audit.chart_conflicts(ledger, budget_cells(budget), chart)
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:

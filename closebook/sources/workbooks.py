@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from closebook import schemas
 from closebook.operators.cleaning import normalize_accounts, parse_period_labels
 from closebook.operators.facts import dated
+from closebook.scaling.scratch import materialize
 from closebook.sources import xlsx
 from closebook.sources.folders import read_workbook_files
 
@@ -90,10 +91,13 @@ def store_updates(decoded: DataFrame) -> DataFrame:
 
 
 def newest_chart(decoded: DataFrame) -> DataFrame | None:
-    """The chart of accounts in the newest workbook that has one; None if no workbook does."""
+    """The chart of accounts in the newest workbook that has one; None if no workbook does.
+
+    It is stored on its own, so that Spark sees how small it is when it plans the join with the ledger.
+    """
     newest = F.max_by("file_id", F.struct("received_at", "file_id"))
     (file_id,) = decoded.where(F.col("sheet") == CHART_SHEET).agg(newest).first()
     if file_id is None:
         return None
     chart = sheet_table(decoded.where(F.col("file_id") == file_id), CHART_SHEET, schemas.CHART_OF_ACCOUNTS)
-    return chart.drop(*_ROW_ID)
+    return materialize(chart.drop(*_ROW_ID))

@@ -26,7 +26,7 @@ def source_files(tmp_path):
             csv.writer(file).writerows([header, *(row[: len(header)] for row in rows)])
 
     write_csv("ledger.csv", list(schemas.RAW_LEDGER), small_books.LEDGER)
-    write_csv("untimed.csv", list(schemas.RAW_LEDGER)[:-1], small_books.LEDGER)
+    write_csv("untimed.csv", list(schemas.RAW_LEDGER)[:-1], [(f"GL-{row[0]}", *row[1:]) for row in small_books.LEDGER])
     write_csv("sales.csv", list(schemas.ACTUAL_DRIVERS), small_books.SOLD)
     budget = {
         "Budget_by_Month": [[*schemas.BUDGET_IDS, *(f"{name}-26" for name in MONTH_NAMES)], *small_books.BUDGET],
