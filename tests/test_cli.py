@@ -74,6 +74,18 @@ def test_a_warehouse_from_folders_fails_the_gate_against_other_books(run, source
     assert run(f"check --input {messy_dir} --output @out --period 2026-09") == 1
 
 
+def test_the_stages_run_one_by_one(run, small_dir, spark, tmp_path, capsys):
+    folders = f"--input {small_dir} --output @out"
+    assert run(f"load {folders} --period 2026-09") == 0
+    (as_loaded,) = TableStore(spark, str(tmp_path / "out")).paths("fact_pnl")
+    assert run("compact fact_pnl --output @out") == 0
+    assert run(f"analyse {folders} --period 2026-09") == 0
+    assert run(f"export {folders}") == 0
+    assert run("paths fact_pnl --output @out --unused") == 0
+    printed = capsys.readouterr().out
+    assert all(part in printed for part in ("3100.0", f"{tmp_path}/out/payloads/", as_loaded))
+
+
 def test_a_refused_load_ends_with_a_failure_status(run, small_dir, caplog):
     assert run(f"load --input {small_dir} --output @out --period 2026-10") == 1
     assert "latest_period is 2026-09, expected 2026-10" in caplog.text

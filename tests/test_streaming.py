@@ -1,5 +1,6 @@
 """Streams that are stopped and restarted, fed out of order, or made to repeat a batch."""
 
+import time
 from datetime import datetime
 from itertools import count
 
@@ -13,7 +14,7 @@ from closebook.sources.store import TableStore
 from closebook.streaming import feeds
 from closebook.streaming.commentary import DRAFT_VERDICTS
 from closebook.streaming.ledger import DAILY_QUALITY, OVERRUN_ALERTS
-from closebook.streaming.runner import catch_up, read_inbox, replay
+from closebook.streaming.runner import catch_up, read_inbox, replay, start
 from tests.support import small_books
 from tests.support.tables import in_order, rows_of, run_sql, write_table
 
@@ -43,7 +44,7 @@ def deliver(tmp_path):
 def run(spark, small_dir, tmp_path):
     """Start a job as a new process would, let it catch up, and return its store."""
 
-    def start(feed, store_type=TableStore):
+    def run_job(feed, store_type=TableStore):
         def arriving(table, schema):
             return read_inbox(spark, str(tmp_path / "inbox" / table), schema)
 
@@ -51,7 +52,7 @@ def run(spark, small_dir, tmp_path):
         catch_up(*feed(arriving, small_dir, store), store)
         return store
 
-    return start
+    return run_job
 
 
 @pytest.mark.parametrize("failing_store", [StopsBeforeCommit, StopsAfterCommit])
@@ -94,6 +95,24 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, small_dir, t
     assert in_order(row for batch in batches for row in batch) == small_books.LEDGER
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, deliver, tmp_path):
+    sizes = []
+    deliver("gl_raw", small_books.LEDGER[:4])
+    inbox = read_inbox(spark, str(tmp_path / "inbox" / "gl_raw"), schemas.RAW_LEDGER)
+    store = TableStore(spark, str(tmp_path / "store"))
+    query = start(inbox, lambda batch: sizes.append(batch.count()), store, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_table(tmp_path / "later.parquet", "gl_raw", small_books.LEDGER[4:])
+        (tmp_path / "later.parquet").rename(tmp_path / "inbox" / "gl_raw" / "later.parquet")
+        deadline = time.monotonic() + 60
+        while len(sizes) < 2 and time.monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sizes == [4, 7]
+
+
 def test_an_empty_inbox_gives_empty_tables(run, tmp_path):
     (tmp_path / "inbox" / "gl_raw").mkdir(parents=True)
     assert run(feeds.overruns).read(OVERRUN_ALERTS).isEmpty()

@@ -9,6 +9,7 @@ import pytest
 
 from closebook import schemas
 from closebook.plans import deliveries, warehouse
+from closebook.sources import xlsx
 from closebook.sources.store import TableStore
 from closebook.sources.workbooks import read_workbook_sheets
 from tests.support import messy_books, small_books
@@ -142,6 +143,20 @@ def test_special_cells(spark, tmp_path):
     assert rows_of(table, "sheet_row", "text", "amount") == expected
 
 
+def test_no_damage_to_a_file_stops_the_decoder():
+    random, sound = Random(0), workbook({"Sheet": [["text", "amount"], ["a", 1]]})
+    files = []
+    for file_id in range(20_000):
+        # A sound workbook with a few bytes overwritten on purpose.
+        content = bytearray(sound)
+        for _ in range(random.randint(1, 3)):
+            content[random.randrange(len(content))] = random.choice([0, 1, 8, 12, 14, 255])
+        files.append((file_id, "damaged.xlsx", small_books.ENTERED, bytes(content)))
+    batches = arrow_table(schemas.WORKBOOK_FILES, files).to_batches()
+    problems = [problem for batch in xlsx.decode(batches, ["Sheet"]) for problem in batch["problem"].to_pylist()]
+    assert any(problems) and not all(problems)
+
+
 def test_the_newest_budget_revision_wins_however_often_the_merge_runs(spark, books, sheets, tmp_path):
     base = defaultdict(list)
     for *key, amount in rows_of(run_sql("budget_long", books)):
