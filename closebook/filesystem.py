@@ -45,20 +45,28 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all. An existing file is an error."""
+        """`create_bytes` for UTF-8 text."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. An existing file is an error."""
         draft = self + f".{uuid.uuid4().hex}.tmp"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(str(self))
 
+    def make_folder(self) -> None:
+        """Make this folder and any missing above it."""
+        self._fs.mkdirs(self._path)
+
     def new_session_folder(self, prefix: str) -> "SharedPath":
         """Make a uniquely named subfolder that is removed again when the Spark application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._path)
+        folder.make_folder()
         self._fs.deleteOnExit(folder._path)
         return folder
 
