@@ -52,3 +52,15 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], column: str, size: int) ->
         before = offsets_of(measure(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise(run_offsets(before // size)):
             yield batch.slice(start, end - start)
+
+
+def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and the bytes of non-null strings."""
+    joined = pc.binary_join(list_array(np.array([0, len(strings)]), strings.cast(pa.binary())), b"")[0].as_py()
+    return offsets_of(pc.binary_length(strings).to_numpy()), np.frombuffer(joined, np.uint8)
+
+
+def interleave(mask: np.ndarray, where_set: pa.Array, elsewhere: pa.Array) -> pa.Array:
+    """Put together again what was split by `mask`."""
+    places = np.where(mask, np.cumsum(mask), len(where_set) + np.cumsum(~mask)) - 1
+    return pa.concat_arrays([where_set, elsewhere]).take(places)

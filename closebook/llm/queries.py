@@ -1,18 +1,26 @@
 """The corpus operators applied to the tables of an input folder, with the settings used in production."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.llm.bpe import CorpusTokenizer
 from closebook.llm.exact_dedup import find_copies, sha256
-from closebook.llm.frames import text_or_empty
+from closebook.llm.frames import stored_result, text_or_empty
 from closebook.llm.jaccard_join import near_duplicate_groups
 from closebook.llm.language_id import identify_languages, train_language_model
 from closebook.llm.mixing import Recipe, plan_mix, rotating_weights
+from closebook.llm.neighbours import build_index, search
 from closebook.llm.quality import QualityModel, quality_score, train_quality_model
 from closebook.llm.sharding import assign_shards, shard_of
 from closebook.llm.substring_dedup import remove_repeated_passages
+from closebook.llm.warc import assemble_captures, read_records, resolve_revisits, write_archives
+from closebook.scaling.scratch import materialize, scratch_folder
 from closebook.sources.inputs import input_path
 
+TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = 24
 # What a record costs beside its text: the bytes of its id.
 RECORD_OVERHEAD = 8
@@ -38,12 +46,57 @@ def standard_quality_model(spark: SparkSession, folder: str) -> QualityModel:
     return train_quality_model(read_table(spark, folder, "documents"), labels, metadata=["n_chars"])
 
 
+def standard_tokenizer(docs: DataFrame, tokenizer_folder: str | None = None) -> CorpusTokenizer:
+    """The word-level BPE tokenizer in `tokenizer_folder`, or in the local folder that TOKENIZER_DIR names."""
+    folder = tokenizer_folder or f"file://{Path(os.environ['TOKENIZER_DIR']).resolve()}"
+    return CorpusTokenizer(docs, f"{folder}/{TOKENIZER_FILE}")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return search(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     docs = read_table(spark, folder, "documents")
     return plan_mix(docs, standard_recipe(docs))
 
 
+def token_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    docs = read_table(spark, folder, "documents")
+    tokenizer = standard_tokenizer(docs, tokenizer_folder)
+    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        sha256(tokenizer.decode("ids")).alias("decoded_sha256"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, folder: str, archive_folder: str | None = None) -> DataFrame:
+    """Archive all pages, and report from the archives alone what each page's capture holds or revisits."""
+    archive_folder = archive_folder or f"{scratch_folder(spark)}/archives"
+    write_archives(read_table(spark, folder, "pages"), archive_folder)
+    records = read_records(spark, archive_folder, with_payload=False).select(
+        "record_id", "record_type", "concurrent_to", "refers_to", "fields", "payload_bytes", "payload_digest"
+    )
+    captures = stored_result(spark, lambda: assemble_captures(materialize(records)))
+
+    def page_id(metadata: str) -> Column:
+        return F.get(metadata, 0)["fields"]["page-id"].cast("bigint")
+
+    return resolve_revisits(captures).select(
+        page_id("metadata").alias("page_id"),
+        F.coalesce("original.response.payload_bytes", "response.payload_bytes").alias("payload_bytes"),
+        F.coalesce("original.response.payload_digest", "response.payload_digest").alias("payload_digest"),
+        "response.record_type",
+        page_id("original.metadata").alias("refers_to"),
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot among 24 equal shards, and its shard once a 25th is added."""
     text = text_or_empty("text")
