@@ -1,8 +1,10 @@
 """The command line. A command ends with status 1 when the data is not fit to go on with."""
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from argparse import Namespace
 from collections.abc import Sequence
 
@@ -10,29 +12,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.periods import year_of
-from closebook.jobs import close, load
-from closebook.jobs.landing import land_sources
+from closebook.jobs import close, load, pack
+from closebook.jobs.landing import land_sources, read_ledger_extract
 from closebook.operators.quality import ChecksFailed, enforce
 from closebook.operators.star import regional_summary
 from closebook.plans.catalog import PLANS
+from closebook.scaling.scratch import materialize
 from closebook.session import get_session
 from closebook.sources import folders
 from closebook.sources.inputs import read_input
 from closebook.sources.payloads import PAYLOADS, as_payload_files
 from closebook.sources.store import TableStore, open_store
+from closebook.sources.warehouse import read_warehouse
 from closebook.streaming import feeds
 from closebook.streaming.runner import catch_up, read_inbox, start
 
 log = logging.getLogger(__name__)
 
+_REPORT_OPTIONS = ("warehouse_dir", "period", "year", "scenario", "groups", "control_total")
+
 
 def _show(df: DataFrame, args: Namespace, vertical: bool = False) -> None:
+    """Print the head of a table that is stored whole."""
     df.show(args.rows, truncate=False, vertical=vertical)
 
 
+def _print_all(df: DataFrame) -> None:
+    """Print every row as CSV, holding one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(df.columns)
+    writer.writerows(materialize(df).toLocalIterator(prefetchPartitions=True))
+
+
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Make the input tables from a ledger CSV, a budget workbook, a master workbook and a sales CSV."""
-    land_sources(spark, args.ledger, args.budget, args.master, args.sales, args.input)
+    extract = read_ledger_extract(spark, args.ledger, not args.single_line, args.renumber)
+    land_sources(extract, args.budget, args.master, args.sales, args.input)
 
 
 def _close(spark: SparkSession, args: Namespace) -> None:
@@ -43,8 +58,10 @@ def _close(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load the warehouse from the input tables."""
-    _show(load.load_warehouse(args.input, TableStore(spark, args.output), args.period), args, vertical=True)
+    """Load the warehouse from the input tables. Each table then lies at <output>/<table> as plain Parquet."""
+    ledger = spark.read.parquet(args.extract) if args.extract else read_input(spark, args.input, "gl_raw")
+    store = TableStore(spark, args.output)
+    _show(load.load_extract(ledger, args.input, store, args.period, args.control_total), args, vertical=True)
 
 
 def _load_files(spark: SparkSession, args: Namespace) -> None:
@@ -52,12 +69,12 @@ def _load_files(spark: SparkSession, args: Namespace) -> None:
     extracts = folders.read_csv_files(spark, args.extracts, "ledger")
     workbooks = folders.read_workbook_files(spark, args.workbooks)
     written = load.load_warehouse_from_files(extracts, workbooks, TableStore(spark, args.output), args.period)
-    _show(regional_summary(written.fact_pnl, written.dim_costcenter), args)
+    _print_all(regional_summary(written.fact_pnl, written.dim_costcenter))
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Run the six data checks on the loaded warehouse."""
-    report = close.check_warehouse(args.input, TableStore(spark, args.output), args.period)
+    report = close.check_warehouse(args.input, TableStore(spark, args.output), args.period, args.control_total)
     _show(report.orderBy("check_no"), args)
     print("{} of {} checks passed".format(*report.agg(F.count_if("passed"), F.count("*")).first()))
     enforce(report)
@@ -90,20 +107,38 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
         payloads = as_payload_files(store.read(PAYLOADS))
     rejected = close.verify_drafts(docs, payloads, store).where(~F.col("passed"))
     if count := rejected.count():
-        _show(rejected, args)
+        _print_all(rejected)
         raise ChecksFailed(f"texts that quote figures their payload lacks: {count}")
     print("every text quotes only figures of its payload")
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Run one of the ready-made reports. With --output, its result is stored there as the table <name>_report."""
+    """Run a ready-made report and print all its rows; or, with --output, store it there as <name>_report."""
     plan = PLANS[args.name]
     accepted = inspect.signature(plan).parameters
-    if args.period and "period" not in accepted:
-        raise SystemExit(f"{args.name} covers all periods and takes no --period")
-    given = {"output_dir": args.output, "period": args.period}
-    result = plan(spark, args.input, **{name: value for name, value in given.items() if value and name in accepted})
-    _show(TableStore(spark, args.output).write(f"{args.name}_report", result) if args.output else result, args)
+    if not (args.input or args.warehouse_dir):
+        raise SystemExit("report needs --input or --warehouse")
+    given = {name: value for name in _REPORT_OPTIONS if (value := getattr(args, name)) is not None}
+    if unknown := given.keys() - accepted.keys():
+        raise SystemExit(f"{args.name} takes no {' and no '.join(sorted(unknown))}")
+    if args.name == "warehouse_slice" and given.keys() & pack.Slice._fields:
+        given = pack.Slice()._asdict() | given
+    if "output_dir" in accepted:
+        given["output_dir"] = args.output
+    result = plan(spark, args.input or args.warehouse_dir, **given)
+    if not args.output:
+        _print_all(result)
+        return
+    store, table = TableStore(spark, args.output), f"{args.name}_report"
+    _show(store.write(table, result), args)
+    print("the whole report is in", *store.paths(table))
+
+
+def _pack(spark: SparkSession, args: Namespace) -> None:
+    """Write the management reports from a stored warehouse. The filters choose the fact rows to list."""
+    listed = pack.Slice(args.slice_period, args.year, args.scenario, args.groups)
+    warehouse = read_warehouse(TableStore(spark, args.warehouse_dir))
+    _print_all(pack.write_pack(warehouse, TableStore(spark, args.output), args.period, listed))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -138,7 +173,16 @@ _ARGUMENTS = {
     "--input": {"help": "folder of input tables"},
     "--output": {"help": "folder of stored tables"},
     "--period": {"help": "the month to close, as yyyy-MM", "type": _period},
+    "--warehouse": {"help": "folder of a loaded warehouse, to read instead of the raw ledger", "dest": "warehouse_dir"},
+    "--control-total": {"help": "the number of ledger lines that the sender counted", "type": int},
+    "--extract": {"help": "a ledger extract in Parquet, to load instead of the one among the inputs"},
+    "--slice-period": {"help": "only the fact rows of this month", "type": _period},
+    "--year": {"help": "only the fact rows of this year", "type": int},
+    "--scenario": {"help": "only the fact rows of Actual or of Budget"},
+    "--groups": {"help": "only the fact rows of these P&L groups", "nargs": "+"},
     "--ledger": {"help": "ledger CSV file or folder"},
+    "--single-line": {"help": "no ledger field holds a line break, so files can be split", "action": "store_true"},
+    "--renumber": {"help": "number the ledger lines anew, as their ids are not numbers", "action": "store_true"},
     "--budget": {"help": "budget workbook or folder"},
     "--master": {"help": "workbook with the chart of accounts and the stores"},
     "--sales": {"help": "CSV file or folder of units and prices sold"},
@@ -158,15 +202,16 @@ _ARGUMENTS = {
 
 # Each command's function, its required arguments and its optional ones.
 _COMMANDS = {
-    "land": (_land, "--ledger --budget --master --sales --input", ""),
+    "land": (_land, "--ledger --budget --master --sales --input", "--single-line --renumber"),
     "close": (_close, "--input --output --period", ""),
-    "load": (_load, "--input --output --period", ""),
+    "load": (_load, "--input --output --period", "--extract --control-total"),
     "load-files": (_load_files, "--extracts --workbooks --output --period", ""),
-    "check": (_check, "--input --output --period", ""),
+    "check": (_check, "--input --output --period", "--control-total"),
     "analyse": (_analyse, "--input --output --period", ""),
     "export": (_export, "--input --output", ""),
     "verify": (_verify, "", "--texts --payloads --input --output"),
-    "report": (_report, "name --input", "--output --period"),
+    "report": (_report, "name", "--input --warehouse --output --period --year --scenario --groups --control-total"),
+    "pack": (_pack, "--warehouse --output --period", "--slice-period --year --scenario --groups"),
     "stream": (_stream, "job --inbox --input --output", "--every --files"),
     "paths": (_paths, "table --output", "--published --unused"),
     "compact": (_compact, "table --output", ""),
@@ -176,7 +221,7 @@ _COMMANDS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="closebook", description="Month-end financial close on Spark.")
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
-    parser.add_argument("--rows", type=int, default=100, help="rows to print; stored tables are always whole")
+    parser.add_argument("--rows", type=int, default=100, help="rows to print of a table that is stored whole")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, required, optional) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -56,8 +56,16 @@ class SharedPath:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(str(self))
+        draft.move_to(self)
+
+    def modified_millis(self) -> int:
+        """When the file was last saved, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Give this file or folder another path. It is an error if that is taken."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(str(target))
 
     def make_folder(self) -> None:
         """Make this folder and any missing above it."""

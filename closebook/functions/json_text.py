@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
 
 # Turns off the extensions to JSON that Spark accepts by default.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -38,3 +39,25 @@ def json_numbers(text: Column) -> Column:
         lambda word: F.when(word == "true", 1.0).when(word == "false", 0.0).otherwise(word.cast("double")),
     )
     return F.when(is_json(text), values).otherwise(F.array())
+
+
+def typed_value(variant: Column, data_type: DataType) -> Column:
+    """A parsed JSON value as `data_type`. A part of another kind is null and spoils nothing around it.
+
+    Nothing is converted between text and numbers. A whole number may be written as `12.0` or `1e3`.
+    """
+    kind = F.schema_of_variant(variant)
+    if isinstance(data_type, StructType):
+        fields = (
+            typed_value(F.try_variant_get(variant, f"$.{field.name}", "variant"), field.dataType).alias(field.name)
+            for field in data_type
+        )
+        return F.when(kind.startswith("OBJECT"), F.struct(*fields))
+    if isinstance(data_type, ArrayType):
+        return F.transform(variant.try_cast("array<variant>"), lambda item: typed_value(item, data_type.elementType))
+    if isinstance(data_type, StringType):
+        return F.when(kind == "STRING", variant.cast("string"))
+    is_number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    if isinstance(data_type, IntegralType):
+        is_number &= variant.try_cast("decimal(38,18)") % 1 == 0
+    return F.when(is_number, variant.try_cast(data_type))

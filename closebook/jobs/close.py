@@ -49,23 +49,44 @@ CLOSE_SUMMARY: Schema = {
 }
 
 
-def check_warehouse(input_dir: str, store: TableStore, close_period: str) -> DataFrame:
-    """Run all six checks on the stored fact and store the report. Pass it to `enforce` to act on it."""
+def check_warehouse(
+    input_dir: str, store: TableStore, close_period: str, control_total: int | None = None
+) -> DataFrame:
+    """Run all six checks on the stored fact and store the report. Pass it to `enforce` to act on it.
+
+    Without the sender's `control_total`, the lines that the fact should have are recounted from the ledger.
+    """
     ledger, sales = read_inputs(store.spark, input_dir, "gl_raw", "actual_drivers")
-    return store.write(QUALITY_REPORT, warehouse_checks(store.read(FACT_TABLE), ledger, sales, year_of(close_period)))
+    control = ledger if control_total is None else control_total
+    with store.transaction():
+        store.write(QUALITY_REPORT, warehouse_checks(store.read(FACT_TABLE), control, sales, year_of(close_period)))
+    return store.read(QUALITY_REPORT)
+
+
+def publish_if_checked(store: TableStore, period: str) -> None:
+    """Publish the store if all of its stored checks passed; otherwise say which did not."""
+    failed = [row.check_name for row in store.read(QUALITY_REPORT).where("NOT passed").collect()]
+    if failed:
+        log.warning("close %s is not published; failed checks: %s", period, ", ".join(failed))
+    else:
+        store.publish()
 
 
 def analyse_period(input_dir: str, store: TableStore, period: str) -> DataFrame:
     """Store the close report for one period of the warehouse. The bridge comes from the sales inputs."""
     actual, planned = read_inputs(store.spark, input_dir, *SALES_INPUTS)
-    report = variance_report(store.read(FACT_TABLE), store.read("dim_costcenter"), actual, planned, period)
-    return store.write(VARIANCE_REPORT, report)
+    with store.transaction():
+        report = variance_report(store.read(FACT_TABLE), store.read("dim_costcenter"), actual, planned, period)
+        store.write(VARIANCE_REPORT, report)
+    return store.read(VARIANCE_REPORT)
 
 
 def export_payloads(input_dir: str, store: TableStore) -> DataFrame:
     """Store one JSON payload for each period of the warehouse, and return the documents as read back."""
     effects = sales_bridge(*read_inputs(store.spark, input_dir, *SALES_INPUTS))
-    return write_payloads(build_payloads(dated(store.read(FACT_TABLE)), effects), store)
+    with store.transaction():
+        write_payloads(build_payloads(dated(store.read(FACT_TABLE)), effects), store)
+    return store.read(PAYLOADS)
 
 
 def verify_drafts(docs: DataFrame, payloads: DataFrame, store: TableStore) -> DataFrame:
@@ -99,13 +120,13 @@ def run_close(input_dir: str, store: TableStore, period: str) -> DataFrame:
 
     def stage(name: str, inputs: tuple[str, ...], tables: tuple[str, ...], run: Callable[[], object]) -> None:
         def state() -> str:
-            stored = [store.paths(table) for table in tables if table in store]
+            stored = [store.versions(table) for table in tables if table in store]
             return repr((period, [versions[table] for table in inputs], stored))
 
         if store.notes.get(name) == state():
             log.info("%s: already finished", name)
             return
-        with store.transaction():
+        with store.draft():
             run()
             store.notes[name] = state()
         log.info("%s: finished", name)
@@ -119,9 +140,5 @@ def run_close(input_dir: str, store: TableStore, period: str) -> DataFrame:
     stage("export", figures, (FACT_TABLE, PAYLOADS), lambda: export_payloads(input_dir, store))
     stage("verify", COMMENTARY_INPUTS, (VERDICTS,), verify)
 
-    failed = [row.check_name for row in store.read(QUALITY_REPORT).where("NOT passed").collect()]
-    if failed:
-        log.warning("close %s is not published; failed checks: %s", period, ", ".join(failed))
-    else:
-        store.publish()
+    publish_if_checked(store, period)
     return _summary(store, period)

@@ -11,6 +11,7 @@ from closebook.scaling.joins import lookup
 from closebook.scaling.scratch import materialize
 from closebook.schemas import RAW_LEDGER
 from closebook.sources.extracts import accepted, ledger_records, rejected, screen_extracts
+from closebook.sources.partitions import by_month
 from closebook.sources.store import TableStore
 from closebook.sources.workbooks import decode_workbooks, unreadable_workbooks
 
@@ -26,12 +27,12 @@ def ingest_ledger_files(csv_files: DataFrame, store: TableStore) -> DataFrame:
     """Store the sound records as `raw_ledger` and the others as `rejected_records`; return both together."""
     records = materialize(ledger_records(csv_files))
     with store.transaction():
-        sound, faulty = side_by_side(
+        side_by_side(
             store.spark,
             lambda: store.write("raw_ledger", accepted(records)),
             lambda: store.write("rejected_records", rejected(records)),
         )
-    return sound.unionByName(faulty, allowMissingColumns=True)
+    return store.read("raw_ledger").unionByName(store.read("rejected_records"), allowMissingColumns=True)
 
 
 def screen_ledger_files(csv_files: DataFrame, store: TableStore, close_period: str) -> Screening:
@@ -39,13 +40,14 @@ def screen_ledger_files(csv_files: DataFrame, store: TableStore, close_period: s
     records = materialize(ledger_records(csv_files))
     with store.transaction():
         verdicts = store.write("extract_verdicts", screen_extracts(csv_files, records, close_period))
-        refused = verdicts.where(~F.col("accepted"))
-        store.write("refused_extracts", csv_files.join(refused, "file_id"))
-    return Screening(verdicts, lookup(records, refused, ["file_id"], "left_anti").select(*RAW_LEDGER))
+        store.write("refused_extracts", csv_files.join(verdicts.where(~F.col("accepted")), "file_id"))
+    verdicts = store.read("extract_verdicts")
+    loadable = lookup(records, verdicts.where(~F.col("accepted")), ["file_id"], "left_anti")
+    return Screening(verdicts, loadable.select(*RAW_LEDGER))
 
 
 def ingest_workbooks(workbook_files: DataFrame, store: TableStore, sheets: Collection[str]) -> DataFrame:
     """Decode the sheets once, and add the files that cannot be read to `unreadable_workbooks`."""
     decoded = materialize(decode_workbooks(workbook_files, sheets))
-    store.upsert("unreadable_workbooks", unreadable_workbooks(decoded), ["file_id"])
+    store.upsert("unreadable_workbooks", unreadable_workbooks(decoded), ["file_id"], by_month("received_at"))
     return decoded

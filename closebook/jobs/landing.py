@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook import schemas
-from closebook.scaling.scratch import materialize
+from closebook.operators.quality import ChecksFailed
+from closebook.scaling.scratch import materialize, materialize_measuring
 from closebook.sources import workbooks
 from closebook.sources.extracts import read_csv_source
 from closebook.sources.folders import read_workbook_files
 from closebook.sources.inputs import input_path
+from closebook.sources.store import TableStore
+
+REFUSED_LINES = "refused_lines"
 
 
 def _decode(spark: SparkSession, path: str, sheets: list[str]) -> DataFrame:
@@ -19,22 +23,34 @@ def _decode(spark: SparkSession, path: str, sheets: list[str]) -> DataFrame:
     return decoded
 
 
-def _read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The extract with its entry times typed, and its line ids too unless some are not numbers."""
-    ledger = read_csv_source(spark, path)
+def read_ledger_extract(spark: SparkSession, path: str, multiline: bool = True, renumber: bool = False) -> DataFrame:
+    """A ledger CSV file or folder as text. With `renumber`, lines are numbered as read, whatever ids they have.
+
+    Turn `multiline` off if no field holds a line break; a large file is then read by many tasks.
+    """
+    ledger = read_csv_source(spark, path, multiline=multiline)
+    return ledger.withColumn("line_id", F.monotonically_increasing_id()) if renumber else ledger
+
+
+def _typed_ledger(extract: DataFrame, input_dir: str) -> DataFrame:
+    """The extract, read once, with `line_id` as a number. A ledger that lacks lines is worse than none."""
+    has_bad_id = F.col("line_id").try_cast("bigint").isNull()
+    ledger, bad_ids = materialize_measuring(extract, F.count_if(has_bad_id))
+    if bad_ids:
+        store = TableStore(ledger.sparkSession, input_dir)
+        store.write(REFUSED_LINES, ledger.where(has_bad_id).withColumn("reject_reason", F.lit("line_id")))
+        raise ChecksFailed(f"lines whose line_id is no whole number: {bad_ids}; see {store.root / REFUSED_LINES}")
     types = {name: kind for name, kind in schemas.RAW_LEDGER.items() if name in ledger.columns}
-    if not ledger.where(F.col("line_id").try_cast("bigint").isNull()).isEmpty():
-        del types["line_id"]
     return ledger.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
 
-def land_sources(
-    spark: SparkSession, ledger_csv: str, budget_xlsx: str, master_xlsx: str, sales_csv: str, input_dir: str
-) -> None:
+def land_sources(extract: DataFrame, budget_xlsx: str, master_xlsx: str, sales_csv: str, input_dir: str) -> None:
     """Write the tables that the close reads into a new `input_dir`. Each source is a file or a folder.
 
-    There is no commentary before the first close, so its two tables start empty.
+    If a line of the ledger `extract` has no numeric id, those lines are stored as `refused_lines`, nothing else is
+    written and `ChecksFailed` is raised. There is no commentary before the first close, so its tables start empty.
     """
+    spark = extract.sparkSession
     budget = _decode(spark, budget_xlsx, [workbooks.BUDGET_SHEET, workbooks.PLANNED_SALES_SHEET])
     master = _decode(spark, master_xlsx, [workbooks.CHART_SHEET, workbooks.STORE_SHEET])
     months = dict.fromkeys(workbooks.month_labels(budget), schemas.MONEY)
@@ -43,7 +59,7 @@ def land_sources(
         return schemas.conform(workbooks.sheet_table(decoded, name, schema), schema)
 
     tables = {
-        "gl_raw": _read_ledger(spark, ledger_csv),
+        "gl_raw": _typed_ledger(extract, input_dir),
         "actual_drivers": read_csv_source(spark, sales_csv, schemas.ACTUAL_DRIVERS, multiline=False),
         "budget_wide": sheet(budget, workbooks.BUDGET_SHEET, {**schemas.BUDGET_IDS, **months}),
         "budget_drivers": sheet(budget, workbooks.PLANNED_SALES_SHEET, schemas.BUDGET_DRIVERS),

@@ -9,13 +9,13 @@ from closebook.operators.cleaning import (
     budget_cells,
     content_columns,
     convert_ledger,
-    dedup_ledger,
+    distinct_lines,
     parse_posting_dates,
 )
-from closebook.operators.dimensions import Warehouse, build_dim_account
+from closebook.operators.dimensions import Warehouse, build_dim_account, posted_periods
 from closebook.operators.facts import build_fact, map_and_sign, remap_fact
 from closebook.operators.load_audit import load_profile
-from closebook.operators.quality import check_latest_period, enforce
+from closebook.operators.quality import ChecksFailed, check_latest_period
 from closebook.operators.star import restatement_moves
 from closebook.operators.upserts import BUDGET_KEY, budget_revisions, last_change_wins, latest_store_rows
 from closebook.rules import ACTUAL
@@ -23,9 +23,9 @@ from closebook.scaling.frames import one_row, side_by_side
 from closebook.scaling.scratch import materialize
 from closebook.schemas import CHART_OF_ACCOUNTS, FACT, MONEY_TOTAL, Schema, conform, ddl
 from closebook.sources import workbooks
-from closebook.sources.inputs import read_inputs
+from closebook.sources.inputs import read_input, read_inputs
 from closebook.sources.store import TableStore
-from closebook.sources.warehouse import FACT_TABLE, write_dimensions, write_fact, write_warehouse
+from closebook.sources.warehouse import FACT_TABLE, read_warehouse, write_dimensions, write_fact, write_warehouse
 
 WAREHOUSE_INPUTS = ("gl_raw", "budget_wide", "chart_of_accounts", "store_master")
 
@@ -64,20 +64,47 @@ def _checkpoint(profile: DataFrame, ledger: DataFrame, warehouse: Warehouse) ->
     return conform(figures.withColumn("duplicates_removed", F.col("raw_rows") - F.col("actual_rows")), CHECKPOINT)
 
 
-def load_warehouse(input_dir: str, store: TableStore, close_period: str) -> DataFrame:
-    """Replace the warehouse from the input tables and return the control figures of the written copy.
+class LoadRefused(ChecksFailed):
+    """An extract that may not be loaded. The `reason` is `wrong_period` or `wrong_total`."""
 
-    Raises `ChecksFailed`, and leaves the earlier warehouse in place, unless the ledger ends in `close_period`.
+    def __init__(self, reason: str, details: str):
+        super().__init__(f"{reason}: {details}")
+        self.reason = reason
+
+
+def _screen(ledger: DataFrame, close_period: str, control_total: int | None) -> None:
+    latest = check_latest_period(posted_periods(ledger), close_period).first()
+    if not latest.passed:
+        raise LoadRefused("wrong_period", f"latest_period is {latest.observed}, expected {close_period}")
+    if control_total is not None and (lines := distinct_lines(ledger).count()) != control_total:
+        raise LoadRefused("wrong_total", f"the extract has {lines} lines, expected {control_total}")
+
+
+def load_extract(
+    ledger: DataFrame, input_dir: str, store: TableStore, close_period: str, control_total: int | None = None
+) -> DataFrame:
+    """Replace the warehouse from a ledger extract and the other inputs, and return the written copy's control figures.
+
+    Raises `LoadRefused` before anything is written, unless the extract ends in `close_period` and, if the sender
+    gave a `control_total`, has that many lines without its duplicates.
     """
-    ledger, budget, chart, stores = read_inputs(store.spark, input_dir, *WAREHOUSE_INPUTS)
     with store.transaction():
+        (budget, chart, stores), _ = side_by_side(
+            store.spark,
+            lambda: read_inputs(store.spark, input_dir, *WAREHOUSE_INPUTS[1:]),
+            lambda: _screen(ledger, close_period, control_total),
+        )
         fact = write_fact(build_fact(ledger, budget_cells(budget), chart), store)
         warehouse, profile = side_by_side(
             store.spark, lambda: write_dimensions(chart, stores, store), lambda: materialize(load_profile(fact))
         )
-        checkpoint = store.write(CHECKPOINT_TABLE, _checkpoint(profile, ledger, warehouse))
-        enforce(check_latest_period(checkpoint.selectExpr("latest_period AS period"), close_period))
-    return checkpoint
+        store.write(CHECKPOINT_TABLE, _checkpoint(profile, ledger, warehouse))
+    return store.read(CHECKPOINT_TABLE)
+
+
+def load_warehouse(input_dir: str, store: TableStore, close_period: str, control_total: int | None = None) -> DataFrame:
+    """`load_extract` for the ledger among the input tables."""
+    return load_extract(read_input(store.spark, input_dir, "gl_raw"), input_dir, store, close_period, control_total)
 
 
 def load_warehouse_from_files(
@@ -97,32 +124,33 @@ def load_warehouse_from_files(
         chart = workbooks.newest_chart(decoded) or store.spark.createDataFrame([], ddl(CHART_OF_ACCOUNTS))
         cells = last_change_wins(budget_revisions(workbooks.budget_sheet_cells(decoded)), BUDGET_KEY)
         stores = latest_store_rows(workbooks.store_updates(decoded))
-        return write_warehouse(build_fact(screening.ledger, cells, chart), chart, stores, store)
+        write_warehouse(build_fact(screening.ledger, cells, chart), chart, stores, store)
+    return read_warehouse(store)
 
 
-def _possible_copies(stored: DataFrame, ledger: DataFrame) -> DataFrame:
+def _possible_copies(store: TableStore, ledger: DataFrame) -> DataFrame:
     """The stored lines that raw rows could repeat. A copy has its line's period and time of entry.
 
-    The periods prune partitions, and the times skip the files of earlier increments by their statistics.
+    Only those periods are listed, and the times skip the files of earlier increments by their statistics.
     """
     spans = ledger.groupBy("posting_date").agg(F.min("entered_at").alias("first"), F.max("entered_at").alias("last"))
     extent = parse_posting_dates(spans).agg(F.collect_set("period"), F.min("first"), F.max("last"))
     periods, first, last = extent.first()
     entered = F.col("entered_at").between(*(F.lit(time and str(time)).cast("timestamp_ntz") for time in (first, last)))
-    return stored.where(F.col("period").isin(periods) | F.isnull("period")).where(entered | F.isnull("entered_at"))
+    return store.read(LINES_TABLE, [*periods, None]).where(entered | F.isnull("entered_at"))
 
 
 def load_increment(ledger: DataFrame, chart: DataFrame, store: TableStore) -> DataFrame:
     """Add the raw rows that the stored fact does not hold yet, and return the added lines.
 
-    New files are added to the periods posted to and nothing is rewritten. A repeated load adds nothing.
+    Only the periods posted to get new files. A repeated load adds nothing.
     """
-    distinct = dedup_ledger(ledger).withColumn("fingerprint", fingerprint(sorted(content_columns(ledger))))
+    distinct = distinct_lines(ledger).withColumn("fingerprint", fingerprint(sorted(content_columns(ledger))))
     lines = conform(map_and_sign(convert_ledger(distinct), chart).withColumn("scenario", F.lit(ACTUAL)), ACTUAL_LINES)
     if LINES_TABLE in store:
-        known = _possible_copies(store.read(LINES_TABLE), ledger)
+        known = _possible_copies(store, ledger)
         lines = lines.join(known, "fingerprint", "left_anti").select(*ACTUAL_LINES)
-    return store.append(LINES_TABLE, lines.hint("rebalance", "period"), ["period"])
+    return store.append(LINES_TABLE, lines, "period", order_by=["entered_at"])
 
 
 def restate_chart(fact: DataFrame, chart: DataFrame, workbook_files: DataFrame, store: TableStore) -> DataFrame:
@@ -135,4 +163,4 @@ def restate_chart(fact: DataFrame, chart: DataFrame, workbook_files: DataFrame,
         new_chart = workbooks.newest_chart(decoded) or chart
         restated = write_fact(remap_fact(fact, new_chart), store)
         store.write("dim_account", build_dim_account(new_chart, restated))
-    return restatement_moves(restated, chart, new_chart)
+    return restatement_moves(store.read(FACT_TABLE), chart, new_chart)

@@ -1,11 +1,13 @@
 """Merging delivered corrections into stored tables.
 
 Each job stores its base table on the first run, applies the files that it has not applied before, and
-returns the stored table. Files may come in any order and any number of times.
+returns the stored table. Files may come in any order and any number of times. A table is partitioned the way
+its corrections come, by line number, store or month, and only the partitions that they name are rewritten.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,70 +17,81 @@ from closebook.jobs.ingest import ingest_workbooks
 from closebook.operators import upserts
 from closebook.scaling.frames import side_by_side
 from closebook.scaling.scratch import materialize
-from closebook.schemas import ACTUAL_DRIVERS, BUDGET_DRIVERS, RAW_LEDGER, SALES_KEY, Schema, conform
+from closebook.schemas import ACTUAL_DRIVERS, BUDGET_DRIVERS, RAW_LEDGER, SALES_KEY, conform
 from closebook.sources import extracts, workbooks
-from closebook.sources.store import TableStore
+from closebook.sources.partitions import by_hash, by_id_range, by_month, by_period
+from closebook.sources.store import Replacement, TableStore
 
 LEDGER_TABLE = "ledger"
 LEDGER_KEY = ("line_id",)
 LEDGER_VALUES = tuple(name for name in RAW_LEDGER if name not in LEDGER_KEY)
 
 
+class _Target(NamedTuple):
+    """A stored table, the keys that changes name, and the partitions that they are confined to."""
+
+    table: str
+    keys: Sequence[str]
+    partition_by: Column
+
+
 def _merge(
-    store: TableStore,
-    table: str,
-    base: DataFrame,
-    keys: Sequence[str],
-    files: DataFrame,
-    changes_in: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Upsert the tracked changes that `changes_in` finds in the new files, and return the tracked table."""
+    store: TableStore, target: _Target, base: DataFrame, files: DataFrame, changes_in: Callable[[DataFrame], DataFrame]
+) -> Replacement:
+    """Upsert the tracked changes that `changes_in` finds in the new files."""
+    table, keys, partition_by = target
     applied = f"{table}_files"
     if applied in store:
         files = files.join(store.read(applied), "file_id", "left_anti")
+
+    def store_base() -> None:
+        if table not in store:
+            store.append(table, upserts.track_base(base, keys), partition_by)
+
     with store.transaction():
         changes, *_ = side_by_side(
-            store.spark,
-            lambda: changes_in(files),
-            lambda: store.append(applied, files.select("file_id")),
-            lambda: store.read_or_create(table, lambda: upserts.track_base(base, keys)),
+            store.spark, lambda: changes_in(files), lambda: store.append(applied, files.select("file_id")), store_base
         )
-        store.upsert(table, changes, keys, partial(upserts.last_change_wins, keys=keys))
-    return store.read(table)
+        return store.upsert(table, changes, keys, partition_by, partial(upserts.last_change_wins, keys=keys))
 
 
 def _merge_extracts(
     store: TableStore,
-    table: str,
+    target: _Target,
     base: DataFrame,
-    schema: Schema,
-    keys: Sequence[str],
     csv_files: DataFrame,
     read_records: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+) -> Replacement:
     def changes_in(files: DataFrame) -> DataFrame:
         records = materialize(read_records(files))
-        store.append(f"{table}_rejects", extracts.rejected(records))
-        return upserts.track_changes(extracts.accepted(records), keys, list(schema), F.col("record_no"))
+        store.append(f"{target.table}_rejects", extracts.rejected(records))
+        return upserts.track_changes(extracts.accepted(records), target.keys, base.columns, F.col("record_no"))
 
-    return _merge(store, table, conform(base, schema), keys, csv_files, changes_in)
+    return _merge(store, target, base, csv_files, changes_in)
 
 
 def _winning_file() -> Column:
     return F.col("delivery.file_id")
 
 
+def apply_ledger_files(ledger: DataFrame, csv_files: DataFrame, store: TableStore) -> Replacement:
+    """Merge the new ledger files into the stored copy of `ledger`, and return the lines that they name."""
+    target = _Target(LEDGER_TABLE, LEDGER_KEY, by_id_range("line_id"))
+    return _merge_extracts(store, target, conform(ledger, RAW_LEDGER), csv_files, extracts.ledger_records)
+
+
 def merge_ledger(ledger: DataFrame, csv_files: DataFrame, store: TableStore) -> DataFrame:
     """The raw ledger with late and corrected lines merged in by `line_id`. Nothing is cleaned or deleted."""
-    merged = _merge_extracts(store, LEDGER_TABLE, ledger, RAW_LEDGER, LEDGER_KEY, csv_files, extracts.ledger_records)
+    apply_ledger_files(ledger, csv_files, store)
+    merged = store.read(LEDGER_TABLE)
     return merged.select(*RAW_LEDGER, _winning_file(), upserts.merge_action(LEDGER_VALUES).alias("action"))
 
 
 def merge_actual_sales(sales: DataFrame, csv_files: DataFrame, store: TableStore) -> DataFrame:
     """The till totals with restated and added rows merged in."""
-    keys = tuple(SALES_KEY)
-    merged = _merge_extracts(store, "actual_drivers", sales, ACTUAL_DRIVERS, keys, csv_files, extracts.sales_records)
-    return merged.select(*ACTUAL_DRIVERS, _winning_file(), upserts.is_new().alias("is_new"))
+    target = _Target("actual_drivers", tuple(SALES_KEY), by_period())
+    _merge_extracts(store, target, conform(sales, ACTUAL_DRIVERS), csv_files, extracts.sales_records)
+    return store.read(target.table).select(*ACTUAL_DRIVERS, _winning_file(), upserts.is_new().alias("is_new"))
 
 
 def merge_budget(cells: DataFrame, workbook_files: DataFrame, store: TableStore) -> DataFrame:
@@ -88,8 +101,9 @@ def merge_budget(cells: DataFrame, workbook_files: DataFrame, store: TableStore)
         decoded = ingest_workbooks(files, store, [workbooks.BUDGET_SHEET])
         return materialize(upserts.budget_revisions(workbooks.budget_sheet_cells(decoded)))
 
-    merged = _merge(store, "budget", upserts.sum_budget_cells(cells), upserts.BUDGET_KEY, workbook_files, changes_in)
-    return merged.select(
+    target = _Target("budget", upserts.BUDGET_KEY, by_hash("cost_center"))
+    _merge(store, target, upserts.sum_budget_cells(cells), workbook_files, changes_in)
+    return store.read(target.table).select(
         *upserts.BUDGET_KEY,
         upserts.original_value("amount").alias("base_amount"),
         "amount",
@@ -109,14 +123,16 @@ def merge_planned_sales(planned: DataFrame, workbook_files: DataFrame, store: Ta
         store.append(f"{table}_rejects", rows.where(~keyed))
         return upserts.track_changes(rows.where(keyed), keys, list(BUDGET_DRIVERS), F.col("sheet_row"))
 
-    merged = _merge(store, table, conform(planned, BUDGET_DRIVERS), keys, workbook_files, changes_in)
+    _merge(store, _Target(table, keys, by_hash("store")), conform(planned, BUDGET_DRIVERS), workbook_files, changes_in)
     change = or_zero("budget_revenue") - or_zero(upserts.original_value("budget_revenue"))
-    return merged.select(*BUDGET_DRIVERS, _winning_file(), change.alias("revenue_change"))
+    return store.read(table).select(*BUDGET_DRIVERS, _winning_file(), change.alias("revenue_change"))
 
 
 def keep_store_history(stores: DataFrame, workbook_files: DataFrame, store: TableStore) -> DataFrame:
     """The versions of every store. Submitted rows are kept, so a workbook that comes late finds its place."""
     with store.transaction():
         decoded = ingest_workbooks(workbook_files, store, [workbooks.STORE_SHEET])
-        updates = store.upsert("store_updates", workbooks.store_updates(decoded), ["file_id", "sheet_row"])
-        return store.write("store_history", upserts.store_history(stores, updates))
+        updates = workbooks.store_updates(decoded)
+        store.upsert("store_updates", updates, ["file_id", "sheet_row"], by_month("received_at"))
+        store.write("store_history", upserts.store_history(stores, store.read("store_updates")))
+    return store.read("store_history")

@@ -10,26 +10,26 @@ from closebook.sources.store import TableStore
 
 PUBLISHED_FACT = "published_fact"
 HELD_FACT = "held_fact"
+DECISIONS = "release_decisions"
 
 
 def release_periods(fact: DataFrame, sales: DataFrame, store: TableStore) -> DataFrame:
     """Split a stored fact into the periods that tie out and those that do not, and report on each period.
 
-    Both tables change in one commit, so a reader never finds a period in both or in part.
+    Only the periods that this run decides on are replaced; those of earlier runs stay where they are. Both
+    tables change in one commit, so a reader never finds a period in both or in part.
     """
 
-    def write(table: str, chosen: DataFrame) -> DataFrame:
+    def write(table: str, wanted: bool) -> DataFrame:
         # There is one decision per month. As literals, the months prune the fact's partitions.
-        periods = [row.period for row in chosen.collect()]
+        periods = [period for period, decision in released.items() if decision == wanted]
         rows = fact.where(F.col("period").isin(periods) | (F.isnull("period") & (None in periods)))
-        return store.write(table, rows, ["period"]).groupBy("period").count()
+        return store.replace_partitions(table, rows, "period", released).groupBy("period").count()
 
     with store.transaction():
-        decisions = store.write("release_decisions", release_decisions(fact, sales))
+        released = dict(store.write(DECISIONS, release_decisions(fact, sales)).select("period", "released").collect())
         published, held = side_by_side(
-            store.spark,
-            lambda: write(PUBLISHED_FACT, decisions.where(F.col("released"))),
-            lambda: write(HELD_FACT, decisions.where(~F.col("released"))),
+            store.spark, lambda: write(PUBLISHED_FACT, True), lambda: write(HELD_FACT, False)
         )
-    report = lookup(decisions, published.withColumnRenamed("count", "published_rows"), ["period"])
+    report = lookup(store.read(DECISIONS), published.withColumnRenamed("count", "published_rows"), ["period"])
     return lookup(report, held.withColumnRenamed("count", "held_rows"), ["period"]).fillna(0)

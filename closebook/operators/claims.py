@@ -1,193 +1,201 @@
 """Checking what a commentary says each figure is, and not merely that the figure exists.
 
-A text is reduced to its figures and the cue phrases around them. Each figure is attributed to a payload
-field by the cues of its sentence, and is then compared with that field alone.
+A text is reduced to its figures, store codes and glossary terms, clause by clause. Each figure gets an owner (a
+metric or a store), the measures that it may be, and the directions claimed for it before or after. It is then
+compared with those payload fields alone, and the directions with the owner's actual less budget.
 """
 
-import unicodedata
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.figures import is_supported
 from closebook.functions.text import matches
+from closebook.glossary import VIETNAMESE, Glossary, spellings
 from closebook.operators.payloads import SECTIONS, STORE_LISTS
 from closebook.rules import QUOTE_TOLERANCE, UNASSIGNED
 from closebook.scaling.frames import computed_once
 from closebook.scaling.joins import lookup
 
-Cues = Mapping[str, Sequence[str]]
-
-# Vietnamese phrases that say what is measured.
-SUBJECTS: Cues = {
-    "revenue": ("doanh thu", "doanh số", "tiền bán hàng"),
-    "margin": ("lợi nhuận gộp", "lãi gộp", "biên gộp"),
-    "ebit": ("ebit", "lãi hoạt động", "lợi nhuận hoạt động"),
-    "volume": ("hiệu ứng lượng", "sản lượng", "số món bán ra"),
-    "price": ("hiệu ứng giá", "đơn giá", "giá bán"),
-}
-# Phrases that say which way it moved.
-DIRECTIONS: Cues = {"down": ("giảm", "hụt", "thiếu"), "up": ("tăng", "vượt")}
-# Phrases that say which side of it is quoted. After "below budget" either the budget or the gap may follow.
-ASPECTS: Cues = {
-    "actual": ("thực tế", "đạt", "ghi", "khép lại với", "dừng ở"),
-    "budget": ("ngân sách", "kế hoạch", "mục tiêu"),
-    "var": (
-        "chênh",
-        "lệch",
-        "lệch ngân sách",
-        "cách mục tiêu",
-        "khoảng cách với kế hoạch",
-        "vượt ngân sách",
-        "vượt kế hoạch",
-        *DIRECTIONS["down"],
-        *DIRECTIONS["up"],
-    ),
-    "compared": ("thấp hơn ngân sách", "cao hơn ngân sách", "thấp hơn kế hoạch", "cao hơn kế hoạch"),
-}
-# Phrases that introduce the weakest and the strongest stores.
-SIDES: Cues = {"miss": ("cần ghé thăm", "kém nhất"), "beat": ("điểm sáng", "tốt nhất")}
-
-_STORE = rf"(?:ST|HQ)-[0-9]+|{UNASSIGNED}"
+_STORE = rf"(?i:(?:ST|HQ)-[0-9]+|{UNASSIGNED})"
 _YEAR = r"(?:19|20)[0-9]{2}(?!\s*tri)"
 _FIGURE = r"[-+−]?[0-9]+(?:[.,][0-9]+)*+%?"
 _VIETNAMESE_FIGURE = r"[-+−]?[0-9]+(?:\.[0-9]{3})*+(?:,[0-9]+)?%?"
 _SENTENCE_END = r"[.!?](?![0-9])|\n"
+_CLAUSE_END = r",(?![0-9])|;"
 
+_STORE_METRIC = "store_var_m"
+_FIELDS = {column: f"{section}.{field}" for section, names in SECTIONS.items() for field, column in names.items()}
 
-def _spellings(phrases: Iterable[str]) -> list[str]:
-    """The phrases with their accents composed and as separate marks, longest first."""
-    forms = {unicodedata.normalize(form, phrase) for phrase in phrases for form in ("NFC", "NFD")}
-    return sorted(forms, key=lambda text: (-len(text), text))
 
+def _any_of(phrases: Iterable[str]) -> str:
+    """A pattern for the phrases, longest first."""
+    forms = sorted({form for phrase in phrases for form in spellings(phrase)}, key=lambda text: (-len(text), text))
+    return "|".join(r"\s+".join(map(re.escape, form.split())) for form in forms)
 
-_PHRASES = _spellings(phrase for cues in (SUBJECTS, ASPECTS, SIDES) for group in cues.values() for phrase in group)
 
+def _tokens(docs: DataFrame, glossary: Glossary) -> DataFrame:
+    """One row per term, store code and figure, with its meaning and its `sentence`, `clause` and `position`.
 
-def _meaning(cues: Cues) -> Column:
-    """What the cue in `word` means. A longer phrase keeps the meaning of the cue that it starts with."""
-    cases = []
-    for meaning, phrases in cues.items():
-        words = ", ".join(f"'{phrase}'" for phrase in _PHRASES if phrase.startswith(tuple(_spellings(phrases))))
-        cases.append(f"WHEN word IN ({words}) THEN '{meaning}'")
-    return F.expr(f"CASE {' '.join(cases)} END")
-
-
-def _tokens(docs: DataFrame) -> DataFrame:
-    """One row per cue, store code, figure and sentence end, in order of `position`."""
-    month, cue = "|".join(_spellings(["tháng"])), "|".join(_PHRASES)
-    dates = rf"(?iU)\b(?:(?:{month})\s+[0-9]{{1,2}}|[0-9]{{1,2}}/[0-9]{{4}}|(?<!-){_YEAR})\b"
-    wanted = rf"(?iU)(?<!\w)(?=\w)(?:{_STORE}|{cue})\b|{_FIGURE}|{_SENTENCE_END}"
-    found = F.regexp_extract_all(F.regexp_replace("text", dates, " "), F.lit(wanted), 0)
+    A clause has an `unknown_opening` if it starts with words that are neither terms nor connectives.
+    """
+    dates = rf"(?iU)\b(?:(?:{_any_of(['tháng'])})\s+[0-9]{{1,2}}|[0-9]{{1,2}}/[0-9]{{4}}|(?<!-){_YEAR})\b"
+    wanted = rf"(?iU)(?<!\w)(?=\w)(?:{_STORE}|{_any_of(glossary.terms)})(?!\w)|{_FIGURE}"
+    connectives = rf"(?iU)(?<!\w)(?:{_any_of(glossary.connectives)})(?!\w)"
+    sentences = F.posexplode(F.split(F.regexp_replace("text", dates, " "), _SENTENCE_END)).alias("sentence", "words")
+    clauses = docs.select("doc_id", "payload_id", sentences).select(
+        "doc_id", "payload_id", "sentence", F.posexplode(F.split("words", _CLAUSE_END)).alias("clause", "words")
+    )
+    opening = F.regexp_replace(F.split("words", wanted, 2)[0], connectives, "")
+    clauses = computed_once(clauses.withColumn("unknown_opening", opening.rlike(r"\p{L}")), ["unknown_opening"])
+    found = F.posexplode(F.regexp_extract_all("words", F.lit(wanted), 0)).alias("position", "token")
+    tokens = clauses.select("*", found).drop("words")
+
+    # The glossary is a Python object, so it is small enough to broadcast.
+    meanings = {
+        form: (form, subject, list(measures or ()) or None, direction, side)
+        for phrase, (subject, measures, direction, side) in glossary.terms.items()
+        for form in spellings(phrase)
+    }
+    terms = docs.sparkSession.createDataFrame(
+        meanings.values(), "term string, subject string, measures array<string>, direction int, side string"
+    )
     token = F.col("token")
-    tokens = docs.select("doc_id", "payload_id", F.posexplode(found).alias("position", "token"))
-    return tokens.withColumn("word", F.lower(token)).withColumns(
-        {
-            "is_figure": matches(token, _FIGURE),
-            "ends_sentence": matches(token, _SENTENCE_END),
-            "store": F.when(matches(token, _STORE), token),
-            "subject": _meaning(SUBJECTS),
-            "aspect": _meaning(ASPECTS),
-            "direction": _meaning(DIRECTIONS),
-            "side": _meaning(SIDES),
-        }
+    known = tokens.withColumn("term", F.regexp_replace(F.lower(token), r"(?U)\s+", " "))
+    return known.join(F.broadcast(terms), "term", "left").withColumns(
+        {"is_figure": matches(token, _FIGURE), "store": F.when(matches(token, _STORE), F.upper(token))}
     )
 
 
 def _figures_with_cues(tokens: DataFrame) -> DataFrame:
-    """The figures, each with the cues that apply to it. No window reaches beyond one text.
+    """The figures, each with the terms that apply to it. No window reaches beyond one text.
 
-    The `subject` is the last one named in the sentence, else the next one. The `topic` is the last one named
-    anywhere; a text opens on revenue. A `side` holds for its sentence, other cues only up to the next figure.
+    The `owner` is the store or subject that the clause names. A clause that names none continues the one before,
+    or leads up to the next, unless it opens with something that the glossary does not know. Where that is a guess,
+    `other_owner` is the second guess. A direction without a figure after it is about the figure before.
     """
-    in_text = Window.partitionBy("doc_id").orderBy("position")
-    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
-    in_sentence = Window.partitionBy("doc_id", "sentence").orderBy("position")
-    ahead_in_sentence = Window.partitionBy("doc_id", "sentence").orderBy(F.desc("position"))
-    lead_in = Window.partitionBy("doc_id", "sentence", "figure_no").orderBy("position")
+    in_text = Window.partitionBy("doc_id").orderBy("sentence", "clause", "position")
+    sentence, clause = (Window.partitionBy("doc_id", "sentence", *finer) for finer in ((), ("clause",)))
+
+    def before(name: str | Column, window: Window) -> Column:
+        return F.last(name, ignorenulls=True).over(window.orderBy("clause", "position"))
+
+    def after(name: str | Column, window: Window) -> Column:
+        return F.last(name, ignorenulls=True).over(window.orderBy(F.desc("clause"), F.desc("position")))
+
+    named = F.coalesce("store", "subject")
     numbered = tokens.withColumns(
         {
-            "sentence": F.count_if("ends_sentence").over(earlier),
-            "figure_no": (F.count_if("is_figure").over(earlier) + 1).cast("int"),
+            "figures_so_far": F.count_if("is_figure").over(in_text).cast("int"),
+            # A term that gives a measure as well only suggests its subject.
+            "topic": F.last(F.when(F.isnull("measures"), F.col("subject")), ignorenulls=True).over(in_text),
         }
-    )
-    named_subject = F.last("subject", ignorenulls=True)
-    return numbered.withColumns(
+    ).withColumn("figure_no", F.col("figures_so_far") + (~F.col("is_figure")).cast("int"))
+    lead_in = Window.partitionBy("doc_id", "sentence", "clause", "figure_no")
+    in_clause = F.coalesce(before("store", lead_in), before(named, clause), after(named, clause))
+    continues = in_clause.isNull() & ~F.col("unknown_opening")
+    nearest = F.coalesce(before(named, sentence), after(named, sentence), "topic")
+    owned = numbered.withColumns(
         {
-            "topic": F.coalesce(named_subject.over(in_text), F.lit("revenue")),
-            "subject": F.coalesce(named_subject.over(in_sentence), named_subject.over(ahead_in_sentence)),
-            "side": F.last("side", ignorenulls=True).over(in_sentence),
-            **{cue: F.last(cue, ignorenulls=True).over(lead_in) for cue in ("aspect", "direction", "store")},
+            "owner": F.when(continues, nearest).otherwise(in_clause),
+            "other_owner": F.when(continues, after(named, sentence)).when(in_clause.isNotNull(), F.col("topic")),
+            "measures": before("measures", lead_in),
+            "side": before("side", sentence),
+            "dangles": after(F.when(F.col("is_figure"), True), clause).isNull(),
         }
-    ).where("is_figure")
+    )
+    claim = F.when(F.col("direction").isNotNull(), F.struct("owner", "direction"))
+    leading = before(claim, Window.partitionBy("doc_id", "sentence", "figure_no"))
+    trailing = after(F.when(F.col("dangles"), claim), Window.partitionBy("doc_id", "sentence", "figures_so_far"))
+    return owned.withColumn("directions", F.array(leading, trailing)).where("is_figure")
 
 
-def extract_claims(docs: DataFrame) -> DataFrame:
-    """One row per figure, with the `metric`, `store` and `direction` that the text attaches to it.
+def _readings(owner: Column) -> Column:
+    """The payload fields that a figure of `owner` may be. Without a measure it is the actual, or a signed gap."""
+    token = F.col("token")
+    unsaid = F.when(token.rlike("^[-+−]"), F.lit(["actual", "var"])).otherwise(F.lit(["actual"]))
 
-    Where its sentence names no subject, a figure that has an aspect is about the text's current topic.
-    """
-    figures = _figures_with_cues(_tokens(docs))
-    token, aspect = F.col("token"), F.col("aspect")
-    subject = F.coalesce("subject", F.when(aspect.isNotNull(), F.col("topic")))
-    side_quoted = F.when(aspect == "compared", "budget").otherwise(F.coalesce(aspect, F.lit("actual")))
-    metric = (
-        F.when(F.col("store").isNotNull(), "store_var_m")
-        .when(subject.isin("volume", "price"), F.concat(subject, F.lit("_effect_m")))
-        .when(subject == "margin", F.concat(F.lit("margin_"), side_quoted, F.lit("_pct")))
-        .when(token.endswith("%"), F.concat(F.coalesce(subject, "topic"), F.lit("_var_pct")))
-        .otherwise(F.concat(subject, F.lit("_"), side_quoted, F.lit("_m")))
-    )
+    def reading(measure: Column) -> Column:
+        metric = (
+            F.when(matches(owner, _STORE), _STORE_METRIC)
+            .when(owner.endswith("_effect"), F.concat(owner, F.lit("_m")))
+            .when(owner == "margin", F.concat(F.lit("margin_"), measure, F.lit("_pct")))
+            .when(token.endswith("%"), F.concat(owner, F.lit("_var_pct")))
+            .otherwise(F.concat(owner, F.lit("_"), measure, F.lit("_m")))
+        )
+        return F.struct(owner.alias("owner"), metric.alias("metric"))
+
+    return F.transform(F.coalesce("measures", unsaid), reading)
+
+
+def extract_claims(docs: DataFrame, glossary: Glossary = VIETNAMESE) -> DataFrame:
+    """One row per figure, with its `readings` (owner and metric, likeliest first) and the `directions` near it."""
+    token, owner, other = F.col("token"), F.col("owner"), F.col("other_owner")
     in_vietnamese = F.when(matches(token, _VIETNAMESE_FIGURE), F.translate(token, "−,.%", "-.")).cast("double")
     in_english = F.translate(token, "−,%", "-").try_cast("double")
-    written_sign = F.when(token.rlike("^[-−]"), "down").when(token.startswith("+"), "up")
-    return figures.select(
+    stated = F.get("directions", 0)["owner"].eqNullSafe(owner) | F.col("measures").eqNullSafe(F.lit(["actual"]))
+    second_guess = F.when(~stated & ~matches(owner, _STORE) & (other != owner), _readings(other))
+    return _figures_with_cues(_tokens(docs, glossary)).select(
         "doc_id",
         "figure_no",
         "payload_id",
         "token",
         (F.coalesce(in_vietnamese, in_english) + 0.0).alias("value"),
         in_english.alias("value_in_english"),
-        metric.alias("metric"),
-        F.when(aspect == "compared", F.concat(subject, F.lit("_var_m"))).alias("other_reading"),
-        "store",
+        F.when(token.rlike("^[-−]"), -1).when(token.startswith("+"), 1).alias("sign"),
+        F.concat(_readings(owner), F.coalesce(second_guess, F.array())).alias("readings"),
+        "directions",
         "side",
-        F.coalesce(written_sign, "direction").alias("direction"),
     )
 
 
-def check_claims(docs: DataFrame, payloads: DataFrame, tolerance: float = QUOTE_TOLERANCE) -> DataFrame:
+def check_claims(
+    docs: DataFrame, payloads: DataFrame, glossary: Glossary = VIETNAMESE, tolerance: float = QUOTE_TOLERANCE
+) -> DataFrame:
     """One row per quoted figure, with the value `expected` of its metric and a `verdict`.
 
     `payloads` are parsed and carry their `allowed` values. A true figure that misleads is `wrong_metric`,
     `wrong_store`, `wrong_direction` or `wrong_notation` (English separators). The other verdicts are
-    `confirmed`, `no_payload`, `unsupported` (nowhere in the payload) and `unattributed` (the text does not
-    say what it is).
+    `confirmed`, `no_payload`, `unsupported` (nowhere in the payload) and `unattributed` (said of nothing that
+    payloads report).
     """
-    fields = {column: f"{section}.{field}" for section, names in SECTIONS.items() for field, column in names.items()}
-    figures = F.map_from_arrays(F.lit(list(fields)), F.array(*(F.col(path).cast("double") for path in fields.values())))
-    facts = payloads.select("payload_id", "readable", "allowed", figures.alias("figures"), *STORE_LISTS)
-
-    def agrees(expected: Column, quoted: str = "value") -> Column:
-        return F.abs(F.abs(quoted) - F.abs(expected)) <= tolerance
-
-    def listed(name: str) -> Column:
-        return F.get(F.filter(name, lambda entry: entry["store"] == F.col("store")), 0)["var_m"]
-
-    other_fits = agrees(F.try_element_at("figures", "other_reading"))
-    claims = lookup(extract_claims(docs), facts, ["payload_id"]).withColumns(
-        {
-            "metric": F.when(other_fits, F.col("other_reading")).otherwise(F.col("metric")),
-            **{side: listed(name) for name, side in STORE_LISTS.items()},
-        }
+    values = F.array(*(F.col(path).cast("double") for path in _FIELDS.values()))
+    figures = F.map_from_arrays(F.lit(list(_FIELDS)), values).alias("figures")
+    facts = payloads.select("payload_id", "readable", "allowed", figures, *STORE_LISTS)
+    owner, metric, expected, direction = map(F.col, ("owner", "metric", "expected", "direction"))
+
+    def reported(field: Column | str) -> Column:
+        return F.try_element_at("figures", F.lit(field))
+
+    def listed(name: str, store: Column) -> Column:
+        return F.get(F.filter(name, lambda entry: entry["store"] == store), 0)["var_m"]
+
+    def agrees(figure: Column, quoted: str = "value") -> Column:
+        return F.abs(F.abs(quoted) - F.abs(figure)) <= tolerance
+
+    def with_expected(reading: Column) -> Column:
+        of_store = (listed(name, reading["owner"]) for name in STORE_LISTS)
+        return reading.withField("expected", F.coalesce(reported(reading["metric"]), *of_store))
+
+    claims = lookup(extract_claims(docs, glossary), facts, ["payload_id"])
+    claims = claims.withColumn("readings", F.transform("readings", with_expected))
+    fitting = F.filter("readings", lambda reading: agrees(reading["expected"]))
+    said = F.filter("directions", lambda claim: claim["owner"] == owner)["direction"]
+    claims = claims.select("*", F.inline(F.slice(F.concat(fitting, "readings"), 1, 1))).withColumns(
+        {"said": said, "direction": F.coalesce(F.get(said, 0), "sign"), "store": F.when(metric == _STORE_METRIC, owner)}
     )
-    of_store = F.when(agrees(F.col("beat")), F.col("beat")).otherwise(F.coalesce("miss", "beat"))
-    claims = claims.withColumn("expected", F.coalesce(F.try_element_at("figures", "metric"), of_store))
-    expected = F.col("expected")
-    contradicted = F.expr(
-        "direction = 'down' AND expected > 0 OR direction = 'up' AND expected < 0"
-        " OR store IS NOT NULL AND (side = 'miss' AND miss IS NULL OR side = 'beat' AND beat IS NULL)"
+
+    is_level = metric.rlike("_(actual|budget)_")
+    margin_gap = reported("margin_actual_pct") - reported("margin_budget_pct")
+    gap = F.when(~is_level, expected).when(owner == "margin", margin_gap)
+    gap = gap.otherwise(reported(F.concat(owner, F.lit("_var_m"))))
+    on_its_side = [F.when(F.col("side") == side, listed(name, owner)) for name, side in STORE_LISTS.items()]
+    contradicted = (
+        F.exists("said", lambda claimed: claimed * gap < 0)
+        | (F.coalesce("sign", is_level.cast("int")) * expected < 0)
+        | (F.col("store").isNotNull() & F.col("side").isNotNull() & F.coalesce(*on_its_side).isNull())
     )
     verdict = (
         F.when(~F.col("readable").eqNullSafe(True), "no_payload")
@@ -196,10 +204,10 @@ def check_claims(docs: DataFrame, payloads: DataFrame, tolerance: float = QUOTE_
         .when(agrees(expected, "value_in_english"), "wrong_notation")
         .when(~is_supported(F.abs("value"), F.col("allowed"), tolerance), "unsupported")
         .when(F.col("store").isNotNull(), "wrong_store")
-        .when(F.col("metric").isin(*fields), "wrong_metric")
+        .when(metric.isin(*_FIELDS), "wrong_metric")
         .otherwise("unattributed")
     )
-    return computed_once(claims, ["expected"]).select(
+    return claims.select(
         "doc_id",
         "figure_no",
         "payload_id",
@@ -207,7 +215,7 @@ def check_claims(docs: DataFrame, payloads: DataFrame, tolerance: float = QUOTE_
         "value",
         "metric",
         "store",
-        "direction",
+        F.when(direction < 0, "down").when(direction > 0, "up").alias("direction"),
         "expected",
         verdict.alias("verdict"),
     )

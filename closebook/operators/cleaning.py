@@ -67,6 +67,18 @@ def dedup_ledger(ledger: DataFrame, id_column: str = "line_id") -> DataFrame:
     return count_copies(ledger, id_column).drop("copies")
 
 
+def distinct_lines(ledger: DataFrame) -> DataFrame:
+    """`dedup_ledger` for callers that do not need the memo: a long one is shuffled as its SHA-256.
+
+    A marked digest is longer than any memo that is left as it is, so the two cannot be confused.
+    """
+    if "memo" in ledger.columns:
+        memo = F.col("memo").cast("string")
+        digest = F.concat(F.lit("#"), F.sha2(memo, 256))
+        ledger = ledger.withColumn("memo", F.when(F.octet_length(memo) > 64, digest).otherwise(memo))
+    return dedup_ledger(ledger)
+
+
 def convert_ledger(ledger: DataFrame) -> DataFrame:
     """Add `posting_day`, `period`, `cost_center`, `account` and `amount` to every raw row.
 

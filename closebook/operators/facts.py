@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.periods import in_year, parse_date, period_of
-from closebook.operators.cleaning import clean_ledger, normalize_accounts
+from closebook.operators.cleaning import convert_ledger, distinct_lines, normalize_accounts
 from closebook.rules import ACTUAL, BUDGET, CREDIT_GROUPS, UNMAPPED
 from closebook.scaling.frames import stack
 from closebook.scaling.joins import lookup
@@ -60,7 +60,7 @@ def union_scenarios(*facts: DataFrame) -> DataFrame:
 
 def actual_fact(ledger: DataFrame, chart: DataFrame) -> DataFrame:
     """One Actual row per clean line of the raw ledger."""
-    return to_fact(map_and_sign(clean_ledger(ledger), chart), ACTUAL)
+    return to_fact(map_and_sign(convert_ledger(distinct_lines(ledger)), chart), ACTUAL)
 
 
 def budget_fact(cells: DataFrame, chart: DataFrame) -> DataFrame:
@@ -120,8 +120,7 @@ def balances(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The fact summed per keys, group and scenario, with `fact_rows`.
 
     Every measure gives the same answer on the balances as on the fact, so reports take this step first
-    and join their dimensions to the much smaller result.
+    and join their dimensions to the much smaller result. Balances can be summed again to coarser keys.
     """
-    return fact.groupBy(*keys, "pnl_group", "scenario").agg(
-        F.sum("amount").alias("amount"), F.count("*").alias("fact_rows")
-    )
+    rows = F.sum("fact_rows") if "fact_rows" in fact.columns else F.count("*")
+    return fact.groupBy(*keys, "pnl_group", "scenario").agg(F.sum("amount").alias("amount"), rows.alias("fact_rows"))

@@ -173,16 +173,13 @@ def load_profile(fact: DataFrame) -> DataFrame:
     return one_row(by_account, fact.where(is_actual()).agg(F.count_distinct("cost_center").alias("cost_centers")))
 
 
-def increment_effect(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows and money per period and group in two states of a fact that is only ever added to."""
-    line = ["period", "pnl_group"]
-    was, now = (
-        state.groupBy(*line).agg(F.count("*").alias(f"rows_{name}"), total("amount").alias(f"amount_{name}"))
-        for name, state in (("before", before), ("after", after))
-    )
-    grew = F.bool_or(F.col("rows_after") > F.col("rows_before")).over(Window.partitionBy("period"))
-    return (
-        lookup(now, was, line)
-        .fillna(0)
-        .select(*line, "rows_before", "amount_before", "rows_after", "amount_after", grew.alias("period_touched"))
+def increment_effect(lines: DataFrame, earlier: Column) -> DataFrame:
+    """Rows and money per period and group among the stored `lines` that are `earlier`, and among all of them."""
+    sums = lines.groupBy("period", "pnl_group").agg(
+        F.count_if(earlier).alias("rows_before"),
+        total("amount", earlier).alias("amount_before"),
+        F.count("*").alias("rows_after"),
+        total("amount").alias("amount_after"),
     )
+    has_later_lines = F.bool_or(F.col("rows_after") > F.col("rows_before")).over(Window.partitionBy("period"))
+    return sums.withColumn("period_touched", has_later_lines)

@@ -1,21 +1,36 @@
 """Data checks on the fact. Each gives one row of `check_name`, `observed`, `expected` and `passed`."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.measures import is_actual
 from closebook.functions.money import total
 from closebook.functions.periods import month_bit
-from closebook.operators.cleaning import dedup_ledger
+from closebook.functions.text import position_in
+from closebook.operators.cleaning import distinct_lines
 from closebook.operators.facts import slice_facts
 from closebook.operators.tie_out import revenue_tie_out
-from closebook.rules import ACTUAL, BUDGET, TIE_OUT_TOLERANCE
+from closebook.rules import BUDGET, TIE_OUT_TOLERANCE
 from closebook.scaling.frames import one_row, stack
 from closebook.schemas import MONEY_TOTAL, Schema, conform
 
+WAREHOUSE_CHECKS = (
+    "revenue_tie_out",
+    "actual_row_count",
+    "period_not_null",
+    "group_not_null",
+    "budget_complete",
+    "cost_center_not_null",
+)
+
+# An aggregate, and the number that it should be or a frame with that many rows.
+Count = tuple[Column, DataFrame | int]
+
+_COUNTED = "struct<check_name:string,observed:bigint,expected:bigint>"
 _CHECK: Schema = {"check_name": "string", "observed": MONEY_TOTAL, "expected": MONEY_TOTAL, "passed": "boolean"}
 
 
@@ -23,8 +38,8 @@ class ChecksFailed(Exception):
     """Raised to keep data that failed a check from being used."""
 
 
-def _verdict(measured: DataFrame, name: str, expected: str = "0", passed: str = "observed = expected") -> DataFrame:
-    figures = measured.withColumns({"check_name": F.lit(name), "expected": F.expr(expected)})
+def _verdict(measured: DataFrame, name: str, passed: str = "observed = expected") -> DataFrame:
+    figures = measured.withColumns({"check_name": F.lit(name), "expected": F.lit(0)})
     return conform(figures.withColumn("passed", F.expr(passed)), _CHECK)
 
 
@@ -37,18 +52,35 @@ def check_tie_out(fact: DataFrame, sales: DataFrame, tolerance: float = TIE_OUT_
     return _verdict(gaps, "revenue_tie_out", passed=f"observed < {tolerance}")
 
 
+def _row_count(expected: DataFrame | int, among: Column | None = None) -> Count:
+    return F.count("*") if among is None else F.count_if(among), expected
+
+
+def _null_count(columns: Sequence[str], among: Column | None = None) -> Count:
+    incomplete = reduce(or_, (F.isnull(column) for column in columns))
+    return F.count_if(incomplete if among is None else incomplete & among), 0
+
+
+def check_counts(df: DataFrame, counts: Mapping[str, Count]) -> DataFrame:
+    """One check for each named count, all from a single scan."""
+    figures, rows = [df.agg(*(observed.alias(name) for name, (observed, _) in counts.items()))], []
+    for name, (_, expected) in counts.items():
+        if not isinstance(expected, int):
+            figures.append(expected.agg(F.count("*").alias(f"{name}_control")))
+            expected = F.col(f"{name}_control")
+        rows.append(F.struct(F.lit(name), name, F.lit(expected)).cast(_COUNTED))
+    checks = one_row(*figures).select(F.inline(F.array(*rows)))
+    return conform(checks.withColumn("passed", F.expr("observed = expected")), _CHECK)
+
+
 def check_row_count(df: DataFrame, expected: DataFrame | int, name: str = "actual_row_count") -> DataFrame:
     """The number of rows equals a control total, or the number of rows of another frame."""
-    counted = df.selectExpr("count(*) AS observed")
-    if isinstance(expected, int):
-        return _verdict(counted, name, str(expected))
-    return _verdict(one_row(counted, expected.selectExpr("count(*) AS control")), name, "control")
+    return check_counts(df, {name: _row_count(expected)})
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """No row is null in any of the columns."""
-    incomplete = reduce(or_, (F.isnull(column) for column in columns))
-    return _verdict(df.where(incomplete).selectExpr("count(*) AS observed"), name)
+    return check_counts(df, {name: _null_count(columns)})
 
 
 def check_budget_complete(fact: DataFrame, year: int, months: int = 12) -> DataFrame:
@@ -69,24 +101,26 @@ def check_latest_period(df: DataFrame, expected: str) -> DataFrame:
     )
 
 
-def quality_report(*checks: DataFrame) -> DataFrame:
-    """The checks' rows, numbered by `check_no`, with `gate_open` true if all of them passed."""
-    rows = stack(*(check.select(F.lit(number).alias("check_no"), "*") for number, check in enumerate(checks, 1)))
+def quality_report(names: Sequence[str], *checks: DataFrame) -> DataFrame:
+    """The checks' rows, with `check_no` by the order of their `names` and `gate_open` true if all passed."""
+    rows = stack(*checks).select(position_in(F.col("check_name"), names).alias("check_no"), "*")
     tally = rows.agg(F.collect_list(F.struct("*")).alias("checks"), F.bool_and("passed").alias("gate_open"))
     return tally.select(F.inline(F.sort_array("checks")), "gate_open")
 
 
-def warehouse_checks(fact: DataFrame, ledger: DataFrame, sales: DataFrame, year: int) -> DataFrame:
-    """The six checks that a fact must pass to be published. The control total is recounted from the ledger."""
-    actuals = slice_facts(fact, scenario=ACTUAL)
-    return quality_report(
-        check_tie_out(fact, sales),
-        check_row_count(actuals, dedup_ledger(ledger)),
-        check_not_null(actuals, ["period"], "period_not_null"),
-        check_not_null(fact, ["pnl_group"], "group_not_null"),
-        check_budget_complete(fact, year),
-        check_not_null(fact, ["cost_center"], "cost_center_not_null"),
-    )
+def warehouse_checks(fact: DataFrame, control: DataFrame | int, sales: DataFrame, year: int) -> DataFrame:
+    """The six checks that a fact must pass to be published.
+
+    `control` is the number of Actual rows that the sender expects, or the raw ledger to recount them from.
+    """
+    counts = {
+        "actual_row_count": _row_count(control if isinstance(control, int) else distinct_lines(control), is_actual()),
+        "period_not_null": _null_count(["period"], is_actual()),
+        "group_not_null": _null_count(["pnl_group"]),
+        "cost_center_not_null": _null_count(["cost_center"]),
+    }
+    checks = (check_tie_out(fact, sales), check_counts(fact, counts), check_budget_complete(fact, year))
+    return quality_report(WAREHOUSE_CHECKS, *checks)
 
 
 def enforce(report: DataFrame) -> None:

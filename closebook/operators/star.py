@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from closebook.functions.measures import ebit_contribution, is_revenue, revenue_and_ebit
 from closebook.functions.money import or_zero, total
 from closebook.operators.dimensions import Warehouse, add_calendar, add_group_order
-from closebook.operators.facts import balances, dated, remap_fact, resolve_chart
+from closebook.operators.facts import balances, dated, remap_fact
 from closebook.operators.statements import scenario_variance
 from closebook.rules import UNKNOWN_REGION
 from closebook.scaling.joins import lookup
 
+ROLLUP_FLAGS = {"period": "all_periods", "region": "all_regions", "format": "all_formats"}
+
 
 def star_view(warehouse: Warehouse) -> DataFrame:
     """Every fact row with its account, store and calendar attributes; null where a key has no match."""
@@ -28,7 +30,7 @@ def with_region(df: DataFrame, dim_costcenter: DataFrame, code: str = "cost_cent
     return lookup(df, regions, [code]).fillna({"region": UNKNOWN_REGION})
 
 
-def measures_by(fact: DataFrame, dim_costcenter: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+def measures_by(fact: DataFrame, dim_costcenter: DataFrame, flags: Mapping[str, str] = ROLLUP_FLAGS) -> DataFrame:
     """Revenue and EBIT for every subset of some columns of the fact or the cost center dimension.
 
     `flags` maps each column to the name of a flag that is true where the column is totalled over, which
@@ -53,11 +55,14 @@ def regional_summary(fact: DataFrame, dim_costcenter: DataFrame) -> DataFrame:
     )
 
 
-def account_drilldown(fact: DataFrame, chart: DataFrame, by: Sequence[str] = ("year", "quarter")) -> DataFrame:
-    """The P&L per calendar columns `by` at three depths: group (1), sub-group (2) and account (3)."""
+def account_drilldown(fact: DataFrame, listed: DataFrame, by: Sequence[str] = ("year", "quarter")) -> DataFrame:
+    """The P&L per calendar columns `by` at three depths: group (1), sub-group (2) and account (3).
+
+    `listed` has one row per `account` with its `sub_group`: the resolved chart, or the account dimension.
+    """
     hierarchy = ["pnl_group", "sub_group", "account"]
     figures = ["actual", "budget", "variance"]
-    charted = resolve_chart(chart).select("account", F.struct("sub_group").alias("charted"))
+    charted = listed.select("account", F.struct("sub_group").alias("charted"))
     sub_group = F.when(F.col("charted").isNull(), F.col("account")).otherwise(F.col("charted.sub_group"))
     accounts = add_calendar(scenario_variance(dated(fact), ["period", "pnl_group", "account"]))
     placed = lookup(accounts, charted, ["account"]).withColumn("sub_group", sub_group)

@@ -27,6 +27,7 @@ from closebook.rules import COGS, COST_GROUPS, STATEMENT_LINES
 from closebook.scaling.joins import lookup
 
 BY_PERIOD = ("period",)
+FINEST_GRAIN = ("period", "cost_center", "account", "pnl_group")
 
 HEADLINE_AMOUNTS = ("revenue_actual", "revenue_budget", "revenue_var", "ebit_actual", "ebit_budget", "ebit_var")
 
@@ -164,7 +165,7 @@ def account_flux(actuals: DataFrame, period: str, last_month: str, last_year: st
     )
 
 
-def ytd_and_outlook(fact: DataFrame, close_period: str, by: Sequence[str]) -> DataFrame:
+def ytd_and_outlook(fact: DataFrame, close_period: str, by: Sequence[str] = ("cost_center", "pnl_group")) -> DataFrame:
     """Year-to-date variance and full-year outlook for every month from January to the close.
 
     The outlook is the actuals so far plus the budget of the remaining months.

@@ -51,6 +51,12 @@ def rank_stores(variance: DataFrame, by: Sequence[str] = BY_PERIOD) -> DataFrame
     return in_order.withColumn("store_rank", F.col("store_rank").cast("int"))
 
 
+def named_ranking(fact: DataFrame, dim_costcenter: DataFrame) -> DataFrame:
+    """Each period's stores by name, ranked from the worst revenue variance to the best."""
+    named = attach_store_names(rank_stores(store_variance(fact)), dim_costcenter)
+    return named.select("period", "cost_center", "store_name", "actual", "budget", "variance", "store_rank")
+
+
 def _top(variance: DataFrame, k: int, by: Sequence[str], side: str, order: list[Column]) -> DataFrame:
     """Spark applies the limit on `row_number` before the shuffle, so each task sends k rows per group."""
     candidates = variance.select(*by, "cost_center", whole_millions(F.col("variance")).alias("var_m"))

@@ -14,9 +14,13 @@ from closebook.operators.facts import (
     ledger_of_groups,
     ledger_of_periods,
     map_accounts,
+    resolve_chart,
     slice_facts,
 )
+from closebook.rules import ACTUAL
 from closebook.sources.inputs import read_input, read_inputs
+from closebook.sources.store import TableStore, open_store
+from closebook.sources.warehouse import FACT_TABLE, write_fact
 
 Names = Sequence[str] | None
 
@@ -47,24 +51,52 @@ def _narrowed(ledger: DataFrame, chart: DataFrame, periods: Names, groups: Names
     return ledger_of_groups(rows, chart, groups) if groups else rows
 
 
-def read_actuals(spark: SparkSession, data_dir: str, periods: Names = None, groups: Names = None) -> DataFrame:
-    """The Actual rows of the fact, or those of some periods and P&L groups."""
+def _stored_fact(spark: SparkSession, warehouse_dir: str, periods: Names, groups: Names) -> DataFrame:
+    fact = slice_facts(TableStore(spark, warehouse_dir).read(FACT_TABLE), groups=groups)
+    return fact.where(F.col("period").isin(list(periods))) if periods else fact
+
+
+def read_actuals(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, periods: Names = None, groups: Names = None
+) -> DataFrame:
+    """The Actual rows of `read_fact`."""
+    if warehouse_dir:
+        return slice_facts(_stored_fact(spark, warehouse_dir, periods, groups), scenario=ACTUAL)
     ledger, chart = read_ledger_and_chart(spark, data_dir)
     return actual_fact(_narrowed(ledger, chart, periods, groups), chart)
 
 
-def read_fact(spark: SparkSession, data_dir: str, periods: Names = None, groups: Names = None) -> DataFrame:
-    """The fact in both scenarios, or its rows of some periods and P&L groups."""
+def read_fact(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, periods: Names = None, groups: Names = None
+) -> DataFrame:
+    """The fact, or its rows of some periods and P&L groups: as stored in `warehouse_dir`, or built from the inputs."""
+    if warehouse_dir:
+        return _stored_fact(spark, warehouse_dir, periods, groups)
     ledger, budget, chart = read_inputs(spark, data_dir, "gl_raw", "budget_wide", "chart_of_accounts")
     cells = budget_cells(budget).where(F.col("period").isin(list(periods))) if periods else budget_cells(budget)
     return slice_facts(build_fact(_narrowed(ledger, chart, periods, groups), cells, chart), groups=groups)
 
 
-def read_cost_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_written_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The fact stored in `warehouse_dir`, or else one that is written for the occasion."""
+    fact = read_fact(spark, data_dir, warehouse_dir)
+    return fact if warehouse_dir else write_fact(fact, open_store(spark))
+
+
+def read_cost_centers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The cost center dimension."""
+    if warehouse_dir:
+        return TableStore(spark, warehouse_dir).read("dim_costcenter")
     return build_dim_costcenter(read_input(spark, data_dir, "store_master"))
 
 
+def read_accounts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """One row for each account of the chart at least, with its groups."""
+    if warehouse_dir:
+        return TableStore(spark, warehouse_dir).read("dim_account")
+    return resolve_chart(read_input(spark, data_dir, "chart_of_accounts"))
+
+
 def read_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and price effects per store, period and category."""
     return sales_bridge(*read_inputs(spark, data_dir, "actual_drivers", "budget_drivers"))

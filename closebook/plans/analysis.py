@@ -5,22 +5,33 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.periods import months_before, periods_of_year, year_of
-from closebook.jobs import close
+from closebook.jobs import close, pack
+from closebook.jobs.load import load_warehouse
+from closebook.jobs.restate import restate_close
 from closebook.operators import bridge, star, statements, stores
 from closebook.operators.dimensions import posted_periods
 from closebook.operators.facts import dated, map_and_sign
-from closebook.operators.payloads import build_regional_payloads, flatten_payloads
+from closebook.operators.payloads import build_payloads, build_regional_payloads, flatten_payloads
 from closebook.operators.postings import trace_unassigned
 from closebook.operators.quality import ChecksFailed
-from closebook.plans._inputs import read_actuals, read_cost_centers, read_effects, read_fact, read_ledger_and_chart
-from closebook.rules import CLOSE_PERIOD, COGS, REVENUE
+from closebook.operators.report import variance_report
+from closebook.plans._inputs import (
+    read_accounts,
+    read_actuals,
+    read_cost_centers,
+    read_effects,
+    read_fact,
+    read_ledger_and_chart,
+    read_written_fact,
+)
+from closebook.rules import ACTUAL, CLOSE_PERIOD, COGS, REVENUE, UNMAPPED
 from closebook.scaling.frames import side_by_side
 from closebook.scaling.scratch import materialize
 from closebook.schemas import ddl
-from closebook.sources.inputs import read_input, read_inputs
+from closebook.sources.inputs import read_inputs
 from closebook.sources.payloads import write_payloads
 from closebook.sources.store import open_store
-from closebook.sources.warehouse import write_fact
+from closebook.sources.warehouse import read_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +48,8 @@ _PACK_FIGURES = (
 )
 
 
-def _store_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stores.store_variance(dated(read_fact(spark, data_dir, groups=[REVENUE])))
+def _store_variance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return stores.store_variance(dated(read_fact(spark, data_dir, warehouse_dir, groups=[REVENUE])))
 
 
 def month_end_close(
@@ -52,94 +63,129 @@ def month_end_close(
         return spark.createDataFrame([], ddl(close.CLOSE_SUMMARY))
 
 
-def variance_analysis(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
+def restated_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = CLOSE_PERIOD
+) -> DataFrame:
+    """Close again with every delivered correction, into the subfolder `restated`, and show what each kind moves."""
+    return restate_close(data_dir, open_store(spark, output_dir and f"{output_dir}/restated"), period)
+
+
+def report_pack(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: str = CLOSE_PERIOD,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """Write eight management reports from a stored warehouse, or a new one, and list their control totals."""
+    source = open_store(spark, warehouse_dir)
+    if not warehouse_dir:
+        try:
+            load_warehouse(data_dir, source, period)
+        except ChecksFailed as refusal:
+            log.error("load refused: %s", refusal)
+            return spark.createDataFrame([], ddl(pack.CONTROL_TOTALS))
+    listed = pack.Slice(year=year_of(period), scenario=ACTUAL, groups=(REVENUE, UNMAPPED))
+    return pack.write_pack(read_warehouse(source), open_store(spark, output_dir), period, listed)
+
+
+def variance_analysis(
+    spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD, warehouse_dir: str | None = None
+) -> DataFrame:
     """The close report for one month in millions: statement, headlines, store ranking and bridge."""
     store = open_store(spark)
-    with store.transaction():
-        side_by_side(
-            spark,
-            lambda: write_fact(read_fact(spark, data_dir), store),
-            lambda: store.write("dim_costcenter", read_cost_centers(spark, data_dir)),
-        )
-    return close.analyse_period(data_dir, store, period)
+    fact, cost_centers, sales = side_by_side(
+        spark,
+        lambda: read_written_fact(spark, data_dir, warehouse_dir),
+        lambda: store.write("dim_costcenter", read_cost_centers(spark, data_dir, warehouse_dir)),
+        lambda: read_inputs(spark, data_dir, *close.SALES_INPUTS),
+    )
+    return store.write(close.VARIANCE_REPORT, variance_report(fact, cost_centers, *sales, period))
 
 
-def variance_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_payloads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each month's rounded headline figures, exported as JSON for commentary to quote and read back."""
-    store = open_store(spark)
-    write_fact(read_fact(spark, data_dir), store)
-    return flatten_payloads(close.export_payloads(data_dir, store))
+    payloads = build_payloads(dated(read_written_fact(spark, data_dir, warehouse_dir)), read_effects(spark, data_dir))
+    return flatten_payloads(write_payloads(payloads, open_store(spark)))
 
 
-def regional_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def regional_payloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """The same payloads for every region and month, exported as JSON and read back."""
-    payloads = build_regional_payloads(
-        read_fact(spark, data_dir), read_effects(spark, data_dir), read_cost_centers(spark, data_dir)
-    )
+    fact, cost_centers = read_fact(spark, data_dir, warehouse_dir), read_cost_centers(spark, data_dir, warehouse_dir)
+    payloads = build_regional_payloads(fact, read_effects(spark, data_dir), cost_centers)
     return flatten_payloads(write_payloads(payloads, open_store(spark, output_dir), "regional_payloads"))
 
 
-def pnl_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def pnl_statement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Actual, budget and variance on the seven lines of the P&L, for every month."""
-    return statements.pnl_statement(dated(read_fact(spark, data_dir)))
+    return statements.pnl_statement(dated(read_fact(spark, data_dir, warehouse_dir)))
 
 
-def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_kpis(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Revenue, gross margin and EBIT against budget, for every month."""
-    return statements.headline_kpis(dated(read_fact(spark, data_dir)))
+    return statements.headline_kpis(dated(read_fact(spark, data_dir, warehouse_dir)))
 
 
-def account_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_variance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Actual against budget at the finest grain: month, cost center and account."""
-    return statements.scenario_variance(read_fact(spark, data_dir), ["period", "cost_center", "account", "pnl_group"])
+    return statements.scenario_variance(read_fact(spark, data_dir, warehouse_dir), statements.FINEST_GRAIN)
 
 
-def account_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_drilldown(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The quarterly P&L by group, by sub-group and by account."""
-    return star.account_drilldown(read_fact(spark, data_dir), read_input(spark, data_dir, "chart_of_accounts"))
+    fact = read_fact(spark, data_dir, warehouse_dir)
+    return star.account_drilldown(fact, read_accounts(spark, data_dir, warehouse_dir))
 
 
-def measures_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def measures_rollup(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Revenue and EBIT for every combination of month, region and store format, with all subtotals."""
-    flags = {"period": "all_periods", "region": "all_regions", "format": "all_formats"}
-    return star.measures_by(read_fact(spark, data_dir), read_cost_centers(spark, data_dir), flags)
+    fact = read_fact(spark, data_dir, warehouse_dir)
+    return star.measures_by(fact, read_cost_centers(spark, data_dir, warehouse_dir))
 
 
-def ytd_and_outlook(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
+def ytd_and_outlook(
+    spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD, warehouse_dir: str | None = None
+) -> DataFrame:
     """Year-to-date variance and full-year outlook per cost center and group, for each month up to `period`."""
-    year = read_fact(spark, data_dir, periods_of_year(year_of(period)))
-    return statements.ytd_and_outlook(year, period, ["cost_center", "pnl_group"])
+    year = read_fact(spark, data_dir, warehouse_dir, periods_of_year(year_of(period)))
+    return statements.ytd_and_outlook(year, period)
 
 
-def ebit_walk(spark: SparkSession, data_dir: str) -> DataFrame:
+def ebit_walk(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each month's path from budget EBIT to actual EBIT, through volume, price and every cost group."""
-    return statements.ebit_walk(read_fact(spark, data_dir), bridge.bridge_summary(read_effects(spark, data_dir)))
+    fact = read_fact(spark, data_dir, warehouse_dir)
+    return statements.ebit_walk(fact, bridge.bridge_summary(read_effects(spark, data_dir)))
 
 
-def gross_profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def gross_profit_bridge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Whether each store's monthly gross profit missed its budget through lower sales or a thinner margin."""
-    trading = dated(read_fact(spark, data_dir, groups=[REVENUE, COGS]))
+    trading = dated(read_fact(spark, data_dir, warehouse_dir, groups=[REVENUE, COGS]))
     return statements.gross_profit_bridge(trading, ["period", "cost_center"])
 
 
-def account_flux(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
+def account_flux(
+    spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD, warehouse_dir: str | None = None
+) -> DataFrame:
     """How each account moved in `period` against the month before and the same month last year."""
     compared = [period, months_before(period, 1), months_before(period, 12)]
-    return statements.account_flux(read_actuals(spark, data_dir, compared), *compared)
+    return statements.account_flux(read_actuals(spark, data_dir, warehouse_dir, compared), *compared)
 
 
-def store_headline_pack(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
+def store_headline_pack(
+    spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD, warehouse_dir: str | None = None
+) -> DataFrame:
     """Every cost center's headline figures for `period`, as text in millions that is ready to print."""
-    month = read_fact(spark, data_dir, [period]).dropna(subset="cost_center")
+    month = read_fact(spark, data_dir, warehouse_dir, [period]).dropna(subset="cost_center")
     totals = statements.headline_totals(month, ["cost_center"])
     return statements.present_figures(totals, _PACK_FIGURES, ["cost_center"])
 
 
-def store_variance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_variance_ranking(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """All stores of each month by name, ranked from the worst revenue variance to the best."""
-    ranking = stores.rank_stores(_store_variance(spark, data_dir))
-    named = stores.attach_store_names(ranking, read_cost_centers(spark, data_dir))
-    return named.select("period", "cost_center", "store_name", "actual", "budget", "variance", "store_rank")
+    revenue = dated(read_fact(spark, data_dir, warehouse_dir, groups=[REVENUE]))
+    return stores.named_ranking(revenue, read_cost_centers(spark, data_dir, warehouse_dir))
 
 
 def traced_store_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,14 +194,16 @@ def traced_store_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.traced_store_variance(_store_variance(spark, data_dir), map_and_sign(trace_unassigned(ledger), chart))
 
 
-def top_misses_and_beats(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_misses_and_beats(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The three stores furthest below and the three furthest above their revenue budget, per month."""
-    return stores.top_misses_and_beats(materialize(_store_variance(spark, data_dir)))
+    return stores.top_misses_and_beats(materialize(_store_variance(spark, data_dir, warehouse_dir)))
 
 
-def miss_streaks(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
+def miss_streaks(
+    spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD, warehouse_dir: str | None = None
+) -> DataFrame:
     """Stores that missed their revenue budget for three or more months running."""
-    return stores.miss_streaks(_store_variance(spark, data_dir), period)
+    return stores.miss_streaks(_store_variance(spark, data_dir, warehouse_dir), period)
 
 
 def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,9 +212,9 @@ def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.like_for_like_growth(read_actuals(spark, data_dir, groups=[REVENUE]), master, posted_periods(ledger))
 
 
-def hq_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def hq_cost_allocation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each store's monthly EBIT before and after its share of head-office costs."""
-    return stores.allocate_head_office(read_actuals(spark, data_dir))
+    return stores.allocate_head_office(read_actuals(spark, data_dir, warehouse_dir))
 
 
 def bridge_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from closebook.operators.claims import check_claims
 from closebook.operators.payloads import build_regional_payloads
 from closebook.plans._inputs import read_cost_centers, read_effects, read_fact
 from closebook.scaling.scratch import materialize
-from closebook.sources.inputs import read_input, read_inputs
+from closebook.sources.inputs import read_glossary, read_input, read_inputs
 from closebook.sources.payloads import parse_payloads
 from closebook.sources.store import open_store
 
@@ -35,10 +35,20 @@ def unsupported_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return commentary.unsupported_numbers(*read_inputs(spark, data_dir, *COMMENTARY_INPUTS))
 
 
+def _claim_check(spark: SparkSession, data_dir: str, texts: str) -> DataFrame:
+    docs, files = read_inputs(spark, data_dir, texts, "payload_files")
+    payloads = parse_payloads(files.withColumn("allowed", commentary.allowed_values(F.col("content"))))
+    return check_claims(docs, payloads, read_glossary(spark, data_dir))
+
+
 def commentary_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on each quoted figure that also catches a true one given the wrong metric, store or sign."""
-    docs, files = read_inputs(spark, data_dir, *COMMENTARY_INPUTS)
-    return check_claims(docs, parse_payloads(files.withColumn("allowed", commentary.allowed_values(F.col("content")))))
+    """A verdict on each quoted figure that also catches a true one given the wrong metric, store or direction."""
+    return _claim_check(spark, data_dir, "commentaries")
+
+
+def review_note_claim_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same verdicts on the figures in analysts' review notes."""
+    return _claim_check(spark, data_dir, "review_notes")
 
 
 def commentary_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,17 +57,20 @@ def commentary_release(spark: SparkSession, data_dir: str, output_dir: str | Non
     return open_store(spark, output_dir).write("released_commentary", release)
 
 
-def commentary_from_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def commentary_from_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store a plain, verified commentary for each region and month, as lines of UTF-8 JSON."""
-    payloads = build_regional_payloads(
-        read_fact(spark, data_dir), read_effects(spark, data_dir), read_cost_centers(spark, data_dir)
-    )
+    fact, cost_centers = read_fact(spark, data_dir, warehouse_dir), read_cost_centers(spark, data_dir, warehouse_dir)
+    payloads = build_regional_payloads(fact, read_effects(spark, data_dir), cost_centers)
     texts = drafting.plain_commentaries(materialize(payloads)).select("period", "region", "text", "figures", "passed")
     return open_store(spark, output_dir).write("regional_commentary", texts, file_format="json")
 
 
-def commentary_drafting(spark: SparkSession, data_dir: str, model: drafting.LanguageModel | None = None) -> DataFrame:
-    """A prompt and a verified draft per readable payload: by `model` if one is given, else from a template."""
+def commentary_prompts_and_templates(
+    spark: SparkSession, data_dir: str, model: drafting.LanguageModel | None = None
+) -> DataFrame:
+    """A prompt and a verified template draft per readable payload; a `model`'s draft replaces it if that passes."""
     payloads = materialize(parse_payloads(read_input(spark, data_dir, "payload_files"))).where("readable")
     drafts = drafting.draft_commentaries(payloads, model)
     return drafts.select("payload_id", "unit_code", "period", "prompt", "drafted_by", "text", "figures", "passed")

@@ -3,28 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.periods import periods_of_year, year_of
-from closebook.jobs.close import check_warehouse
 from closebook.jobs.load import WAREHOUSE_INPUTS
 from closebook.jobs.release import release_periods
 from closebook.operators import load_audit, tie_out
 from closebook.operators.cleaning import budget_cells, clean_ledger, normalize_accounts, parse_posting_dates
 from closebook.operators.dimensions import posted_periods
 from closebook.operators.facts import budget_fact, build_fact, ledger_of_periods, map_accounts, slice_facts
-from closebook.operators.quality import check_latest_period
+from closebook.operators.quality import check_latest_period, warehouse_checks
 from closebook.operators.star import reconcile_model
-from closebook.plans._inputs import read_actuals, read_cost_centers, read_fact, read_ledger_and_chart
+from closebook.plans._inputs import read_actuals, read_cost_centers, read_fact, read_ledger_and_chart, read_written_fact
 from closebook.rules import CLOSE_PERIOD, REVENUE
 from closebook.scaling.frames import computed_once
 from closebook.sources.inputs import read_input, read_inputs
 from closebook.sources.store import open_store
-from closebook.sources.warehouse import write_fact, write_warehouse
+from closebook.sources.warehouse import write_warehouse
 
 
-def quality_gate(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
-    """The six checks on a freshly written fact, and whether they allow it to be published."""
-    store = open_store(spark)
-    write_fact(read_fact(spark, data_dir), store)
-    return check_warehouse(data_dir, store, period)
+def quality_gate(
+    spark: SparkSession,
+    data_dir: str,
+    period: str = CLOSE_PERIOD,
+    control_total: int | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """The six checks on the written fact, and whether they allow it to be published."""
+    ledger, sales = read_inputs(spark, data_dir, "gl_raw", "actual_drivers")
+    control = ledger if control_total is None else control_total
+    return warehouse_checks(read_written_fact(spark, data_dir, warehouse_dir), control, sales, year_of(period))
 
 
 def close_period_check(spark: SparkSession, data_dir: str, period: str = CLOSE_PERIOD) -> DataFrame:
@@ -39,21 +44,23 @@ def bi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_model(write_warehouse(fact, chart, stores, open_store(spark)))
 
 
-def period_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def period_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Publish the months whose revenue ties out, hold the others, and say which went where."""
-    fact = write_fact(read_fact(spark, data_dir), open_store(spark))
+    fact = read_written_fact(spark, data_dir, warehouse_dir)
     return release_periods(fact, read_input(spark, data_dir, "actual_drivers"), open_store(spark, output_dir))
 
 
-def revenue_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_tie_out(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Ledger revenue against till revenue per month, including months that only one side has."""
-    revenue = read_actuals(spark, data_dir, groups=[REVENUE])
+    revenue = read_actuals(spark, data_dir, warehouse_dir, groups=[REVENUE])
     return tie_out.revenue_tie_out(revenue, read_input(spark, data_dir, "actual_drivers"))
 
 
-def store_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_tie_out(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The stores and months where ledger and till revenue differ, with mere timing differences marked."""
-    revenue = read_actuals(spark, data_dir, groups=[REVENUE])
+    revenue = read_actuals(spark, data_dir, warehouse_dir, groups=[REVENUE])
     return tie_out.store_tie_out(revenue, read_input(spark, data_dir, "actual_drivers"))
 
 
@@ -77,9 +84,9 @@ def chart_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_audit.chart_conflicts(ledger, budget_cells(budget), chart)
 
 
-def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_profile(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The control figures that a load would report, without writing anything."""
-    return load_audit.load_profile(read_fact(spark, data_dir))
+    return load_audit.load_profile(read_fact(spark, data_dir, warehouse_dir))
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from closebook.sources.store import TableStore, open_store
 from closebook.streaming import feeds
 from closebook.streaming.commentary import DRAFT_VERDICTS
 from closebook.streaming.corrections import RESTATED_PNL
-from closebook.streaming.ledger import DAILY_QUALITY, OVERRUN_ALERTS, RUNNING_VARIANCE
+from closebook.streaming.ledger import DAILY_QUALITY, RUNNING_VARIANCE
+from closebook.streaming.overruns import OVERRUN_ALERTS
 from closebook.streaming.runner import catch_up, replay
 
 

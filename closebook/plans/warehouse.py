@@ -11,12 +11,18 @@ from closebook.operators import dimensions, load_audit, star
 from closebook.operators.cleaning import budget_cells
 from closebook.operators.facts import slice_facts
 from closebook.operators.quality import ChecksFailed
-from closebook.plans._inputs import read_budget_cells, read_cost_centers, read_fact, read_ledger_and_chart, read_lines
+from closebook.plans._inputs import (
+    read_budget_cells,
+    read_cost_centers,
+    read_fact,
+    read_ledger_and_chart,
+    read_lines,
+    read_written_fact,
+)
 from closebook.rules import ACTUAL, CLOSE_PERIOD, REVENUE, UNMAPPED
 from closebook.schemas import ddl
 from closebook.sources.inputs import read_inputs
 from closebook.sources.store import open_store
-from closebook.sources.warehouse import write_fact
 
 log = logging.getLogger(__name__)
 
@@ -68,10 +74,10 @@ def warehouse_slice(
     year: int | None = year_of(CLOSE_PERIOD),
     scenario: str | None = ACTUAL,
     groups: tuple[str, ...] | None = (REVENUE, UNMAPPED),
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The stored fact rows behind a figure; by default this year's actual revenue and unmapped postings."""
-    fact = write_fact(read_fact(spark, data_dir), open_store(spark))
-    return slice_facts(fact, period, year, scenario, groups)
+    return slice_facts(read_written_fact(spark, data_dir, warehouse_dir), period, year, scenario, groups)
 
 
 def warehouse_build(
@@ -103,9 +109,8 @@ def fact_incremental_load(
     earlier = F.col("entered_at") < F.lit(f"{period}-01").cast("timestamp_ntz")
     if load.LINES_TABLE not in store:
         load.load_increment(ledger.where(earlier), chart, store)
-    before = store.read(load.LINES_TABLE)
     load.load_increment(ledger.where(~earlier), chart, store)
-    return load_audit.increment_effect(before, store.read(load.LINES_TABLE))
+    return load_audit.increment_effect(store.read(load.LINES_TABLE), earlier)
 
 
 def chart_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -69,6 +69,7 @@ COMMENTARIES: Schema = {
     "written_at": "timestamp_ntz",
     "text": "string",
 }
+CLAIM_TERMS: Schema = {"phrase": "string", "subject": "string", "measures": "array<string>", "direction": "int"}
 
 FACT: Schema = {
     "period": "string",

@@ -1,35 +1,78 @@
-"""Folders of delivered files, read into the same shape as the input tables that hold such files."""
+"""Folders of delivered files, read into the same shape as the input tables that hold such files.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Every file with the right extension, in any case and at any depth, gives a row, even if it is empty. Its
+`file_name` is its path below the folder. Any other file is logged with the reason. As everywhere in Spark,
+names that begin with a dot or an underscore are hidden.
+"""
+
+import logging
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closebook import schemas
+from closebook.filesystem import SharedPath
+from closebook.sources.extracts import LEDGER_FEED, SALES_FEED
+
+log = logging.getLogger(__name__)
+
+
+def _with_empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists a file of no bytes but reads no row from it, so those rows are made from the listing."""
+    spark, listed = files.sparkSession, files.inputFiles()
+    if files.count() == len(listed):
+        return files
+
+    def comparable(uri: str) -> Column:
+        return F.replace(F.col(uri), F.lit(":///"), F.lit(":/")).alias("uri")
+
+    every_file = spark.createDataFrame(zip(listed), "uri string").select(comparable("uri"))
+    unread = every_file.join(files.select(comparable("_metadata.file_path")), "uri", "left_anti")
+    empty = [SharedPath(spark, unquote(row.uri)) for row in unread.collect()]
+    rows = spark.createDataFrame([(str(file), file.modified_millis()) for file in empty], "path string, millis bigint")
+    return files.unionByName(
+        rows.selectExpr("path", "timestamp_millis(millis) AS modificationTime", "0L AS length", "X'' AS content")
+    )
+
+
+def _warn_about(files: DataFrame, reason: str) -> None:
+    for row in files.select("file_name").hint("rebalance").toLocalIterator():
+        log.warning("%s is not loaded: %s", row.file_name, reason)
 
 
 def _read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """One row per file. A file that is saved again under the same name counts as a new delivery."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
-    return files.select(
+    path, root = F.col("path"), f"{SharedPath(spark, folder)}/"
+    below_root = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+    files = _with_empty_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True)).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        below_root.otherwise(F.substring_index(path, "/", -1)).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         "content",
-        F.element_at(F.split("path", "/"), -2).alias("folder_name"),
     )
+    wanted = F.lower("file_name").endswith(f".{extension}")
+    _warn_about(files.where(~wanted), f"it is no .{extension} file")
+    return files.where(wanted)
 
 
 def _text() -> Column:
     return F.regexp_replace(F.make_valid_utf8(F.col("content").cast("string")), r"\A\x{FEFF}", "")
 
 
-def _subject() -> Column:
-    return F.substring_index("file_name", ".", 1)
+def _without_extension() -> Column:
+    return F.regexp_replace("file_name", r"\.[^.]*\z", "")
 
 
 def read_csv_files(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
-    """The folder's `.csv` files as rows of `csv_files`. Unless it is given, a file's feed is its subfolder."""
-    columns = {"feed": F.lit(feed) if feed else F.col("folder_name"), "content": _text()}
-    return schemas.conform(_read_files(spark, folder, "csv").withColumns(columns), schemas.CSV_FILES)
+    """The folder's `.csv` files as rows of `csv_files`. Unless it is given, a file's feed is its top subfolder."""
+    files = _read_files(spark, folder, "csv").withColumns(
+        {"feed": F.lit(feed) if feed else F.substring_index("file_name", "/", 1), "content": _text()}
+    )
+    if not feed:
+        strays = files.where(~F.col("feed").isin(LEDGER_FEED, SALES_FEED))
+        _warn_about(strays, f"it lies neither in {LEDGER_FEED}/ nor in {SALES_FEED}/")
+    return schemas.conform(files, schemas.CSV_FILES)
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,23 +81,25 @@ def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's `.json` files as rows of `payload_files`, identified by their name up to the first dot.
+    """The folder's `.json` files as rows of `payload_files`, with the path less its extension as `unit_code`.
 
-    Of several files with the same such name, the newest is the payload.
+    Of files that differ only in the case of the extension, texts go with the newest.
     """
-    files = _read_files(spark, folder, "json").withColumn("content", _text())
-    newest = files.groupBy(_subject().alias("unit_code")).agg(F.max(F.struct("received_at", "content")).alias("file"))
-    return newest.select(F.xxhash64("unit_code").alias("payload_id"), "unit_code", "file.*")
+    files = _read_files(spark, folder, "json").withColumns({"unit_code": _without_extension(), "content": _text()})
+    is_newest = F.row_number().over(Window.partitionBy("unit_code").orderBy(F.desc("received_at"), "file_name")) == 1
+    payload_id = F.when(is_newest, F.xxhash64("unit_code")).otherwise(F.col("file_id"))
+    return schemas.conform(files.withColumn("payload_id", payload_id), schemas.PAYLOAD_FILES)
 
 
 def read_commentaries(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's whole UTF-8 `.txt` files as rows of `commentaries`, with their `file_name`.
 
-    A text is about the payload of the same name: `north.txt` and `north.v2.txt` go with `north.json`.
+    A text is about the payload of the same subfolder and name: `north/u1.2026-09.txt` goes with
+    `north/u1.2026-09.json` and no other.
     """
     return _read_files(spark, folder, "txt").select(
         F.col("file_id").alias("doc_id"),
-        F.xxhash64(_subject()).alias("payload_id"),
+        F.xxhash64(_without_extension()).alias("payload_id"),
         F.col("received_at").alias("written_at"),
         _text().alias("text"),
         "file_name",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.filesystem import SharedPath
+from closebook.glossary import VIETNAMESE, Glossary, Meaning
 from closebook.scaling.frames import side_by_side, spread, stack
 from closebook.sources import folders
 
@@ -25,13 +26,19 @@ REQUIRED_COLUMNS = {
     "workbook_files": schemas.WORKBOOK_FILES,
     "payload_files": schemas.PAYLOAD_FILES,
     "commentaries": schemas.COMMENTARIES,
+    "review_notes": schemas.COMMENTARIES,
+    "claim_terms": schemas.CLAIM_TERMS,
 }
 
+# A glossary becomes one regular expression, so it has to stay small.
+MAX_GLOSSARY_TERMS = 5000
+
 _FOLDER_READERS = {
     "csv_files": folders.read_csv_files,
     "workbook_files": folders.read_workbook_files,
     "payload_files": folders.read_payload_files,
     "commentaries": folders.read_commentaries,
+    "review_notes": folders.read_commentaries,
 }
 
 # Tables whose every row turns into many, so that even a small file is a lot of work.
@@ -64,6 +71,17 @@ def read_inputs(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     return side_by_side(spark, *(partial(read_input, spark, folder, table) for table in tables))
 
 
+def read_glossary(spark: SparkSession, folder: str) -> Glossary:
+    """The built-in glossary, overruled by the folder's `claim_terms` if it has that table."""
+    if not SharedPath(spark, input_path(folder, "claim_terms")).exists():
+        return VIETNAMESE
+    terms = schemas.conform(read_input(spark, folder, "claim_terms"), schemas.CLAIM_TERMS)
+    rows = terms.dropna(subset="phrase").orderBy(*terms.columns).limit(MAX_GLOSSARY_TERMS + 1).collect()
+    if len(rows) > MAX_GLOSSARY_TERMS:
+        raise ValueError(f"claim_terms in {folder} has more than {MAX_GLOSSARY_TERMS} rows")
+    return VIETNAMESE.with_terms({phrase: Meaning(*meaning) for phrase, *meaning in rows})
+
+
 def input_versions(spark: SparkSession, folder: str, *tables: str) -> dict[str, int]:
     """For each table, a number that changes when one of its files is added, removed or saved again."""
 

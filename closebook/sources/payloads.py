@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from closebook.functions.json_text import STRICT_JSON, is_json_object
+from closebook.functions.json_text import STRICT_JSON, is_json_object, typed_value
 from closebook.schemas import PAYLOAD, ddl
 from closebook.sources.folders import read_payload_files
 from closebook.sources.store import TableStore
@@ -14,11 +15,15 @@ PAYLOADS = "payloads"
 def parse_payloads(files: DataFrame) -> DataFrame:
     """Replace `content` by `readable` and the document's sections.
 
-    A value of the wrong type is null, and so is everything in a file that is not one valid JSON object.
+    Each field and list entry is typed on its own, so a value of the wrong kind is the only one to become null.
+    Everything is null in a file that is not one valid JSON object.
     """
     checked = files.withColumn("readable", is_json_object(F.col("content")))
-    document = F.from_json(F.when(F.col("readable"), F.col("content")), ddl(PAYLOAD), STRICT_JSON)
-    return checked.select(*checked.drop("content").columns, F.inline_outer(F.array(document)))
+    untyped = ddl(dict.fromkeys(PAYLOAD, "variant"))
+    document = F.from_json(F.when(F.col("readable"), F.col("content")), untyped, STRICT_JSON)
+    labels = checked.drop("content").columns
+    sections = (typed_value(F.col(name), DataType.fromDDL(kind)).alias(name) for name, kind in PAYLOAD.items())
+    return checked.select(*labels, F.inline_outer(F.array(document))).select(*labels, *sections)
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,26 +1,53 @@
 """A folder of output tables that change together, or not at all.
 
-Overwriting a Parquet folder in place is not atomic: a job that stops leaves a broken table, and a job
-cannot read what it is replacing. Here Spark always writes to a new folder, `<table>/load=<id>`, and a
-small JSON manifest, written last, says which paths make up each table. Nothing is changed or deleted,
-so a stopped job leaves the earlier tables intact and can simply be run again. One writer at a time.
+Overwriting a Parquet folder in place is not atomic: a job that stops leaves a broken table, and a job cannot
+read what it is replacing. Here Spark always writes to a new folder under `_versions`, and a small JSON manifest,
+written last, says which folders make up each partition of each table. Nothing is deleted, so a stopped job
+leaves the earlier tables intact and can simply be run again. One writer at a time.
+
+Once committed, a table that was written whole is renamed to `<root>/<table>`, where any Parquet reader finds
+that version and no other. The version before goes back under `_versions`. A draft waits until it is published.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from closebook.filesystem import SharedPath
 from closebook.scaling.joins import lookup
 from closebook.scaling.scratch import scratch_folder
 
+# A column of the table, or an expression with few values that is stored only in folder names.
+Partitioning = str | Column | None
+# For each partition's folder name, the versions that hold rows of it. An unpartitioned table has one, named "".
+Parts = dict[str, list[str]]
+
 _CURRENT = "_current"
 _PUBLISHED = "_published"
+_VERSIONS = "_versions"
+_DERIVED_PARTITION = "part"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# So many appends to a partition are merged into one folder, so many of those again, and so on.
+_MERGE_AFTER = 8
+
+
+class Replacement(NamedTuple):
+    """The rows that an upsert's keys had `before` it and have `after` it."""
+
+    before: DataFrame
+    after: DataFrame
+
+
+def partitions_of(df: DataFrame, partition_by: str | Column) -> list:
+    """The partitions that the rows belong to."""
+    return [row[0] for row in df.select(partition_by).distinct().collect()]
 
 
 class TableStore:
@@ -32,9 +59,10 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, published: bool = False):
         self.spark = spark
         self.root = SharedPath(spark, root)
-        self._in_transaction = False
+        self._in_transaction = self._drafting = False
         self._commits: dict[str, int] = {}
-        self._listed: dict[str, tuple[list[str], DataFrame]] = {}
+        self._listed: dict[str, tuple[dict, DataFrame]] = {}
+        self._placed: dict[str, str | None] = {}
         series = _PUBLISHED if published else _CURRENT
         latest = self._last_commit(series)
         manifest = json.loads(self._manifest(series, latest).read_text()) if latest else {}
@@ -46,10 +74,15 @@ class TableStore:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Commit all changes made in the block at its end, or none if it fails. Inner blocks join it."""
+        """Commit all changes made in the block at its end, or none if it fails. Inner blocks join it.
+
+        The commit moves the tables that were written whole, so `read` them again to use them after the block.
+        """
         if self._in_transaction:
             yield
             return
+        # Finishes the moves of a job that stopped right after its commit.
+        self._place_tables()
         before = dict(self._tables), dict(self.notes)
         self._in_transaction = True
         try:
@@ -60,72 +93,100 @@ class TableStore:
             raise
         finally:
             self._in_transaction = False
+        self._place_tables()
+
+    @contextmanager
+    def draft(self) -> Iterator[None]:
+        """A transaction whose tables do not take their fixed paths until they are published."""
+        self._drafting = True
+        try:
+            with self.transaction():
+                yield
+        finally:
+            self._drafting = False
 
     def publish(self) -> None:
-        """Release the tables, as they are now, to readers of the published store. No data is copied."""
-        self._commit(_PUBLISHED)
+        """Release the tables, as they are now, to the fixed paths and the published store. No data is copied."""
+        with self.transaction():
+            self._tables = {table: {**entry, "draft": False} for table, entry in self._tables.items()}
+            self._commit(_PUBLISHED)
+
+    def versions(self, table: str) -> list[str]:
+        """The names of the writes that make up the table. They change whenever the table does."""
+        return sorted({version for versions in self._entry(table)["parts"].values() for version in versions})
 
     def paths(self, table: str) -> list[str]:
-        """The files and folders that make up the table, for tools that read them directly."""
-        return [f"{self.root}/{table}/{path}" for path in self._entry(table)["paths"]]
-
-    def read(self, table: str) -> DataFrame:
-        """The table, under the schema it was written with. Later writes do not change the frame."""
-        paths = self._entry(table)["paths"]
-        if table not in self._listed or self._listed[table][0] != paths:
-            self._listed[table] = paths, self._read(table, paths)
-        return self._listed[table][1]
+        """The folders that make up the table, for tools that read them directly."""
+        return self._locate(table, self._entry(table)["parts"])[1]
+
+    def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
+        """The table under the schema it was written with; or some `partitions` of one that changes in parts.
 
-    def read_or_create(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table, which is first written from `build()` if it does not exist."""
-        return self.read(table) if table in self else self.write(table, build())
+        Other partitions are not even listed.
+        """
+        if partitions is not None:
+            return self._read(table, self._parts(table, partitions))
+        entry = self._entry(table)
+        if table not in self._listed or self._listed[table][0] is not entry:
+            self._listed[table] = entry, self._read(table, entry["parts"])
+        return self._listed[table][1]
 
     def write(
-        self, table: str, df: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **options
+        self, table: str, df: DataFrame, partition_by: str | None = None, file_format: str = "parquet", **options
     ) -> DataFrame:
-        """Replace the table and return the written copy."""
-        layout = {"format": file_format, "options": options, "partition_by": list(partition_by)}
-        self._save(table, df, {**layout, "schema": df.schema.jsonValue()}, kept_paths=[])
+        """Replace the table as a whole and return the written copy."""
+        layout = {**_layout(df, partition_by), "format": file_format, "options": options, "whole": True}
+        self._save(table, df, {**layout, "draft": self._drafting}, partition_by, kept={})
         return self.read(table)
 
-    def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows, creating the table if need be, and return the written copy of just those rows."""
-        if table not in self:
-            return self.write(table, df, partition_by)
-        entry = self._entry(table)
-        return self._read(table, [self._save(table, df, entry, entry["paths"])])
+    def append(
+        self, table: str, df: DataFrame, partition_by: Partitioning = None, order_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add rows, creating the table if need be, and return the written copy of just those rows.
+
+        A table keeps the partition column and the `order_by` that it was created with. Small folders are merged
+        in that order as they pile up, so their number stays logarithmic.
+        """
+        layout = self._tables.get(table) or {**_layout(df, partition_by), "order_by": list(order_by)}
+        with self.transaction():
+            added = self._save(table, df, layout, partition_by, self._parts(table))
+            self._merge_small_folders(table)
+        return self._read(table, added)
+
+    def replace_partitions(
+        self, table: str, df: DataFrame, partition_by: str | Column, partitions: Collection
+    ) -> DataFrame:
+        """Put the rows in place of the `partitions`, creating the table if need be, and return their written copy."""
+        replaced = self._parts(table, partitions)
+        kept = {name: versions for name, versions in self._parts(table).items() if name not in replaced}
+        return self._read(table, self._save(table, df, _layout(df, partition_by), partition_by, kept))
 
     def upsert(
         self,
         table: str,
         changes: DataFrame,
         keys: Sequence[str],
+        partition_by: str | Column,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         keep: str = "true",
-    ) -> DataFrame:
-        """Replace the rows whose keys occur in `changes`, rewriting only the files that hold such a row.
+    ) -> Replacement:
+        """Replace the rows whose keys occur in `changes`, reading and rewriting only their partitions.
 
-        The replacements are `changes`, or what `combine` makes of them stacked with the rows they match.
-        A replacement that fails the condition `keep` removes its key. `changes` is read more than once,
-        so store it first if it is costly. Returns the whole table, which must not be partitioned.
+        A key must always fall in the same partition. The replacements are `changes`, or what `combine` makes of
+        them stacked with the rows they match. A replacement that fails the condition `keep` removes its key.
+        `changes` is read more than once, so store it first if it is costly.
         """
-        if table not in self:
-            return self.write(table, (combine(changes) if combine else changes).where(keep))
-        stored, changed_keys = self.read(table), changes.select(*keys).distinct()
-        holders = lookup(stored.select(*keys, "_metadata.file_path"), changed_keys, keys, "left_semi")
-        touched = {_below_table(row.file_path) for row in holders.select("file_path").distinct().collect()}
-        untouched = {_below_table(file) for file in stored.inputFiles()} - touched
-        rewritten = self._read(table, sorted(touched))
-        if combine:
-            changes = combine(lookup(rewritten, changed_keys, keys, "left_semi").unionByName(changes))
-        merged = lookup(rewritten, changed_keys, keys, "left_anti").unionByName(changes.where(keep))
-        self._save(table, merged, self._entry(table), sorted(untouched))
-        return self.read(table)
+        touched, changed_keys = partitions_of(changes, partition_by), changes.select(*keys).distinct()
+        stored = self.read(table, touched) if table in self else changes.limit(0)
+        before = lookup(stored, changed_keys, keys, "left_semi")
+        replacements = combine(before.unionByName(changes)) if combine else changes
+        merged = lookup(stored, changed_keys, keys, "left_anti").unionByName(replacements.where(keep))
+        written = self.replace_partitions(table, merged, partition_by, touched)
+        return Replacement(before, lookup(written, changed_keys, keys, "left_semi"))
 
     def compact(self, table: str) -> DataFrame:
-        """Rewrite a table that many appends or upserts have left in small files."""
-        entry = self._entry(table)
-        self._save(table, self.read(table).hint("rebalance", *entry["partition_by"]), entry, kept_paths=[])
+        """Rewrite a table into few, evenly sized files."""
+        self._rewrite(table, self._entry(table)["parts"], max(map(_generation, self.versions(table)), default=0))
         return self.read(table)
 
     def unused_folders(self, table: str) -> list[str]:
@@ -134,27 +195,98 @@ class TableStore:
         They are what replaced tables and stopped jobs leave behind, and may be removed while no job runs.
         """
         views = (TableStore(self.spark, str(self.root), published) for published in (False, True))
-        used = {path.split("/")[0] for view in views if table in view for path in view._entry(table)["paths"]}
-        return [f"{self.root}/{table}/{name}" for name in sorted(set((self.root / table).names()) - used)]
+        used = {_folder(version) for view in views if table in view for version in view.versions(table)}
+        shelf = self._shelf(table)
+        return [f"{shelf}/{name}" for name in sorted(set(shelf.names()) - used)]
 
     def _entry(self, table: str) -> dict:
         if table not in self:
             raise FileNotFoundError(f"there is no table {table} in {self.root}")
         return self._tables[table]
 
-    def _save(self, table: str, df: DataFrame, entry: dict, kept_paths: Sequence[str]) -> str:
-        folder = f"load=v{uuid.uuid4().hex}"
+    def _parts(self, table: str, partitions: Collection | None = None) -> Parts:
+        entry = self._tables.get(table, {"whole": False, "parts": {}})
+        if entry["whole"]:
+            raise ValueError(f"{table} was written whole and can only be read or replaced whole")
+        if partitions is None:
+            return entry["parts"]
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return {name: held for name, held in entry["parts"].items() if unquote(name.partition("=")[2]) in wanted}
+
+    def _save(
+        self, table: str, df: DataFrame, layout: dict, partition_by: Partitioning, kept: Parts, generation: int = 0
+    ) -> Parts:
+        """Commit the `kept` parts together with the rows as a new version, and return the new version's parts."""
+        version, columns = f"g{generation}-{uuid.uuid4().hex}", layout["partition_by"]
+        folder = self._shelf(table) / _folder(version)
+        if isinstance(partition_by, Column):
+            df = df.withColumn(_DERIVED_PARTITION, partition_by)
+        if columns or generation:
+            # Gives each partition a few files of even size, however unequal the partitions are.
+            df = df.hint("rebalance", *columns)
+        if layout["order_by"]:
+            df = df.sortWithinPartitions(*columns, *layout["order_by"])
         with self.transaction():
-            writer = df.write.format(entry["format"]).options(**entry["options"])
-            writer.partitionBy(*entry["partition_by"]).save(f"{self.root}/{table}/{folder}")
-            self._tables[table] = {**entry, "paths": [*kept_paths, folder]}
-        return folder
-
-    def _read(self, table: str, paths: Sequence[str]) -> DataFrame:
-        entry, base = self._entry(table), f"{self.root}/{table}"
-        schema = StructType.fromJson(entry["schema"])
-        scan = self.spark.read.load([f"{base}/{path}" for path in paths], entry["format"], schema, basePath=base)
-        return scan.selectExpr(*(f"`{name}`" for name in schema.names))
+            df.write.format(layout["format"]).options(**layout["options"]).partitionBy(*columns).save(str(folder))
+            if layout["whole"]:
+                (folder / _marker(version)).create_text("")
+            names = [name for name in folder.names() if "=" in name] if columns and not layout["whole"] else [""]
+            self._tables[table] = {**layout, "parts": kept | {name: [*kept.get(name, []), version] for name in names}}
+        return dict.fromkeys(names, [version])
+
+    def _merge_small_folders(self, table: str) -> None:
+        for generation in count():
+            peers = {
+                name: [version for version in versions if _generation(version) == generation]
+                for name, versions in self._parts(table).items()
+            }
+            crowded = {name: versions for name, versions in peers.items() if len(versions) >= _MERGE_AFTER}
+            if not crowded:
+                return
+            self._rewrite(table, crowded, generation)
+
+    def _rewrite(self, table: str, parts: Parts, generation: int) -> None:
+        entry = self._entry(table)
+        kept = {
+            name: [version for version in versions if version not in parts.get(name, [])]
+            for name, versions in entry["parts"].items()
+        }
+        if parts:
+            self._save(table, self._scan(table, parts).drop("load"), entry, None, kept, generation + 1)
+
+    def _shelf(self, table: str) -> SharedPath:
+        return self.root / _VERSIONS / table
+
+    def _locate(self, table: str, parts: Parts) -> tuple[str, list[str]]:
+        """The folder above the parts' partition folders, and the parts' own paths."""
+        if self._entry(table)["whole"] and (self.root / table / _marker(parts[""][0])).exists():
+            return str(self.root / table), [str(self.root / table)]
+        shelf = str(self._shelf(table))
+        paths = [f"{shelf}/{_folder(version)}/{name}" for name, versions in parts.items() for version in versions]
+        return shelf, [path.removesuffix("/") for path in paths]
+
+    def _scan(self, table: str, parts: Parts) -> DataFrame:
+        entry, (base, paths) = self._entry(table), self._locate(table, parts)
+        return self.spark.read.load(paths, entry["format"], StructType.fromJson(entry["schema"]), basePath=base)
+
+    def _read(self, table: str, parts: Parts) -> DataFrame:
+        fields = self._entry(table)["schema"]["fields"]
+        return self._scan(table, parts).selectExpr(*(f"`{field['name']}`" for field in fields))
+
+    def _place_tables(self) -> None:
+        """Move the committed version of each whole table to its fixed path, and the one there out of the way."""
+        for table, entry in self._tables.items():
+            version = entry["parts"][""][0] if entry["whole"] else None
+            if entry["draft"] or self._placed.get(table) == version:
+                continue
+            place, shelf = self.root / table, self._shelf(table)
+            if not (place / _marker(version)).exists():
+                for name in place.names():
+                    if name.startswith(_marker("")):
+                        place.move_to(shelf / _folder(name.removeprefix(_marker(""))))
+                (shelf / _folder(version)).move_to(place)
+                self._listed.pop(table, None)
+            self._placed[table] = version
 
     def _manifest(self, series: str, number: int) -> SharedPath:
         return self.root / f"{series}/{number:010d}.json"
@@ -171,8 +303,31 @@ class TableStore:
         self._commits[series] = number
 
 
-def _below_table(file_uri: str) -> str:
-    return unquote(file_uri[file_uri.rindex("/load=") + 1 :])
+def _layout(df: DataFrame, partition_by: Partitioning) -> dict:
+    column = _DERIVED_PARTITION if isinstance(partition_by, Column) else partition_by
+    return {
+        "schema": df.schema.jsonValue(),
+        "format": "parquet",
+        "options": {},
+        "partition_by": [column] if column else [],
+        "order_by": [],
+        "whole": False,
+        "draft": False,
+    }
+
+
+def _folder(version: str) -> str:
+    return f"load={version}"
+
+
+def _marker(version: str) -> str:
+    """The empty file that says which version a folder is, wherever it lies. Readers skip such names."""
+    return f"_version_{version}"
+
+
+def _generation(version: str) -> int:
+    """How many times the version's rows have been merged."""
+    return int(version.partition("-")[0].removeprefix("g"))
 
 
 def open_store(spark: SparkSession, folder: str | None = None) -> TableStore:

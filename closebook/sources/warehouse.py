@@ -11,31 +11,29 @@ FACT_TABLE = "fact_pnl"
 
 
 def write_fact(fact: DataFrame, store: TableStore) -> DataFrame:
-    """Replace the stored fact and return the written copy.
-
-    Rebalancing gives each period a few files of even size, however unequal the periods are.
-    """
-    return store.write(FACT_TABLE, conform(fact, FACT).hint("rebalance", "period"), ["period"])
+    """Replace the stored fact and return the written copy."""
+    return store.write(FACT_TABLE, conform(fact, FACT), "period")
 
 
 def write_dimensions(chart: DataFrame, stores: DataFrame, store: TableStore) -> Warehouse:
     """Replace the dimensions. They are derived from the stored fact, so the ledger is cleaned only once."""
-    fact = store.read(FACT_TABLE)
     with store.transaction():
-        dimensions = side_by_side(
+        fact = store.read(FACT_TABLE)
+        side_by_side(
             store.spark,
             lambda: store.write("dim_account", build_dim_account(chart, fact)),
             lambda: store.write("dim_costcenter", build_dim_costcenter(stores)),
             lambda: store.write("dim_date", build_dim_date(fact)),
         )
-    return Warehouse(fact, *dimensions)
+    return read_warehouse(store)
 
 
 def write_warehouse(fact: DataFrame, chart: DataFrame, stores: DataFrame, store: TableStore) -> Warehouse:
-    """Replace all four tables at once and return the written copies."""
+    """Replace all four tables at once and return the written copies, each of which lies at `<store>/<table>`."""
     with store.transaction():
         write_fact(fact, store)
-        return write_dimensions(chart, stores, store)
+        write_dimensions(chart, stores, store)
+    return read_warehouse(store)
 
 
 def read_warehouse(store: TableStore) -> Warehouse:

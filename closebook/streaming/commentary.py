@@ -1,12 +1,13 @@
 """A handler that verifies drafts as they and their payloads arrive, in either order and with any delay."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.commentary import judge, with_allowed, with_figures
 from closebook.scaling.joins import lookup
 from closebook.scaling.scratch import materialize
-from closebook.sources.store import TableStore
+from closebook.sources.partitions import by_id_range
+from closebook.sources.store import TableStore, partitions_of
 from closebook.streaming.runner import BatchHandler
 
 DRAFT_VERDICTS = "draft_verdicts"
@@ -32,17 +33,40 @@ def _verdicts(drafts: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
+def _payload_range() -> Column:
+    return by_id_range("payload_id", ids_per_range=2**16)
+
+
+def _waiting_range() -> Column:
+    """Waiting drafts are kept by the range of their payload. All others lie apart and are never read again."""
+    return F.when(F.col("status") == "waiting", _payload_range())
+
+
+def _take_waiting_drafts(arrived: DataFrame, store: TableStore) -> DataFrame:
+    """Remove the drafts that wait for the `arrived` payloads from the stored verdicts, and return them."""
+    nearby = store.read(DRAFT_VERDICTS, partitions_of(arrived.dropna(subset="payload_id"), _payload_range()))
+    ready = lookup(nearby, arrived, ["payload_id"], "left_semi")
+    if ranges := partitions_of(ready, _payload_range()):
+        still_waiting = lookup(store.read(DRAFT_VERDICTS, ranges), arrived, ["payload_id"], "left_anti")
+        store.replace_partitions(DRAFT_VERDICTS, still_waiting, _waiting_range(), ranges)
+    return ready.select(*_DRAFT)
+
+
 def draft_verifier(store: TableStore) -> BatchHandler:
-    """Keeps one verdict per draft. A draft waits, with its figures, until its payload comes."""
+    """Keeps one verdict per draft. A draft waits, with its figures, until its payload comes.
+
+    Each draft and each payload is expected to be delivered once.
+    """
 
     def handle(batch: DataFrame) -> None:
         is_draft = F.col("doc_id").isNotNull()
         payloads = with_allowed(batch.where(~is_draft).select("payload_id", "received_at", "content"))
-        arrived = store.append(_PAYLOAD_NUMBERS, payloads)
+        arrived = store.append(_PAYLOAD_NUMBERS, payloads, _payload_range())
         drafts = with_figures(batch.where(is_draft)).select(*_DRAFT)
         if DRAFT_VERDICTS in store:
-            waiting = store.read(DRAFT_VERDICTS).where("status = 'waiting'").select(*_DRAFT)
-            drafts = drafts.union(lookup(waiting, arrived, ["payload_id"], "left_semi"))
-        store.upsert(DRAFT_VERDICTS, materialize(_verdicts(drafts, store.read(_PAYLOAD_NUMBERS))), ["doc_id"])
+            drafts = drafts.union(_take_waiting_drafts(arrived, store))
+        drafts = materialize(drafts)
+        quoted = store.read(_PAYLOAD_NUMBERS, partitions_of(drafts, _payload_range()))
+        store.append(DRAFT_VERDICTS, _verdicts(drafts, quoted), _waiting_range())
 
     return handle

@@ -1,73 +1,83 @@
-"""A handler for a stream of delivered CSV files that correct the stored ledger."""
+"""A handler for a stream of delivered CSV files that correct the stored ledger.
+
+A batch costs what it changes. Only its own old and new rows move the stored P&L, and their copies are looked for
+in a narrow tally of the ledger's rows, only in the months in which they were entered.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.money import total
-from closebook.jobs.merge import LEDGER_TABLE, LEDGER_VALUES, merge_ledger
+from closebook.functions.text import fingerprint
+from closebook.jobs.merge import LEDGER_VALUES, apply_ledger_files
 from closebook.operators.cleaning import convert_ledger
 from closebook.operators.facts import actual_fact, map_and_sign
 from closebook.scaling.frames import side_by_side
-from closebook.scaling.joins import lookup
 from closebook.scaling.scratch import materialize
-from closebook.sources.store import TableStore
+from closebook.schemas import RAW_LEDGER, conform
+from closebook.sources.partitions import by_month
+from closebook.sources.store import Replacement, TableStore, partitions_of
 from closebook.streaming.runner import BatchHandler
 
 RESTATED_PNL = "restated_pnl"
+ROW_TALLY = "ledger_row_tally"
 
 _LINE = ("period", "pnl_group")
 
 
-def _lines_gained_and_lost(tracked: DataFrame) -> DataFrame:
-    """The raw rows that the changes added to (`presence` 1) or took from (-1) the deduplicated ledger.
+def _add_to_tally(rows: DataFrame, store: TableStore) -> None:
+    counted = rows.groupBy(fingerprint(LEDGER_VALUES).alias("fingerprint"), "entered_at")
+    store.append(ROW_TALLY, counted.agg(F.sum("moved").alias("copies")), by_month("entered_at"))
+
+
+def _lines_gained_and_lost(change: Replacement, store: TableStore) -> DataFrame:
+    """The raw rows that the change added to (`presence` 1) or took from (-1) the deduplicated ledger.
 
     A correction loses a line only if it leaves no copy behind, and gains one only if it makes the first.
-    So only the copies of changed rows are counted, and the ledger is not deduplicated again.
     """
-    changed = tracked.where(F.col("changes") > 0)
-    arrived = changed.select(*LEDGER_VALUES, F.lit(1).alias("moved"))
-    left = changed.where(F.col("original").isNotNull()).select("original.*", F.lit(-1))
-    moves = arrived.union(left).groupBy(*LEDGER_VALUES).agg(F.sum("moved").alias("moved"))
-    net = materialize(moves.where(F.col("moved") != 0))
-    copies = lookup(tracked, net, LEDGER_VALUES, "left_semi").groupBy(*LEDGER_VALUES).count()
-    now = F.coalesce("count", F.lit(0))
-    presence = (now > 0).cast("int") - (now - F.col("moved") > 0).cast("int")
-    return lookup(net, copies, LEDGER_VALUES).select(*LEDGER_VALUES, presence.alias("presence"))
-
-
-def restated_pnl(before: DataFrame, tracked: DataFrame, chart: DataFrame) -> DataFrame:
-    """Rows and money per period and group, `before` the changes to the tracked ledger and after them."""
-    moves = map_and_sign(convert_ledger(_lines_gained_and_lost(tracked)), chart).select(
-        *_LINE, "presence", (F.col("amount") * F.col("presence")).alias("restatement")
+    moves = change.after.withColumn("moved", F.lit(1)).unionByName(change.before.withColumn("moved", F.lit(-1)))
+    net = materialize(moves.groupBy(*LEDGER_VALUES).agg(F.sum("moved").alias("moved")).where("moved != 0"))
+    net = net.withColumn("fingerprint", fingerprint(LEDGER_VALUES))
+    tally = store.read(ROW_TALLY, partitions_of(net, by_month("entered_at"))).join(net, "fingerprint", "left_semi")
+    _add_to_tally(net, store)
+    earlier = F.coalesce("copies", F.lit(0))
+    presence = (earlier + F.col("moved") > 0).cast("int") - (earlier > 0).cast("int")
+    copies = tally.groupBy("fingerprint").agg(F.sum("copies").alias("copies"))
+    return net.join(copies, "fingerprint", "left").select(*LEDGER_VALUES, presence.alias("presence"))
+
+
+def _original_pnl(ledger: DataFrame, chart: DataFrame) -> DataFrame:
+    figures = {"rows": F.count("*"), "amount": total("amount")}
+    both_states = (figure.alias(f"{name}_{state}") for name, figure in figures.items() for state in ("before", "after"))
+    return actual_fact(ledger, chart).groupBy(*_LINE).agg(*both_states)
+
+
+def restated_pnl(pnl: DataFrame, lines: DataFrame, chart: DataFrame) -> DataFrame:
+    """The rows and money per period and group in `pnl`, moved on by the `lines` gained and lost."""
+    moves = map_and_sign(convert_ledger(lines), chart).select(
+        *_LINE, F.col("presence").alias("rows_after"), (F.col("amount") * F.col("presence")).alias("amount_after")
     )
-    sums = (
-        before.unionByName(moves, allowMissingColumns=True)
-        .fillna(0, ["rows_before", "presence"])
-        .groupBy(*_LINE)
-        .agg(
-            F.sum("rows_before").alias("rows_before"),
-            F.sum(F.col("rows_before") + F.col("presence")).alias("rows_after"),
-            total("amount_before").alias("amount_before"),
-            (total("amount_before") + total("restatement")).alias("amount_after"),
-            total("restatement").alias("restatement"),
-        )
+    both = pnl.unionByName(moves, allowMissingColumns=True).fillna(0, ["rows_before"])
+    sums = both.groupBy(*_LINE).agg(
+        *(F.sum(name).alias(name) for name in ("rows_before", "rows_after")),
+        *(total(name).alias(name) for name in ("amount_before", "amount_after")),
     )
-    return sums.where("rows_before > 0 OR rows_after > 0")
+    found = sums.where("rows_before > 0 OR rows_after > 0")
+    return found.withColumn("restatement", F.col("amount_after") - F.col("amount_before"))
 
 
 def correction_applier(ledger: DataFrame, chart: DataFrame, store: TableStore) -> BatchHandler:
     """Merges each batch of files into a stored copy of the `ledger` and keeps the restated P&L current."""
+    base = conform(ledger, RAW_LEDGER)
 
-    def original_pnl() -> DataFrame:
-        lines = actual_fact(ledger, chart).groupBy(*_LINE)
-        return lines.agg(F.count("*").alias("rows_before"), total("amount").alias("amount_before"))
+    def current_pnl() -> DataFrame:
+        if RESTATED_PNL in store:
+            return store.read(RESTATED_PNL)
+        _add_to_tally(base.withColumn("moved", F.lit(1)), store)
+        return materialize(_original_pnl(base, chart))
 
     def handle(files: DataFrame) -> None:
-        before, _ = side_by_side(
-            store.spark,
-            lambda: store.read_or_create("original_pnl", original_pnl),
-            lambda: merge_ledger(ledger, files, store),
-        )
-        store.write(RESTATED_PNL, restated_pnl(before, store.read(LEDGER_TABLE), chart))
+        pnl, change = side_by_side(store.spark, current_pnl, lambda: apply_ledger_files(base, files, store))
+        store.write(RESTATED_PNL, restated_pnl(pnl, _lines_gained_and_lost(change, store), chart))
 
     return handle

@@ -15,7 +15,8 @@ from closebook.sources.inputs import read_input, read_inputs
 from closebook.sources.store import TableStore
 from closebook.streaming.commentary import draft_verifier, drafts_and_payloads
 from closebook.streaming.corrections import correction_applier
-from closebook.streaming.ledger import fact_loader, overrun_watcher, quality_monitor, variance_tracker
+from closebook.streaming.ledger import fact_loader, quality_monitor, variance_tracker
+from closebook.streaming.overruns import overrun_watcher
 from closebook.streaming.runner import BatchHandler
 
 StreamOpener = Callable[[str, Schema], DataFrame]

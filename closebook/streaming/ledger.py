@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 from closebook.functions.measures import revenue_and_ebit
 from closebook.functions.money import or_zero, total
-from closebook.jobs.load import LINES_TABLE, load_increment
-from closebook.operators.facts import dated, slice_facts
-from closebook.rules import COST_GROUPS, UNASSIGNED, UNMAPPED
-from closebook.scaling.joins import lookup
-from closebook.scaling.ordering import block_offsets, with_running_total
-from closebook.scaling.scratch import materialize, materialize_measuring
+from closebook.jobs.load import load_increment
+from closebook.operators.facts import dated
+from closebook.rules import UNASSIGNED, UNMAPPED
+from closebook.scaling.scratch import materialize
+from closebook.sources.partitions import by_month
 from closebook.sources.store import TableStore
 from closebook.streaming.runner import BatchHandler
 
 RUNNING_VARIANCE = "running_variance"
 DAILY_QUALITY = "daily_quality"
-OVERRUN_ALERTS = "overrun_alerts"
 
 _STORE_MONTH = ("period", "cost_center")
-_SPENDING_KEY = ("period", "cost_center", "pnl_group")
 
 
 def fact_loader(chart: DataFrame, store: TableStore) -> BatchHandler:
@@ -57,7 +54,7 @@ def variance_tracker(budget: DataFrame, chart: DataFrame, store: TableStore) ->
             .drop("revenue_budget", "ebit_budget")
         )
         changes = materialize(_accumulate_variance(added.join(targets, list(_STORE_MONTH), "left")))
-        store.upsert(RUNNING_VARIANCE, changes, _STORE_MONTH, _accumulate_variance)
+        store.upsert(RUNNING_VARIANCE, changes, _STORE_MONTH, "period", _accumulate_variance)
 
     return handle
 
@@ -86,45 +83,6 @@ def quality_monitor(chart: DataFrame, store: TableStore) -> BatchHandler:
         )
         counts = arrived.join(added, "entry_day", "left").fillna(0)
         changes = counts.selectExpr("entry_day", "raw_rows", "raw_rows - lines AS duplicate_rows", *faults)
-        store.upsert(DAILY_QUALITY, materialize(changes), ["entry_day"], _accumulate_counts)
-
-    return handle
-
-
-def budget_overruns(lines: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Per key of `budgets` that has lines: when its spend first passed the `budget`, if ever, and by now."""
-    key = [*_SPENDING_KEY, "budget"]
-    moments = (
-        lookup(lines, budgets, _SPENDING_KEY, "inner")
-        .groupBy(*key, F.col("entered_at").cast("date").alias("entry_day"), "entered_at")
-        .agg(total("amount").alias("amount"))
-    )
-    spending = with_running_total(
-        moments, block_offsets(moments, key, ["entry_day"], "amount"), ["entered_at"], "amount", "spend"
-    )
-    first_over = F.min(F.when(F.col("spend") > F.col("budget"), F.struct("entered_at", "spend")))
-    return spending.groupBy(*key).agg(
-        first_over["entered_at"].alias("first_over_at"),
-        first_over["spend"].alias("spend_then"),
-        total("amount").alias("spend_now"),
-        (total("amount") > F.col("budget")).alias("still_over"),
-    )
-
-
-def overrun_watcher(budget: DataFrame, chart: DataFrame, store: TableStore) -> BatchHandler:
-    """Keeps one alert for each month, cost center and cost group whose spend has been over the `budget` fact.
-
-    The keys that a batch posts to are judged anew from their stored lines, so a late line can bring an
-    alert forward, and a late credit can withdraw it.
-    """
-    limits = dated(slice_facts(budget, groups=COST_GROUPS)).groupBy(*_SPENDING_KEY).agg(total("amount").alias("budget"))
-    watched = materialize(limits.where(F.col("budget") > 0))
-
-    def handle(batch: DataFrame) -> None:
-        posted_to = load_increment(batch, chart, store).select(*_SPENDING_KEY).distinct()
-        touched, periods = materialize_measuring(watched.join(posted_to, list(_SPENDING_KEY)), F.collect_set("period"))
-        lines = store.read(LINES_TABLE).where(F.col("period").isin(list(periods)))
-        judged = materialize(budget_overruns(lines, touched))
-        store.upsert(OVERRUN_ALERTS, judged, _SPENDING_KEY, keep="first_over_at IS NOT NULL")
+        store.upsert(DAILY_QUALITY, materialize(changes), ["entry_day"], by_month("entry_day"), _accumulate_counts)
 
     return handle

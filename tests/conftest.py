@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from closebook.plans.warehouse import warehouse_build
 from closebook.session import LOCAL_JVM_OPTIONS, get_session
 from tests.support import messy_books, small_books
 from tests.support.tables import write_inputs
@@ -50,6 +51,8 @@ def plan_of(capsys):
 @pytest.fixture(scope="session")
 def supplied_dir() -> str:
     """A chain of about 80 stores."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -63,3 +66,11 @@ def messy_dir(tmp_path_factory) -> str:
 def small_dir(tmp_path_factory) -> str:
     """A close that is small enough to work out by hand, and that passes every check."""
     return write_inputs(tmp_path_factory.mktemp("small"), small_books.TABLES)
+
+
+@pytest.fixture(scope="session")
+def small_warehouse(spark, small_dir, tmp_path_factory) -> str:
+    """The folder of the small close's stored warehouse."""
+    folder = str(tmp_path_factory.mktemp("warehouse"))
+    warehouse_build(spark, small_dir, folder)
+    return folder

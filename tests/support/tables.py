@@ -1,8 +1,10 @@
 """Turning lists of tuples into tables, and results back into something to compare."""
 
 import math
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -63,6 +65,18 @@ def write_inputs(folder: Path, tables) -> str:
     return str(folder)
 
 
+@contextmanager
+def unreadable(df):
+    """Spoil the frame's files for the length of the block, so that whatever reads one fails. Yields their names."""
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(uri).path)) for uri in df.inputFiles())}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"spoilt")
+    yield set(df.inputFiles())
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def run_sql(name: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
     """The result of the library's SQL statement over the folder's tables, or over stand-ins for some."""
     with duckdb.connect(config={"threads": 2}) as connection:
@@ -104,9 +118,19 @@ def _same(left, right) -> bool:
     return left == right
 
 
+def _kind(data_type: pa.DataType):
+    """The kind of value, without the width, in which Spark and DuckDB rightly differ."""
+    if pa.types.is_nested(data_type):
+        return [_kind(data_type.field(index).type) for index in range(data_type.num_fields)]
+    is_whole = pa.types.is_integer(data_type) or (pa.types.is_decimal(data_type) and not data_type.scale)
+    return "whole" if is_whole else "decimal" if pa.types.is_decimal(data_type) else str(data_type)
+
+
 def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
-    """The same columns and rows in any order. Money must be equal; doubles may differ in the last digits."""
+    """The same columns, kinds of type and rows. Money must be equal; doubles may differ in the last digits."""
     assert found.column_names == expected.column_names
+    for found_field, expected_field in zip(found.schema, expected.schema):
+        assert _kind(found_field.type) == _kind(expected_field.type), f"{found_field} is not {expected_field}"
     for found_row, expected_row in zip(rows_of(found), rows_of(expected)):
         assert found_row == expected_row or _same(found_row, expected_row), f"{found_row} is not {expected_row}"
     assert found.num_rows == expected.num_rows

@@ -42,19 +42,20 @@ def source_files(tmp_path):
 
 def test_from_source_files_to_a_verified_commentary(run, source_files, tmp_path, capsys):
     sources = "--ledger @untimed.csv --budget @budget.xlsx --master @master.xlsx --sales @sales.csv"
-    assert run(f"land {sources} --input @in") == 0
+    assert run(f"land {sources} --input @in --renumber --single-line") == 0
     assert run("close --input @in --output @out --period 2026-09") == 0
     assert run("check --input @in --output @out --period 2026-09") == 0
+    assert run("check --input @in --output @out --period 2026-09 --control-total 10") == 1
     assert run("paths fact_pnl --output @out --published") == 0
     printed = capsys.readouterr().out
     assert "6 of 6 checks passed" in printed
-    assert f"{tmp_path}/out/fact_pnl/" in printed
+    assert f"{tmp_path}/out/fact_pnl\n" in printed
 
     # Made-up drafts: one true, and one that quotes a figure which the payload does not hold.
     (tmp_path / "texts").mkdir()
     (tmp_path / "texts/2026-09.txt").write_text("Tháng 9/2026:\ndoanh thu 3.100 triệu (−6,1%).", encoding="utf-8")
     assert run("verify --texts @texts --output @out") == 0
-    (tmp_path / "texts/2026-09.second.txt").write_text("Biên gộp thấp hơn 4,8 điểm.", encoding="utf-8")
+    (tmp_path / "texts/2026-09.txt").write_text("Biên gộp thấp hơn 4,8 điểm.", encoding="utf-8")
     assert run("verify --texts @texts --output @out") == 1
     assert "[4.8]" in capsys.readouterr().out
 
@@ -68,6 +69,37 @@ def test_texts_are_verified_against_a_folder_of_payloads(run, tmp_path):
     assert run("verify --texts @ --payloads @") == 1
 
 
+def test_every_rejected_text_is_reported(run, tmp_path, capsys):
+    for number in range(150):
+        (tmp_path / f"text-{number}.txt").write_text(str(number))
+    assert run("verify --texts @ --payloads @") == 1
+    printed = capsys.readouterr().out
+    assert all(f"text-{number}.txt,False,1,[{number}.0]" in printed for number in range(150))
+
+
+def test_a_line_id_that_is_no_number_refuses_the_landing(run, source_files, spark, tmp_path, caplog):
+    land = "land --ledger @ledger.csv --budget @budget.xlsx --master @master.xlsx --sales @sales.csv --input @in"
+    sound = (tmp_path / "ledger.csv").read_text()
+    (tmp_path / "ledger.csv").write_text(sound.replace("\n3,", "\nx3,"))
+    assert run(land) == 1
+    assert "line_id is no whole number: 1" in caplog.text
+    refused = spark.read.parquet(f"{tmp_path}/in/refused_lines")
+    assert rows_of(refused, "line_id", "reject_reason") == [("x3", "line_id")]
+    (tmp_path / "ledger.csv").write_text(sound)
+    assert run(land) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/in/gl_raw.parquet")) == small_books.LEDGER
+
+
+def test_reports_and_the_pack_need_only_the_stored_warehouse(run, small_warehouse, spark, tmp_path, capsys):
+    assert run(f"--rows 1 report warehouse_slice --warehouse {small_warehouse} --scenario Budget --groups COGS") == 0
+    assert capsys.readouterr().out.count("COGS,1650000000.00,Budget") == 12
+    assert run(f"pack --warehouse {small_warehouse} --output @pack --period 2026-09 --slice-period 2026-08") == 0
+    printed = capsys.readouterr().out
+    assert "headline_kpis,2026-09,1,750000000.00,1150000000.00" in printed
+    assert "warehouse_slice,2026-08,5,900000000.00,5450000000.00" in printed
+    assert spark.read.parquet(f"{tmp_path}/pack/warehouse_slice").count() == 5
+
+
 def test_a_warehouse_from_folders_fails_the_gate_against_other_books(run, source_files, messy_dir, spark, tmp_path):
     assert run("load-files --extracts @ledger.csv --workbooks @ --output @out --period 2026-09") == 0
     assert TableStore(spark, str(tmp_path / "out")).read("fact_pnl").count() == 57
@@ -76,14 +108,14 @@ def test_a_warehouse_from_folders_fails_the_gate_against_other_books(run, source
 
 def test_the_stages_run_one_by_one(run, small_dir, spark, tmp_path, capsys):
     folders = f"--input {small_dir} --output @out"
-    assert run(f"load {folders} --period 2026-09") == 0
-    (as_loaded,) = TableStore(spark, str(tmp_path / "out")).paths("fact_pnl")
+    assert run(f"load {folders} --period 2026-09 --control-total 9") == 0
+    (as_loaded,) = TableStore(spark, str(tmp_path / "out")).versions("fact_pnl")
     assert run("compact fact_pnl --output @out") == 0
     assert run(f"analyse {folders} --period 2026-09") == 0
     assert run(f"export {folders}") == 0
     assert run("paths fact_pnl --output @out --unused") == 0
     printed = capsys.readouterr().out
-    assert all(part in printed for part in ("3100.0", f"{tmp_path}/out/payloads/", as_loaded))
+    assert all(part in printed for part in ("3100.0", f"{tmp_path}/out/payloads\n", as_loaded))
 
 
 def test_a_refused_load_ends_with_a_failure_status(run, small_dir, caplog):

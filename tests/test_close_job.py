@@ -4,16 +4,18 @@ import json
 import logging
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from closebook import schemas
 from closebook.jobs import close, load
 from closebook.jobs.release import HELD_FACT, PUBLISHED_FACT, release_periods
+from closebook.operators.dimensions import Warehouse
 from closebook.operators.facts import slice_facts
 from closebook.plans.analysis import month_end_close
-from closebook.plans.warehouse import warehouse_build
+from closebook.plans.controls import period_release
+from closebook.plans.warehouse import fact_incremental_load, warehouse_build
 from closebook.sources.store import TableStore
-from closebook.sources.warehouse import read_warehouse
 from tests.support import small_books
 from tests.support.tables import frame, rows_of, write_inputs, write_table
 
@@ -54,19 +56,31 @@ def test_a_stopped_close_resumes_and_a_blocked_one_is_not_published(spark, input
     assert (blocked.checks_failed, blocked.released, blocked.price_effect_m) == (1, False, 200)
     assert skipped == ["load", "verify"]
     assert TableStore(spark, output_dir, published=True).paths("payloads") == published
+    assert spark.read.json(published).where(f"period = '{PERIOD}'").first().revenue_bridge.price_effect_m == 300
 
 
-def test_loading_again_changes_nothing_and_a_refused_load_replaces_nothing(spark, input_dir, output_dir, plan_of):
+def test_a_plain_reader_sees_no_second_stopped_or_refused_load(spark, input_dir, output_dir, plan_of, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
     def contents():
-        return [rows_of(table) for table in read_warehouse(TableStore(spark, output_dir))]
+        return [rows_of(pq.read_table(f"{output_dir}/{table}")) for table in Warehouse._fields]
 
     checkpoint, first = rows_of(warehouse_build(spark, input_dir, output_dir)), contents()
     assert (rows_of(warehouse_build(spark, input_dir, output_dir)), contents()) == (checkpoint, first)
+    assert len(first[0]) == 57
 
+    write_table(Path(input_dir) / "gl_raw.parquet", "gl_raw", small_books.LEDGER[:4])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(load, "_checkpoint", stop)
+        warehouse_build(spark, input_dir, output_dir)
+    files = set(Path(output_dir).rglob("*"))
+    with pytest.raises(load.LoadRefused, match="wrong_total: the extract has 3 lines, expected 9"):
+        load.load_warehouse(input_dir, TableStore(spark, output_dir), PERIOD, control_total=9)
     write_table(Path(input_dir) / "gl_raw.parquet", "gl_raw", small_books.LEDGER[-1:])
     assert month_end_close(spark, input_dir, output_dir).isEmpty()
     store = TableStore(spark, output_dir)
-    assert contents() == first
+    assert (contents(), set(Path(output_dir).rglob("*"))) == (first, files)
     assert close.QUALITY_REPORT not in store
 
     scan = plan_of(slice_facts(store.read("fact_pnl"), PERIOD, scenario="Actual"))
@@ -112,3 +126,22 @@ def test_a_period_moves_whole_from_held_to_published_once_it_ties_out(spark, out
         release_periods(fact, sales, TableStore(spark, output_dir))
         sizes.append([TableStore(spark, output_dir).read(table).count() for table in (PUBLISHED_FACT, HELD_FACT)])
     assert sizes == [[0, 2], [2, 0], [2, 0]]
+
+
+def test_releasing_october_keeps_september_published(spark, input_dir, output_dir, tmp_path):
+    october = {
+        "gl_raw": [(12, "D9", "2026-10-01", "ST-01", "Sales Food", "-5", None, small_books.ENTERED)],
+        "actual_drivers": [("ST-01", "2026-10", "Food", 1, 5, 5)],
+    }
+    period_release(spark, input_dir, output_dir)
+    report = period_release(spark, write_inputs(tmp_path / "october", {**small_books.TABLES, **october}), output_dir)
+    assert rows_of(report) == [("2026-10", True, None, 5, 0)]
+    published, held = (TableStore(spark, output_dir).read(table) for table in (PUBLISHED_FACT, HELD_FACT))
+    assert rows_of(published.groupBy("period").count()) == [(PERIOD, 12), ("2026-10", 5)]
+    assert rows_of(held.groupBy("period").count()) == [("2026-08", 5)]
+
+
+def test_a_repeated_increment_gives_the_same_report(spark, supplied_dir, output_dir):
+    first, second = (rows_of(fact_incremental_load(spark, supplied_dir, output_dir)) for _ in range(2))
+    assert first == second
+    assert {row[-1] for row in first} == {True, False}

@@ -3,9 +3,13 @@
 import json
 import unicodedata
 from datetime import datetime
+from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from closebook.glossary import VIETNAMESE
 from closebook.plans import commentary
 from tests.support.tables import rows_of, run_sql, write_inputs
 
@@ -20,7 +24,7 @@ PAYLOAD = {
     "top_store_beats": [{"store": "UNASSIGNED", "var_m": 66}],
 }
 CLAIMS = {
-    "Doanh thu tháng 9/2026 đạt 12.340 triệu, thấp hơn ngân sách 12.900 triệu, giảm 560 (−4,3%).": ["confirmed"] * 4,
+    "Kỳ 9/2026 doanh số thiếu 560 (−4,3%); mục tiêu là 12.900, thực tế chỉ 12.340.": ["confirmed"] * 4,
     "Doanh thu thấp hơn ngân sách 560 triệu.": ["confirmed"],
     "Khoảng cách với kế hoạch là 560 triệu.": ["confirmed"],
     "Sổ 09/2026 khép lại với 2.026 triệu lãi hoạt động. Khoảng cách với kế hoạch là 1876 triệu.": ["confirmed"] * 2,
@@ -32,6 +36,15 @@ CLAIMS = {
     "Điểm sáng kỳ này: ST-04 (301 triệu).": ["wrong_direction"],
     "Doanh thu đạt 12,340 triệu, giảm 4.3%.": ["wrong_notation"] * 2,
     "EBIT đạt 999 triệu, chênh 1.2.3. Mưa lấy đi 52 triệu.": ["unsupported", "unsupported", "unattributed"],
+    "Doanh thu cao hơn ngân sách 560 triệu.": ["wrong_direction"],
+    "EBIT thấp hơn ngân sách 1.876 triệu.": ["wrong_direction"],
+    "Biên lợi nhuận gộp thực tế đạt 41,0%, cao hơn ngân sách 44,5%.": ["confirmed", "wrong_direction"],
+    "ST-04 (301 triệu) vượt ngân sách.": ["wrong_direction"],
+    "Chi phí thuê đạt 12.340 triệu.": ["unattributed"],
+    "Doanh thu giảm còn 12.340 triệu.": ["confirmed"],
+    "Doanh thu đạt 12.340, còn chi phí thuê ghi 12.900. Tiền điện đạt 12.340.": ["confirmed", *["unattributed"] * 2],
+    "DOANH THU ĐẠT 12.340, CÒN VỚI 2.026 TRIỆU, EBIT VƯỢT DỰ TOÁN": ["confirmed"] * 2,
+    "Ngân sách giao 150 triệu; EBIT ghi 2.026 triệu, nhưng doanh thu giảm.": ["confirmed"] * 2,
 }
 
 
@@ -66,6 +79,37 @@ def test_claims_are_judged_by_what_the_text_says_they_are(spark, tmp_path):
     ]
 
 
+def test_every_direction_is_checked_both_ways_before_and_after_the_figure(spark, tmp_path):
+    cases, directed = [], [term for term in VIETNAMESE.terms.items() if term[1].direction]
+    metrics = {"Doanh thu": PAYLOAD["revenue"], "EBIT": PAYLOAD["ebit"]}
+    for (phrase, meaning), (name, section) in product(directed, metrics.items()):
+        verdict = "confirmed" if meaning.direction * section["var_m"] > 0 else "wrong_direction"
+        cases += [(f"{name} {phrase} {section[f'{measure}_m']:,} triệu", verdict) for measure in meaning.measures]
+        cases.append((f"{name} đạt {section['actual_m']:,} triệu; {phrase}", verdict))
+    texts = [(1, text.replace(",", ".").replace("-", "")) for text, _ in cases]
+    checked = rows_of(commentary.commentary_claim_check(spark, books_with(tmp_path, texts)), "doc_id", "verdict")
+    assert [(cases[doc_id][0], verdict) for doc_id, verdict in checked] == cases
+
+
+def test_a_team_can_add_its_own_wording(spark, tmp_path):
+    folder = books_with(tmp_path, [(1, "Top line (net) fell short by 560. Payroll 560. EBIT fell short by 1.876.")])
+    terms = {
+        "phrase": ["Top line (net)", "fell short by", "payroll"],
+        "subject": ["revenue", None, "wages"],
+        "measures": [[], ["var"], None],
+        "direction": [None, -1, None],
+    }
+    pq.write_table(pa.table(terms), tmp_path / "claim_terms.parquet")
+    verdicts = rows_of(commentary.commentary_claim_check(spark, folder), "figure_no", "verdict")
+    assert verdicts == [(1, "confirmed"), (2, "unattributed"), (3, "wrong_direction")]
+
+
+def test_review_notes_are_mostly_confirmed_and_show_every_kind_of_mix_up(spark, supplied_dir):
+    counts = dict(rows_of(commentary.review_note_claim_check(spark, supplied_dir).groupBy("verdict").count()))
+    for verdict in ("wrong_metric", "wrong_store", "wrong_direction", "unattributed"):
+        assert 0 < counts[verdict] < 0.15 * counts["confirmed"]
+
+
 def test_nearly_every_true_figure_in_the_supplied_drafts_is_attributed(spark, supplied_dir):
     counts = dict(rows_of(commentary.commentary_claim_check(spark, supplied_dir).groupBy("verdict").count()))
     misplaced = sum(number for verdict, number in counts.items() if verdict.startswith("wrong"))
@@ -85,7 +129,8 @@ def test_the_plain_commentary_quotes_exactly_its_payload(spark, messy_dir):
 
 
 def test_the_plain_commentary_also_passes_the_claim_check(spark, tmp_path):
-    ((text,),) = rows_of(commentary.commentary_drafting(spark, books_with(tmp_path / "before", [])), "text")
+    drafts = commentary.commentary_prompts_and_templates(spark, books_with(tmp_path / "before", []))
+    ((text,),) = rows_of(drafts, "text")
     checked = commentary.commentary_claim_check(spark, books_with(tmp_path / "after", [(1, text)]))
     assert rows_of(checked, "verdict") == [("confirmed",)] * 9
 
@@ -96,6 +141,6 @@ def test_a_draft_from_the_model_is_used_only_if_it_passes(spark, tmp_path, poor_
         return ["Doanh thu đạt 12.340 triệu." if '"actual_m":12340' in prompt else poor_draft for prompt in prompts]
 
     books = books_with(tmp_path, [], [PAYLOAD, {"ebit": {"actual_m": -5}}])
-    drafts = commentary.commentary_drafting(spark, books, model)
+    drafts = commentary.commentary_prompts_and_templates(spark, books, model)
     expected = [(1, "model", [12340], True), (2, "template", [-5], True)]
     assert rows_of(drafts, "payload_id", "drafted_by", "figures", "passed") == expected

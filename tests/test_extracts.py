@@ -66,10 +66,21 @@ def test_payload_files_are_typed_field_by_field(spark, tmp_path):
         ' "revenue": {"actual_m": 5, "budget_m": "pending", "var_m": [1], "var_pct": 2}, "period": "2026-09"}'
     )
     (tmp_path / "south.json").write_text('{"period": "2026-09", "revenue": {')
+    (tmp_path / "west.json").write_text(
+        '{"period": 202609, "revenue": {"actual_m": 12.0, "budget_m": 1e3, "var_m": 1.5, "var_pct": true},'
+        ' "top_store_misses": [{"store": 7, "var_m": -3}, {"store": "B", "var_m": "4"}, null], "top_store_beats": []}'
+    )
+    payloads = flatten_payloads(read_payloads(spark, str(tmp_path)))
     shown = ("readable", "period", "revenue_actual_m", "revenue_budget_m", "revenue_var_pct", "ebit_var_pct")
-    assert rows_of(flatten_payloads(read_payloads(spark, str(tmp_path))), "unit_code", *shown) == [
+    assert rows_of(payloads, "unit_code", *shown) == [
         ("north", True, "2026-09", 5, None, 2.0, None),
         ("south", False, None, None, None, None, None),
+        ("west", True, None, 12, 1000, None, None),
+    ]
+    assert rows_of(payloads, "unit_code", "revenue_var_m", "top_store_misses", "top_store_beats") == [
+        ("north", None, [("A", None), None], None),
+        ("south", None, None, None),
+        ("west", None, [(None, -3), ("B", None), None], []),
     ]
 
 

@@ -5,10 +5,20 @@ import re
 import pytest
 
 from closebook.plans.catalog import PLANS
+from tests.support.small_books import ENTERED, LEDGER
+from tests.support.tables import rows_of, write_inputs
 
 LAZY_PLANS = [
     *("ledger_clean", "pnl_fact", "pnl_statement", "headline_kpis", "measures_rollup", "ytd_and_outlook"),
     *("ebit_walk", "bridge_summary", "store_tie_out", "double_postings", "commentary_verify", "payload_json_ingest"),
+    *("budget_long", "dim_costcenter", "dim_date", "account_variance", "account_drilldown", "gross_profit_bridge"),
+    *("account_flux", "store_headline_pack", "miss_streaks", "bridge_effects", "bridge_with_mix", "revenue_tie_out"),
+    *("budget_tie_out", "duplicate_audit", "unmapped_accounts", "budget_completeness", "swapped_date_suspects"),
+    *("late_posting_impact", "commentary_numbers", "payload_allowed_numbers"),
+]
+PACK_REPORTS = [
+    *("pnl_statement", "account_variance", "store_variance_ranking", "account_drilldown", "headline_kpis"),
+    *("measures_rollup", "ytd_and_outlook", "warehouse_slice"),
 ]
 
 
@@ -31,3 +41,31 @@ def test_the_calendar_reads_only_the_date_column_of_the_ledger(spark, small_dir,
 
 def test_top_stores_are_limited_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 3, Partial" in plan_of(PLANS["top_misses_and_beats"](spark, small_dir))
+
+
+def test_the_fact_shuffles_long_memos_as_digests_that_still_tell_them_apart(spark, tmp_path, plan_of):
+    lines = [(number, *LEDGER[0][1:6], "long " * 999 + end, ENTERED) for number, end in enumerate("aab")]
+    fact = PLANS["pnl_fact"](spark, write_inputs(tmp_path, {"gl_raw": lines}))
+    assert re.search(r"sha2\(cast\(memo.*?hashpartitioning\(document_no", plan_of(fact), re.DOTALL)
+    assert fact.count() == 2
+
+
+def test_the_counting_checks_share_a_scan_and_can_spare_the_ledger(spark, small_dir, small_warehouse, plan_of):
+    plan = plan_of(PLANS["quality_gate"](spark, small_dir, control_total=9, warehouse_dir=small_warehouse))
+    assert len(re.findall(r"Location: .*fact_pnl", plan)) == 3
+    assert "gl_raw" not in plan
+
+
+def test_a_report_on_the_stored_warehouse_reads_only_its_months(spark, small_warehouse, plan_of):
+    plan = plan_of(PLANS["account_flux"](spark, "no inputs", warehouse_dir=small_warehouse))
+    assert re.search(r"PartitionFilters: .*2026-09,2026-08,2025-09", plan)
+
+
+def test_the_pack_and_reports_on_the_warehouse_equal_reports_on_the_inputs(spark, small_dir, small_warehouse, tmp_path):
+    PLANS["report_pack"](spark, "no inputs", str(tmp_path), warehouse_dir=small_warehouse)
+    for name in PACK_REPORTS:
+        from_inputs = PLANS[name](spark, small_dir)
+        expected = from_inputs.dtypes, rows_of(from_inputs)
+        stored = PLANS[name](spark, "no inputs", warehouse_dir=small_warehouse)
+        for report in (stored, spark.read.parquet(str(tmp_path / name))):
+            assert (report.dtypes, rows_of(report)) == expected

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from closebook.filesystem import SharedPath
 from closebook.sources.store import TableStore
-from tests.support.tables import frame, rows_of
+from tests.support.tables import frame, rows_of, unreadable
 
 SCHEMA = {"key": "string", "value": "bigint"}
 
@@ -29,29 +30,61 @@ def test_a_failed_transaction_leaves_everything_as_it_was(spark, reopen):
 
 
 def test_partition_values_keep_their_type_and_nulls(spark, reopen):
-    reopen().append("table", frame(spark, SCHEMA, [("007", 1), (None, 2)]), ["key"])
-    added = reopen().append("table", frame(spark, SCHEMA, [("007", 3)]), ["key"])
+    reopen().append("table", frame(spark, SCHEMA, [("007", 1), (None, 2)]), "key")
+    added = reopen().append("table", frame(spark, SCHEMA, [("007", 3)]), "key")
     assert rows_of(added) == [("007", 3)]
     assert rows_of(reopen().read("table")) == [(None, 2), ("007", 1), ("007", 3)]
 
 
 def test_an_empty_table_keeps_its_schema(spark, reopen):
-    reopen().write("table", frame(spark, SCHEMA, []), ["key"])
+    reopen().write("table", frame(spark, SCHEMA, []), "key")
     assert (reopen().read("table").dtypes, reopen().read("table").count()) == (list(SCHEMA.items()), 0)
 
 
-def test_upsert_rewrites_only_the_files_it_must(spark, reopen):
+def test_upsert_neither_reads_nor_rewrites_other_partitions(spark, reopen):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("value").alias("value"))
 
-    store = reopen()
-    untouched = store.append("table", frame(spark, SCHEMA, [("a", 1)]).coalesce(1)).inputFiles()
-    touched = store.append("table", frame(spark, SCHEMA, [("b", 2), (None, 3), ("c", 4)]).coalesce(1)).inputFiles()
-    changes = frame(spark, SCHEMA, [(None, 10), ("c", -4), ("d", 5), ("d", 6)])
-    store.upsert("table", changes, ["key"], add_up, keep="value > 0")
+    store, initial, other_initials = reopen(), F.substring("key", 1, 1), "efghijklmnopqrstuvwxyz"
+    others = [(f"{letter}1", 0) for letter in other_initials]
+    store.append("table", frame(spark, SCHEMA, [("b1", 2), (None, 3), ("b2", 4), ("/1", 1), *others]), initial)
+    changes = frame(spark, SCHEMA, [(None, 10), ("b2", -4), ("/1", -1), ("d1", 5), ("d1", 6)])
+    with unreadable(store.read("table", other_initials)) as spared:
+        change = store.upsert("table", changes, ["key"], initial, add_up, keep="value > 0")
+        assert rows_of(change.before) == [(None, 3), ("/1", 1), ("b2", 4)]
+        assert rows_of(change.after) == [(None, 13), ("d1", 11)]
     table = reopen().read("table")
-    assert rows_of(table) == [(None, 13), ("a", 1), ("b", 2), ("d", 11)]
-    assert set(table.inputFiles()) & {*untouched, *touched} == set(untouched)
+    assert rows_of(table) == [(None, 13), ("b1", 2), ("d1", 11), *others]
+    assert len(spared) == len(others) and spared < set(table.inputFiles())
+
+
+def test_many_appends_are_merged_into_few_sorted_files(spark, reopen):
+    store = reopen()
+    for value in reversed(range(9)):
+        added = store.append("table", frame(spark, SCHEMA, [("a", value)]), F.upper("key"), order_by=["value"])
+    assert rows_of(added) == [("a", 0)]
+    merged, _ = store.paths("table")
+    assert [row.value for row in spark.read.parquet(merged).collect()] == list(range(1, 9))
+    assert rows_of(reopen().read("table", ["A"])) == [("a", value) for value in range(9)]
+
+
+@pytest.mark.parametrize("moves_before_stop", [0, 1])
+def test_the_fixed_path_never_mixes_versions_and_recovers_from_a_stop(spark, reopen, monkeypatch, moves_before_stop):
+    def move_or_stop(source, target):
+        if str(place) in (str(source), str(target)) and next(moves, None) is None:
+            raise KeyboardInterrupt
+        move(source, target)
+
+    store, move, moves = reopen(), SharedPath.move_to, iter(range(moves_before_stop))
+    place = store.root / "table"
+    store.write("table", frame(spark, SCHEMA, [("old", 1)]))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(SharedPath, "move_to", move_or_stop)
+        store.write("table", frame(spark, SCHEMA, [("new", 2)]))
+    assert rows_of(reopen().read("table")) == [("new", 2)]
+    assert not place.exists() if moves_before_stop else rows_of(spark.read.parquet(str(place))) == [("old", 1)]
+    with reopen().transaction():
+        assert rows_of(spark.read.parquet(str(place))) == [("new", 2)]
 
 
 def test_readers_of_the_published_store_do_not_see_drafts(spark, reopen):
@@ -65,13 +98,13 @@ def test_readers_of_the_published_store_do_not_see_drafts(spark, reopen):
 
 def test_compacting_frees_the_folders_that_are_not_published(spark, reopen):
     store = reopen()
-    store.append("table", frame(spark, SCHEMA, [("a", 1)]), ["key"])
+    store.append("table", frame(spark, SCHEMA, [("a", 1)]), "key")
     store.publish()
     store.append("table", frame(spark, SCHEMA, [("a", 2)]))
     _, unpublished = store.paths("table")
     compacted = store.compact("table")
     assert (rows_of(compacted), len(compacted.inputFiles())) == ([("a", 1), ("a", 2)], 1)
-    assert store.unused_folders("table") == [unpublished]
+    assert store.unused_folders("table") == [unpublished.removesuffix("/key=a")]
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, reopen):

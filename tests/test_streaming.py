@@ -13,10 +13,12 @@ from closebook.plans.streams import stream_extract_upsert
 from closebook.sources.store import TableStore
 from closebook.streaming import feeds
 from closebook.streaming.commentary import DRAFT_VERDICTS
-from closebook.streaming.ledger import DAILY_QUALITY, OVERRUN_ALERTS
+from closebook.streaming.corrections import RESTATED_PNL, ROW_TALLY
+from closebook.streaming.ledger import DAILY_QUALITY, RUNNING_VARIANCE
+from closebook.streaming.overruns import OVERRUN_ALERTS
 from closebook.streaming.runner import catch_up, read_inbox, replay, start
 from tests.support import small_books
-from tests.support.tables import in_order, rows_of, run_sql, write_table
+from tests.support.tables import in_order, rows_of, run_sql, unreadable, write_table
 
 
 class StopsAfterCommit(TableStore):
@@ -66,6 +68,39 @@ def test_a_batch_counts_once_wherever_the_job_stops(deliver, run, failing_store)
     assert store.read(LINES_TABLE).count() == 9
 
 
+@pytest.mark.parametrize("failing_store", [StopsBeforeCommit, StopsAfterCommit])
+def test_a_restarted_variance_stream_counts_once_and_leaves_other_months_alone(deliver, run, failing_store):
+    deliver("gl_raw", small_books.LEDGER[::2])
+    store = run(feeds.variance)
+    deliver("gl_raw", small_books.LEDGER[1::2])
+    with unreadable(store.read(RUNNING_VARIANCE, ["2026-08"])), unreadable(store.read(LINES_TABLE, ["2026-08"])):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            run(feeds.variance, failing_store)
+        store = run(feeds.variance)
+    assert rows_of(store.read(RUNNING_VARIANCE).where("cost_center = 'ST-01'"), "period", "lines", "ebit_var") == [
+        ("2026-08", 1, 1_550_000_000),
+        ("2026-09", 4, -650_000_000),
+    ]
+
+
+@pytest.mark.parametrize("failing_store", [StopsBeforeCommit, StopsAfterCommit])
+def test_a_restarted_correction_counts_once_and_reads_only_its_ids_and_months(deliver, run, failing_store):
+    def send(file_id, *lines):
+        content = "\n".join(",".join(map(str, line)) for line in [schemas.RAW_LEDGER, *lines])
+        deliver("csv_files", [(file_id, "name", "ledger", datetime(2026, 10, file_id), content)])
+
+    far_id, october = 5_000_000, ("D", "2026-10-01", "HQ", "Rent", 7, "memo", datetime(2026, 10, 2))
+    send(1, (far_id, *october), (2, *october))
+    store = run(feeds.corrections)
+    send(2, (far_id, *october[:4], 20, *october[5:]))
+    with unreadable(store.read("ledger", [0])), unreadable(store.read(ROW_TALLY, ["2026-09"])):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            run(feeds.corrections, failing_store)
+        store = run(feeds.corrections)
+    changed = store.read(RESTATED_PNL).where("restatement != 0 OR rows_after != rows_before")
+    assert rows_of(changed) == [("2026-10", "Store Opex", 0, 2, 0, 27, 27)]
+
+
 def test_late_lines_bring_an_alert_forward_and_withdraw_it(deliver, run):
     def post(day, millions):
         line = (day, "D", "2026-09-01", "ST-01", "Rent", f"{millions}000000", None, datetime(2026, 9, day))
@@ -74,10 +109,12 @@ def test_late_lines_bring_an_alert_forward_and_withdraw_it(deliver, run):
 
     assert post(20, 501) == [(datetime(2026, 9, 20), 501_000_000, True)]
     assert post(10, 600) == [(datetime(2026, 9, 10), 600_000_000, True)]
-    assert post(5, -601) == []
+    assert post(25, -700) == [(datetime(2026, 9, 10), 600_000_000, False)]
+    assert post(6, -100) == [(datetime(2026, 9, 20), 1_001_000_000, False)]
+    assert post(5, -501) == []
 
 
-def test_a_draft_waits_for_its_payload(deliver, run):
+def test_a_draft_waits_for_its_payload_and_verdicts_are_not_read_again(spark, tmp_path, deliver, run):
     written, received = datetime(2026, 10, 1), datetime(2027, 3, 1)
     deliver("payload_files", [])
     deliver("commentaries", [(1, 7, written, "đạt 72"), (2, 7, written, "đạt 73"), (3, None, written, "đạt 72")])
@@ -86,6 +123,11 @@ def test_a_draft_waits_for_its_payload(deliver, run):
     verdicts = rows_of(run(feeds.verdicts).read(DRAFT_VERDICTS), "doc_id", "status", "decided_at")
     assert verdicts == [(1, "passed", received), (2, "rejected", received), (3, "waiting", None)]
 
+    deliver("commentaries", [(4, 7, written, "đạt 72")])
+    with unreadable(TableStore(spark, str(tmp_path / "store")).read(DRAFT_VERDICTS)):
+        store = run(feeds.verdicts)
+    assert rows_of(store.read(DRAFT_VERDICTS), "doc_id", "status", "decided_at") == [*verdicts, (4, "passed", received)]
+
 
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, small_dir, tmp_path):
     batches = []
