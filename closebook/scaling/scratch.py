@@ -23,13 +23,17 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts as long as the Spark application, or as the enclosing `scratch_scope`."""
-    if scope := _scope.get():
-        return f"{scope}/{uuid.uuid4().hex}"
+def session_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts as long as the Spark application."""
     return str(SharedPath(spark, _shared_folder(spark)).new_session_folder(_PREFIX))
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts as long as the enclosing `scratch_scope`, or else the Spark application."""
+    scope = _scope.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else session_folder(spark)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made in the block at its end, so that a long-lived job does not pile them up."""
