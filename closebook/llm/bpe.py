@@ -21,7 +21,7 @@ from closebook.llm.bpe_rules import BpeRules, merge_words, parse_rules, split_ch
 from closebook.llm.frames import text_or_empty
 from closebook.llm.lexicon import Lexicon, compile_lexicon
 from closebook.llm.words import split_words
-from closebook.scaling.scratch import scratch_folder
+from closebook.scaling.scratch import session_folder
 
 LEXICON_WORDS = 100_000
 # Longer words stay out of the lexicon, which bounds its size; they are merged where they occur.
@@ -77,7 +77,8 @@ class CorpusTokenizer:
         entries = dict(zip(words.to_pylist(), merge_words(rules, words).to_pylist()))
         entries |= {token: [number] for token, number in rules.special_ids.items()}
         self._lexicon_name = f"lexicon-{uuid.uuid4().hex}.arrow"
-        file = SharedPath(spark, scratch_folder(spark)) / self._lexicon_name
+        # Every executor that joins later fetches this file, so it must outlive the job that uses it.
+        file = SharedPath(spark, session_folder(spark)) / self._lexicon_name
         file.create_bytes(compile_lexicon(entries))
         spark.sparkContext.addFile(str(file))
 
