@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import list_array, offsets_of, ranges, run_offsets
+from closebook.llm.frames import hash_sample
 from closebook.llm.router import Router, fit_router
 from closebook.scaling.scratch import materialize
 
@@ -44,8 +45,8 @@ def _one_per_id(rows: DataFrame, dimension: int) -> DataFrame:
     return materialize(rows.where(F.size("vector") == dimension).groupBy("id").agg(F.max("vector").alias("vector")))
 
 
-def _hash_sample(rows: DataFrame, size: int, salt: str) -> pa.Table:
-    return rows.orderBy(F.xxhash64(F.lit(salt), "id")).limit(size).toArrow().sort_by("id")
+def _sample(rows: DataFrame, size: int, salt: str) -> pa.Table:
+    return hash_sample(rows, "id", size, salt).toArrow().sort_by("id")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -89,7 +90,7 @@ def build_index(
     if commonest is None:
         return VectorIndex(usable.withColumn("part", F.lit(0)), 0, np.zeros(0, np.int64), None)
     rows = _one_per_id(usable, commonest.length)
-    sample = _matrix(_hash_sample(rows, sample_rows, f"fit {seed}")["vector"])
+    sample = _matrix(_sample(rows, sample_rows, f"fit {seed}")["vector"])
     parts = max(min(parts, len(sample) // _SAMPLE_ROWS_PER_PART), 1)
     router = fit_router(sample, parts, seed)
     placed = _routed(rows, router, lambda ranking: np.ones(len(ranking), np.int64))
@@ -183,7 +184,7 @@ def search(
         schema = "query_id bigint, rank int, vec_id bigint, score double, probes int, measured_recall double"
         return queries.sparkSession.createDataFrame([], schema)
     asked, sizes = _one_per_id(_usable(queries, id_column, vector_column), index.dimension), index.sizes
-    recalls = _recall_by_probes(index, _hash_sample(asked, calibration_queries, "calibrate"), k)
+    recalls = _recall_by_probes(index, _sample(asked, calibration_queries, "calibrate"), k)
     probes = min(int(np.searchsorted(recalls, recall)) + 1, len(sizes))
 
     def depth(ranking: np.ndarray) -> np.ndarray:

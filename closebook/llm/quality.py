@@ -13,8 +13,9 @@ from pyspark.sql.types import NumericType
 
 from closebook.llm.arrays import bounded_slices, list_array, offsets_of, owners_of, tally
 from closebook.llm.factorisation_machine import FactorisationMachine, SparseRows, fit_machine
-from closebook.llm.frames import text_or_empty
+from closebook.llm.frames import hash_sample, text_or_empty
 from closebook.llm.words import Words, run_hashes, split_words
+from closebook.scaling.scratch import materialize
 
 WORD_BITS = 16
 METADATA_BUCKETS = 1024
@@ -101,14 +102,14 @@ def _metadata_columns(docs: DataFrame, names: Sequence[str]) -> Column:
 
 def _sample(rows: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, seed: int) -> DataFrame:
     """A repeatable sample of the labelled rows. It is chosen by id and size, so that no other text moves."""
-    sizes = rows.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
-    drawn = sizes.join(labels, "doc_id").where(F.col("size") <= max_bytes)
-    drawn = drawn.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_examples).collect()
-    totals = accumulate(row.size for row in drawn)
-    chosen = [(row.doc_id, row.label) for row, total in zip(drawn, totals) if total <= max_bytes]
-    examples = rows.join(F.broadcast(rows.sparkSession.createDataFrame(chosen, "doc_id bigint, label double")), "doc_id")
-    one_each = examples.groupBy("doc_id", "label").agg(F.max(F.struct("text", "metadata")).alias("example"))
-    return one_each.select("doc_id", "label", "example.*")
+    drawn = materialize(hash_sample(labels.join(rows, "doc_id", "left_semi"), "doc_id", max_examples, f"fit {seed}"))
+    sizes = rows.join(F.broadcast(drawn), "doc_id").groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
+    in_turn = sizes.where(F.col("size") <= max_bytes).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    totals = accumulate(row.size for row in in_turn)
+    chosen = [(row.doc_id,) for row, total in zip(in_turn, totals) if total <= max_bytes]
+    within_bytes = drawn.join(rows.sparkSession.createDataFrame(chosen, "doc_id bigint"), "doc_id")
+    examples = rows.join(F.broadcast(within_bytes), "doc_id").groupBy("doc_id", "label")
+    return examples.agg(F.max(F.struct("text", "metadata")).alias("example")).select("doc_id", "label", "example.*")
 
 
 def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
