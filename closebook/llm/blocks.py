@@ -6,7 +6,7 @@ that is everywhere therefore costs one entry per block, and no task grows with t
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +21,10 @@ from closebook.llm.arrays import run_offsets
 BLOCK_BYTES = 6 << 20
 
 Records = dict[str, np.ndarray]
-Fields = Mapping[str, str]
+Fields = dict[str, str]
+
+# Only the low half of a key travels; the high half is the message's bucket.
+_KEY: Fields = {"key": "<u4"}
 
 
 class Question(NamedTuple):
@@ -64,7 +67,7 @@ def _pack(block: np.ndarray, records: Records, fields: Fields) -> pa.Table:
     bucket = (records["key"] >> 32).astype(np.int32)
     runs = run_offsets(block.astype(np.int64) << 32 | bucket)
     columns = {"block": block[runs[:-1]], "bucket": bucket[runs[:-1]]}
-    for name, kind in {"key": "<u4", **fields}.items():
+    for name, kind in (_KEY | fields).items():
         values = records[name].astype(kind)
         buffers = [None, pa.py_buffer((runs * values.itemsize).astype(np.int32)), pa.py_buffer(values.view(np.uint8))]
         columns[name] = pa.Array.from_buffers(pa.binary(), len(runs) - 1, buffers)
@@ -72,9 +75,7 @@ def _pack(block: np.ndarray, records: Records, fields: Fields) -> pa.Table:
 
 
 def _unpack(messages: pa.Table, fields: Fields) -> tuple[np.ndarray, Records]:
-    records = {
-        name: np.frombuffer(b"".join(messages[name].to_numpy()), kind) for name, kind in {"key": "<u4", **fields}.items()
-    }
+    records = {name: np.frombuffer(b"".join(messages[name].to_numpy()), kind) for name, kind in (_KEY | fields).items()}
     lengths = pc.binary_length(messages["key"]).to_numpy() // 4
     records["key"] = np.repeat(messages["bucket"].to_numpy().astype(np.uint64) << 32, lengths) | records["key"]
     return np.repeat(messages["block"].to_numpy(), lengths), records

@@ -12,7 +12,11 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 
 from closebook.llm.arrays import interleave, list_array, offsets_of, owners_of, ranges, run_offsets, utf8_bytes
 
-_NORMALISERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 # Printable Latin characters. They are in NFC, and all Unicode versions agree on their case and class.
 _PLAIN = r"^[\x{21}-\x{7E}\x{A1}-\x{17F}]*$"
 _STALE = -1

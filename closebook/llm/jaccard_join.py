@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 from closebook.llm.arrays import list_array, offsets_of, ranges, tally
 from closebook.llm.blocks import BLOCK_BYTES, Block, Question, Records, TextBlocks
 from closebook.llm.frames import id_and_text, keep_rows, stored_result
-from closebook.llm.signature_tree import SignatureJoin, TokenSet
+from closebook.llm.signature_tree import Link, SignatureJoin, TokenSet
 from closebook.llm.words import run_hashes, split_words
 from closebook.scaling.graphs import connected_components
 from closebook.scaling.joins import lookup
 from closebook.scaling.scratch import materialize, materialize_measuring
+from closebook.schemas import ddl
 
 _SETS = """doc_id bigint, text_hash bigint, size bigint, digest binary, tokens array<bigint>,
     probing int, indexed int, commonness double"""
+_ROOTS = {"a": "bigint", "b": "bigint", "central": "boolean"}
 _CELL = ("family", "left_tile", "right_tile")
 # The tile number under which a family's centre visits the other tiles.
 _CENTRE = -1
@@ -163,15 +165,15 @@ def _traverse_cells(percent: int, spanning: bool, batches: Iterator[pa.RecordBat
 
 
 def _traverse(cells: DataFrame, percent: int, spanning: bool) -> DataFrame:
-    names = ["a", "b", "central"] if spanning else ["a", "b", "overlap", "union"]
+    columns = _ROOTS if spanning else dict.fromkeys(Link._fields, "bigint")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = enumerate(chain.from_iterable(_traverse_cells(percent, spanning, batches)))
         for _, chunk in groupby(rows, lambda numbered: numbered[0] // 10_000):
-            yield pa.record_batch([pa.array(column) for column in zip(*(row for _, row in chunk))], names)
+            yield pa.record_batch([pa.array(column) for column in zip(*(row for _, row in chunk))], list(columns))
 
     by_cell = cells.select(*_CELL, "on_left", "node", "size", "tokens").repartition(*_CELL).sortWithinPartitions(*_CELL)
-    return by_cell.mapInArrow(run, ", ".join(f"`{name}` {'boolean' if name == 'central' else 'bigint'}" for name in names))
+    return by_cell.mapInArrow(run, ddl(columns))
 
 
 def _centre_cells(members: DataFrame, families: DataFrame) -> DataFrame:

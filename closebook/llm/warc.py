@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from closebook.filesystem import SharedPath
+from closebook.llm.arrays import bounded_slices
 from closebook.llm.frames import stored_result, text_or_empty
 from closebook.llm.warc_format import Fields, format_record, parse_fields, parse_records, sha1_base32, split_http
 from closebook.scaling.joins import lookup
@@ -56,7 +57,8 @@ _BATCH_BYTES = 8 << 20
 
 
 def _record_id(page_key: bytes, repeat: int, role: str) -> str:
-    return f"<urn:uuid:{uuid.UUID(bytes=hashlib.sha1(page_key + f'{repeat} {role}'.encode()).digest()[:16], version=5)}>"
+    digest = hashlib.sha1(page_key + f"{repeat} {role}".encode()).digest()
+    return f"<{uuid.UUID(bytes=digest[:16], version=5).urn}>"
 
 
 def _target_uri(url: str) -> str:
@@ -92,9 +94,11 @@ def _capture_records(page: dict, date: str) -> list[bytes]:
     ]
 
 
-def _write_archive(folder_uri: str, date: str, level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_archive(
+    folder_uri: str, date: str, level: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write a task's pages under a hidden name and then rename it, so that a retried task leaves one whole file."""
-    pages = (page for batch in batches for start in range(0, len(batch), 256) for page in batch.slice(start, 256).to_pylist())
+    pages = (page for batch in bounded_slices(batches, "payload", _BATCH_BYTES) for page in batch.to_pylist())
     if (first := next(pages, None)) is None:
         return
     files, folder = FileSystem.from_uri(folder_uri)
@@ -239,8 +243,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     rows = records.where(F.col("record_id").isNotNull()).select(
         "record_id", "record_type", "concurrent_to", F.struct("*").alias("record")
     )
-    companions = rows.where(F.col("record_type").isin("request", "metadata")).join(_capture_ids(rows), "record_id", "left")
-    members = companions.unionByName(rows.where(_is_response()), allowMissingColumns=True)
+    companions = rows.where(F.col("record_type").isin("request", "metadata"))
+    attached = companions.join(_capture_ids(rows), "record_id", "left")
+    members = attached.unionByName(rows.where(_is_response()), allowMissingColumns=True)
     members = members.withColumn("capture_id", F.coalesce("capture_id", "record_id"))
     before = F.lag("record_id").over(Window.partitionBy("capture_id").orderBy("record_id"))
     distinct = members.withColumn("is_repeat", before.eqNullSafe(F.col("record_id"))).where("NOT is_repeat")

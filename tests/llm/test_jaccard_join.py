@@ -48,7 +48,7 @@ def rows():
     texts += [drift[start : start + 100] for start in (*range(0, 200, 10), *range(201, 400, 10))]
     texts += [edge, edge[:84], edge[21:], long, edited(long, 50)]
     texts += [prose(random, random.randrange(5, 60), vocabulary=2) for _ in range(40)]
-    texts = [" ".join(words) for words in texts] + ["Two words", "two\nWORDS ", "two words more", "É", "é", None, "", " "]
+    texts = [*map(" ".join, texts), "Two words", "two\nWORDS ", "two words more", "É", "é", None, "", " "]
     random.shuffle(texts)
     return list(enumerate(texts, -20))
 

@@ -28,7 +28,8 @@ def test_held_out_texts_are_identified_from_all_their_characters(spark):
         return " ".join("".join(random.choices(SYLLABLES[language], k=3)) for _ in range(words))
 
     rows = [(n, text(language, 8), language) for n, language in enumerate([*SYLLABLES] * 60)]
-    odd = [(200, None, "ka"), (201, "", None), (202, "12 ... ½", "ak"), (203, text("ka", 500) + text("ak", 90_000), None)]
+    misleading_opening = text("ka", 500) + text("ak", 90_000)
+    odd = [(200, None, "ka"), (201, "", None), (202, "12 ... ½", "ak"), (203, misleading_opening, None)]
     docs = documents(spark, [*rows, *odd, rows[0], (None, text("ak", 9).upper(), None)], SCHEMA)
     found = predictions(docs, train_language_model(docs.where("doc_id NOT BETWEEN 90 AND 199")))
     assert [found[n][0] for n in range(90, 180)] == [row[2] for row in rows[90:]]

@@ -28,7 +28,8 @@ def test_weights_rotate_in_code_point_order_with_null_last(spark):
 
 def test_what_a_full_source_cannot_supply_is_reshared_until_it_fits(spark):
     # Of 1,500 words, "a" is offered 937.5 and stops at 200. Then "b" is offered 866.7 and stops at 600.
-    sizes = frame(spark, {"source": "string", "source_size": "bigint"}, [("a", 100), ("b", 300), (None, 500), ("x", 100)])
+    words = [("a", 100), ("b", 300), (None, 500), ("x", 100)]
+    sizes = frame(spark, {"source": "string", "source_size": "bigint"}, words)
     weights = frame(spark, {"source": "string", "weight": "int"}, [("a", 5), ("b", 2), (None, 1), ("absent", 9)])
     targets = source_targets(sizes, Recipe(weights, total_share=1.5, max_epochs=2))
     assert dict(rows_of(targets, "source", "target")) == {"a": 200, "b": 600, None: 700, "x": 0}

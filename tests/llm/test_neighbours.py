@@ -11,8 +11,8 @@ from tests.support.tables import rows_of
 
 def vectors(spark, rows):
     ids, values = pa.array([row[0] for row in rows], pa.int64()), [row[1] for row in rows]
-    table = {"vec_id": ids, "embedding": pa.array(values, pa.list_(pa.float64())), "id": ids, "part": ids, "vector": ids}
-    return spark.createDataFrame(pa.table(table))
+    table = dict.fromkeys(("vec_id", "id", "part", "vector"), ids)
+    return spark.createDataFrame(pa.table({**table, "embedding": pa.array(values, pa.list_(pa.float64()))}))
 
 
 def clustered(count, seed=0):

@@ -94,7 +94,8 @@ def test_shards_describe_each_text_and_grow_into_one_new_shard(spark, supplied_d
 def test_classifiers_are_accurate_on_their_held_out_fold(spark, supplied_dir, query, answer, truth, fold, folds):
     found, known = rows_of(query(spark, supplied_dir), "doc_id", "held_out", answer), dict(table(supplied_dir, *truth))
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold) for doc_id, held_out, _ in found)
-    assert np.mean([given == known[doc_id] for doc_id, held_out, given in found if held_out and doc_id in known]) >= 0.97
+    right = [given == known[doc_id] for doc_id, held_out, given in found if held_out and doc_id in known]
+    assert np.mean(right) >= 0.97
 
 
 def write_corpus(folder, rows, labels):
