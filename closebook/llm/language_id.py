@@ -35,28 +35,46 @@ class LanguageModel(NamedTuple):
     bucket_bits: int
 
 
-def ngram_counts(texts: pa.Array, longest: int, bucket_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sparse matrix of counts as (row, bucket, count), by rising row. A text without letters has no entry."""
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-case code points of all texts, with one space around and between words, and each text's length."""
     padded = [f" {text} " for text in texts.to_pylist()]
-    lengths = np.fromiter(map(len, padded), np.int64, len(padded))
+    starts = offsets_of(np.fromiter(map(len, padded), np.int64, len(padded)))[:-1]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    present = np.flatnonzero(np.bincount(points))
-    folded = np.zeros(present[-1] + 1, np.uint32)
+    folded = np.zeros(points.max() + 1, np.uint32)
+    folded[points] = True
+    present = np.flatnonzero(folded)
     folded[present] = [ord(char.lower()[0]) if char.isalpha() else _SPACE for char in map(chr, present)]
-    points = folded.take(points)
-
+    points = folded[points]
     kept = points != _SPACE
     kept[1:] |= points[:-1] != _SPACE
-    kept[offsets_of(lengths)[:-1]] = True
-    cell_type = np.uint32 if len(padded) << bucket_bits <= 2**32 else np.uint64
-    points, rows = points[kept], np.repeat(np.arange(len(padded), dtype=cell_type) << bucket_bits, lengths)[kept]
+    kept[starts] = True
+    return points[kept], np.add.reduceat(kept, starts, dtype=np.int32)
 
+
+def _ngram_cells(points: np.ndarray, rows: np.ndarray, longest: int, bucket_bits: int) -> np.ndarray:
+    """The row and bucket, as one number, of each n-gram that starts among the first `_SLICE_BYTES` points."""
     hashes = points * _MULTIPLIER
-    cells = [(rows | hashes >> (32 - bucket_bits))[points != _SPACE]]
-    for extra in range(1, longest):
-        hashes = ((hashes ^ hashes >> 15)[:-1] + points[extra:]) * _MULTIPLIER
-        cells.append((rows[extra:] | hashes >> (32 - bucket_bits))[rows[extra:] == rows[:-extra]])
-    cells, counts = tally(np.concatenate(cells))
+    cells = []
+    for extra in range(longest):
+        if extra:
+            hashes = ((hashes ^ hashes >> 15)[:-1] + points[extra:]) * _MULTIPLIER
+        wanted = rows[extra:] == rows[:-extra] if extra else points != _SPACE
+        wanted[_SLICE_BYTES:] = False
+        cells.append((rows[extra:] | hashes >> (32 - bucket_bits))[wanted])
+    return np.concatenate(cells)
+
+
+def ngram_counts(texts: pa.Array, longest: int, bucket_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sparse matrix of counts as (row, bucket, count), by rising row. A text without letters has no entry.
+
+    A long text is counted in overlapping pieces, to bound memory, and may have several entries for a bucket.
+    """
+    points, lengths = _letters(texts)
+    cell_type = np.uint32 if len(texts) << bucket_bits <= 2**32 else np.uint64
+    rows = np.repeat(np.arange(len(texts), dtype=cell_type) << bucket_bits, lengths)
+    pieces = (slice(start, start + _SLICE_BYTES + longest - 1) for start in range(0, len(points), _SLICE_BYTES))
+    tallies = [tally(_ngram_cells(points[piece], rows[piece], longest, bucket_bits)) for piece in pieces]
+    cells, counts = map(np.concatenate, zip(*tallies))
     return (cells >> bucket_bits).astype(np.intp), (cells & (2**bucket_bits - 1)).astype(np.intp), counts
 
 

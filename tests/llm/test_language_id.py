@@ -5,9 +5,10 @@ import re
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from closebook.llm.language_id import identify_languages, train_language_model
+from closebook.llm.language_id import identify_languages, ngram_counts, train_language_model
 from tests.llm.corpus import TEXTS, documents
 from tests.support.tables import rows_of
 
@@ -56,6 +57,11 @@ def test_the_score_is_the_naive_bayes_posterior(spark):
     assert predictions(documents(spark, [(1, "ab cz")]), model) == {1: expected}
 
 
+def test_every_ngram_of_a_long_text_is_counted_once():
+    rows, _, counts = ngram_counts(pa.array(["ab", "x" * 700_000]), longest=3, bucket_bits=17)
+    assert (counts[rows == 0].sum(), counts[rows == 1].sum()) == (2 + 3 + 2, 3 * 700_000 + 1)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same", "b"), (2, "same", "a")], SCHEMA)
     assert predictions(docs, train_language_model(docs)) == {1: ("a", 0.5), 2: ("a", 0.5)}
