@@ -7,6 +7,7 @@ tokenizers library, whatever the lexicon holds.
 
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from closebook.filesystem import SharedPath
 from closebook.llm.arrays import bounded_slices, interleave, list_array, offsets_of
 from closebook.llm.bpe_rules import BpeRules, merge_words, parse_rules, split_chunks
-from closebook.llm.frames import text_or_empty
+from closebook.llm.frames import stored_result, text_or_empty
 from closebook.llm.lexicon import Lexicon, compile_lexicon
 from closebook.llm.words import split_words
 from closebook.scaling.scratch import session_folder
@@ -63,7 +64,7 @@ def _slices(columns: Iterator[pa.Array], size: int) -> Iterator[pa.Array]:
 
 
 class CorpusTokenizer:
-    """The tokenizer in the JSON file at `path`, with a lexicon of the `lexicon_words` commonest words of `docs`.
+    """The tokenizer in the JSON file at `path`, with up to `lexicon_words` of the commonest words of `docs`.
 
     `encode` and `decode` are column expressions, so they move no rows and cannot clash with other columns. They
     work on any table, including an empty one, and give equal rows equal results.
@@ -89,9 +90,13 @@ class CorpusTokenizer:
             rules = BpeRules(*shared.value)
             return (_count_words(rules, batch["text"]) for batch in bounded_slices(batches, "text", _SLICE_BYTES))
 
-        counts = texts.mapInArrow(count, "word string, uses bigint").where(F.octet_length("word") <= LONGEST_ENTRY_BYTES)
-        commonest = counts.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word")
-        return pa.array([row.word for row in commonest.limit(limit).collect()], pa.string())
+        found = texts.mapInArrow(count, "word string, uses bigint").where(F.octet_length("word") <= LONGEST_ENTRY_BYTES)
+        counts = stored_result(texts.sparkSession, lambda: found.groupBy("word").agg(F.sum("uses").alias("uses")))
+        # A top-k would gather `limit` words from every partition. The distinct counts of n words number under √(2n).
+        levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(limit + 1).collect()
+        reached = accumulate(words for _, words in levels)
+        too_rare = next((uses for (uses, _), words in zip(levels, reached) if words > limit), 0)
+        return counts.where(F.col("uses") > too_rare).select("word").toArrow()["word"].combine_chunks()
 
     def encode(self, text_column: str) -> Column:
         """The ids of each whole text, however long; none for a null or blank one. Special tokens are recognised."""
