@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from closebook.filesystem import SharedPath
 from closebook.llm.arrays import bounded_slices, interleave, list_array, offsets_of
 from closebook.llm.bpe_rules import BpeRules, merge_words, parse_rules, split_chunks
+from closebook.llm.fitting import computed_in_a_task
 from closebook.llm.frames import stored_result, text_or_empty
 from closebook.llm.lexicon import Lexicon, compile_lexicon
 from closebook.llm.words import split_words
@@ -41,6 +42,12 @@ def _count_words(rules: BpeRules, texts: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({"word": distinct.dictionary, "uses": counts})
 
 
+def _lexicon_file(rules: BpeRules, frequent: pa.Table) -> bytes:
+    words = frequent["word"].combine_chunks()
+    entries = dict(zip(words.to_pylist(), merge_words(rules, words).to_pylist()))
+    return compile_lexicon(entries | {token: [number] for token, number in rules.special_ids.items()})
+
+
 def _concatenated(lists: pa.ListArray, picks: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """The picked lists, with those between neighbouring offsets joined into one."""
     picked = lists.take(picks)
@@ -72,18 +79,15 @@ class CorpusTokenizer:
 
     def __init__(self, docs: DataFrame, path: str, text_column: str = "text", lexicon_words: int = LEXICON_WORDS):
         spark = docs.sparkSession
-        rules = parse_rules(SharedPath(spark, path).read_text())
-        self._rules = spark.sparkContext.broadcast(tuple(rules))
+        shared = self._rules = spark.sparkContext.broadcast(tuple(parse_rules(SharedPath(spark, path).read_text())))
         words = self._frequent_words(docs.select(text_or_empty(text_column).alias("text")), lexicon_words)
-        entries = dict(zip(words.to_pylist(), merge_words(rules, words).to_pylist()))
-        entries |= {token: [number] for token, number in rules.special_ids.items()}
         self._lexicon_name = f"lexicon-{uuid.uuid4().hex}.arrow"
         # Every executor that joins later fetches this file, so it must outlive the job that uses it.
         file = SharedPath(spark, session_folder(spark)) / self._lexicon_name
-        file.create_bytes(compile_lexicon(entries))
+        file.create_bytes(computed_in_a_task(words, lambda table: _lexicon_file(BpeRules(*shared.value), table)))
         spark.sparkContext.addFile(str(file))
 
-    def _frequent_words(self, texts: DataFrame, limit: int) -> pa.Array:
+    def _frequent_words(self, texts: DataFrame, limit: int) -> DataFrame:
         shared = self._rules
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +100,7 @@ class CorpusTokenizer:
         levels = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(limit + 1).collect()
         reached = accumulate(words for _, words in levels)
         too_rare = next((uses for (uses, _), words in zip(levels, reached) if words > limit), 0)
-        return counts.where(F.col("uses") > too_rare).select("word").toArrow()["word"].combine_chunks()
+        return counts.where(F.col("uses") > too_rare).select("word")
 
     def encode(self, text_column: str) -> Column:
         """The ids of each whole text, however long; none for a null or blank one. Special tokens are recognised."""

@@ -35,12 +35,6 @@ def keep_rows(docs: DataFrame, chosen: DataFrame, id_column: str, text_column: s
     return kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("row.*")
 
 
-def hash_sample(rows: DataFrame, unique_key: str, size: int, salt: str) -> DataFrame:
-    """The `size` rows whose keys hash lowest. Rows are counted first, so only about twice as many are gathered."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(salt), unique_key), 11) / 2.0**53
-    return rows.where(draw * rows.count() < 2 * size + 100).orderBy(draw, unique_key).limit(size)
-
-
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Run `build` and store its result in the shared folder, freeing the disk that the steps between took.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import list_array, offsets_of, ranges, run_offsets
-from closebook.llm.frames import hash_sample
+from closebook.llm.fitting import hash_sample
 from closebook.llm.router import Router, fit_router
 from closebook.scaling.scratch import materialize
 

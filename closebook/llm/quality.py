@@ -1,6 +1,7 @@
 """A learned quality score: a factorisation machine over hashed words, structure statistics and metadata."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -13,7 +14,8 @@ from pyspark.sql.types import NumericType
 
 from closebook.llm.arrays import bounded_slices, list_array, offsets_of, owners_of, tally
 from closebook.llm.factorisation_machine import FactorisationMachine, SparseRows, fit_machine
-from closebook.llm.frames import hash_sample, text_or_empty
+from closebook.llm.fitting import computed_in_a_task, hash_sample
+from closebook.llm.frames import text_or_empty
 from closebook.llm.words import Words, run_hashes, split_words
 from closebook.scaling.scratch import materialize
 
@@ -121,6 +123,15 @@ def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "label"]).append_column("columns", columns).append_column("values", values)
 
 
+def _fit(width: int, rank: int, seed: int, examples: pa.Table) -> tuple:
+    table = examples.sort_by("doc_id")
+    columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
+    x = SparseRows(
+        len(table), columns.value_parent_indices().to_numpy(), columns.flatten().to_numpy(), values.flatten().to_numpy()
+    )
+    return tuple(fit_machine(x, table["label"].to_numpy(), width, rank, seed))
+
+
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -147,13 +158,9 @@ def train_quality_model(
     examples = _sample(rows, known, max_examples, max_sample_bytes, seed).mapInArrow(
         _featurise, "doc_id bigint, label double, columns array<int>, values array<float>"
     )
-    table = examples.toArrow().sort_by("doc_id")
-    columns, values = table["columns"].combine_chunks(), table["values"].combine_chunks()
-    x = SparseRows(
-        len(table), columns.value_parent_indices().to_numpy(), columns.flatten().to_numpy(), values.flatten().to_numpy()
-    )
     width = _FIRST_METADATA_COLUMN + len(metadata) * METADATA_BUCKETS
-    return QualityModel(fit_machine(x, table["label"].to_numpy(), width, rank, seed), tuple(metadata))
+    parameters = computed_in_a_task(examples, partial(_fit, width, rank, seed))
+    return QualityModel(FactorisationMachine(*parameters), tuple(metadata))
 
 
 def quality_score(docs: DataFrame, model: QualityModel, text_column: str = "text") -> Column:
