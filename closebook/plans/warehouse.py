@@ -113,7 +113,10 @@ def fact_incremental_load(
     return load_audit.increment_effect(store.read(load.LINES_TABLE), earlier)
 
 
-def chart_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def chart_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Re-map the fact under the newest submitted chart, and show what changes group and what that does to EBIT."""
     chart, workbook_files = read_inputs(spark, data_dir, "chart_of_accounts", "workbook_files")
-    return load.restate_chart(read_fact(spark, data_dir), chart, workbook_files, open_store(spark, output_dir))
+    fact = read_written_fact(spark, data_dir, warehouse_dir)
+    return load.restate_chart(fact, chart, workbook_files, open_store(spark, output_dir))

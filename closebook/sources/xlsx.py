@@ -8,6 +8,7 @@ import posixpath
 import re
 import zlib
 from collections.abc import Collection, Iterable, Iterator
+from itertools import islice
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -84,34 +85,32 @@ def _sheet_rows(package: ZipFile, part: str, strings: list[str]) -> Iterator[dic
             }
 
 
-def _workbook_rows(content: bytes, sheets: Collection[str]) -> list[dict]:
+def _workbook_rows(content: bytes, sheets: Collection[str]) -> Iterator[dict]:
     with ZipFile(io.BytesIO(content)) as package:
         parts, strings = {}, []
         for _, link in _elements(package, "xl/_rels/workbook.xml.rels", "Relationship"):
             part = parts[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
             if link.attrib["Type"].endswith("/sharedStrings"):
                 strings = [_string(item, ns) for ns, item in _elements(package, part, "si")]
-        rows = []
         for _, sheet in _elements(package, "xl/workbook.xml", "sheet"):
             about = {name.rpartition("}")[2]: value for name, value in sheet.items()}
             if about["name"] in sheets:
-                rows += ({"sheet": about["name"], **row} for row in _sheet_rows(package, parts[about["id"]], strings))
-        return rows
+                for row in _sheet_rows(package, parts[about["id"]], strings):
+                    yield {"sheet": about["name"], **row}
+
+
+def _decoded(file: dict, sheets: Collection[str]) -> list[pa.RecordBatch]:
+    """A workbook counts whole or not at all, so its rows are held until its end, packed as Arrow."""
+    rows = (file | row for row in _workbook_rows(file.pop("content"), sheets))
+    try:
+        chunks = iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])
+        return [pa.RecordBatch.from_pylist(chunk, SHEET_ROWS) for chunk in chunks]
+    except _DAMAGE as error:
+        return [pa.RecordBatch.from_pylist([file | {"problem": f"{type(error).__name__}: {error}"}], SHEET_ROWS)]
 
 
 def decode(batches: Iterable[pa.RecordBatch], sheets: Collection[str]) -> Iterator[pa.RecordBatch]:
     """Turn batches of workbook files into `SHEET_ROWS`. A damaged file gives only a row with its `problem`."""
-    pending = []
     for batch in batches:
         for index in range(batch.num_rows):
-            (file,) = batch.slice(index, 1).to_pylist()
-            try:
-                rows = _workbook_rows(file.pop("content"), sheets)
-            except _DAMAGE as error:
-                rows = [{"problem": f"{type(error).__name__}: {error}"}]
-            pending += ({**file, **row} for row in rows)
-            if len(pending) >= _ROWS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(pending, SHEET_ROWS)
-                pending = []
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, SHEET_ROWS)
+            yield from _decoded(batch.slice(index, 1).to_pylist()[0], sheets)

@@ -70,8 +70,8 @@ def unreadable(df):
     """Spoil the frame's files for the length of the block, so that whatever reads one fails. Yields their names."""
     contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(uri).path)) for uri in df.inputFiles())}
     assert contents
-    for path in contents:
-        path.write_bytes(b"spoilt")
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
     yield set(df.inputFiles())
     for path, content in contents.items():
         path.write_bytes(content)

@@ -10,10 +10,11 @@ import pytest
 from closebook import schemas
 from closebook.plans import deliveries, warehouse
 from closebook.sources import xlsx
-from closebook.sources.store import TableStore
+from closebook.sources.partitions import by_hash
+from closebook.sources.store import TableStore, partitions_of
 from closebook.sources.workbooks import read_workbook_sheets
 from tests.support import messy_books, small_books
-from tests.support.tables import arrow_table, in_order, rows_of, run_sql, write_inputs
+from tests.support.tables import arrow_table, in_order, rows_of, run_sql, unreadable, write_inputs
 from tests.support.xlsx import RawCell, workbook
 
 MONTHS = {"Sep-26": "2026-09", "Oct-26": "2026-10", "Jan-27": "2027-01"}
@@ -244,3 +245,18 @@ def test_without_workbooks_every_line_is_unmapped(spark, tmp_path):
     files = [(file_id, "sent twice.csv", "ledger", small_books.ENTERED, extract) for file_id in (1, 2)]
     summary = warehouse.warehouse_build_from_files(spark, write_inputs(tmp_path, {"csv_files": files}))
     assert rows_of(summary) == [("Actual", "2026-09", "UNMAPPED", None, 1, -5)]
+
+
+def test_revising_one_store_neither_reads_nor_rewrites_the_rest_of_the_budget(spark, tmp_path):
+    budget = [(f"ST-{number:02}", "Rent", *[1] * 12) for number in range(200)]
+    revision = workbook({"Budget_by_Month": [[*schemas.BUDGET_IDS, "Sep-26", "Oct-26"], ["ST-07", "Rent", 5, 6]]})
+
+    def merge(*files):
+        folder = write_inputs(tmp_path / f"in-{len(files)}", {"budget_wide": budget, "workbook_files": files})
+        return deliveries.budget_revision_merge(spark, folder, str(tmp_path / "out"))
+
+    own = partitions_of(merge().where("cost_center = 'ST-07'"), by_hash("cost_center"))
+    with unreadable(TableStore(spark, str(tmp_path / "out")).read("budget", set(range(32)) - set(own))) as spared:
+        merged = merge((1, "revision.xlsx", small_books.ENTERED, revision))
+    assert rows_of(merged.where("revisions > 0"), "cost_center", "amount") == [("ST-07", 5), ("ST-07", 6)]
+    assert (merged.count(), len(spared), len(set(merged.inputFiles()) - spared)) == (2400, 31, 1)
