@@ -88,13 +88,14 @@ def load_extract(
     Raises `LoadRefused` before anything is written, unless the extract ends in `close_period` and, if the sender
     gave a `control_total`, has that many lines without its duplicates.
     """
+
+    def plan() -> tuple[DataFrame, DataFrame, DataFrame]:
+        budget, chart, stores = read_inputs(store.spark, input_dir, *WAREHOUSE_INPUTS[1:])
+        return build_fact(ledger, budget_cells(budget), chart), chart, stores
+
+    (rows, chart, stores), _ = side_by_side(store.spark, plan, lambda: _screen(ledger, close_period, control_total))
     with store.transaction():
-        (budget, chart, stores), _ = side_by_side(
-            store.spark,
-            lambda: read_inputs(store.spark, input_dir, *WAREHOUSE_INPUTS[1:]),
-            lambda: _screen(ledger, close_period, control_total),
-        )
-        fact = write_fact(build_fact(ledger, budget_cells(budget), chart), store)
+        fact = write_fact(rows, store)
         warehouse, profile = side_by_side(
             store.spark, lambda: write_dimensions(chart, stores, store), lambda: materialize(load_profile(fact))
         )
