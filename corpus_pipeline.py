@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 A stage takes the session, the documents that the stage before kept, and the input folder. Every stage but the
-last returns the columns that it was given, extra ones included, and an empty table gives an empty table.
+last returns the columns that it was given, extra ones of any name included. Texts count whole, however long, nulls
+in columns that a stage does not judge pass through, and an empty table gives an empty table.
 """
 
 from functools import partial
@@ -18,27 +19,39 @@ from closebook.llm.queries import read_table, standard_quality_model, standard_r
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier accepts. A null text is judged as an empty one; without labels, all stay."""
+    """The documents that score at least 0.5, repeated rows included. Without labels, all do.
+
+    A null text is judged as an empty one, and a null `n_chars` as a length of its own.
+    """
     return drop_low_quality(docs, standard_quality_model(spark, sf_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, that of the least id, of all whose texts differ in white space at most. Null counts as empty."""
+    """One row, that of the least id, of all whose texts differ in white space at most.
+
+    A null text counts as empty, a null id as the greatest, and a repeated row stays once.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, that of the least id, of each group of near copies. Rows without words or id are in no group."""
+    """One row, that of the least id, of each group of near copies.
+
+    Rows without words or without an id are in no group and stay. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each time that the standard mix takes a document. One without words is never taken."""
+    """A row for each time that the standard mix takes a document; each source's last is cut at its budget.
+
+    A null source is a source, rows with null or repeated ids are documents, and one without words is never taken.
+    """
     return mix_sources(docs, standard_recipe(docs), length_column="n_chars")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: `doc_id`, `lang`, `source`, `token_ids` and `n_tokens`. A null or blank text has no tokens."""
+    """Per row, repeated or not: `doc_id`, `lang`, `source`, `token_ids` and `n_tokens`. A null text has no tokens."""
     encoded = docs.select("doc_id", "lang", "source", standard_tokenizer(docs).encode("text").alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
