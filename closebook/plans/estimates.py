@@ -51,10 +51,10 @@ def revenue_forecast(
     store = open_store(spark, output_dir)
     with store.transaction():
         forecasts = store.write("forecasts", forecast.forecast_revenue(sales, [months_before(period, 3), period]))
-        errors = store.write("backtest_error", forecast.backtest_error(forecasts))
-    for row in errors.collect():
+        store.write("backtest_error", forecast.backtest_error(forecasts))
+    for row in store.read("backtest_error").collect():
         log.info("backtest: %s", row.asDict())
-    return forecasts
+    return store.read("forecasts")
 
 
 def pnl_group_suggestion(
@@ -65,6 +65,6 @@ def pnl_group_suggestion(
     store = open_store(spark, output_dir)
     with store.transaction():
         suggestions = store.write("group_suggestions", suggested)
-        accuracy = store.write("holdout_accuracy", group_suggestion.holdout_accuracy(suggestions))
-    log.info("holdout: %s", accuracy.first().asDict())
-    return suggestions
+        store.write("holdout_accuracy", group_suggestion.holdout_accuracy(suggestions))
+    log.info("holdout: %s", store.read("holdout_accuracy").first().asDict())
+    return store.read("group_suggestions")
