@@ -184,16 +184,30 @@ def _centre_cells(members: DataFrame, families: DataFrame) -> DataFrame:
     return placed.withColumns({"left_tile": F.lit(_CENTRE), "on_left": is_centre})
 
 
+def _tile_pairs(tiled: DataFrame, percent: int) -> DataFrame:
+    """The top of the traversal: pairs of tiles that share a leading token, pruned by sizes and possible overlap.
+
+    Two sets overlap by no more than the tokens from their first shared one on, which limits a partner's size.
+    Two `settled` tiles are connected already.
+    """
+    leading = F.posexplode(F.slice("tokens", 1, F.col("probing"))).alias("place", "token")
+    tokens = tiled.select("family", "settled", "tile", "size", F.size("tokens").cast("bigint").alias("shared"), leading)
+    largest_partner = (F.col("shared") - F.col("place")) * (100 + percent) / percent - F.col("size")
+    held = tokens.groupBy("family", "token", "settled", "tile").agg(
+        F.min("size").alias("smallest"), F.max(largest_partner).alias("largest_partner")
+    )
+    pairs = held.where("NOT settled").alias("a").join(held.alias("b"), ["family", "token"])
+    possible = pairs.where("a.smallest <= b.largest_partner AND b.smallest <= a.largest_partner")
+    return possible.where("b.settled OR a.tile <= b.tile").select("family", "a.tile", "b.tile").toDF(*_CELL).distinct()
+
+
 def _tile_pair_cells(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The pairs of tiles that share a leading token, except pairs of `settled` tiles, which are connected."""
+    """The members, tiled with the `settled` ones apart, once for each pair of tiles that may hold a link."""
     counts = members.groupBy("family", "settled").agg(_tile_count(settings))
     tile = 2 * _tile() + F.col("settled").cast("int")
     tiled = materialize(lookup(members, counts, ["family", "settled"], "inner").withColumn("tile", tile))
-    held = tiled.select("family", "settled", "tile", _prefix("probing")).distinct()
-    left = held.where("NOT settled").select("family", "token", F.col("tile").alias("left_tile"))
-    pairs = left.join(held.withColumnRenamed("tile", "right_tile"), ["family", "token"])
-    pairs = pairs.where("settled OR left_tile <= right_tile").select(*_CELL).distinct()
-    sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("left_tile", "right_tile"))))
+    either_tile = F.explode(F.array_distinct(F.array("left_tile", "right_tile")))
+    sides = _tile_pairs(tiled, settings.percent).withColumn("tile", either_tile)
     return tiled.join(sides, ["family", "tile"]).withColumn("on_left", F.col("tile") != F.col("right_tile"))
 
 

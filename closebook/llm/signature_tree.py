@@ -32,7 +32,10 @@ class Link(NamedTuple):
 
 @dataclass
 class Node:
-    """`hidden` is the most tokens that one member has on bits that another of its tokens has set."""
+    """Members have a size of at least `smallest`, and at most `largest` tokens that another set may have too.
+
+    `hidden` is the most tokens that one member has on bits that another of its tokens has set.
+    """
 
     bitmap: int
     hidden: int
@@ -108,7 +111,7 @@ class SignatureJoin:
         bits = np.zeros(self._width, bool)
         bits[member.tokens % self._width] = True
         bitmap = int.from_bytes(np.packbits(bits).tobytes(), "little")
-        return Node(bitmap, len(member.tokens) - bitmap.bit_count(), member.size, member.size, member)
+        return Node(bitmap, len(member.tokens) - bitmap.bit_count(), member.size, len(member.tokens), member)
 
     def _branch(self, a: Node, b: Node) -> Node:
         return Node(
