@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from closebook.llm.arrays import list_array, offsets_of, ranges, run_offsets
 from closebook.llm.fitting import hash_sample
+from closebook.llm.frames import stored_result
 from closebook.llm.router import Router, fit_router
-from closebook.scaling.scratch import materialize
 
 _MATCHES = "query_id bigint, vec_id bigint, score double, part int"
 _SAMPLE_ROWS_PER_PART = 32
@@ -34,15 +34,14 @@ class VectorIndex(NamedTuple):
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = vectors.select(
-        F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("vector")
-    )
+    """The rows that take part. Vectors keep their type, often half the size of a double, until they are scored."""
+    rows = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
 def _one_per_id(rows: DataFrame, dimension: int) -> DataFrame:
-    return materialize(rows.where(F.size("vector") == dimension).groupBy("id").agg(F.max("vector").alias("vector")))
+    return rows.where(F.size("vector") == dimension).groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _sample(rows: DataFrame, size: int, salt: str) -> pa.Table:
@@ -51,7 +50,7 @@ def _sample(rows: DataFrame, size: int, salt: str) -> pa.Table:
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().to_numpy().reshape(len(whole), -1)
+    return whole.flatten().cast(pa.float64()).to_numpy().reshape(len(whole), -1)
 
 
 def _routed(rows: DataFrame, router: Router, depth: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -63,7 +62,7 @@ def _routed(rows: DataFrame, router: Router, depth: Callable[[np.ndarray], np.nd
         counts = depth(ranking)
         return list_array(offsets_of(counts), ranking[np.arange(ranking.shape[1]) < counts[:, None]])
 
-    routed = materialize(rows.withColumn("parts", likeliest("vector")))
+    routed = stored_result(rows.sparkSession, lambda: rows.withColumn("parts", likeliest("vector")))
     return routed.select("id", "vector", F.explode("parts").alias("part"))
 
 
