@@ -27,7 +27,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from closebook.filesystem import SharedPath
 from closebook.llm.arrays import bounded_slices
 from closebook.llm.frames import stored_result, text_or_empty
-from closebook.llm.warc_format import Fields, format_record, parse_fields, parse_records, sha1_base32, split_http
+from closebook.llm.warc_format import (
+    Fields,
+    GzipMembers,
+    format_record,
+    parse_fields,
+    parse_records,
+    sha1_base32,
+    split_http,
+)
 from closebook.scaling.joins import lookup
 from closebook.scaling.scratch import materialize
 
@@ -188,14 +196,16 @@ def _read_archive(uri: str, with_payload: bool) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     with files.open_input_stream(path, compression=None) as stored:
         stream = io.BufferedReader(stored, 1 << 20)
+        if path.lower().endswith(".gz"):
+            stream = io.BufferedReader(GzipMembers(stream), 1 << 16)
         try:
-            for headers, block in parse_records(gzip.open(stream) if path.lower().endswith(".gz") else stream):
+            for headers, block in parse_records(stream):
                 rows.append(_record_row(headers, block, with_payload) | {"archive": uri})
                 size += len(block) + 1024
                 if size > _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, RECORD)
                     rows, size = [], 0
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+        except (ValueError, zlib.error) as damage:
             rows.append({"archive": uri, "error": str(damage)})
     yield pa.RecordBatch.from_pylist(rows, RECORD)
 

@@ -2,12 +2,43 @@
 
 import base64
 import hashlib
+import io
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 Fields = dict[str, list[str]]
 
 _BLANK_LINES = (b"\r\n", b"\n")
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
+
+
+class GzipMembers(io.RawIOBase):
+    """The content of consecutive gzip members.
+
+    Archives have a small member per record. This reads in small steps, where `gzip.open` would copy its large
+    buffer and parse a header in Python for each.
+    """
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._member, self._pending = stream, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            compressed = self._pending or self._stream.read(8192)
+            if not compressed and not self._member:
+                return 0
+            member = self._member or zlib.decompressobj(_GZIP_FRAMING)
+            content = member.decompress(compressed, len(buffer))
+            self._member, self._pending = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+            if content:
+                buffer[: len(content)] = content
+                return len(content)
+            if not compressed and self._member:
+                raise ValueError("the archive ends inside a gzip member")
 
 
 def sha1_base32(payload: bytes) -> str:

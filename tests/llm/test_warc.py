@@ -3,11 +3,14 @@
 import base64
 import gzip
 import hashlib
+import io
 import zlib
+from random import Random
 
 import pytest
 
 from closebook.llm.warc import assemble_captures, read_records, resolve_revisits, write_archives
+from closebook.llm.warc_format import GzipMembers
 from closebook.scaling.scratch import materialize
 from tests.llm.corpus import documents
 from tests.support.tables import in_order, rows_of
@@ -79,6 +82,13 @@ def test_captures_are_assembled_across_files_and_damage_is_reported(spark, tmp_p
     ]
 
 
+def test_gzip_members_of_any_size_are_read_in_turn():
+    random = Random(0)
+    parts = [random.randbytes(random.choice([0, 1, 900, 8170, 50_000])) * random.choice([1, 30]) for _ in range(60)]
+    members = io.BytesIO(b"".join(gzip.compress(part, 1) for part in parts))
+    assert io.BufferedReader(GzipMembers(members)).read() == b"".join(parts)
+
+
 def test_an_empty_table_gives_no_archives_and_no_captures(spark, tmp_path):
     assert write_archives(documents(spark, [], PAGES), str(tmp_path / "new")).isEmpty()
     assert assemble_captures(read_records(spark, str(tmp_path / "new"))).isEmpty()
