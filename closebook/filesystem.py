@@ -36,6 +36,19 @@ class SharedPath:
         """The names in this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def count_files(self) -> int:
+        """How many files lie here, at any depth."""
+        return self._fs.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
+    def hidden_paths(self) -> Iterator[str]:
+        """The relative paths of the files and folders below this one that Spark skips for their names."""
+        for entry in self._fs.listStatus(self._path):
+            name = entry.getPath().getName()
+            if name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_"):
+                yield name
+            elif entry.isDirectory():
+                yield from (f"{name}/{below}" for below in (self / name).hidden_paths())
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

@@ -1,8 +1,8 @@
 """Folders of delivered files, read into the same shape as the input tables that hold such files.
 
 Every file with the right extension, in any case and at any depth, gives a row, even if it is empty. Its
-`file_name` is its path below the folder. Any other file is logged with the reason. As everywhere in Spark,
-names that begin with a dot or an underscore are hidden.
+`file_name` is its path below the folder. Any other file is logged with the reason, and so is whatever Spark
+hides because its name begins with a dot or an underscore.
 """
 
 import logging
@@ -18,9 +18,9 @@ from closebook.sources.extracts import LEDGER_FEED, SALES_FEED
 log = logging.getLogger(__name__)
 
 
-def _with_empty_files(files: DataFrame) -> DataFrame:
+def _with_empty_files(files: DataFrame, listed: list[str]) -> DataFrame:
     """Spark lists a file of no bytes but reads no row from it, so those rows are made from the listing."""
-    spark, listed = files.sparkSession, files.inputFiles()
+    spark = files.sparkSession
     if files.count() == len(listed):
         return files
 
@@ -41,11 +41,20 @@ def _warn_about(files: DataFrame, reason: str) -> None:
         log.warning("%s is not loaded: %s", row.file_name, reason)
 
 
+def _visible_files(spark: SparkSession, folder: str) -> DataFrame:
+    files, root = spark.read.load(folder, "binaryFile", recursiveFileLookup=True), SharedPath(spark, folder)
+    listed = files.inputFiles()
+    if root.count_files() > len(listed):
+        for path in root.hidden_paths():
+            log.warning("%s is not loaded: its name marks it as hidden", path)
+    return _with_empty_files(files, listed)
+
+
 def _read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """One row per file. A file that is saved again under the same name counts as a new delivery."""
     path, root = F.col("path"), f"{SharedPath(spark, folder)}/"
     below_root = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
-    files = _with_empty_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True)).select(
+    files = _visible_files(spark, folder).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         below_root.otherwise(F.substring_index(path, "/", -1)).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),

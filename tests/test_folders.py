@@ -59,6 +59,15 @@ def test_nested_upper_case_and_empty_extracts_are_screened_and_strays_are_named(
     assert "legder/g.csv is not loaded: it lies neither in ledger/ nor in drivers/" in caplog.text
 
 
+def test_hidden_files_and_folders_are_named(spark, deliver, caplog):
+    names = ("a.txt", "_draft.txt", "north/.b.txt", "_old/c.txt", "_unit=7/d.txt")
+    texts = read_commentaries(spark, f"{deliver('commentaries', dict.fromkeys(names, '1'))}/commentaries")
+    assert rows_of(texts, "file_name") == [("_unit=7/d.txt",), ("a.txt",)]
+    assert sorted(message for message in caplog.messages if "not loaded" in message) == [
+        f"{path} is not loaded: its name marks it as hidden" for path in ("_draft.txt", "_old", "north/.b.txt")
+    ]
+
+
 def test_an_empty_workbook_is_listed_as_unreadable(spark, deliver, tmp_path):
     assert budget_workbook_ingest(spark, deliver("workbook_files", {"q3/E.XLSX": ""}), str(tmp_path / "out")).isEmpty()
     assert TableStore(spark, str(tmp_path / "out")).read("unreadable_workbooks").count() == 1
