@@ -1,19 +1,24 @@
 """Fitting something small to a bounded part of a large table."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
 
+def uniform_draw(key: str, salt: str) -> Column:
+    """A repeatable number from 0 to below 1 for each value of the column `key`."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(salt), key), 11) / 2.0**53
+
+
 def hash_sample(rows: DataFrame, unique_key: str, size: int, salt: str) -> DataFrame:
     """The `size` rows whose keys hash lowest. Rows are counted first, so only about twice as many are gathered."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(salt), unique_key), 11) / 2.0**53
+    draw = uniform_draw(unique_key, salt)
     return rows.where(draw * rows.count() < 2 * size + 100).orderBy(draw, unique_key).limit(size)
 
 
@@ -25,3 +30,12 @@ def computed_in_a_task(rows: DataFrame, compute: Callable[[pa.Table], T]) -> T:
 
     found = rows.groupBy().applyInArrow(run, "result binary").collect()
     return pickle.loads(found[0].result) if found else compute(rows.limit(0).toArrow())
+
+
+def computed_per_group(rows: DataFrame, key: str, compute: Callable[[pa.Table], T]) -> dict[Hashable, T]:
+    """`computed_in_a_task` for each of a bounded number of groups, side by side."""
+
+    def run(table: pa.Table) -> pa.Table:
+        return pa.table({"result": [pickle.dumps((table[key][0].as_py(), compute(table)))]})
+
+    return dict(pickle.loads(row.result) for row in rows.groupBy(key).applyInArrow(run, "result binary").collect())

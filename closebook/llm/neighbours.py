@@ -1,36 +1,46 @@
 """Approximate largest-inner-product search through learned partitions.
 
-Every vector is stored in the partition that the router finds most probable. A query goes to several of its most
+Every vector is stored in the partition that the routers find most probable. A query goes to several of its most
 probable partitions, whose vectors are reranked exactly. How many is not a guess: some queries are also answered
 by brute force over all rows, and the search probes as many partitions as they need for the wanted recall.
+
+For a search, the partitions are laid end to end and cut into shelves of equal size. Small partitions share a
+shelf, to which a query travels once, and a crowded partition spreads over many.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import list_array, offsets_of, ranges, run_offsets
-from closebook.llm.fitting import hash_sample
+from closebook.llm.fitting import computed_in_a_task, computed_per_group, hash_sample, uniform_draw
 from closebook.llm.frames import stored_result
-from closebook.llm.router import Router, fit_router
+from closebook.llm.reranking import MATCHES, matrix_of, rerank
+from closebook.llm.router import SAMPLE_ROWS_PER_PART, Router, RouterTree, fit_router
+from closebook.scaling.joins import lookup
+from closebook.scaling.scratch import materialize
 
-_MATCHES = "query_id bigint, vec_id bigint, score double, part int"
-_SAMPLE_ROWS_PER_PART = 32
-_QUERIES_AT_ONCE = 128
+# A task holds at most about this many probabilities of partitions at a time.
+_PROBABILITIES_AT_ONCE = 1 << 20
+# Rows drawn beyond a sample's size, so that chance leaves no small sample empty.
+_SPARE_DRAWS = 100
+# Shelves are made smaller where there would be too few to keep the cluster busy.
+_SHELVES_PER_CORE = 3
 
 
 class VectorIndex(NamedTuple):
-    """The stored `rows` (`id`, `vector`, `part`), the rows per partition, and the router; None if there are no rows."""
+    """The stored `rows` (`id`, `vector`, `part`), the rows per partition, and the routers; None without rows."""
 
     rows: DataFrame
     dimension: int
     sizes: np.ndarray
-    router: Router | None
+    routers: RouterTree | None
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -44,91 +54,70 @@ def _one_per_id(rows: DataFrame, dimension: int) -> DataFrame:
     return rows.where(F.size("vector") == dimension).groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _sample(rows: DataFrame, size: int, salt: str) -> pa.Table:
-    return hash_sample(rows, "id", size, salt).toArrow().sort_by("id")
+def _per_vector(route: Callable[[np.ndarray], pa.Array], kind: str, choices: int) -> Column:
+    """What `route` makes of each `vector`, in slices that suit the number of `choices` that it weighs."""
+    step = math.ceil(_PROBABILITIES_AT_ONCE / choices)
 
+    @F.arrow_udf(kind)
+    def routed(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in columns:
+            for start in range(0, len(vectors), step):
+                yield route(matrix_of(vectors.slice(start, step)))
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().cast(pa.float64()).to_numpy().reshape(len(whole), -1)
+    return routed("vector")
 
 
-def _routed(rows: DataFrame, router: Router, depth: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Each row once for each `part` at the head of its ranking; `depth` says how many of them."""
+def _homes(router: Router | RouterTree, vectors: np.ndarray) -> pa.Array:
+    return pa.array(router.homes(vectors), pa.int32())
 
-    @F.arrow_udf("array<int>")
-    def likeliest(vectors: pa.Array) -> pa.Array:
-        ranking = router.ranking(_matrix(vectors))
-        counts = depth(ranking)
-        return list_array(offsets_of(counts), ranking[np.arange(ranking.shape[1]) < counts[:, None]])
 
-    routed = stored_result(rows.sparkSession, lambda: rows.withColumn("parts", likeliest("vector")))
-    return routed.select("id", "vector", F.explode("parts").alias("part"))
+def _fit(parts: int, seed: int, sample: pa.Table) -> tuple:
+    return tuple(fit_router(matrix_of(sample["vector"]), parts, seed))
 
 
-def _rows_per_part(routed: DataFrame, parts: int) -> np.ndarray:
-    counts = dict(routed.groupBy("part").count().collect())
-    return np.array([counts.get(part, 0) for part in range(parts)])
+def _fit_routers(rows: DataFrame, count: int, parts: int, sample_rows: int, seed: int) -> RouterTree:
+    """As few regions as can hold `parts` partitions, each divided by a task of its own."""
+    most = max(sample_rows // SAMPLE_ROWS_PER_PART, 1)
+    regions = min(math.ceil(parts / most), most)
+    drawn = rows.withColumn("draw", uniform_draw("id", f"fit {seed}") * count)
+    overview = drawn.where(F.col("draw") < sample_rows + _SPARE_DRAWS).orderBy("draw", "id").limit(sample_rows)
+    top = Router(*computed_in_a_task(overview, partial(_fit, regions, seed)))
+    drawn = drawn.where(F.col("draw") < regions * sample_rows + _SPARE_DRAWS)
+    drawn = drawn.withColumn("region", _per_vector(partial(_homes, top), "int", regions))
+    turn = F.row_number().over(Window.partitionBy("region").orderBy("draw", "id"))
+    samples = drawn.withColumn("turn", turn).where(F.col("turn") <= sample_rows)
+    inner = computed_per_group(samples, "region", partial(_fit, math.ceil(parts / regions), seed))
+    return RouterTree(top.among(sorted(inner)), [Router(*inner[region]) for region in sorted(inner)])
 
 
 def build_index(
     vectors: DataFrame,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    parts: int = 64,
+    parts: int | None = None,
     sample_rows: int = 10_000,
     seed: int = 0,
 ) -> VectorIndex:
-    """Index every usable row, with a router fitted on a hash sample of at most `sample_rows`.
+    """Index every usable row in about `parts` partitions, by default the square root of the number of rows.
+
+    Each router is fitted on a hash sample of at most `sample_rows` and has a choice for every 32 of them, so the
+    two levels hold at most (`sample_rows` / 32)² partitions. That bounds what is collected and broadcast.
 
     A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite value, or has
     another length than most. A repeated id counts once, with its greatest vector. Other columns are ignored.
     """
-    usable = _usable(vectors, id_column, vector_column)
+    spark, usable = vectors.sparkSession, _usable(vectors, id_column, vector_column)
     commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if commonest is None:
         return VectorIndex(usable.withColumn("part", F.lit(0)), 0, np.zeros(0, np.int64), None)
     rows = _one_per_id(usable, commonest.length)
-    sample = _matrix(_sample(rows, sample_rows, f"fit {seed}")["vector"])
-    parts = max(min(parts, len(sample) // _SAMPLE_ROWS_PER_PART), 1)
-    router = fit_router(sample, parts, seed)
-    placed = _routed(rows, router, lambda ranking: np.ones(len(ranking), np.int64))
-    return VectorIndex(placed, commonest.length, _rows_per_part(placed, parts), router)
-
-
-def _best_pairs(
-    queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, point and score of each query's `k` best points.
-
-    A matrix product rounds differently from place to place, so it only draws up a shortlist with some slack.
-    Scores are then summed in the order of the components, which gives equal vectors equal scores.
-    """
-    is_other = query_ids[:, None] != ids
-    rough = np.where(is_other, queries @ points.T, -np.inf)
-    last = min(k, len(ids))
-    slack = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(points).max()
-    cutoff = np.partition(rough, -last, axis=1)[:, -last] - slack
-    query, point = np.nonzero(is_other & ~(rough < cutoff[:, None]))
-    scores = np.zeros(len(query))
-    for query_values, point_values in zip(queries.T, points.T):
-        scores += query_values[query] * point_values[point]
-    lengths = np.diff(run_offsets(query))
-    best = np.lexsort((ids[point], -scores, query))[ranges(np.zeros_like(lengths), lengths) < k]
-    return query[best], point[best], scores[best]
-
-
-def _rerank(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
-    found = [(query_ids[:0], np.zeros(0, np.intp), np.zeros(0))]
-    if len(query_ids) and len(ids):
-        asked, points = _matrix(queries["vector"]), _matrix(rows["vector"])
-        for start in range(0, len(asked), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            query, point, scores = _best_pairs(asked[some], query_ids[some], points, ids, k)
-            found.append((query_ids[some][query], point, scores))
-    query_id, point, score = map(np.concatenate, zip(*found))
-    return pa.table({"query_id": query_id, "vec_id": ids[point], "score": score, "part": rows["part"].take(point)})
+    count = rows.count()
+    routers = _fit_routers(rows, count, parts or math.isqrt(count), sample_rows, seed)
+    home = _per_vector(partial(_homes, routers), "int", max(routers.parts_per_region))
+    placed = stored_result(spark, lambda: rows.withColumn("part", home))
+    counts = dict(placed.groupBy("part").count().collect())
+    sizes = np.array([counts.get(part, 0) for part in range(sum(routers.parts_per_region))])
+    return VectorIndex(placed, commonest.length, sizes, routers)
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
@@ -141,25 +130,52 @@ def _recall_by_probes(index: VectorIndex, queries: pa.Table, k: int) -> np.ndarr
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _rerank(queries, pa.Table.from_batches([batch]), k).to_batches()
+            yield from rerank(queries, pa.Table.from_batches([batch]), k).to_batches()
 
-    truth = _top(index.rows.mapInArrow(brute_force, _MATCHES), k).toArrow()
+    truth = _top(index.rows.mapInArrow(brute_force, MATCHES), k).toArrow()
     if not len(truth):
         return np.ones(len(index.sizes))
-    turn_of_part = np.argsort(index.router.ranking(_matrix(queries["vector"])), axis=1)
+    turn_of_part = np.argsort(index.routers.ranking(matrix_of(queries["vector"])), axis=1)
     query = np.searchsorted(queries["id"].to_numpy(), truth["query_id"].to_numpy())
     return np.bincount(turn_of_part[query, truth["part"].to_numpy()], minlength=len(index.sizes)).cumsum() / len(truth)
 
 
-def _blocks(rows_per_part: np.ndarray, block_rows: int) -> Column:
-    return F.get(F.lit([math.ceil(rows / block_rows) for rows in rows_per_part.tolist()]), F.col("part"))
+def _shelved(index: VectorIndex, shelf_rows: int) -> DataFrame:
+    """The stored rows, each on one of the shelves that its partition covers."""
+    layout = {"part": np.arange(len(index.sizes)), "start": offsets_of(index.sizes)[:-1], "size": index.sizes}
+    laid_out = index.rows.join(F.broadcast(index.rows.sparkSession.createDataFrame(pa.table(layout))), "part")
+    place = F.col("start") + F.pmod(F.xxhash64("id"), F.greatest("size", F.lit(1)))
+    return laid_out.select("id", "vector", "part", F.floor(place / shelf_rows).alias("shelf"))
+
+
+def _visits(
+    routers: RouterTree, sizes: np.ndarray, shelf_rows: int, probes: int, k: int, queries: np.ndarray
+) -> pa.ListArray:
+    """Per query, each `shelf` to visit and the `parts` to probe there. It probes on until it has over `k` rows."""
+    ranking, starts = routers.ranking(queries), offsets_of(sizes)
+    rows_before = sizes[ranking].cumsum(axis=1) - sizes[ranking]
+    probed = np.zeros(ranking.shape, bool)
+    np.put_along_axis(probed, ranking, (np.arange(len(sizes)) < probes) | (rows_before <= k), axis=1)
+    query, part = np.nonzero(probed & (sizes > 0))
+    first = starts[part] // shelf_rows
+    covered = (starts[part + 1] - 1) // shelf_rows - first + 1
+    query, part, shelf = np.repeat(query, covered), np.repeat(part, covered), ranges(first, covered)
+    runs = run_offsets(query << 32 | shelf)
+    visits = pa.StructArray.from_arrays([shelf[runs[:-1]], list_array(runs, part.astype(np.int32))], ["shelf", "parts"])
+    return list_array(offsets_of(np.bincount(query[runs[:-1]], minlength=len(queries))), visits)
+
+
+def _matches(visitors: DataFrame, shelved: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """Each shelf meets its visitors in blocks of about `block_rows`; one without visitors is left out."""
+    crowds = materialize(visitors.groupBy("shelf").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
 
+    def in_cells(rows: DataFrame, block: Column) -> GroupedData:
+        placed = lookup(rows, crowds, ["shelf"], "inner").withColumn("block", block)
+        return placed.drop("blocks").groupBy("shelf", "block")
 
-def _in_cells(rows: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
-    """Each row in one block of its own side, once for every block of the other side of its partition."""
-    block = F.pmod(F.xxhash64("id"), own_blocks).cast("int")
-    meetings = F.explode(F.sequence(F.lit(0), other_blocks - 1))
-    return rows.where(other_blocks > 0).select("id", "vector", "part", block.alias(own), meetings.alias(other))
+    left = in_cells(visitors, F.pmod(F.xxhash64("id"), "blocks"))
+    right = in_cells(shelved, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return left.cogroup(right).applyInArrow(lambda queries, rows: rerank(queries, rows, k), MATCHES)
 
 
 def search(
@@ -177,24 +193,22 @@ def search(
     The score is the exact inner product in double precision, and ties go to the smaller id. A row with the query's
     id is no candidate; with fewer than `k` others, all are returned. Queries that `build_index` would leave out
     get no rows, nor does any query of an empty index. Recall is measured on at most `calibration_queries`. A task
-    compares about `block_rows` queries with as many vectors, however crowded their partition is.
+    compares up to about `block_rows` queries with as many vectors, however crowded their partition is.
     """
-    if index.router is None:
+    spark = queries.sparkSession
+    if index.routers is None:
         schema = "query_id bigint, rank int, vec_id bigint, score double, probes int, measured_recall double"
-        return queries.sparkSession.createDataFrame([], schema)
-    asked, sizes = _one_per_id(_usable(queries, id_column, vector_column), index.dimension), index.sizes
-    recalls = _recall_by_probes(index, _sample(asked, calibration_queries, "calibrate"), k)
-    probes = min(int(np.searchsorted(recalls, recall)) + 1, len(sizes))
-
-    def depth(ranking: np.ndarray) -> np.ndarray:
-        for_enough_rows = (sizes[ranking].cumsum(axis=1) <= k).sum(axis=1) + 1
-        return for_enough_rows.clip(probes, len(sizes))
-
-    routed = _routed(asked, index.router, depth)
-    query_blocks, row_blocks = _blocks(_rows_per_part(routed, len(sizes)), block_rows), _blocks(sizes, block_rows)
-    cell = ("part", "query_block", "row_block")
-    left = _in_cells(routed, "query_block", query_blocks, "row_block", row_blocks).groupBy(*cell)
-    right = _in_cells(index.rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(*cell)
-    matches = left.cogroup(right).applyInArrow(lambda some, rows: _rerank(some, rows, k), _MATCHES)
+        return spark.createDataFrame([], schema)
+    asked, parts = _one_per_id(_usable(queries, id_column, vector_column), index.dimension), len(index.sizes)
+    trial = hash_sample(asked, "id", calibration_queries, "calibrate").toArrow().sort_by("id")
+    recalls = _recall_by_probes(index, trial, k)
+    probes = min(int(np.searchsorted(recalls, recall)) + 1, parts)
+
+    fewest_shelves = _SHELVES_PER_CORE * spark.sparkContext.defaultParallelism
+    shelf_rows = min(block_rows, math.ceil(index.sizes.sum() / fewest_shelves))
+    route = partial(_visits, index.routers, index.sizes, shelf_rows, probes, k)
+    visits = _per_vector(route, "array<struct<shelf: bigint, parts: array<int>>>", parts)
+    routed = stored_result(spark, lambda: asked.withColumn("visits", visits))
+    matches = _matches(routed.select("id", "vector", F.inline("visits")), _shelved(index, shelf_rows), k, block_rows)
     nearest = _top(matches.drop("part"), k).select("query_id", "rank", "vec_id", "score")
     return nearest.withColumns({"probes": F.lit(probes), "measured_recall": F.lit(float(recalls[probes - 1]))})

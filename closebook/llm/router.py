@@ -1,7 +1,7 @@
 """Learned partitions of a vector space (Dong et al., "Learning Space Partitions for Nearest Neighbor Search", 2020).
 
-A sample's neighbour graph is cut into parts of equal size, and a small network learns to extend that cut to all
-vectors. Everything here works on the bounded sample.
+A sample's neighbour graph is cut into parts of equal size, and a softmax classifier learns to extend that cut to
+all vectors. Doing so twice, for regions and then within each, gives many partitions from bounded samples.
 """
 
 import math
@@ -9,10 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from closebook.llm.arrays import ranges, run_offsets
+from closebook.llm.arrays import offsets_of, ranges, run_offsets
+
+SAMPLE_ROWS_PER_PART = 32
 
 _GRAPH_DEGREE = 12
-_HIDDEN_UNITS = 128
 _IMBALANCE = 1.05
 
 
@@ -23,21 +24,51 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 
 
 class Router(NamedTuple):
-    """A network with one hidden layer that scores the partitions for a vector's direction."""
+    """A softmax classifier that chooses among parts by a vector's direction."""
+
+    weights: np.ndarray
+    bias: np.ndarray
+
+    def log_probabilities(self, points: np.ndarray) -> np.ndarray:
+        """A row for each unit vector and a column for each part."""
+        logits = points @ self.weights + self.bias
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's most probable part."""
+        return (directions(vectors) @ self.weights + self.bias).argmax(axis=1)
+
+    def among(self, parts: list[int]) -> "Router":
+        """The router that chooses among these parts alone, numbered from 0."""
+        return Router(self.weights[:, parts], self.bias[parts])
 
-    hidden_weights: np.ndarray
-    hidden_bias: np.ndarray
-    output_weights: np.ndarray
-    output_bias: np.ndarray
 
-    def layers(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden activations and the partitions' logits for unit vectors."""
-        hidden = np.maximum(points @ self.hidden_weights + self.hidden_bias, 0)
-        return hidden, hidden @ self.output_weights + self.output_bias
+class RouterTree(NamedTuple):
+    """`top` chooses a region, and that region's router a partition. Partitions are numbered region by region."""
+
+    top: Router
+    regions: list[Router]
+
+    @property
+    def parts_per_region(self) -> list[int]:
+        """How many partitions each region has."""
+        return [len(router.bias) for router in self.regions]
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's most probable partition of its most probable region."""
+        regions = self.top.homes(vectors)
+        parts = offsets_of(self.parts_per_region)[regions]
+        for region in np.unique(regions):
+            parts[regions == region] += self.regions[region].homes(vectors[regions == region])
+        return parts
 
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, all partitions from the most probable to the least."""
-        return np.argsort(-self.layers(directions(vectors))[1], axis=1).astype(np.int32)
+        points = directions(vectors)
+        outer = self.top.log_probabilities(points)
+        joint = [outer[:, [region]] + router.log_probabilities(points) for region, router in enumerate(self.regions)]
+        return np.argsort(-np.hstack(joint), axis=1)
 
 
 def neighbour_graph(points: np.ndarray, degree: int) -> np.ndarray:
@@ -78,36 +109,37 @@ def balanced_partition(graph: np.ndarray, first_affinity: np.ndarray, passes: in
     return labels
 
 
-def _fit_network(points: np.ndarray, targets: np.ndarray, random: np.random.Generator, steps: int = 600) -> Router:
-    """Minimise the cross-entropy to soft targets with Adam."""
-    parts = targets.shape[1]
-    start = (
-        random.normal(0, 1, (points.shape[1], _HIDDEN_UNITS)),
-        np.zeros(_HIDDEN_UNITS),
-        np.zeros((_HIDDEN_UNITS, parts)),
-        np.zeros(parts),
-    )
-    router = Router(*(array.astype(np.float32) for array in start))
+def _fit_classifier(points: np.ndarray, targets: np.ndarray, random: np.random.Generator, steps: int = 300) -> Router:
+    """Minimise the cross-entropy to soft targets with Adam.
+
+    The points are centred and scaled meanwhile, so that a narrow region is learned as fast as a wide one.
+    """
+    centre = points.mean(axis=0)
+    spread = max(np.linalg.norm(points - centre, axis=1).mean(), 1e-6)
+    inputs, parts = (points - centre) / spread, targets.shape[1]
+    router = Router(np.zeros((points.shape[1], parts), np.float32), np.zeros(parts, np.float32))
     means, squares = [np.zeros_like(array) for array in router], [np.zeros_like(array) for array in router]
     for step in range(1, steps + 1):
-        batch = random.integers(len(points), size=256)
-        hidden, logits = router.layers(points[batch])
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error = (odds / odds.sum(axis=1, keepdims=True) - targets[batch]) / len(batch)
-        hidden_error = error @ router.output_weights.T * (hidden > 0)
-        slopes = (points[batch].T @ hidden_error, hidden_error.sum(axis=0), hidden.T @ error, error.sum(axis=0))
-        rate = 0.02 * (1 - step / (steps + 1)) * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for array, slope, mean, square in zip(router, slopes, means, squares):
+        batch = random.integers(len(points), size=512)
+        error = (np.exp(router.log_probabilities(inputs[batch])) - targets[batch]) / len(batch)
+        rate = 0.3 * (1 - step / (steps + 1)) * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        for array, slope, mean, square in zip(router, (inputs[batch].T @ error, error.sum(axis=0)), means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope * slope - square)
             array -= rate * mean / (np.sqrt(square) + 1e-8)
-    return router
+    return Router(router.weights / spread, router.bias - centre @ router.weights / spread)
 
 
 def fit_router(sample: np.ndarray, parts: int, seed: int = 0) -> Router:
-    """A router to `parts` partitions. It learns where a point's neighbours lie, not only the point itself."""
-    random, points = np.random.default_rng(seed), directions(sample)
+    """A router to `parts` parts, or fewer if the sample has too few distinct directions.
+
+    It learns where a point's neighbours lie, not only the point itself. The sample's order does not matter.
+    """
+    random, points = np.random.default_rng(seed), np.unique(directions(sample), axis=0)
+    parts = min(parts, len(points) // SAMPLE_ROWS_PER_PART)
+    if parts <= 1:
+        return Router(np.zeros((points.shape[1], 1), np.float32), np.zeros(1, np.float32))
     graph = neighbour_graph(points, _GRAPH_DEGREE)
     seeds = points[random.choice(len(points), parts, replace=False)]
     labels = balanced_partition(graph, points @ seeds.T)
-    return _fit_network(points, _neighbour_shares(graph, labels, parts), random)
+    return _fit_classifier(points, _neighbour_shares(graph, labels, parts), random)

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from closebook.llm.neighbours import build_index, search
+from closebook.llm.reranking import rerank
 from closebook.llm.router import balanced_partition, directions, neighbour_graph
 from tests.support.tables import rows_of
 
@@ -40,6 +41,42 @@ def test_few_partitions_reach_the_recall_even_with_a_crowd_of_equal_vectors(spar
     assert len(recalls) == 300 and np.mean(recalls) >= 0.9
 
 
+def recall_of(found, points, k):
+    shares = []
+    for query, nearest in found.groupby("query_id"):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        assert nearest.vec_id.nunique() == k
+        shares.append(np.isin(np.argsort(-scores)[:k], nearest.vec_id).mean())
+    return np.mean(shares)
+
+
+def test_partitions_outgrow_one_sample_and_most_stay_unread(spark, as_on_a_cluster):
+    points = clustered(10_000)
+    table = vectors(spark, list(enumerate(points.tolist())))
+    index = build_index(table, sample_rows=640)
+    assert len(index.routers.regions) == 5 and len(index.sizes) == pytest.approx(100, rel=0.1)
+    assert index.sizes.sum() == 10_000 and index.sizes.max() <= 400
+
+    found = search(index, table.where("vec_id % 20 = 0"), k=10, block_rows=450).toPandas()
+    assert found.query_id.nunique() == 500 and found.probes.max() <= 25
+    assert recall_of(found, points, 10) >= 0.9
+
+
+def test_a_table_of_one_vector_gives_the_smallest_ids(spark):
+    table = vectors(spark, [(number, [1.0, 2.0]) for number in range(400)])
+    found = search(build_index(table, sample_rows=64), table.where("vec_id = 1"), k=3, block_rows=50)
+    assert rows_of(found, "rank", "vec_id", "score") == [(1, 0, 5.0), (2, 2, 5.0), (3, 3, 5.0)]
+
+
+def test_a_query_meets_only_the_partitions_that_it_probes():
+    rows = pa.table({"id": [1, 2, 3, 4], "vector": [[1.0], [2.0], [3.0], [4.0]], "part": [7, 5, 7, 6]})
+    probes = [[5, 7], [9], [6]] * 100
+    queries = pa.table({"id": range(10, 310), "vector": [[1.0]] * 300, "parts": probes})
+    found = rerank(queries, rows, k=2).to_pandas().groupby("query_id").vec_id.agg(list)
+    assert found.to_dict() == {**dict.fromkeys(range(10, 310, 3), [3, 2]), **dict.fromkeys(range(12, 310, 3), [4])}
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 2.0, 3.0]]
     usable = [(3, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (4, [-1.0, 0.0])]
