@@ -1,6 +1,8 @@
 """The rules of a lower-casing, byte-level BPE tokenizer with word ends, applied to whole arrays of words."""
 
 import json
+from heapq import heappop, heappush
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,9 @@ _NORMALISERS = [
 # Printable Latin characters. They are in NFC, and all Unicode versions agree on their case and class.
 _PLAIN = r"^[\x{21}-\x{7E}\x{A1}-\x{17F}]*$"
 _STALE = -1
+_NO_TOKEN = -1
+# Ordinary words need far fewer passes. A pass reads whole words, so more would be quadratic in a long one.
+_SHARED_PASSES = 64
 
 
 class BpeRules(NamedTuple):
@@ -93,15 +98,53 @@ def split_chunks(rules: BpeRules, chunks: pa.Array) -> pa.ListArray:
     return interleave(is_plain.to_numpy(zero_copy_only=False), plain, pa.array(others, plain.type))
 
 
+def _merge_by_queue(rank_of: dict[int, int], merged: list[int], word: np.ndarray) -> np.ndarray:
+    """Finish one word in n log n steps. Its tokens form a linked ring, closed by a place without a token."""
+    ring, places = np.append(word, np.int32(_NO_TOKEN)), np.arange(len(word) + 1, dtype=np.int32)
+    ids, after, before = map(memoryview, (ring, np.roll(places, -1), np.roll(places, 1)))
+    queue: list[int] = []
+
+    def offer(place: int) -> None:
+        if (rank := rank_of.get(ids[place] << 32 | ids[after[place]])) is not None:
+            heappush(queue, rank << 32 | place)
+
+    for place in range(len(word)):
+        offer(place)
+    while queue:
+        rank, place = divmod(heappop(queue), 1 << 32)
+        partner = after[place]
+        if rank_of.get(ids[place] << 32 | ids[partner]) == rank:
+            ids[place], ids[partner] = merged[rank], _NO_TOKEN
+            after[place] = after[partner]
+            before[after[place]] = place
+            offer(before[place])
+            offer(place)
+    return ring[ring != _NO_TOKEN]
+
+
+def _finish_words(rules: BpeRules, owner: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and ids of partly merged words once no merge is left."""
+    if not len(ids):
+        return owner, ids
+    rank_of, merged = {pair: rank for rank, pair in enumerate(rules.pairs.tolist())}, rules.merged.tolist()
+    runs = run_offsets(owner)
+    words = [_merge_by_queue(rank_of, merged, ids[start:end]) for start, end in pairwise(runs)]
+    return np.repeat(owner[runs[:-1]], [len(word) for word in words]), np.concatenate(words)
+
+
 def merge_words(rules: BpeRules, words: pa.Array) -> pa.ListArray:
-    """The ids of non-empty words. In each pass, every unfinished word makes its best merge wherever it can."""
+    """The ids of non-empty words.
+
+    In each pass, every unfinished word makes its best merge wherever it can. The few words that outlast the shared
+    passes are finished one by one, with the same result.
+    """
     offsets, letters = utf8_bytes(words)
     owner, ids, last = owners_of(offsets), rules.byte_ids[0][letters], offsets[1:] - 1
     ids[last] = rules.byte_ids[1][letters[last]]
     merges, no_merge = pd.Index(rules.pairs), len(rules.pairs)
     rank = np.full(len(ids), _STALE, np.int32)
-    done_owners, done_ids = [owner[:0]], [ids[:0]]
-    while len(ids):
+    done = []
+    while len(ids) and len(done) < _SHARED_PASSES:
         stale = np.flatnonzero(rank == _STALE)
         following = np.minimum(stale + 1, len(ids) - 1)
         found = merges.get_indexer(ids[stale].astype(np.int64) << 32 | ids[following])
@@ -110,8 +153,7 @@ def merge_words(rules: BpeRules, words: pa.Array) -> pa.ListArray:
         runs = run_offsets(owner)
         best = np.repeat(np.minimum.reduceat(rank, runs[:-1]), np.diff(runs))
         stays = best != no_merge
-        done_owners.append(owner[~stays])
-        done_ids.append(ids[~stays])
+        done.append((owner[~stays], ids[~stays]))
 
         # Where a pair overlaps itself, as in "aaa", every other one is merged, from the left.
         at = np.flatnonzero((rank == best) & stays)
@@ -122,5 +164,5 @@ def merge_words(rules: BpeRules, words: pa.Array) -> pa.ListArray:
         stays[at + 1] = False
         remaining = np.flatnonzero(stays)
         owner, ids, rank = owner.take(remaining), ids.take(remaining), rank.take(remaining)
-    owner, ids = np.concatenate(done_owners), np.concatenate(done_ids)
+    owner, ids = map(np.concatenate, zip(*done, _finish_words(rules, owner, ids)))
     return list_array(offsets_of(np.bincount(owner, minlength=len(words))), ids[np.argsort(owner, kind="stable")])

@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase, punctuation
 
 import pyarrow as pa
 import pytest
@@ -64,6 +65,18 @@ def test_random_characters_are_encoded_as_the_library_does(path, library, tmp_pa
     assert found.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_very_long_words_among_short_ones_are_merged_as_the_library_does(path, library, tmp_path):
+    rules, random = parse_rules(path.read_text(encoding="utf-8")), Random(0)
+    alphabets = [ascii_lowercase, ascii_lowercase + "z" * 40, punctuation, ["the", "ing", "é", "漢", "ha", "zzz"]]
+    texts = [
+        f"before {''.join(random.choices(alphabet, k=length))} after"
+        for alphabet in alphabets
+        for length in (100, 200, 400, 3000, 60_000)
+    ]
+    found = encode_texts(rules, lexicon_of(tmp_path, {}), pa.array(texts))
+    assert found.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_the_lexicon_knows_exactly_its_words(tmp_path):
     random = Random(0)
     words = sorted({"".join(random.choices("abé漢", k=random.randrange(1, 7))) for _ in range(3000)})
