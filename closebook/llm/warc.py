@@ -36,8 +36,9 @@ from closebook.llm.warc_format import (
     sha1_base32,
     split_http,
 )
+from closebook.scaling.graphs import connected_components
 from closebook.scaling.joins import lookup
-from closebook.scaling.scratch import materialize
+from closebook.scaling.scratch import materialize, materialize_measuring
 
 RECORD = pa.schema(
     {
@@ -230,33 +231,51 @@ def _is_response() -> Column:
     return F.col("record_type").isin("response", "revisit", "resource")
 
 
-def _capture_ids(records: DataFrame) -> DataFrame:
-    """For each record, the nearest response that one or two links lead to, whichever end states them."""
+def _captures_of_chains(loose: DataFrame, attached: DataFrame, links: DataFrame) -> DataFrame:
+    """A `capture_id` for each `record_id` of `loose`, the records that no link joins to a response.
+
+    Links among them make chains of any length. A chain joins the least capture of the `attached` records that it
+    touches, or else is a capture of its own, named after its least record.
+    """
+    names = loose.select("record_id").distinct()
+    known = attached.select(F.col("record_id").alias("other"), "capture_id").distinct()
+    onward = materialize(lookup(links.join(names, "record_id", "left_semi"), known, ["other"]))
+    chains = connected_components(onward.where("capture_id IS NULL").selectExpr("record_id AS a", "other AS b"))
+    touched = onward.groupBy("record_id").agg(F.min("capture_id").alias("touched"))
+    members = names.join(touched, "record_id", "left").join(chains, F.col("record_id") == F.col("node"), "left")
+    members = members.withColumn("chain", F.coalesce("component", "record_id"))
+    captures = members.groupBy("chain").agg(F.coalesce(F.min("touched"), F.min("record_id")).alias("capture_id"))
+    return lookup(members, captures, ["chain"], "inner").select("record_id", "capture_id")
+
+
+def _companions(records: DataFrame) -> DataFrame:
+    """The requests and metadata, each with its `capture_id`. A link counts whichever of its ends states it."""
     stated = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = stated.union(stated.select("other", "record_id"))
-    responses = records.where(_is_response()).select(F.col("record_id").alias("other"), F.lit(True).alias("direct"))
-    links = lookup(links, responses, ["other"])
-    direct = links.where("direct").select("record_id", F.col("other").alias("capture_id"))
-    by_way_of = direct.withColumnRenamed("record_id", "other")
-    indirect = lookup(links.where("direct IS NULL"), by_way_of, ["other"], "inner").where("record_id != capture_id")
-    reached = direct.withColumn("hops", F.lit(1)).union(indirect.select("record_id", "capture_id", F.lit(2)))
-    return reached.groupBy("record_id").agg(F.min(F.struct("hops", "capture_id"))["capture_id"].alias("capture_id"))
+    responses = records.where(_is_response()).select(F.col("record_id").alias("other"))
+    direct = links.join(responses, "other", "left_semi").groupBy("record_id").agg(F.min("other").alias("capture_id"))
+    companions, unattached = materialize_measuring(
+        records.where(F.col("record_type").isin("request", "metadata")).join(direct, "record_id", "left"),
+        F.count_if(F.isnull("capture_id")),
+    )
+    if not unattached:
+        return companions
+    attached, loose = companions.where("capture_id IS NOT NULL"), companions.where("capture_id IS NULL")
+    return attached.unionByName(loose.drop("capture_id").join(_captures_of_chains(loose, attached, links), "record_id"))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
     """Per capture: `capture_id`, the `response` (or revisit) and the lists `requests` and `metadata`, by record id.
 
-    Each holds whole rows of `records`, which is read several times and should be stored first. A record that leads to
-    no response is a capture of its own, a repeated record id counts once, and records without an id or of another
-    type, such as warcinfo, belong to no capture.
+    Each holds whole rows of `records`, which is read several times and should be stored first. A record goes with the
+    least response that it is linked to, or else with one that any number of links lead to. Linked records whose
+    response is missing make one capture without it. A repeated record id counts once, and records without an id or
+    of another type, such as warcinfo, belong to no capture.
     """
     rows = records.where(F.col("record_id").isNotNull()).select(
         "record_id", "record_type", "concurrent_to", F.struct("*").alias("record")
     )
-    companions = rows.where(F.col("record_type").isin("request", "metadata"))
-    attached = companions.join(_capture_ids(rows), "record_id", "left")
-    members = attached.unionByName(rows.where(_is_response()), allowMissingColumns=True)
-    members = members.withColumn("capture_id", F.coalesce("capture_id", "record_id"))
+    members = _companions(rows).unionByName(rows.where(_is_response()).withColumn("capture_id", F.col("record_id")))
     before = F.lag("record_id").over(Window.partitionBy("capture_id").orderBy("record_id"))
     distinct = members.withColumn("is_repeat", before.eqNullSafe(F.col("record_id"))).where("NOT is_repeat")
 

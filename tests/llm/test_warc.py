@@ -82,6 +82,20 @@ def test_captures_are_assembled_across_files_and_damage_is_reported(spark, tmp_p
     ]
 
 
+def test_links_are_followed_to_any_depth_and_across_a_missing_response(spark, tmp_path):
+    notes = [f"m{step:02}" for step in range(12)]
+    chain = [record("metadata", name, before) for before, name in zip(["a", *notes], notes)]
+    orphans = [record("request", "r", "gone"), record("metadata", "s", "gone"), record("request", "alone")]
+    (tmp_path / "one.warc").write_bytes(b"".join([*chain[::2], *orphans, record("request", "a", "A")]))
+    (tmp_path / "two.warc").write_bytes(b"".join([*chain[1::2], chain[-1], record("response", "A")]))
+    captures = assemble_captures(materialize(read_records(spark, str(tmp_path))))
+    assert rows_of(captures.selectExpr("capture_id", "requests.record_id AS asked", "metadata.record_id AS noted")) == [
+        ("<A>", ["<a>"], [f"<{name}>" for name in notes]),
+        ("<alone>", ["<alone>"], []),
+        ("<r>", ["<r>"], ["<s>"]),
+    ]
+
+
 def test_gzip_members_of_any_size_are_read_in_turn():
     random = Random(0)
     parts = [random.randbytes(random.choice([0, 1, 900, 8170, 50_000])) * random.choice([1, 30]) for _ in range(60)]
