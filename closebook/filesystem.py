@@ -36,6 +36,10 @@ class SharedPath:
         """The names in this folder; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def count_files(self) -> int:
         """How many files lie here, at any depth."""
         return self._fs.getContentSummary(self._path).getFileCount() if self.exists() else 0

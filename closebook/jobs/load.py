@@ -19,8 +19,9 @@ from closebook.operators.quality import ChecksFailed, check_latest_period
 from closebook.operators.star import restatement_moves
 from closebook.operators.upserts import BUDGET_KEY, budget_revisions, last_change_wins, latest_store_rows
 from closebook.rules import ACTUAL
-from closebook.scaling.frames import one_row, side_by_side
+from closebook.scaling.frames import one_row, side_by_side, stack
 from closebook.scaling.scratch import materialize
+from closebook.scaling.screens import shared_keys, split
 from closebook.schemas import CHART_OF_ACCOUNTS, FACT, MONEY_TOTAL, Schema, conform, ddl
 from closebook.sources import workbooks
 from closebook.sources.inputs import read_input, read_inputs
@@ -56,6 +57,8 @@ ACTUAL_LINES: Schema = {
     "posting_day": "date",
     "fingerprint": "binary",
 }
+# A stream's batch does not tell its files, so increments are sized in rows. No result depends on the value.
+LARGE_INCREMENT_ROWS = 1_000_000
 
 
 def _checkpoint(profile: DataFrame, ledger: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -144,14 +147,30 @@ def _possible_copies(store: TableStore, ledger: DataFrame) -> DataFrame:
 def load_increment(ledger: DataFrame, chart: DataFrame, store: TableStore) -> DataFrame:
     """Add the raw rows that the stored fact does not hold yet, and return the added lines.
 
-    Only the periods posted to get new files. A repeated load adds nothing.
+    Only the periods posted to get new files. A repeated load adds nothing. Of a large increment, only the rows that
+    may repeat each other or a stored line are shuffled; the others are written by the tasks that read them.
     """
-    distinct = distinct_lines(ledger).withColumn("fingerprint", fingerprint(sorted(content_columns(ledger))))
-    lines = conform(map_and_sign(convert_ledger(distinct), chart).withColumn("scenario", F.lit(ACTUAL)), ACTUAL_LINES)
-    if LINES_TABLE in store:
+
+    def lines_of(rows: DataFrame, screened: bool) -> DataFrame:
+        distinct = distinct_lines(rows, screened).withColumn("fingerprint", fingerprint(sorted(content_columns(rows))))
+        mapped = map_and_sign(convert_ledger(distinct), chart)
+        return conform(mapped.withColumn("scenario", F.lit(ACTUAL)), ACTUAL_LINES)
+
+    def new_lines_of(rows: DataFrame, known: DataFrame) -> DataFrame:
+        return lines_of(rows, screened=False).join(known, "fingerprint", "left_anti").select(*ACTUAL_LINES)
+
+    large = ledger.count() > LARGE_INCREMENT_ROWS
+    if LINES_TABLE not in store:
+        lines = lines_of(ledger, screened=large)
+    elif large:
         known = _possible_copies(store, ledger)
-        lines = lines.join(known, "fingerprint", "left_anti").select(*ACTUAL_LINES)
-    return store.append(LINES_TABLE, lines, "period", order_by=["entered_at"])
+        entry = [F.col(name).cast(ACTUAL_LINES[name]) for name in ("document_no", "entered_at")]
+        screen = shared_keys(ledger, known, entry)
+        (suspects, fresh), (originals, _) = (split(rows, screen, entry) for rows in (ledger, known))
+        lines = stack(lines_of(fresh, screened=True), new_lines_of(suspects, originals))
+    else:
+        lines = new_lines_of(ledger, _possible_copies(store, ledger))
+    return store.append(LINES_TABLE, lines, "period", order_by=["entered_at"], rebalance=not large)
 
 
 def restate_chart(fact: DataFrame, chart: DataFrame, workbook_files: DataFrame, store: TableStore) -> DataFrame:

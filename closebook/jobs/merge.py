@@ -3,6 +3,7 @@
 Each job stores its base table on the first run, applies the files that it has not applied before, and
 returns the stored table. Files may come in any order and any number of times. A table is partitioned the way
 its corrections come, by line number, store or month, and only the partitions that they name are rewritten.
+Corrections that are spread thinly over large partitions are stored as patches beside them.
 """
 
 from collections.abc import Callable, Sequence
@@ -52,7 +53,8 @@ def _merge(
         changes, *_ = side_by_side(
             store.spark, lambda: changes_in(files), lambda: store.append(applied, files.select("file_id")), store_base
         )
-        return store.upsert(table, changes, keys, partition_by, partial(upserts.last_change_wins, keys=keys))
+        combine = partial(upserts.last_change_wins, keys=keys)
+        return store.upsert(table, changes, keys, partition_by, combine, patch=True)
 
 
 def _merge_extracts(

@@ -12,7 +12,7 @@ from closebook.operators import star, statements, stores
 from closebook.operators.dimensions import Warehouse
 from closebook.operators.facts import balances, dated, slice_facts
 from closebook.rules import ACTUAL, BUDGET
-from closebook.scaling.frames import side_by_side, stack
+from closebook.scaling.frames import in_bounded_tasks, side_by_side, stack
 from closebook.scaling.scratch import materialize
 from closebook.schemas import MONEY_TOTAL, Schema
 from closebook.sources.store import TableStore
@@ -44,18 +44,25 @@ class _Report(NamedTuple):
     period: str = "period"
 
 
+def _sums(fact: DataFrame) -> DataFrame:
+    """The balances of each piece that the fact is read in, so that a much-used account still spans many tasks."""
+    keys = ["period", "cost_center", "account", "piece"]
+    return balances(in_bounded_tasks(fact.withColumn("piece", F.spark_partition_id()), keys), keys).drop("piece")
+
+
 def _reports(warehouse: Warehouse, close_period: str, listed: Slice) -> dict[str, _Report]:
     fact, accounts, cost_centers, _ = warehouse
     # No summary is finer than this, so the fact is summed once for all of them.
-    sums = materialize(balances(fact, ["period", "cost_center", "account"]))
+    sums = materialize(_sums(fact))
+    by_store = in_bounded_tasks(sums, ["cost_center", "pnl_group"])
     return {
         "pnl_statement": _Report(statements.pnl_statement(dated(sums))),
-        "account_variance": _Report(statements.scenario_variance(sums, statements.FINEST_GRAIN)),
+        "account_variance": _Report(statements.scenario_variance(by_store, statements.FINEST_GRAIN)),
         "store_variance_ranking": _Report(stores.named_ranking(dated(sums), cost_centers)),
         "account_drilldown": _Report(star.account_drilldown(sums, accounts), period="year || '-' || quarter"),
         "headline_kpis": _Report(statements.headline_kpis(dated(sums)), "ebit_actual", "ebit_budget"),
         "measures_rollup": _Report(star.measures_by(sums, cost_centers), "ebit_actual", "ebit_budget"),
-        "ytd_and_outlook": _Report(statements.ytd_and_outlook(sums, close_period), "ytd_actual", "ytd_budget"),
+        "ytd_and_outlook": _Report(statements.ytd_and_outlook(by_store, close_period), "ytd_actual", "ytd_budget"),
         "warehouse_slice": _Report(
             slice_facts(fact, *listed), *(f"if(scenario = '{name}', amount, NULL)" for name in (ACTUAL, BUDGET))
         ),

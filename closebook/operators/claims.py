@@ -16,7 +16,7 @@ from closebook.functions.text import matches
 from closebook.glossary import VIETNAMESE, Glossary, spellings
 from closebook.operators.payloads import SECTIONS, STORE_LISTS
 from closebook.rules import QUOTE_TOLERANCE, UNASSIGNED
-from closebook.scaling.frames import computed_once
+from closebook.scaling.frames import computed_once, dealt_out
 from closebook.scaling.joins import lookup
 
 _STORE = rf"(?i:(?:ST|HQ)-[0-9]+|{UNASSIGNED})"
@@ -26,6 +26,9 @@ _VIETNAMESE_FIGURE = r"[-+−]?[0-9]+(?:\.[0-9]{3})*+(?:,[0-9]+)?%?"
 _SENTENCE_END = r"[.!?](?![0-9])|\n"
 _CLAUSE_END = r",(?![0-9])|;"
 
+# The windows sort a task's tokens several times over, which takes about a hundred times the size of its texts.
+_TEXT_BYTES_PER_TASK = 2 * 2**20
+
 _STORE_METRIC = "store_var_m"
 _FIELDS = {column: f"{section}.{field}" for section, names in SECTIONS.items() for field, column in names.items()}
 
@@ -36,6 +39,12 @@ def _any_of(phrases: Iterable[str]) -> str:
     return "|".join(r"\s+".join(map(re.escape, form.split())) for form in forms)
 
 
+def _texts_by_task(docs: DataFrame) -> DataFrame:
+    """The texts in tasks of bounded size. Their tokens stay there, as every window lies within one `doc_id`."""
+    (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
+    return dealt_out(docs.select("doc_id", "payload_id", "text"), ["doc_id"], size or 0, _TEXT_BYTES_PER_TASK)
+
+
 def _tokens(docs: DataFrame, glossary: Glossary) -> DataFrame:
     """One row per term, store code and figure, with its meaning and its `sentence`, `clause` and `position`.
 
@@ -137,7 +146,7 @@ def extract_claims(docs: DataFrame, glossary: Glossary = VIETNAMESE) -> DataFram
     in_english = F.translate(token, "−,%", "-").try_cast("double")
     stated = F.get("directions", 0)["owner"].eqNullSafe(owner) | F.col("measures").eqNullSafe(F.lit(["actual"]))
     second_guess = F.when(~stated & ~matches(owner, _STORE) & (other != owner), _readings(other))
-    return _figures_with_cues(_tokens(docs, glossary)).select(
+    return _figures_with_cues(_tokens(_texts_by_task(docs), glossary)).select(
         "doc_id",
         "figure_no",
         "payload_id",

@@ -13,7 +13,8 @@ from closebook.functions.money import parse_amount
 from closebook.functions.periods import parse_date, period_from_label, period_of
 from closebook.functions.text import account_key, cost_center_key
 from closebook.rules import ACCOUNT_ACRONYMS, POSTING_DATE_FORMATS
-from closebook.scaling.frames import computed_once
+from closebook.scaling.frames import computed_once, is_large
+from closebook.scaling.screens import hashable, repeated_keys, split
 from closebook.schemas import BUDGET_IDS, MONEY, conform
 
 
@@ -52,22 +53,34 @@ def content_columns(ledger: DataFrame, id_column: str = "line_id") -> list[str]:
     return [name for name in ledger.columns if name != id_column]
 
 
-def count_copies(ledger: DataFrame, id_column: str = "line_id") -> DataFrame:
-    """One row per set of copies, under its lowest id and with the size of the set as `copies`."""
-    sets = ledger.groupBy(*content_columns(ledger, id_column))
-    return sets.agg(F.min(id_column).alias(id_column), F.count("*").alias("copies"))
+def count_copies(ledger: DataFrame, id_column: str = "line_id", screened: bool | None = None) -> DataFrame:
+    """One row per set of copies, under its lowest id and with the size of the set as `copies`.
+
+    Most rows have no copy. If `screened`, as a large ledger is by default, their hashes tell so, and only the other
+    rows are shuffled and compared. That reads the ledger three times, so turn it off for rows that are costly to make.
+    """
+    content = content_columns(ledger, id_column)
+
+    def sets_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*content).agg(F.min(id_column).alias(id_column), F.count("*").alias("copies"))
+
+    if not (is_large(ledger) if screened is None else screened):
+        return sets_of(ledger)
+    hashed = hashable(ledger, content)
+    suspects, single = split(ledger, repeated_keys(ledger, hashed), hashed)
+    return single.select(*content, id_column, F.lit(1).alias("copies")).unionByName(sets_of(suspects))
 
 
-def dedup_ledger(ledger: DataFrame, id_column: str = "line_id") -> DataFrame:
+def dedup_ledger(ledger: DataFrame, id_column: str = "line_id", screened: bool | None = None) -> DataFrame:
     """Keep the lowest id of each set of rows that are equal in every other column.
 
     Raw values are compared, so lines that differ only in case or padding both stay. This is an aggregate
     and not a window, so a line that was delivered a billion times collapses before the shuffle.
     """
-    return count_copies(ledger, id_column).drop("copies")
+    return count_copies(ledger, id_column, screened).drop("copies")
 
 
-def distinct_lines(ledger: DataFrame) -> DataFrame:
+def distinct_lines(ledger: DataFrame, screened: bool | None = None) -> DataFrame:
     """`dedup_ledger` for callers that do not need the memo: a long one is shuffled as its SHA-256.
 
     A marked digest is longer than any memo that is left as it is, so the two cannot be confused.
@@ -76,7 +89,7 @@ def distinct_lines(ledger: DataFrame) -> DataFrame:
         memo = F.col("memo").cast("string")
         digest = F.concat(F.lit("#"), F.sha2(memo, 256))
         ledger = ledger.withColumn("memo", F.when(F.octet_length(memo) > 64, digest).otherwise(memo))
-    return dedup_ledger(ledger)
+    return dedup_ledger(ledger, screened=screened)
 
 
 def convert_ledger(ledger: DataFrame) -> DataFrame:

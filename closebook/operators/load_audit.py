@@ -26,6 +26,7 @@ from closebook.rules import UNASSIGNED, UNMAPPED
 from closebook.scaling.frames import one_row
 from closebook.scaling.joins import lookup
 from closebook.scaling.scratch import materialize
+from closebook.scaling.screens import possible_matches
 
 
 def dedup_audit(ledger: DataFrame, id_column: str = "line_id") -> DataFrame:
@@ -38,8 +39,9 @@ def dedup_audit(ledger: DataFrame, id_column: str = "line_id") -> DataFrame:
 
 def removed_duplicates(ledger: DataFrame) -> DataFrame:
     """Every row that deduplication removes, with the clean line that stays in its place."""
-    repeated = count_copies(ledger).where(F.col("copies") > 1).withColumnRenamed("line_id", "kept_line_id")
-    members = lookup(ledger, materialize(repeated), content_columns(ledger), "inner")
+    repeated = materialize(count_copies(ledger).where(F.col("copies") > 1).withColumnRenamed("line_id", "kept_line_id"))
+    content = content_columns(ledger)
+    members = lookup(possible_matches(ledger, repeated, content), repeated, content, "inner")
     removed = convert_ledger(members.where(F.col("line_id") != F.col("kept_line_id")))
     return removed.select("line_id", "kept_line_id", "copies", "period", "cost_center", "account", "amount")
 
@@ -61,14 +63,14 @@ def ledger_exceptions(ledger: DataFrame, chart: DataFrame, close_period: str) ->
     ]
     lines = map_accounts(convert_ledger(ledger), chart)
     flagged = lines.select("*", F.inline(F.array(*findings))).where(F.col("reason").isNotNull())
-    return dedup_ledger(flagged).select("line_id", "reason", "document_no", "raw_value", "amount")
+    return dedup_ledger(flagged, screened=False).select("line_id", "reason", "document_no", "raw_value", "amount")
 
 
 def unmapped_report(ledger: DataFrame, chart: DataFrame) -> DataFrame:
     """Per ledger account without a P&L group: how much was posted to it, where and when."""
     lines = map_accounts(convert_ledger(ledger), chart)
     return (
-        dedup_ledger(lines.where(F.col("pnl_group") == UNMAPPED))
+        dedup_ledger(lines.where(F.col("pnl_group") == UNMAPPED), screened=False)
         .groupBy("account")
         .agg(
             F.count("*").alias("lines"),

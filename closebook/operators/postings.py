@@ -56,7 +56,7 @@ def swapped_dates(ledger: DataFrame, entry_lag_days: int = 7) -> DataFrame:
         .where(plausible("swapped_day") & ~plausible("posting_day"))
     )
     return (
-        dedup_ledger(suspects)
+        dedup_ledger(suspects, screened=False)
         .withColumn("swapped_period", period_of(F.col("swapped_day")))
         .select("line_id", "posting_day", "swapped_day", "period", "swapped_period", "entered_at", "amount")
     )

@@ -74,11 +74,14 @@ def account_drilldown(fact: DataFrame, listed: DataFrame, by: Sequence[str] = ("
 
 
 def reconcile_model(warehouse: Warehouse) -> DataFrame:
-    """Revenue and EBIT taken straight from the fact, beside the same seen through all three dimensions."""
-    rows = balances(warehouse.fact_pnl, ["period", "cost_center", "account"])
+    """Revenue and EBIT taken straight from the fact, beside the same seen through all three dimensions.
+
+    Cost centers are resolved before the fact is summed, because balances per cost center are nearly as many as rows.
+    """
+    stores = warehouse.dim_costcenter.selectExpr("cost_center", "true AS has_store")
+    rows = balances(lookup(warehouse.fact_pnl, stores, ["cost_center"]), ["period", "has_store", "account"])
     accounts = warehouse.dim_account.selectExpr("account", "pnl_group AS model_group", "true AS has_account")
     rows = lookup(rows, accounts, ["account"])
-    rows = lookup(rows, warehouse.dim_costcenter.selectExpr("cost_center", "true AS has_store"), ["cost_center"])
     rows = lookup(rows, warehouse.dim_date.selectExpr("period", "true AS has_date"), ["period"])
     labelled = F.expr("(has_account AND has_store AND has_date) IS TRUE")
     sides = rows.groupBy("period", "scenario").agg(

@@ -5,12 +5,21 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial, reduce
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.filesystem import SharedPath
+
 T = TypeVar("T")
 
+# About a million ledger rows. Below that, a further pass costs more than it saves. No result depends on the value.
+LARGE_BYTES = 16 * 2**20
+# Stored rows take some twenty times their size in an aggregate or a sort.
+_STORED_BYTES_PER_TASK = 4 * 2**20
+_FILES_MEASURED = 50
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of frames that have the same columns."""
@@ -40,6 +49,33 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if few_and_small else scan
 
 
+def dealt_out(df: DataFrame, keys: Sequence[str], size: int, size_per_task: int) -> DataFrame:
+    """Partition rows of a total `size` by the keys, so that more of them make more tasks and not larger ones."""
+    return df.repartition(max(size // size_per_task + 1, df.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def _stored_bytes(df: DataFrame) -> int:
+    """The size of the files that the frame reads, estimated from some of them if they are many."""
+    files = sorted(df.inputFiles())
+    measured = files[:: len(files) // _FILES_MEASURED + 1]
+    sizes = (SharedPath(df.sparkSession, unquote(uri)).size() for uri in measured)
+    return sum(sizes) * len(files) // max(len(measured), 1)
+
+
+def is_large(df: DataFrame) -> bool:
+    """Whether the frame reads more than `LARGE_BYTES` of files."""
+    return _stored_bytes(df) > LARGE_BYTES
+
+
+def in_bounded_tasks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out a large stored table ahead of an aggregate that keeps most of it. No key may have very many rows.
+
+    Spark would otherwise start the aggregate in the reading tasks, each of which would hold all that it reads.
+    """
+    size = _stored_bytes(df)
+    return dealt_out(df, keys, size, _STORED_BYTES_PER_TASK) if size > LARGE_BYTES else df
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.scaling.frames import computed_once
+from closebook.scaling.frames import computed_once, in_bounded_tasks
 from closebook.scaling.joins import lookup
 from closebook.scaling.ordering import ranked
 from closebook.scaling.scratch import materialize, materialize_measuring
@@ -23,7 +23,8 @@ def _lower_middle(values: Column) -> Column:
 
 
 def _from_arrays(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    groups = rows.groupBy(*by).agg(F.count("*").alias("group_rows"), F.collect_list(value).alias("values"))
+    grouped = in_bounded_tasks(rows, by).groupBy(*by)
+    groups = grouped.agg(F.count("*").alias("group_rows"), F.collect_list(value).alias("values"))
     deviations = F.transform("values", lambda item: F.abs(item - F.col("median")))
     centred = computed_once(groups.withColumn("median", _lower_middle(F.col("values"))), ["median"])
     measured = centred.withColumn("median_deviation", _lower_middle(deviations)).drop("values")

@@ -7,6 +7,8 @@ leaves the earlier tables intact and can simply be run again. One writer at a ti
 
 Once committed, a table that was written whole is renamed to `<root>/<table>`, where any Parquet reader finds
 that version and no other. The version before goes back under `_versions`. A draft waits until it is published.
+
+A partition may have a patch: rows that take the place of its stored rows with the same keys when it is read.
 """
 
 import json
@@ -21,8 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from closebook.filesystem import SharedPath
+from closebook.scaling.frames import is_large, stack
 from closebook.scaling.joins import lookup
-from closebook.scaling.scratch import scratch_folder
+from closebook.scaling.scratch import materialize, scratch_folder
+from closebook.scaling.screens import possible_matches, split_by_table
 
 # A column of the table, or an expression with few values that is stored only in folder names.
 Partitioning = str | Column | None
@@ -36,6 +40,9 @@ _DERIVED_PARTITION = "part"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # So many appends to a partition are merged into one folder, so many of those again, and so on.
 _MERGE_AFTER = 8
+# Partitions are rewritten once their patches would outgrow this share of their rows.
+_PATCH_SHARE = 1 / 3
+_LAYERS = ("parts", "patches")
 
 
 class Replacement(NamedTuple):
@@ -113,10 +120,13 @@ class TableStore:
 
     def versions(self, table: str) -> list[str]:
         """The names of the writes that make up the table. They change whenever the table does."""
-        return sorted({version for versions in self._entry(table)["parts"].values() for version in versions})
+        layers = (self._entry(table).get(layer, {}) for layer in _LAYERS)
+        return sorted({version for parts in layers for versions in parts.values() for version in versions})
 
     def paths(self, table: str) -> list[str]:
-        """The folders that make up the table, for tools that read them directly."""
+        """The folders that make up the table, for tools that read them directly. Patches must be compacted first."""
+        if self._entry(table).get("patches"):
+            raise ValueError(f"{table} has corrections that a plain reader would miss; compact it first")
         return self._locate(table, self._entry(table)["parts"])[1]
 
     def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
@@ -125,10 +135,10 @@ class TableStore:
         Other partitions are not even listed.
         """
         if partitions is not None:
-            return self._read(table, self._parts(table, partitions))
+            return self._patched(table, *(self._parts(table, partitions, layer) for layer in _LAYERS))
         entry = self._entry(table)
         if table not in self._listed or self._listed[table][0] is not entry:
-            self._listed[table] = entry, self._read(table, entry["parts"])
+            self._listed[table] = entry, self._patched(table, entry["parts"], entry.get("patches", {}))
         return self._listed[table][1]
 
     def write(
@@ -140,16 +150,22 @@ class TableStore:
         return self.read(table)
 
     def append(
-        self, table: str, df: DataFrame, partition_by: Partitioning = None, order_by: Sequence[str] = ()
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: Partitioning = None,
+        order_by: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> DataFrame:
         """Add rows, creating the table if need be, and return the written copy of just those rows.
 
         A table keeps the partition column and the `order_by` that it was created with. Small folders are merged
-        in that order as they pile up, so their number stays logarithmic.
+        in that order as they pile up, so their number stays logarithmic. Without `rebalance` each task writes its own
+        rows, which saves a shuffle and makes more files.
         """
         layout = self._tables.get(table) or {**_layout(df, partition_by), "order_by": list(order_by)}
         with self.transaction():
-            added = self._save(table, df, layout, partition_by, self._parts(table))
+            added = self._save(table, df, layout, partition_by, self._parts(table), rebalance=rebalance)
             self._merge_small_folders(table)
         return self._read(table, added)
 
@@ -157,9 +173,9 @@ class TableStore:
         self, table: str, df: DataFrame, partition_by: str | Column, partitions: Collection
     ) -> DataFrame:
         """Put the rows in place of the `partitions`, creating the table if need be, and return their written copy."""
-        replaced = self._parts(table, partitions)
-        kept = {name: versions for name, versions in self._parts(table).items() if name not in replaced}
-        return self._read(table, self._save(table, df, _layout(df, partition_by), partition_by, kept))
+        kept, patches = (self._other_parts(table, partitions, layer) for layer in _LAYERS)
+        layout = {**self._tables.get(table, {}), **_layout(df, partition_by), "patches": patches}
+        return self._read(table, self._save(table, df, layout, partition_by, kept))
 
     def upsert(
         self,
@@ -169,24 +185,43 @@ class TableStore:
         partition_by: str | Column,
         combine: Callable[[DataFrame], DataFrame] | None = None,
         keep: str = "true",
+        patch: bool = False,
     ) -> Replacement:
         """Replace the rows whose keys occur in `changes`, reading and rewriting only their partitions.
 
         A key must always fall in the same partition. The replacements are `changes`, or what `combine` makes of
         them stacked with the rows they match. A replacement that fails the condition `keep` removes its key.
         `changes` is read more than once, so store it first if it is costly.
+
+        With `patch`, few changes to large partitions rewrite only their patches. That cannot remove a key, and the
+        table must be changed by upserts on these keys alone from then on.
         """
         touched, changed_keys = partitions_of(changes, partition_by), changes.select(*keys).distinct()
-        stored = self.read(table, touched) if table in self else changes.limit(0)
-        before = lookup(stored, changed_keys, keys, "left_semi")
+        patching = patch and keep == "true" and table in self and self._worth_patching(table, touched, changes)
+        if patching:
+            base, stored = self._layers(table, touched)
+            unpatched = lookup(possible_matches(base, changes, keys), stored.select(*keys), keys, "left_anti")
+            before = materialize(lookup(stack(unpatched, stored), changed_keys, keys, "left_semi"))
+        else:
+            stored = self.read(table, touched) if table in self else changes.limit(0)
+            before = lookup(stored, changed_keys, keys, "left_semi")
         replacements = combine(before.unionByName(changes)) if combine else changes
         merged = lookup(stored, changed_keys, keys, "left_anti").unionByName(replacements.where(keep))
-        written = self.replace_partitions(table, merged, partition_by, touched)
+        if patching:
+            layout, kept = {**self._entry(table), "keys": list(keys)}, self._other_parts(table, touched, "patches")
+            written = self._read(table, self._save(table, merged, layout, partition_by, kept, layer="patches"))
+        else:
+            written = self.replace_partitions(table, merged, partition_by, touched)
         return Replacement(before, lookup(written, changed_keys, keys, "left_semi"))
 
     def compact(self, table: str) -> DataFrame:
-        """Rewrite a table into few, evenly sized files."""
-        self._rewrite(table, self._entry(table)["parts"], max(map(_generation, self.versions(table)), default=0))
+        """Rewrite a table into few, evenly sized files, with its patches worked in."""
+        entry, generation = self._entry(table), max(map(_generation, self.versions(table)), default=0)
+        if entry.get("patches"):
+            rows = _overlaid(*(self._scan(table, entry[layer]).drop("load") for layer in _LAYERS), entry["keys"])
+            self._save(table, rows, {**entry, "patches": {}}, None, {}, generation + 1)
+        else:
+            self._rewrite(table, entry["parts"], generation)
         return self.read(table)
 
     def unused_folders(self, table: str) -> list[str]:
@@ -204,24 +239,49 @@ class TableStore:
             raise FileNotFoundError(f"there is no table {table} in {self.root}")
         return self._tables[table]
 
-    def _parts(self, table: str, partitions: Collection | None = None) -> Parts:
+    def _parts(self, table: str, partitions: Collection | None = None, layer: str = "parts") -> Parts:
         entry = self._tables.get(table, {"whole": False, "parts": {}})
         if entry["whole"]:
             raise ValueError(f"{table} was written whole and can only be read or replaced whole")
+        parts = entry.get(layer, {})
         if partitions is None:
-            return entry["parts"]
+            return parts
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return {name: held for name, held in entry["parts"].items() if unquote(name.partition("=")[2]) in wanted}
+        return {name: held for name, held in parts.items() if unquote(name.partition("=")[2]) in wanted}
+
+    def _other_parts(self, table: str, partitions: Collection, layer: str) -> Parts:
+        named = self._parts(table, partitions, layer)
+        return {name: versions for name, versions in self._parts(table, None, layer).items() if name not in named}
+
+    def _layers(self, table: str, partitions: Collection) -> list[DataFrame]:
+        """The rows that the partitions were last written with, and their patches."""
+        return [self._read(table, self._parts(table, partitions, layer)) for layer in _LAYERS]
+
+    def _worth_patching(self, table: str, partitions: Collection, changes: DataFrame) -> bool:
+        base, patches = self._layers(table, partitions)
+        return is_large(base) and stack(patches, changes).count() <= _PATCH_SHARE * base.count()
+
+    def _patched(self, table: str, parts: Parts, patches: Parts) -> DataFrame:
+        rows = self._read(table, parts)
+        return _overlaid(rows, self._read(table, patches), self._entry(table)["keys"]) if patches else rows
 
     def _save(
-        self, table: str, df: DataFrame, layout: dict, partition_by: Partitioning, kept: Parts, generation: int = 0
+        self,
+        table: str,
+        df: DataFrame,
+        layout: dict,
+        partition_by: Partitioning,
+        kept: Parts,
+        generation: int = 0,
+        layer: str = "parts",
+        rebalance: bool = True,
     ) -> Parts:
         """Commit the `kept` parts together with the rows as a new version, and return the new version's parts."""
         version, columns = f"g{generation}-{uuid.uuid4().hex}", layout["partition_by"]
         folder = self._shelf(table) / _folder(version)
         if isinstance(partition_by, Column):
             df = df.withColumn(_DERIVED_PARTITION, partition_by)
-        if columns or generation:
+        if rebalance and (columns or generation):
             # Gives each partition a few files of even size, however unequal the partitions are.
             df = df.hint("rebalance", *columns)
         if layout["order_by"]:
@@ -231,7 +291,7 @@ class TableStore:
             if layout["whole"]:
                 (folder / _marker(version)).create_text("")
             names = [name for name in folder.names() if "=" in name] if columns and not layout["whole"] else [""]
-            self._tables[table] = {**layout, "parts": kept | {name: [*kept.get(name, []), version] for name in names}}
+            self._tables[table] = {**layout, layer: kept | {name: [*kept.get(name, []), version] for name in names}}
         return dict.fromkeys(names, [version])
 
     def _merge_small_folders(self, table: str) -> None:
@@ -303,6 +363,12 @@ class TableStore:
         self._commits[series] = number
 
 
+def _overlaid(rows: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The patches, and the rows that none of them replaces."""
+    suspects, untouched = split_by_table(rows, patches, keys)
+    return stack(untouched, lookup(suspects, patches.select(*keys), keys, "left_anti"), patches)
+
+
 def _layout(df: DataFrame, partition_by: Partitioning) -> dict:
     column = _DERIVED_PARTITION if isinstance(partition_by, Column) else partition_by
     return {

@@ -14,6 +14,7 @@ from closebook.operators.cleaning import convert_ledger
 from closebook.operators.facts import actual_fact, map_and_sign
 from closebook.scaling.frames import side_by_side
 from closebook.scaling.scratch import materialize
+from closebook.scaling.screens import possible_matches
 from closebook.schemas import RAW_LEDGER, conform
 from closebook.sources.partitions import by_month
 from closebook.sources.store import Replacement, TableStore, partitions_of
@@ -26,8 +27,9 @@ _LINE = ("period", "pnl_group")
 
 
 def _add_to_tally(rows: DataFrame, store: TableStore) -> None:
-    counted = rows.groupBy(fingerprint(LEDGER_VALUES).alias("fingerprint"), "entered_at")
-    store.append(ROW_TALLY, counted.agg(F.sum("moved").alias("copies")), by_month("entered_at"))
+    """Note each row's `moved` copies. They are summed only for the fingerprints that a later batch asks for."""
+    noted = rows.select(fingerprint(LEDGER_VALUES).alias("fingerprint"), "entered_at", F.expr("bigint(moved) copies"))
+    store.append(ROW_TALLY, noted, by_month("entered_at"))
 
 
 def _lines_gained_and_lost(change: Replacement, store: TableStore) -> DataFrame:
@@ -38,7 +40,8 @@ def _lines_gained_and_lost(change: Replacement, store: TableStore) -> DataFrame:
     moves = change.after.withColumn("moved", F.lit(1)).unionByName(change.before.withColumn("moved", F.lit(-1)))
     net = materialize(moves.groupBy(*LEDGER_VALUES).agg(F.sum("moved").alias("moved")).where("moved != 0"))
     net = net.withColumn("fingerprint", fingerprint(LEDGER_VALUES))
-    tally = store.read(ROW_TALLY, partitions_of(net, by_month("entered_at"))).join(net, "fingerprint", "left_semi")
+    tally = store.read(ROW_TALLY, partitions_of(net, by_month("entered_at")))
+    tally = possible_matches(tally, net, ["fingerprint"]).join(net, "fingerprint", "left_semi")
     _add_to_tally(net, store)
     earlier = F.coalesce("copies", F.lit(0))
     presence = (earlier + F.col("moved") > 0).cast("int") - (earlier > 0).cast("int")

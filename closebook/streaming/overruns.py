@@ -13,6 +13,7 @@ from closebook.operators.facts import dated, slice_facts
 from closebook.rules import COST_GROUPS
 from closebook.scaling.joins import lookup
 from closebook.scaling.scratch import materialize
+from closebook.scaling.screens import possible_matches
 from closebook.sources.store import TableStore, partitions_of
 from closebook.streaming.runner import BatchHandler
 
@@ -32,7 +33,8 @@ def _moments(days: DataFrame, store: TableStore) -> DataFrame:
     periods, first, last = days.agg(F.collect_set("period"), F.min("entry_day"), F.max("entry_day")).first()
     start, end = (day.cast("timestamp_ntz") for day in (F.lit(first), F.date_add(F.lit(last), 1)))
     lines = store.read(LINES_TABLE, periods).where((F.col("entered_at") >= start) & (F.col("entered_at") < end))
-    wanted = lookup(lines.withColumn("entry_day", _entry_day()), days, _DAY, "inner")
+    costs = slice_facts(lines, groups=COST_GROUPS).withColumn("entry_day", _entry_day())
+    wanted = lookup(possible_matches(costs, days, _DAY), days, _DAY, "inner")
     moments = wanted.groupBy(*days.columns, "entered_at").agg(total("amount").alias("amount"))
     return moments.withColumn("day_spend", F.sum("amount").over(Window.partitionBy(*_DAY).orderBy("entered_at")))
 
@@ -71,9 +73,11 @@ def overrun_watcher(budget: DataFrame, chart: DataFrame, store: TableStore) -> B
     """
     limits = dated(slice_facts(budget, groups=COST_GROUPS)).groupBy(*_KEY).agg(total("amount").alias("budget"))
     watched = materialize(limits.where(F.col("budget") > 0))
+    budgeted = F.col("period").isin(partitions_of(watched, "period"))
 
     def handle(batch: DataFrame) -> None:
-        added = load_increment(batch, chart, store).select(*_KEY, _entry_day().alias("entry_day")).distinct()
+        costs = slice_facts(load_increment(batch, chart, store), groups=COST_GROUPS)
+        added = costs.where(budgeted).select(*_KEY, _entry_day().alias("entry_day")).distinct()
         posted = materialize(added.join(watched, _KEY))
         days = _moments(posted, store).groupBy(*_DAY, "budget")
         spending = days.agg(total("amount").alias("spend"), F.max("day_spend").alias("peak"))

@@ -1,6 +1,7 @@
 """Drafting commentary and checking its claims. Every text and payload here is made up for the test."""
 
 import json
+import re
 import unicodedata
 from datetime import datetime
 from itertools import product
@@ -11,7 +12,7 @@ import pytest
 
 from closebook.glossary import VIETNAMESE
 from closebook.plans import commentary
-from tests.support.tables import rows_of, run_sql, write_inputs
+from tests.support.tables import rows_of, run_sql, write_inputs, write_table
 
 NOW = datetime(2026, 10, 1)
 PAYLOAD = {
@@ -144,3 +145,24 @@ def test_a_draft_from_the_model_is_used_only_if_it_passes(spark, tmp_path, poor_
     drafts = commentary.commentary_prompts_and_templates(spark, books, model)
     expected = [(1, "model", [12340], True), (2, "template", [-5], True)]
     assert rows_of(drafts, "payload_id", "drafted_by", "figures", "passed") == expected
+
+
+def tasks_for_tokens(spark, folder, plan_of, check, table, megabytes):
+    """The sizes of the shuffles by text in the plan of a claim check over so much text."""
+    texts = [(number, 1, NOW, "EBIT 52;" * 2**17) for number in range(megabytes)]
+    data_dir = write_inputs(folder / str(megabytes), {})
+    write_table(folder / str(megabytes) / f"{table}.parquet", "commentaries", texts)
+    plan = plan_of(check(spark, data_dir))
+    return [int(tasks) for tasks in re.findall(r"hashpartitioning\(doc_id#\w+, (\d+)\)", plan)]
+
+
+def test_more_commentary_is_checked_in_more_tasks(spark, tmp_path, plan_of):
+    check = commentary.commentary_claim_check
+    (fewer,), (more,) = (tasks_for_tokens(spark, tmp_path, plan_of, check, "commentaries", size) for size in (11, 35))
+    assert more == 3 * fewer
+
+
+def test_more_review_notes_are_checked_in_more_tasks(spark, tmp_path, plan_of):
+    check = commentary.review_note_claim_check
+    (fewer,), (more,) = (tasks_for_tokens(spark, tmp_path, plan_of, check, "review_notes", size) for size in (11, 35))
+    assert more == 3 * fewer
