@@ -28,6 +28,8 @@ _CLAUSE_END = r",(?![0-9])|;"
 
 # The windows sort a task's tokens several times over, which takes about a hundred times the size of its texts.
 _TEXT_BYTES_PER_TASK = 2 * 2**20
+# The join with the payloads sorts only the figures, and once.
+_TEXT_BYTES_PER_JOIN_TASK = 8 * 2**20
 
 _STORE_METRIC = "store_var_m"
 _FIELDS = {column: f"{section}.{field}" for section, names in SECTIONS.items() for field, column in names.items()}
@@ -39,10 +41,13 @@ def _any_of(phrases: Iterable[str]) -> str:
     return "|".join(r"\s+".join(map(re.escape, form.split())) for form in forms)
 
 
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def _texts_by_task(docs: DataFrame) -> DataFrame:
     """The texts in tasks of bounded size. Their tokens stay there, as every window lies within one `doc_id`."""
-    (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
-    return dealt_out(docs.select("doc_id", "payload_id", "text"), ["doc_id"], size or 0, _TEXT_BYTES_PER_TASK)
+    return dealt_out(docs.select("doc_id", "payload_id", "text"), ["doc_id"], _text_bytes(docs), _TEXT_BYTES_PER_TASK)
 
 
 def _tokens(docs: DataFrame, glossary: Glossary) -> DataFrame:
@@ -160,6 +165,22 @@ def extract_claims(docs: DataFrame, glossary: Glossary = VIETNAMESE) -> DataFram
     )
 
 
+def _with_facts(claims: DataFrame, facts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the `facts` of each claim's payload, in tasks of bounded size.
+
+    Claims compress so well that tasks sized by shuffled bytes would sort far too many. They meet the facts text by
+    text, so a payload with very many texts is spread like any other.
+    """
+    text, size = ["doc_id", "payload_id"], _text_bytes(docs)
+
+    def by_text(rows: DataFrame) -> DataFrame:
+        # Structs are equal even where their fields are null.
+        return dealt_out(rows.withColumn("_text", F.struct(*text)), ["_text"], size, _TEXT_BYTES_PER_JOIN_TASK)
+
+    facts_of_texts = lookup(docs.select(*text).distinct(), facts, ["payload_id"])
+    return by_text(claims).join(by_text(facts_of_texts).drop(*text), "_text", "left").drop("_text")
+
+
 def check_claims(
     docs: DataFrame, payloads: DataFrame, glossary: Glossary = VIETNAMESE, tolerance: float = QUOTE_TOLERANCE
 ) -> DataFrame:
@@ -188,7 +209,7 @@ def check_claims(
         of_store = (listed(name, reading["owner"]) for name in STORE_LISTS)
         return reading.withField("expected", F.coalesce(reported(reading["metric"]), *of_store))
 
-    claims = lookup(extract_claims(docs, glossary), facts, ["payload_id"])
+    claims = _with_facts(extract_claims(docs, glossary), facts, docs)
     claims = claims.withColumn("readings", F.transform("readings", with_expected))
     fitting = F.filter("readings", lambda reading: agrees(reading["expected"]))
     said = F.filter("directions", lambda claim: claim["owner"] == owner)["direction"]

@@ -148,3 +148,13 @@ def test_amounts_are_dealt_out_before_they_are_collected_for_medians(spark, mess
 def test_the_pack_deals_out_the_fact_before_its_finest_sums(spark, small_dir, as_if_large, written_plans):
     assert not checked(spark, "report_pack", small_dir).isEmpty()
     assert len(re.findall(r"hashpartitioning\(.*cost_center.*REPARTITION_BY_NUM", written_plans())) == 3
+
+
+def test_more_text_makes_more_tasks_for_the_claims_and_their_payloads(spark, messy_dir, as_on_a_cluster, monkeypatch):
+    few = PLANS["commentary_claim_check"](spark, messy_dir)
+    (docs,) = read_inputs(spark, messy_dir, "commentaries")
+    (size,) = docs.agg(F.sum(F.octet_length("text"))).first()
+    monkeypatch.setattr("closebook.operators.claims._TEXT_BYTES_PER_JOIN_TASK", size // 10)
+    many = PLANS["commentary_claim_check"](spark, messy_dir)
+    assert rows_of(many) == rows_of(few)
+    assert many.rdd.getNumPartitions() > 10
