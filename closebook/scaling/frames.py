@@ -54,7 +54,7 @@ def dealt_out(df: DataFrame, keys: Sequence[str], size: int, size_per_task: int)
     return df.repartition(max(size // size_per_task + 1, df.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
-def _stored_bytes(df: DataFrame) -> int:
+def stored_bytes(df: DataFrame) -> int:
     """The size of the files that the frame reads, estimated from some of them if they are many."""
     files = sorted(df.inputFiles())
     measured = files[:: len(files) // _FILES_MEASURED + 1]
@@ -64,7 +64,7 @@ def _stored_bytes(df: DataFrame) -> int:
 
 def is_large(df: DataFrame) -> bool:
     """Whether the frame reads more than `LARGE_BYTES` of files."""
-    return _stored_bytes(df) > LARGE_BYTES
+    return stored_bytes(df) > LARGE_BYTES
 
 
 def in_bounded_tasks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,7 +72,7 @@ def in_bounded_tasks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Spark would otherwise start the aggregate in the reading tasks, each of which would hold all that it reads.
     """
-    size = _stored_bytes(df)
+    size = stored_bytes(df)
     return dealt_out(df, keys, size, _STORED_BYTES_PER_TASK) if size > LARGE_BYTES else df
 
 

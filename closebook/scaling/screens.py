@@ -5,18 +5,26 @@ few others, so the exact step still has to follow. The words are limited in numb
 broadcast. Beyond a few million keys it catches more and more rows in vain, but it never misses one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from closebook.scaling.frames import is_large
+from closebook.scaling.frames import is_large, stored_bytes
 from closebook.scaling.scratch import materialize
 
 Keys = Sequence[Column | str]
 
 _WORD_BITS = 19
 _HASH_BITS = 40
+# Hashes are compared range by range. With this many ranges or more, a hash's offset in its range fits in an int.
+_LEAST_RANGES = 2 ** (_HASH_BITS - 31)
+_STORED_BYTES_PER_RANGE = 16 * 2**20
+_BATCHES_PER_SORT = 100
 
 
 def hashable(rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -41,9 +49,39 @@ def _screen(hashed: DataFrame) -> DataFrame:
     return hashed.groupBy(_word().alias("_word")).agg(F.bit_or(_bits()).alias("_bits"))
 
 
+def _range_width(*tables: DataFrame) -> int:
+    """How many hash values make a range, so that larger tables have more ranges and not fuller ones."""
+    return 2**_HASH_BITS // max(sum(map(stored_bytes, tables)) // _STORED_BYTES_PER_RANGE, _LEAST_RANGES)
+
+
+def _hashes_by_range(rows: DataFrame, keys: Keys, width: int) -> GroupedData:
+    """The rows' hashes as lists of `offsets` from the `start` of their range, by which they are grouped.
+
+    An aggregate would keep an entry for nearly every row that its task reads. Here a task holds a few batches at a
+    time and sends four bytes a row. A list has a hash twice at most, so a hot key collapses before the shuffle.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := [batch["_hash"].to_numpy() for batch in islice(batches, _BATCHES_PER_SORT)]:
+            distinct, counts = np.unique(np.concatenate(some), return_counts=True)
+            ranges, offsets = np.divmod(np.repeat(distinct, np.minimum(counts, 2)), width)
+            filled, firsts = np.unique(ranges, return_index=True)
+            lists = pa.ListArray.from_arrays(np.append(firsts, len(offsets)), offsets.astype(np.int32))
+            yield pa.record_batch({"start": filled * width, "offsets": lists})
+
+    hashes = _with_hash(rows, keys).select("_hash")
+    return hashes.mapInArrow(listed, "start bigint, offsets array<int>").groupBy("start")
+
+
 def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """A screen of the keys that occur more than once. Only their hashes are shuffled."""
-    return materialize(_screen(_with_hash(rows, keys).groupBy("_hash").count().where(F.col("count") > 1)))
+
+    def repeated(start: tuple[pa.Scalar], lists: pa.Table) -> pa.Table:
+        offsets, counts = np.unique(pc.list_flatten(lists["offsets"]), return_counts=True)
+        return pa.table({"_hash": offsets[counts > 1].astype(np.int64) + start[0].as_py()})
+
+    ranges = _hashes_by_range(rows, keys, _range_width(rows))
+    return materialize(_screen(ranges.applyInArrow(repeated, "_hash bigint")))
 
 
 def shared_keys(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:

@@ -43,6 +43,9 @@ _MERGE_AFTER = 8
 # Partitions are rewritten once their patches would outgrow this share of their rows.
 _PATCH_SHARE = 1 / 3
 _LAYERS = ("parts", "patches")
+# A task writes to so many partitions at once before it has to sort the rest of its rows.
+OPEN_FILES = 48
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class Replacement(NamedTuple):
@@ -142,11 +145,17 @@ class TableStore:
         return self._listed[table][1]
 
     def write(
-        self, table: str, df: DataFrame, partition_by: str | None = None, file_format: str = "parquet", **options
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        rebalance: bool = True,
+        **options,
     ) -> DataFrame:
-        """Replace the table as a whole and return the written copy."""
+        """Replace the table as a whole and return the written copy. `rebalance` is as in `append`."""
         layout = {**_layout(df, partition_by), "format": file_format, "options": options, "whole": True}
-        self._save(table, df, {**layout, "draft": self._drafting}, partition_by, kept={})
+        self._save(table, df, {**layout, "draft": self._drafting}, partition_by, kept={}, rebalance=rebalance)
         return self.read(table)
 
     def append(
@@ -284,6 +293,8 @@ class TableStore:
         if rebalance and (columns or generation):
             # Gives each partition a few files of even size, however unequal the partitions are.
             df = df.hint("rebalance", *columns)
+        if not rebalance:
+            _allow_open_files(df.sparkSession)
         if layout["order_by"]:
             df = df.sortWithinPartitions(*columns, *layout["order_by"])
         with self.transaction():
@@ -363,6 +374,15 @@ class TableStore:
         self._commits[series] = number
 
 
+def _allow_open_files(spark: SparkSession) -> None:
+    """Let tasks write partitions without sorting all their rows first, unless the user has decided on that.
+
+    The setting is not taken back, as that would break a write that another thread has planned with it meanwhile.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
+
+
 def _overlaid(rows: DataFrame, patches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The patches, and the rows that none of them replaces."""
     suspects, untouched = split_by_table(rows, patches, keys)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from closebook.operators.dimensions import Warehouse, build_dim_account, build_dim_costcenter, build_dim_date
-from closebook.scaling.frames import side_by_side
+from closebook.scaling.frames import is_large, side_by_side
 from closebook.schemas import FACT, conform
 from closebook.sources.store import TableStore
 
@@ -11,8 +11,8 @@ FACT_TABLE = "fact_pnl"
 
 
 def write_fact(fact: DataFrame, store: TableStore) -> DataFrame:
-    """Replace the stored fact and return the written copy."""
-    return store.write(FACT_TABLE, conform(fact, FACT), "period")
+    """Replace the stored fact and return the written copy. A large one is written by the tasks that make it."""
+    return store.write(FACT_TABLE, conform(fact, FACT), "period", rebalance=not is_large(fact))
 
 
 def write_dimensions(chart: DataFrame, stores: DataFrame, store: TableStore) -> Warehouse:

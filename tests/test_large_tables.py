@@ -10,12 +10,13 @@ from closebook import schemas
 from closebook.jobs import load, merge
 from closebook.operators.cleaning import count_copies
 from closebook.plans.catalog import PLANS
-from closebook.scaling import frames
+from closebook.scaling import frames, screens
 from closebook.sources.inputs import read_inputs
 from closebook.sources.store import TableStore
 from tests.support.tables import assert_same_table, frame, in_order, rows_of, run_sql
 
 COMPARES_ONLY_SUSPECTS = re.compile(r"[Cc]ondition ?: [^\n]*_bits.*?hashpartitioning\(document_no", re.DOTALL)
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture
@@ -33,6 +34,14 @@ def written_plans(spark, monkeypatch, plan_of):
     return lambda: "\n".join(map(plan_of, written))
 
 
+@pytest.fixture
+def default_writers(spark):
+    """A session that has not yet been told how many files a task may keep open."""
+    spark.conf.unset(OPEN_FILES_SETTING)
+    yield
+    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def checked(spark, name, data_dir):
     """The named report, after comparing it with its SQL."""
     report = PLANS[name](spark, data_dir)
@@ -158,3 +167,28 @@ def test_more_text_makes_more_tasks_for_the_claims_and_their_payloads(spark, mes
     many = PLANS["commentary_claim_check"](spark, messy_dir)
     assert rows_of(many) == rows_of(few)
     assert many.rdd.getNumPartitions() > 10
+
+
+def test_a_large_fact_is_written_by_the_tasks_that_make_it(
+    spark, small_dir, tmp_path, as_if_large, default_writers, written_plans
+):
+    checkpoint = load.load_warehouse(small_dir, TableStore(spark, str(tmp_path)), "2026-09")
+    assert_same_table(checkpoint.toArrow(), run_sql("warehouse_build", small_dir))
+    assert (tmp_path / "fact_pnl" / "period=2026-09").is_dir()
+    assert "REBALANCE" not in written_plans()
+    assert int(spark.conf.get(OPEN_FILES_SETTING)) > 0
+
+
+def test_a_users_own_limit_on_open_files_stays(spark, tmp_path, default_writers):
+    spark.conf.set(OPEN_FILES_SETTING, 0)
+    written = TableStore(spark, str(tmp_path)).append("table", spark.range(20), F.expr("id % 3"), rebalance=False)
+    assert (written.count(), spark.conf.get(OPEN_FILES_SETTING)) == (20, "0")
+
+
+def test_repeats_are_found_across_tasks_and_batches(spark, monkeypatch):
+    monkeypatch.setattr(screens, "_BATCHES_PER_SORT", 1)
+    monkeypatch.setattr(screens, "_LEAST_RANGES", 777)
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("if(id % 100 = 0, id % 20000, id) AS key")
+    suspects, single = screens.split(rows, screens.repeated_keys(rows, ["key"]), ["key"])
+    assert single.where("key % 100 = 0").isEmpty()
+    assert suspects.count() == 600
