@@ -16,38 +16,52 @@ from pyspark.sql import functions as F
 from closebook.functions.money import or_zero
 from closebook.jobs.ingest import ingest_workbooks
 from closebook.operators import upserts
-from closebook.scaling.frames import side_by_side
+from closebook.scaling.frames import is_large, side_by_side
 from closebook.scaling.scratch import materialize
 from closebook.schemas import ACTUAL_DRIVERS, BUDGET_DRIVERS, RAW_LEDGER, SALES_KEY, conform
 from closebook.sources import extracts, workbooks
-from closebook.sources.partitions import by_hash, by_id_range, by_month, by_period
-from closebook.sources.store import Replacement, TableStore
+from closebook.sources.partitions import (
+    ROWS_PER_RANGE,
+    by_hash,
+    by_id_range,
+    by_month,
+    by_period,
+    id_range_width,
+    partitions_per_task,
+)
+from closebook.sources.store import OPEN_FILES, Replacement, TableStore
 
 LEDGER_TABLE = "ledger"
 LEDGER_KEY = ("line_id",)
 LEDGER_VALUES = tuple(name for name in RAW_LEDGER if name not in LEDGER_KEY)
 
+_LEDGER_RANGE_NOTE = "ledger_ids_per_range"
+
 
 class _Target(NamedTuple):
-    """A stored table, the keys that changes name, and the partitions that they are confined to."""
+    """A stored table, the keys that changes name, and the partitions that they are confined to.
+
+    Its base rows are shuffled into those partitions only with `rebalance`.
+    """
 
     table: str
     keys: Sequence[str]
     partition_by: Column
+    rebalance: bool = True
 
 
 def _merge(
     store: TableStore, target: _Target, base: DataFrame, files: DataFrame, changes_in: Callable[[DataFrame], DataFrame]
 ) -> Replacement:
     """Upsert the tracked changes that `changes_in` finds in the new files."""
-    table, keys, partition_by = target
+    table, keys, partition_by, rebalance = target
     applied = f"{table}_files"
     if applied in store:
         files = files.join(store.read(applied), "file_id", "left_anti")
 
     def store_base() -> None:
         if table not in store:
-            store.append(table, upserts.track_base(base, keys), partition_by)
+            store.append(table, upserts.track_base(base, keys), partition_by, rebalance=rebalance)
 
     with store.transaction():
         changes, *_ = side_by_side(
@@ -76,10 +90,23 @@ def _winning_file() -> Column:
     return F.col("delivery.file_id")
 
 
+def _ledger_target(ledger: DataFrame, store: TableStore) -> _Target:
+    """The stored ledger, whose ranges of line numbers are fitted to a large `ledger` once and then kept.
+
+    It is not shuffled if each task reads lines of few ranges.
+    """
+    large_load = LEDGER_TABLE not in store and is_large(ledger)
+    if large_load:
+        store.notes[_LEDGER_RANGE_NOTE] = id_range_width(ledger, "line_id")
+    ranges = by_id_range("line_id", store.notes.get(_LEDGER_RANGE_NOTE, ROWS_PER_RANGE))
+    return _Target(LEDGER_TABLE, LEDGER_KEY, ranges, not large_load or partitions_per_task(ledger, ranges) > OPEN_FILES)
+
+
 def apply_ledger_files(ledger: DataFrame, csv_files: DataFrame, store: TableStore) -> Replacement:
     """Merge the new ledger files into the stored copy of `ledger`, and return the lines that they name."""
-    target = _Target(LEDGER_TABLE, LEDGER_KEY, by_id_range("line_id"))
-    return _merge_extracts(store, target, conform(ledger, RAW_LEDGER), csv_files, extracts.ledger_records)
+    base = conform(ledger, RAW_LEDGER)
+    with store.transaction():
+        return _merge_extracts(store, _ledger_target(base, store), base, csv_files, extracts.ledger_records)
 
 
 def merge_ledger(ledger: DataFrame, csv_files: DataFrame, store: TableStore) -> DataFrame:

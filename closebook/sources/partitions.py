@@ -1,10 +1,12 @@
 """Ways to partition a stored table so that rows which change together lie together, in few partitions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.periods import month_number, period_of
 
+ROWS_PER_RANGE = 2**20
+
 
 def by_period() -> Column:
     """By `period`, with everything that is no valid period in one partition."""
@@ -16,11 +18,24 @@ def by_month(column: str) -> Column:
     return period_of(F.col(column))
 
 
-def by_id_range(column: str, ids_per_range: int = 2**20, partitions: int = 4096) -> Column:
+def by_id_range(column: str, ids_per_range: int = ROWS_PER_RANGE, partitions: int = 4096) -> Column:
     """By ranges of an id that rises with time. Ranges share partitions only once there are too many."""
     return F.pmod(F.call_function("div", F.col(column), F.lit(ids_per_range)), F.lit(partitions))
 
 
+def id_range_width(rows: DataFrame, column: str) -> int:
+    """The `ids_per_range` for a unique id with gaps, such that no range has more than `ROWS_PER_RANGE` of the rows."""
+    narrow = rows.groupBy(F.call_function("div", F.col(column), F.lit(ROWS_PER_RANGE))).count()
+    (fullest,) = narrow.agg(F.max("count")).first()
+    return ROWS_PER_RANGE * max(ROWS_PER_RANGE // (fullest or ROWS_PER_RANGE), 1)
+
+
+def partitions_per_task(rows: DataFrame, partition_by: Column) -> int:
+    """The most partitions that the rows of one reading task belong to."""
+    met = rows.select(F.spark_partition_id().alias("task"), partition_by).distinct()
+    return met.groupBy("task").count().agg(F.max("count")).first()[0] or 0
+
+
 def by_hash(column: str, partitions: int = 32) -> Column:
     """By a hash of a code, such as that of a store."""
     return F.pmod(F.xxhash64(column), F.lit(partitions))

@@ -12,7 +12,7 @@ from closebook.functions.text import fingerprint
 from closebook.jobs.merge import LEDGER_VALUES, apply_ledger_files
 from closebook.operators.cleaning import convert_ledger
 from closebook.operators.facts import actual_fact, map_and_sign
-from closebook.scaling.frames import side_by_side
+from closebook.scaling.frames import is_large, side_by_side
 from closebook.scaling.scratch import materialize
 from closebook.scaling.screens import possible_matches
 from closebook.schemas import RAW_LEDGER, conform
@@ -28,8 +28,9 @@ _LINE = ("period", "pnl_group")
 
 def _add_to_tally(rows: DataFrame, store: TableStore) -> None:
     """Note each row's `moved` copies. They are summed only for the fingerprints that a later batch asks for."""
-    noted = rows.select(fingerprint(LEDGER_VALUES).alias("fingerprint"), "entered_at", F.expr("bigint(moved) copies"))
-    store.append(ROW_TALLY, noted, by_month("entered_at"))
+    month = F.trunc(F.col("entered_at").cast("date"), "month").cast("timestamp_ntz").alias("entered_at")
+    noted = rows.select(fingerprint(LEDGER_VALUES).alias("fingerprint"), month, F.expr("bigint(moved) copies"))
+    store.append(ROW_TALLY, noted, by_month("entered_at"), rebalance=not is_large(rows))
 
 
 def _lines_gained_and_lost(change: Replacement, store: TableStore) -> DataFrame:

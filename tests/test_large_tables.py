@@ -11,8 +11,10 @@ from closebook.jobs import load, merge
 from closebook.operators.cleaning import count_copies
 from closebook.plans.catalog import PLANS
 from closebook.scaling import frames, screens
+from closebook.scaling.scratch import materialize
 from closebook.sources.inputs import read_inputs
 from closebook.sources.store import TableStore
+from closebook.streaming.corrections import RESTATED_PNL, correction_applier
 from tests.support.tables import assert_same_table, frame, in_order, rows_of, run_sql
 
 COMPARES_ONLY_SUSPECTS = re.compile(r"[Cc]ondition ?: [^\n]*_bits.*?hashpartitioning\(document_no", re.DOTALL)
@@ -34,6 +36,19 @@ def written_plans(spark, monkeypatch, plan_of):
     return lambda: "\n".join(map(plan_of, written))
 
 
+@pytest.fixture
+def rebalanced_loads(monkeypatch):
+    """For each table that the test appends to, whether its first rows were shuffled."""
+    loads, append = {}, TableStore.append
+
+    def noting(store, table, *arguments, **options):
+        loads.setdefault(table, options.get("rebalance", True))
+        return append(store, table, *arguments, **options)
+
+    monkeypatch.setattr(TableStore, "append", noting)
+    return loads
+
+
 @pytest.fixture
 def default_writers(spark):
     """A session that has not yet been told how many files a task may keep open."""
@@ -49,6 +64,15 @@ def checked(spark, name, data_dir):
     return report
 
 
+def rent_line(line_id, amount="5"):
+    return line_id, f"D{line_id}", "2026-09-01", "HQ", "Rent", amount, "memo", datetime(2026, 9, 2)
+
+
+def ledger_file(spark, file_id, line):
+    content = "\n".join(",".join(map(str, record)) for record in (schemas.RAW_LEDGER, line))
+    return frame(spark, schemas.CSV_FILES, [(file_id, "name", "ledger", datetime(2026, 10, file_id), content)])
+
+
 def test_screening_finds_every_set_of_copies(spark):
     contents = [*((str(n), None) for n in range(3000)), (None, "7"), ("7", ""), ("7", None), *[(None, None)] * 500]
     rows = [(number or None, *content) for number, content in enumerate(contents)]
@@ -192,3 +216,21 @@ def test_repeats_are_found_across_tasks_and_batches(spark, monkeypatch):
     suspects, single = screens.split(rows, screens.repeated_keys(rows, ["key"]), ["key"])
     assert single.where("key % 100 = 0").isEmpty()
     assert suspects.count() == 600
+
+
+def test_a_large_ledger_is_copied_without_a_shuffle_and_keeps_its_ranges(
+    spark, small_dir, tmp_path, as_if_large, rebalanced_loads
+):
+    ledger = materialize(frame(spark, schemas.RAW_LEDGER, [rent_line(n << 36) for n in range(60)]).coalesce(1))
+    (chart,) = read_inputs(spark, small_dir, "chart_of_accounts")
+    for file_id, amount in ((1, "6"), (2, "9")):
+        store = TableStore(spark, str(tmp_path))
+        correction_applier(ledger, chart, store)(ledger_file(spark, file_id, rent_line(50 << 36, amount)))
+    assert rows_of(store.read(RESTATED_PNL), "rows_before", "rows_after", "restatement") == [(60, 60, 4)]
+    assert not rebalanced_loads["ledger"] and not rebalanced_loads["ledger_row_tally"]
+
+
+def test_a_ledger_with_scattered_line_numbers_is_still_shuffled(spark, tmp_path, as_if_large, rebalanced_loads):
+    ledger = materialize(frame(spark, schemas.RAW_LEDGER, [rent_line(n << 40) for n in range(50)]).coalesce(1))
+    merged = merge.merge_ledger(ledger, ledger_file(spark, 1, rent_line(7)), TableStore(spark, str(tmp_path)))
+    assert (merged.count(), rebalanced_loads["ledger"]) == (51, True)
