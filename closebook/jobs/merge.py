@@ -118,7 +118,7 @@ def merge_ledger(ledger: DataFrame, csv_files: DataFrame, store: TableStore) ->
 
 def merge_actual_sales(sales: DataFrame, csv_files: DataFrame, store: TableStore) -> DataFrame:
     """The till totals with restated and added rows merged in."""
-    target = _Target("actual_drivers", tuple(SALES_KEY), by_period())
+    target = _Target("actual_drivers", tuple(SALES_KEY), by_period(), rebalance=not is_large(sales))
     _merge_extracts(store, target, conform(sales, ACTUAL_DRIVERS), csv_files, extracts.sales_records)
     return store.read(target.table).select(*ACTUAL_DRIVERS, _winning_file(), upserts.is_new().alias("is_new"))
 
@@ -130,7 +130,7 @@ def merge_budget(cells: DataFrame, workbook_files: DataFrame, store: TableStore)
         decoded = ingest_workbooks(files, store, [workbooks.BUDGET_SHEET])
         return materialize(upserts.budget_revisions(workbooks.budget_sheet_cells(decoded)))
 
-    target = _Target("budget", upserts.BUDGET_KEY, by_hash("cost_center"))
+    target = _Target("budget", upserts.BUDGET_KEY, by_hash("cost_center"), rebalance=not is_large(cells))
     _merge(store, target, upserts.sum_budget_cells(cells), workbook_files, changes_in)
     return store.read(target.table).select(
         *upserts.BUDGET_KEY,
@@ -152,7 +152,8 @@ def merge_planned_sales(planned: DataFrame, workbook_files: DataFrame, store: Ta
         store.append(f"{table}_rejects", rows.where(~keyed))
         return upserts.track_changes(rows.where(keyed), keys, list(BUDGET_DRIVERS), F.col("sheet_row"))
 
-    _merge(store, _Target(table, keys, by_hash("store")), conform(planned, BUDGET_DRIVERS), workbook_files, changes_in)
+    target = _Target(table, keys, by_hash("store"), rebalance=not is_large(planned))
+    _merge(store, target, conform(planned, BUDGET_DRIVERS), workbook_files, changes_in)
     change = or_zero("budget_revenue") - or_zero(upserts.original_value("budget_revenue"))
     return store.read(table).select(*BUDGET_DRIVERS, _winning_file(), change.alias("revenue_change"))
 

@@ -234,3 +234,11 @@ def test_a_ledger_with_scattered_line_numbers_is_still_shuffled(spark, tmp_path,
     ledger = materialize(frame(spark, schemas.RAW_LEDGER, [rent_line(n << 40) for n in range(50)]).coalesce(1))
     merged = merge.merge_ledger(ledger, ledger_file(spark, 1, rent_line(7)), TableStore(spark, str(tmp_path)))
     assert (merged.count(), rebalanced_loads["ledger"]) == (51, True)
+
+
+def test_a_large_restatement_stores_its_inputs_without_a_shuffle(spark, messy_dir, monkeypatch, rebalanced_loads):
+    expected = rows_of(PLANS["restated_close"](spark, messy_dir))
+    rebalanced_loads.clear()
+    monkeypatch.setattr(frames, "LARGE_BYTES", 0)
+    assert rows_of(PLANS["restated_close"](spark, messy_dir)) == expected
+    assert not any(rebalanced_loads[table] for table in ("ledger", "budget", "actual_drivers", "budget_drivers"))
