@@ -86,8 +86,14 @@ def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
 
 def shared_keys(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
     """A screen of the keys that occur on both sides, where they must have the same types."""
-    on_left, on_right = (_with_hash(rows, keys).select("_hash").distinct() for rows in (left, right))
-    return materialize(_screen(on_left.join(on_right, "_hash", "left_semi")))
+
+    def shared(start: tuple[pa.Scalar], on_left: pa.Table, on_right: pa.Table) -> pa.Table:
+        offsets = np.intersect1d(*(pc.list_flatten(lists["offsets"]) for lists in (on_left, on_right)))
+        return pa.table({"_hash": offsets.astype(np.int64) + start[0].as_py()})
+
+    width = _range_width(left, right)
+    ranges = _hashes_by_range(left, keys, width).cogroup(_hashes_by_range(right, keys, width))
+    return materialize(_screen(ranges.applyInArrow(shared, "_hash bigint")))
 
 
 def split(rows: DataFrame, screen: DataFrame, keys: Keys) -> tuple[DataFrame, DataFrame]:

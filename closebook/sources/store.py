@@ -170,7 +170,7 @@ class TableStore:
 
         A table keeps the partition column and the `order_by` that it was created with. Small folders are merged
         in that order as they pile up, so their number stays logarithmic. Without `rebalance` each task writes its own
-        rows, which saves a shuffle and makes more files.
+        rows as they come, which saves a shuffle and a sort and makes more files.
         """
         layout = self._tables.get(table) or {**_layout(df, partition_by), "order_by": list(order_by)}
         with self.transaction():
@@ -295,7 +295,7 @@ class TableStore:
             df = df.hint("rebalance", *columns)
         if not rebalance:
             _allow_open_files(df.sparkSession)
-        if layout["order_by"]:
+        elif layout["order_by"]:
             df = df.sortWithinPartitions(*columns, *layout["order_by"])
         with self.transaction():
             df.write.format(layout["format"]).options(**layout["options"]).partitionBy(*columns).save(str(folder))

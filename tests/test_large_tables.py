@@ -18,6 +18,7 @@ from closebook.streaming.corrections import RESTATED_PNL, correction_applier
 from tests.support.tables import assert_same_table, frame, in_order, rows_of, run_sql
 
 COMPARES_ONLY_SUSPECTS = re.compile(r"[Cc]ondition ?: [^\n]*_bits.*?hashpartitioning\(document_no", re.DOTALL)
+KEEPS_EVERY_HASH = re.compile(r"Keys \[1\]: \[_?hash#")
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
@@ -242,3 +243,16 @@ def test_a_large_restatement_stores_its_inputs_without_a_shuffle(spark, messy_di
     monkeypatch.setattr(frames, "LARGE_BYTES", 0)
     assert rows_of(PLANS["restated_close"](spark, messy_dir)) == expected
     assert not any(rebalanced_loads[table] for table in ("ledger", "budget", "actual_drivers", "budget_drivers"))
+
+
+def test_large_increments_are_neither_sorted_nor_held_hash_by_hash(
+    spark, messy_dir, tmp_path, monkeypatch, written_plans
+):
+    monkeypatch.setattr(load, "LARGE_INCREMENT_ROWS", 0)
+    ledger, chart = read_inputs(spark, messy_dir, "gl_raw", "chart_of_accounts")
+    store = TableStore(spark, str(tmp_path))
+    added = [load.load_increment(ledger, chart, store).count() for _ in range(2)]
+    assert added == [len(run_sql("ledger_clean", messy_dir)), 0]
+    plans = written_plans()
+    assert not KEEPS_EVERY_HASH.search(plans)
+    assert not re.search(r"entered_at#\d+ ASC", plans)
