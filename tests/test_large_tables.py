@@ -256,3 +256,8 @@ def test_large_increments_are_neither_sorted_nor_held_hash_by_hash(
     plans = written_plans()
     assert not KEEPS_EVERY_HASH.search(plans)
     assert not re.search(r"entered_at#\d+ ASC", plans)
+
+
+def test_the_duplicate_list_keeps_no_entry_per_ledger_row(spark, messy_dir, as_if_large, written_plans):
+    checked(spark, "duplicate_audit", messy_dir)
+    assert not KEEPS_EVERY_HASH.search(written_plans())
