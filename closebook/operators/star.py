@@ -12,6 +12,7 @@ from closebook.operators.facts import balances, dated, remap_fact
 from closebook.operators.statements import scenario_variance
 from closebook.rules import UNKNOWN_REGION
 from closebook.scaling.joins import lookup
+from closebook.scaling.scratch import materialize
 
 ROLLUP_FLAGS = {"period": "all_periods", "region": "all_regions", "format": "all_formats"}
 
@@ -77,9 +78,12 @@ def reconcile_model(warehouse: Warehouse) -> DataFrame:
     """Revenue and EBIT taken straight from the fact, beside the same seen through all three dimensions.
 
     Cost centers are resolved before the fact is summed, because balances per cost center are nearly as many as rows.
+    The fact is joined only to those that the dimension lacks, so a long list of stores does not force it into a sort.
     """
-    stores = warehouse.dim_costcenter.selectExpr("cost_center", "true AS has_store")
-    rows = balances(lookup(warehouse.fact_pnl, stores, ["cost_center"]), ["period", "has_store", "account"])
+    in_use = warehouse.fact_pnl.select("cost_center").distinct()
+    unlisted = materialize(lookup(in_use, warehouse.dim_costcenter, ["cost_center"], "left_anti"))
+    rows = lookup(warehouse.fact_pnl, unlisted.withColumn("unlisted", F.lit(True)), ["cost_center"])
+    rows = balances(rows.withColumn("has_store", F.isnull("unlisted")), ["period", "has_store", "account"])
     accounts = warehouse.dim_account.selectExpr("account", "pnl_group AS model_group", "true AS has_account")
     rows = lookup(rows, accounts, ["account"])
     rows = lookup(rows, warehouse.dim_date.selectExpr("period", "true AS has_date"), ["period"])

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from closebook import schemas
 from closebook.jobs import load, merge
 from closebook.operators.cleaning import count_copies
+from closebook.operators.star import reconcile_model
 from closebook.plans.catalog import PLANS
 from closebook.scaling import frames, screens
 from closebook.scaling.scratch import materialize
 from closebook.sources.inputs import read_inputs
 from closebook.sources.store import TableStore
+from closebook.sources.warehouse import read_warehouse
 from closebook.streaming.corrections import RESTATED_PNL, correction_applier
 from tests.support.tables import assert_same_table, frame, in_order, rows_of, run_sql
 
@@ -261,3 +263,12 @@ def test_large_increments_are_neither_sorted_nor_held_hash_by_hash(
 def test_the_duplicate_list_keeps_no_entry_per_ledger_row(spark, messy_dir, as_if_large, written_plans):
     checked(spark, "duplicate_audit", messy_dir)
     assert not KEEPS_EVERY_HASH.search(written_plans())
+
+
+def test_a_long_list_of_stores_does_not_make_the_reconciliation_sort_the_fact(spark, small_warehouse, plan_of):
+    warehouse = read_warehouse(TableStore(spark, small_warehouse))
+    unused = spark.range(1_000_000).selectExpr("'NEW-' || id AS cost_center")
+    stores = warehouse.dim_costcenter.unionByName(unused, allowMissingColumns=True)
+    report = reconcile_model(warehouse._replace(dim_costcenter=stores))
+    assert not re.search(r"hashpartitioning\(coalesce\(cost_center", plan_of(report))
+    assert rows_of(report) == rows_of(reconcile_model(warehouse))
