@@ -272,3 +272,8 @@ def test_a_long_list_of_stores_does_not_make_the_reconciliation_sort_the_fact(sp
     report = reconcile_model(warehouse._replace(dim_costcenter=stores))
     assert not re.search(r"hashpartitioning\(coalesce\(cost_center", plan_of(report))
     assert rows_of(report) == rows_of(reconcile_model(warehouse))
+
+
+def test_the_duplicate_count_keeps_no_entry_per_ledger_row(spark, messy_dir, as_if_large, written_plans):
+    checked(spark, "dedup_audit", messy_dir)
+    assert not KEEPS_EVERY_HASH.search(written_plans())
