@@ -17,6 +17,7 @@ from closebook.scaling.joins import lookup
 from closebook.scaling.medians import median_and_deviation
 from closebook.scaling.ordering import block_offsets, id_blocks, with_previous, with_running_total
 from closebook.scaling.scratch import materialize
+from closebook.scaling.screens import repeated_keys, split
 from closebook.schemas import MONEY
 
 
@@ -65,16 +66,14 @@ def swapped_dates(ledger: DataFrame, entry_lag_days: int = 7) -> DataFrame:
 def double_postings(lines: DataFrame, within_days: int = 7) -> DataFrame:
     """Lines that repeat the cost center, account and amount of a line posted shortly before.
 
-    Most charges occur only once. Counting a hash of them sets those aside before anything is sorted.
+    Most charges occur only once. A screen of their hashes sets those aside before anything is sorted.
     """
     same_charge = ["cost_center", "account", "amount"]
     posted = lines.dropna(subset=["account", "posting_day"]).where(F.col("amount") != 0)
-    charges = materialize(
-        posted.select(*same_charge, "posting_day", "line_id", "document_no", F.xxhash64(*same_charge).alias("hash"))
-    )
-    repeated = charges.groupBy("hash").count().where(F.col("count") > 1)
+    charges = materialize(posted.select(*same_charge, "posting_day", "line_id", "document_no"))
+    suspects, _ = split(charges, repeated_keys(charges, same_charge), same_charge)
     chained = with_previous(
-        lookup(charges, repeated, ["hash"], "left_semi"),
+        materialize(suspects),
         by=same_charge,
         order=["posting_day", "line_id"],
         blocks=["posting_day", *id_blocks("line_id")],

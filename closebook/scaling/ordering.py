@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebook.scaling.frames import in_bounded_tasks
 from closebook.scaling.joins import lookup
 from closebook.scaling.scratch import materialize
 
@@ -52,12 +53,13 @@ def with_previous(
     rows = df.withColumns({"previous": F.lit(None), "_at_an_end": F.lit(True)})
     for depth in reversed(range(len(blocks) + 1)):
         stays_behind = F.when(~at_an_end, F.xxhash64(*blocks))
-        block = Window.partitionBy(*by, *blocks[:depth], stays_behind).orderBy(*order)
+        rows = in_bounded_tasks(rows.withColumn("_block", F.struct(*blocks[:depth], stays_behind)), [*by, "_block"])
+        block = Window.partitionBy(*by, "_block").orderBy(*order)
         before, after = F.lag(current).over(block), F.lead(current).over(block)
         rows = rows.withColumns(
             {"previous": F.coalesce("previous", before), "_at_an_end": at_an_end & (before.isNull() | after.isNull())}
         )
-    return rows.drop("_at_an_end")
+    return rows.drop("_at_an_end", "_block")
 
 
 def block_offsets(df: DataFrame, by: Sequence[str], blocks: Sequence[str], value: str) -> DataFrame:

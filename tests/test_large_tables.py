@@ -277,3 +277,11 @@ def test_a_long_list_of_stores_does_not_make_the_reconciliation_sort_the_fact(sp
 def test_the_duplicate_count_keeps_no_entry_per_ledger_row(spark, messy_dir, as_if_large, written_plans):
     checked(spark, "dedup_audit", messy_dir)
     assert not KEEPS_EVERY_HASH.search(written_plans())
+
+
+def test_double_postings_keep_no_entry_per_charge_and_sort_in_bounded_tasks(
+    spark, messy_dir, as_if_large, written_plans, plan_of
+):
+    plan = plan_of(checked(spark, "double_postings", messy_dir))
+    assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
+    assert not KEEPS_EVERY_HASH.search(written_plans())
