@@ -17,7 +17,7 @@ from closebook.scaling.joins import lookup
 from closebook.scaling.medians import median_and_deviation
 from closebook.scaling.ordering import block_offsets, id_blocks, with_previous, with_running_total
 from closebook.scaling.scratch import materialize
-from closebook.scaling.screens import repeated_keys, split
+from closebook.scaling.screens import possible_matches, repeated_keys, split
 from closebook.schemas import MONEY
 
 
@@ -177,11 +177,14 @@ def posting_outliers(lines: DataFrame, deviations: int = 15, min_lines: int = 10
     """Lines larger than their cost center and account's median size by so many median deviations."""
     group = ["cost_center", "account"]
     sized = materialize(lines.select("line_id", *group, "amount").dropna()).withColumn("size", F.abs("amount"))
-    usual = median_and_deviation(sized, group, "size", "line_id").where(
-        (F.col("group_rows") >= min_lines) & (F.col("median_deviation") > 0)
-    )
-    far_out = F.col("size") - F.col("median") > F.col("median_deviation") * deviations
-    return lookup(sized, usual, group, "inner").where(far_out).select(
+
+    def far_out(size: str) -> Column:
+        return F.col(size) - F.col("median") > F.col("median_deviation") * deviations
+
+    usual = median_and_deviation(sized, group, "size", "line_id", also=[F.max("size").alias("largest")])
+    # Only the groups whose largest line is an outlier need to meet their lines again.
+    affected = usual.where((F.col("group_rows") >= min_lines) & (F.col("median_deviation") > 0) & far_out("largest"))
+    return lookup(possible_matches(sized, affected, group), affected, group, "inner").where(far_out("size")).select(
         "line_id",
         *group,
         "amount",

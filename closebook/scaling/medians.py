@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.scaling.frames import computed_once, in_bounded_tasks
+from closebook.scaling.frames import computed_once, in_bounded_tasks, is_large
 from closebook.scaling.joins import lookup
 from closebook.scaling.ordering import ranked
 from closebook.scaling.scratch import materialize, materialize_measuring
+from closebook.scaling.screens import frequent_keys, hashable, split
 
 # Groups up to this size are sorted as one array. The result does not depend on the value.
 SMALL_GROUP_ROWS = 50_000
@@ -22,9 +23,9 @@ def _lower_middle(values: Column) -> Column:
     return F.element_at(F.sort_array(values), _middle_rank(F.col("group_rows")).cast("int"))
 
 
-def _from_arrays(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def _from_arrays(rows: DataFrame, by: Sequence[str], value: str, also: Sequence[Column]) -> DataFrame:
     grouped = in_bounded_tasks(rows, by).groupBy(*by)
-    groups = grouped.agg(F.count("*").alias("group_rows"), F.collect_list(value).alias("values"))
+    groups = grouped.agg(F.count("*").alias("group_rows"), *also, F.collect_list(value).alias("values"))
     deviations = F.transform("values", lambda item: F.abs(item - F.col("median")))
     centred = computed_once(groups.withColumn("median", _lower_middle(F.col("values"))), ["median"])
     measured = centred.withColumn("median_deviation", _lower_middle(deviations)).drop("values")
@@ -42,16 +43,24 @@ def _from_ranks(rows: DataFrame, sizes: DataFrame, by: Sequence[str], value: str
 
 
 def median_and_deviation(
-    rows: DataFrame, by: Sequence[str], value: str, unique_id: str, small_group_rows: int = SMALL_GROUP_ROWS
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    unique_id: str,
+    small_group_rows: int = SMALL_GROUP_ROWS,
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group: `group_rows`, the `median` of the non-null `value` and the `median_deviation` from it.
 
     Both take the lower middle value of an even count. Groups are counted first: small ones are sorted as
     arrays and large ones are ranked across the cluster. `rows` is read several times, so store it first.
+    Further named aggregates in `also` are computed along the way.
     """
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_rows"))
+    hashed = hashable(rows, by)
+    crowded = split(rows, frequent_keys(rows, hashed, small_group_rows), hashed)[0] if is_large(rows) else rows
+    sizes = crowded.groupBy(*by).agg(F.count("*").alias("group_rows"), *also)
     large, large_groups = materialize_measuring(sizes.where(F.col("group_rows") > small_group_rows), F.count("*"))
     if not large_groups:
-        return _from_arrays(rows, by, value)
-    small = _from_arrays(lookup(rows, large, by, "left_anti"), by, value)
+        return _from_arrays(rows, by, value, also)
+    small = _from_arrays(lookup(rows, large, by, "left_anti"), by, value, also)
     return small.unionByName(_from_ranks(rows, large, by, value, unique_id))

@@ -96,6 +96,12 @@ def shared_keys(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
     return materialize(_screen(ranges.applyInArrow(shared, "_hash bigint")))
 
 
+def frequent_keys(rows: DataFrame, keys: Keys, more_than: int) -> DataFrame:
+    """A screen of the keys with `more_than` so many rows. A task keeps one count per word, however many the keys."""
+    words = _with_hash(rows, keys).groupBy(_word().alias("_word")).count()
+    return words.where(F.col("count") > more_than).selectExpr("_word", "~0L AS _bits")
+
+
 def split(rows: DataFrame, screen: DataFrame, keys: Keys) -> tuple[DataFrame, DataFrame]:
     """The rows that the screen catches, and the others. Each reads `rows`, which must not change meanwhile."""
     probed = _with_hash(rows, keys).join(F.broadcast(screen), _word() == F.col("_word"), "left")

@@ -12,6 +12,7 @@ from closebook.operators.cleaning import count_copies
 from closebook.operators.star import reconcile_model
 from closebook.plans.catalog import PLANS
 from closebook.scaling import frames, screens
+from closebook.scaling.medians import median_and_deviation
 from closebook.scaling.scratch import materialize
 from closebook.sources.inputs import read_inputs
 from closebook.sources.store import TableStore
@@ -285,3 +286,15 @@ def test_double_postings_keep_no_entry_per_charge_and_sort_in_bounded_tasks(
     plan = plan_of(checked(spark, "double_postings", messy_dir))
     assert "REPARTITION_BY_NUM" in plan and "ENSURE_REQUIREMENTS" not in plan
     assert not KEEPS_EVERY_HASH.search(written_plans())
+
+
+def test_only_groups_with_an_outlier_meet_their_lines_again(spark, messy_dir, as_if_large, plan_of):
+    assert re.search(r"[Cc]ondition ?: .*_bits", plan_of(checked(spark, "posting_outliers", messy_dir)))
+
+
+def test_only_groups_that_may_be_large_are_counted_ahead_of_their_medians(spark, as_if_large, written_plans):
+    rows = materialize(spark.range(104).selectExpr("id", "if(id < 101, NULL, 'few') AS kind", "id AS size"))
+    groups = median_and_deviation(rows, ["kind"], "size", "id", small_group_rows=100, also=[F.max("id").alias("top")])
+    found = rows_of(groups, "kind", "group_rows", "median", "median_deviation", "top")
+    assert found == in_order([(None, 101, 50, 25, 100), ("few", 3, 102, 1, 103)])
+    assert re.search(r"[Cc]ondition ?: .*_bits(?s:.*)rangepartitioning", written_plans())
