@@ -55,13 +55,14 @@ def _reports(warehouse: Warehouse, close_period: str, listed: Slice) -> dict[str
     # No summary is finer than this, so the fact is summed once for all of them.
     sums = materialize(_sums(fact))
     by_store = in_bounded_tasks(sums, ["cost_center", "pnl_group"])
+    by_month = in_bounded_tasks(sums, ["cost_center", "period"])
     return {
         "pnl_statement": _Report(statements.pnl_statement(dated(sums))),
         "account_variance": _Report(statements.scenario_variance(by_store, statements.FINEST_GRAIN)),
-        "store_variance_ranking": _Report(stores.named_ranking(dated(sums), cost_centers)),
+        "store_variance_ranking": _Report(stores.named_ranking(dated(by_month), cost_centers)),
         "account_drilldown": _Report(star.account_drilldown(sums, accounts), period="year || '-' || quarter"),
         "headline_kpis": _Report(statements.headline_kpis(dated(sums)), "ebit_actual", "ebit_budget"),
-        "measures_rollup": _Report(star.measures_by(sums, cost_centers), "ebit_actual", "ebit_budget"),
+        "measures_rollup": _Report(star.measures_by(by_month, cost_centers), "ebit_actual", "ebit_budget"),
         "ytd_and_outlook": _Report(statements.ytd_and_outlook(by_store, close_period), "ytd_actual", "ytd_budget"),
         "warehouse_slice": _Report(
             slice_facts(fact, *listed), *(f"if(scenario = '{name}', amount, NULL)" for name in (ACTUAL, BUDGET))

@@ -184,7 +184,7 @@ def test_amounts_are_dealt_out_before_they_are_collected_for_medians(spark, mess
 
 def test_the_pack_deals_out_the_fact_before_its_finest_sums(spark, small_dir, as_if_large, written_plans):
     assert not checked(spark, "report_pack", small_dir).isEmpty()
-    assert len(re.findall(r"hashpartitioning\(.*cost_center.*REPARTITION_BY_NUM", written_plans())) == 3
+    assert len(re.findall(r"hashpartitioning\(.*cost_center.*REPARTITION_BY_NUM", written_plans())) == 5
 
 
 def test_more_text_makes_more_tasks_for_the_claims_and_their_payloads(spark, messy_dir, as_on_a_cluster, monkeypatch):
@@ -298,3 +298,8 @@ def test_only_groups_that_may_be_large_are_counted_ahead_of_their_medians(spark,
     found = rows_of(groups, "kind", "group_rows", "median", "median_deviation", "top")
     assert found == in_order([(None, 101, 50, 25, 100), ("few", 3, 102, 1, 103)])
     assert re.search(r"[Cc]ondition ?: .*_bits(?s:.*)rangepartitioning", written_plans())
+
+
+def test_no_report_of_the_pack_sums_per_store_in_its_reading_tasks(spark, small_warehouse, as_if_large, written_plans):
+    assert not PLANS["report_pack"](spark, "no inputs", warehouse_dir=small_warehouse).isEmpty()
+    assert not re.search(r"hashpartitioning\((\w+#\d+, )*cost_center#.*ENSURE_REQUIREMENTS", written_plans())
