@@ -7,8 +7,9 @@ compared with those payload fields alone, and the directions with the owner's ac
 
 import re
 from collections.abc import Iterable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.functions.figures import is_supported
@@ -90,39 +91,47 @@ def _figures_with_cues(tokens: DataFrame) -> DataFrame:
     or leads up to the next, unless it opens with something that the glossary does not know. Where that is a guess,
     `other_owner` is the second guess. A direction without a figure after it is about the figure before.
     """
-    in_text = Window.partitionBy("doc_id").orderBy("sentence", "clause", "position")
-    sentence, clause = (Window.partitionBy("doc_id", "sentence", *finer) for finer in ((), ("clause",)))
-
-    def before(name: str | Column, window: Window) -> Column:
-        return F.last(name, ignorenulls=True).over(window.orderBy("clause", "position"))
-
-    def after(name: str | Column, window: Window) -> Column:
-        return F.last(name, ignorenulls=True).over(window.orderBy(F.desc("clause"), F.desc("position")))
-
+    order = ("sentence", "clause", "position")
+    forwards, backwards = (Window.partitionBy("doc_id").orderBy(*map(way, order)) for way in (F.asc, F.desc))
+    sentence, clause, lead_in = ["sentence"], ["sentence", "clause"], ["sentence", "clause", "figure_no"]
+
+    def last_seen(cue: str | Column, span: list[str], reading: WindowSpec) -> Column:
+        """The latest cue if it lies in this token's `span`. A window per span would need a sort of its own."""
+        here = F.struct(*span)
+        sighting = F.struct(here.alias("span"), (F.col(cue) if isinstance(cue, str) else cue).alias("cue"))
+        latest = F.last(F.when(F.isnotnull(cue), sighting), ignorenulls=True).over(reading)
+        return F.when(latest["span"] == here, latest["cue"])
+
+    before, after = partial(last_seen, reading=forwards), partial(last_seen, reading=backwards)
     named = F.coalesce("store", "subject")
-    numbered = tokens.withColumns(
+    previewed = tokens.withColumns(
+        {
+            "next_in_clause": after(named, clause),
+            "next_in_sentence": after(named, sentence),
+            "dangles": after(F.when(F.col("is_figure"), True), clause).isNull(),
+        }
+    )
+    numbered = previewed.withColumns(
         {
-            "figures_so_far": F.count_if("is_figure").over(in_text).cast("int"),
+            "figures_so_far": F.count_if("is_figure").over(forwards).cast("int"),
             # A term that gives a measure as well only suggests its subject.
-            "topic": F.last(F.when(F.isnull("measures"), F.col("subject")), ignorenulls=True).over(in_text),
+            "topic": F.last(F.when(F.isnull("measures"), F.col("subject")), ignorenulls=True).over(forwards),
         }
     ).withColumn("figure_no", F.col("figures_so_far") + (~F.col("is_figure")).cast("int"))
-    lead_in = Window.partitionBy("doc_id", "sentence", "clause", "figure_no")
-    in_clause = F.coalesce(before("store", lead_in), before(named, clause), after(named, clause))
+    in_clause = F.coalesce(before("store", lead_in), before(named, clause), "next_in_clause")
     continues = in_clause.isNull() & ~F.col("unknown_opening")
-    nearest = F.coalesce(before(named, sentence), after(named, sentence), "topic")
+    nearest = F.coalesce(before(named, sentence), "next_in_sentence", "topic")
     owned = numbered.withColumns(
         {
             "owner": F.when(continues, nearest).otherwise(in_clause),
-            "other_owner": F.when(continues, after(named, sentence)).when(in_clause.isNotNull(), F.col("topic")),
+            "other_owner": F.when(continues, F.col("next_in_sentence")).when(in_clause.isNotNull(), F.col("topic")),
             "measures": before("measures", lead_in),
             "side": before("side", sentence),
-            "dangles": after(F.when(F.col("is_figure"), True), clause).isNull(),
         }
     )
     claim = F.when(F.col("direction").isNotNull(), F.struct("owner", "direction"))
-    leading = before(claim, Window.partitionBy("doc_id", "sentence", "figure_no"))
-    trailing = after(F.when(F.col("dangles"), claim), Window.partitionBy("doc_id", "sentence", "figures_so_far"))
+    leading = before(claim, ["sentence", "figure_no"])
+    trailing = after(F.when(F.col("dangles"), claim), ["sentence", "figures_so_far"])
     return owned.withColumn("directions", F.array(leading, trailing)).where("is_figure")
 
 

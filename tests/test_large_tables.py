@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.jobs import load, merge
+from closebook.operators.claims import extract_claims
 from closebook.operators.cleaning import count_copies
 from closebook.operators.star import reconcile_model
 from closebook.plans.catalog import PLANS
@@ -303,3 +304,8 @@ def test_only_groups_that_may_be_large_are_counted_ahead_of_their_medians(spark,
 def test_no_report_of_the_pack_sums_per_store_in_its_reading_tasks(spark, small_warehouse, as_if_large, written_plans):
     assert not PLANS["report_pack"](spark, "no inputs", warehouse_dir=small_warehouse).isEmpty()
     assert not re.search(r"hashpartitioning\((\w+#\d+, )*cost_center#.*ENSURE_REQUIREMENTS", written_plans())
+
+
+def test_the_tokens_of_a_text_are_sorted_only_three_times(spark, messy_dir, plan_of):
+    (docs,) = read_inputs(spark, messy_dir, "commentaries")
+    assert len(re.findall(r"\(\d+\) Sort\b", plan_of(extract_claims(docs)))) == 3
