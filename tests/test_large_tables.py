@@ -309,3 +309,8 @@ def test_no_report_of_the_pack_sums_per_store_in_its_reading_tasks(spark, small_
 def test_the_tokens_of_a_text_are_sorted_only_three_times(spark, messy_dir, plan_of):
     (docs,) = read_inputs(spark, messy_dir, "commentaries")
     assert len(re.findall(r"\(\d+\) Sort\b", plan_of(extract_claims(docs)))) == 3
+
+
+def test_cleaning_keeps_no_entry_per_ledger_row(spark, messy_dir, as_if_large, written_plans):
+    checked(spark, "ledger_clean", messy_dir)
+    assert not KEEPS_EVERY_HASH.search(written_plans())
