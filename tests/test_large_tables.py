@@ -246,7 +246,9 @@ def test_a_large_restatement_stores_its_inputs_without_a_shuffle(spark, messy_di
     rebalanced_loads.clear()
     monkeypatch.setattr(frames, "LARGE_BYTES", 0)
     assert rows_of(PLANS["restated_close"](spark, messy_dir)) == expected
-    assert not any(rebalanced_loads[table] for table in ("ledger", "budget", "actual_drivers", "budget_drivers"))
+    assert not any(rebalanced_loads[table] for table in ("budget", "actual_drivers", "budget_drivers"))
+    # This ledger's line numbers are scattered, so it is the exception.
+    assert rebalanced_loads["ledger"]
 
 
 def test_large_increments_are_neither_sorted_nor_held_hash_by_hash(
