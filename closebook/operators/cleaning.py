@@ -13,8 +13,8 @@ from closebook.functions.money import parse_amount
 from closebook.functions.periods import parse_date, period_from_label, period_of
 from closebook.functions.text import account_key, cost_center_key
 from closebook.rules import ACCOUNT_ACRONYMS, POSTING_DATE_FORMATS
-from closebook.scaling.frames import computed_once, is_large
-from closebook.scaling.screens import hashable, repeated_keys, split
+from closebook.scaling.frames import computed_once, is_large, stack
+from closebook.scaling.screens import hashable, split_by_repeats
 from closebook.schemas import BUDGET_IDS, MONEY, conform
 
 
@@ -57,7 +57,8 @@ def count_copies(ledger: DataFrame, id_column: str = "line_id", screened: bool |
     """One row per set of copies, under its lowest id and with the size of the set as `copies`.
 
     Most rows have no copy. If `screened`, as a large ledger is by default, their hashes tell so, and only the other
-    rows are shuffled and compared. That reads the ledger three times, so turn it off for rows that are costly to make.
+    rows are shuffled and compared, in more tasks the more they are. That reads the ledger three or four times, so
+    turn it off for rows that are costly to make.
     """
     content = content_columns(ledger, id_column)
 
@@ -66,9 +67,8 @@ def count_copies(ledger: DataFrame, id_column: str = "line_id", screened: bool |
 
     if not (is_large(ledger) if screened is None else screened):
         return sets_of(ledger)
-    hashed = hashable(ledger, content)
-    suspects, single = split(ledger, repeated_keys(ledger, hashed), hashed)
-    return single.select(*content, id_column, F.lit(1).alias("copies")).unionByName(sets_of(suspects))
+    suspects, single = split_by_repeats(ledger, hashable(ledger, content))
+    return stack(single.select(*content, id_column, F.lit(1).alias("copies")), *map(sets_of, suspects))
 
 
 def dedup_ledger(ledger: DataFrame, id_column: str = "line_id", screened: bool | None = None) -> DataFrame:

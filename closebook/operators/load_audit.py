@@ -23,8 +23,8 @@ from closebook.operators.facts import (
 )
 from closebook.operators.statements import scenario_variance
 from closebook.rules import UNASSIGNED, UNMAPPED
-from closebook.scaling.frames import one_row
-from closebook.scaling.joins import lookup
+from closebook.scaling.frames import is_large, one_row
+from closebook.scaling.joins import lookup, lookup_in_bounded_tasks
 from closebook.scaling.scratch import materialize
 from closebook.scaling.screens import possible_matches
 
@@ -41,7 +41,10 @@ def removed_duplicates(ledger: DataFrame) -> DataFrame:
     """Every row that deduplication removes, with the clean line that stays in its place."""
     repeated = materialize(count_copies(ledger).where(F.col("copies") > 1).withColumnRenamed("line_id", "kept_line_id"))
     content = content_columns(ledger)
-    members = lookup(possible_matches(ledger, repeated, content), repeated, content, "inner")
+    if is_large(ledger):
+        members = lookup_in_bounded_tasks(possible_matches(ledger, repeated, content), repeated, content, "copies")
+    else:
+        members = lookup(ledger, repeated, content, "inner")
     removed = convert_ledger(members.where(F.col("line_id") != F.col("kept_line_id")))
     return removed.select("line_id", "kept_line_id", "copies", "period", "cost_center", "account", "amount")
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial, reduce
+from math import ceil
 from typing import TypeVar
 from urllib.parse import unquote
 
@@ -18,6 +19,7 @@ T = TypeVar("T")
 LARGE_BYTES = 16 * 2**20
 # Stored rows take some twenty times their size in an aggregate or a sort.
 _STORED_BYTES_PER_TASK = 4 * 2**20
+_MOST_STRETCH = 10
 _FILES_MEASURED = 50
 
 
@@ -49,9 +51,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if few_and_small else scan
 
 
-def dealt_out(df: DataFrame, keys: Sequence[str], size: int, size_per_task: int) -> DataFrame:
-    """Partition rows of a total `size` by the keys, so that more of them make more tasks and not larger ones."""
-    return df.repartition(max(size // size_per_task + 1, df.sparkSession.sparkContext.defaultParallelism), *keys)
+def dealt_out(df: DataFrame, keys: Sequence[str], size: int, size_per_task: int, wide: bool = False) -> DataFrame:
+    """Partition rows of a total `size` by the keys, so that more of them make more tasks and not larger ones.
+
+    Beyond a certain number of tasks, Spark has each sender buffer all that it sends. For `wide` rows that takes more
+    memory than somewhat larger tasks do, so these first grow to as much as `_MOST_STRETCH` times their size.
+    """
+    context, tasks = df.sparkSession.sparkContext, size // size_per_task + 1
+    if wide:
+        unbuffered = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+        tasks = unbuffered if unbuffered < tasks <= unbuffered * _MOST_STRETCH else tasks
+    return df.repartition(max(tasks, context.defaultParallelism), *keys)
 
 
 def stored_bytes(df: DataFrame) -> int:
@@ -62,18 +72,19 @@ def stored_bytes(df: DataFrame) -> int:
     return sum(sizes) * len(files) // max(len(measured), 1)
 
 
-def is_large(df: DataFrame) -> bool:
-    """Whether the frame reads more than `LARGE_BYTES` of files."""
-    return stored_bytes(df) > LARGE_BYTES
+def is_large(df: DataFrame, share: float = 1) -> bool:
+    """Whether the frame reads more than `LARGE_BYTES` of files, counting only a `share` of them."""
+    return stored_bytes(df) * share > LARGE_BYTES
 
 
-def in_bounded_tasks(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def in_bounded_tasks(df: DataFrame, keys: Sequence[str], share: float = 1, wide: bool = False) -> DataFrame:
     """Deal out a large stored table ahead of an aggregate that keeps most of it. No key may have very many rows.
 
     Spark would otherwise start the aggregate in the reading tasks, each of which would hold all that it reads.
+    `share` is the part of the stored rows that the frame has left, and `wide` is as for `dealt_out`.
     """
-    size = stored_bytes(df)
-    return dealt_out(df, keys, size, _STORED_BYTES_PER_TASK) if size > LARGE_BYTES else df
+    size = ceil(stored_bytes(df) * share)
+    return dealt_out(df, keys, size, _STORED_BYTES_PER_TASK, wide) if size > LARGE_BYTES else df
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -1,10 +1,15 @@
-"""A many-to-one join that stays balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.scaling.frames import dealt_out
+from closebook.scaling.screens import hashable
+
+_ROWS_PER_JOIN_TASK = 200_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one row per key. A null key matches a null key.
@@ -17,3 +22,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def lookup_in_bounded_tasks(rows: DataFrame, table: DataFrame, keys: Sequence[str], matches: str) -> DataFrame:
+    """An inner `lookup` in which more matches make more tasks and not larger ones.
+
+    The column `matches` of `table` says how many of the rows have each key. A key with more than a task should hold
+    is cut into pieces by the rows' other columns. Only the hashes of such keys, fewer than the tasks, are broadcast.
+    """
+    key_hash = F.hash(*hashable(rows, keys))
+    pieces = F.ceil(F.col(matches) / _ROWS_PER_JOIN_TASK).cast("int")
+    hot = table.where(pieces > 1).groupBy(key_hash.alias("_hash")).agg(F.max(pieces).alias("_pieces"))
+    (size,) = table.agg(F.sum(matches)).first()
+
+    def side(df: DataFrame, piece: Column) -> DataFrame:
+        others = [name for name in df.columns if name not in keys]
+        cut = df.withColumn("_hash", key_hash).join(F.broadcast(hot), "_hash", "left").withColumn("_piece", piece)
+        # Structs are equal where both have a null, and the number in front makes them quick to sort.
+        keyed = cut.select(F.expr("_hash ^ _piece").alias("_slot"), F.struct(*keys).alias("_key"), *others)
+        return dealt_out(keyed, ["_slot", "_key"], size or 0, _ROWS_PER_JOIN_TASK, wide=True)
+
+    count = F.coalesce("_pieces", F.lit(1))
+    in_one_piece = side(rows, F.pmod(F.hash(*hashable(rows, rows.columns)), count))
+    in_every_piece = side(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return in_one_piece.join(in_every_piece, ["_slot", "_key"]).select("_key.*", "*").drop("_slot", "_key")

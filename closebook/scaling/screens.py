@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from closebook.scaling.frames import is_large, stored_bytes
+from closebook.scaling.frames import in_bounded_tasks, is_large, stored_bytes
 from closebook.scaling.scratch import materialize
 
 Keys = Sequence[Column | str]
@@ -25,6 +25,8 @@ _HASH_BITS = 40
 _LEAST_RANGES = 2 ** (_HASH_BITS - 31)
 _STORED_BYTES_PER_RANGE = 16 * 2**20
 _BATCHES_PER_SORT = 100
+# A key is hot if it has more rows than this among those that are sorted together.
+_HOT_ROWS_PER_SORT = 1000
 
 
 def hashable(rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -45,8 +47,8 @@ def _bits() -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (0, 6, 12)))
 
 
-def _screen(hashed: DataFrame) -> DataFrame:
-    return hashed.groupBy(_word().alias("_word")).agg(F.bit_or(_bits()).alias("_bits"))
+def _screen(hashed: DataFrame, *also: Column) -> DataFrame:
+    return hashed.groupBy(_word().alias("_word")).agg(F.bit_or(_bits()).alias("_bits"), *also)
 
 
 def _range_width(*tables: DataFrame) -> int:
@@ -59,29 +61,43 @@ def _hashes_by_range(rows: DataFrame, keys: Keys, width: int) -> GroupedData:
 
     An aggregate would keep an entry for nearly every row that its task reads. Here a task holds a few batches at a
     time and sends four bytes a row. A list has a hash twice at most, so a hot key collapses before the shuffle.
+    Its hash comes once more in a list that is marked `hot`.
     """
 
+    def lists_of(hashes: np.ndarray, hot: bool) -> pa.RecordBatch:
+        ranges, offsets = np.divmod(hashes, width)
+        filled, firsts = np.unique(ranges, return_index=True)
+        lists = pa.ListArray.from_arrays(np.append(firsts, len(offsets)), offsets.astype(np.int32))
+        return pa.record_batch({"start": filled * width, "offsets": lists, "hot": np.full(len(filled), hot)})
+
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := [batch["_hash"].to_numpy() for batch in islice(batches, _BATCHES_PER_SORT)]:
             distinct, counts = np.unique(np.concatenate(some), return_counts=True)
-            ranges, offsets = np.divmod(np.repeat(distinct, np.minimum(counts, 2)), width)
-            filled, firsts = np.unique(ranges, return_index=True)
-            lists = pa.ListArray.from_arrays(np.append(firsts, len(offsets)), offsets.astype(np.int32))
-            yield pa.record_batch({"start": filled * width, "offsets": lists})
+            yield lists_of(np.repeat(distinct, np.minimum(counts, 2)), hot=False)
+            if counts.max() > _HOT_ROWS_PER_SORT:
+                yield lists_of(distinct[counts > _HOT_ROWS_PER_SORT], hot=True)
 
     hashes = _with_hash(rows, keys).select("_hash")
-    return hashes.mapInArrow(listed, "start bigint, offsets array<int>").groupBy("start")
+    return hashes.mapInArrow(listed, "start bigint, offsets array<int>, hot boolean").groupBy("start")
 
 
 def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
-    """A screen of the keys that occur more than once. Only their hashes are shuffled."""
+    """A screen of the keys that occur more than once. Only their hashes are shuffled.
+
+    Each word also has the `_hot_bits` of its hot keys, if any, and an estimate of its keys' `_share` of the rows.
+    """
+    width = _range_width(rows)
 
     def repeated(start: tuple[pa.Scalar], lists: pa.Table) -> pa.Table:
         offsets, counts = np.unique(pc.list_flatten(lists["offsets"]), return_counts=True)
-        return pa.table({"_hash": offsets[counts > 1].astype(np.int64) + start[0].as_py()})
+        repeats = offsets[counts > 1].astype(np.int64)
+        hot = np.isin(repeats, pc.list_flatten(lists["offsets"].filter(lists["hot"])))
+        shares = counts[counts > 1] / counts.sum() * width / 2**_HASH_BITS
+        return pa.table({"_hash": repeats + start[0].as_py(), "_hot": hot, "_share": shares})
 
-    ranges = _hashes_by_range(rows, keys, _range_width(rows))
-    return materialize(_screen(ranges.applyInArrow(repeated, "_hash bigint")))
+    found = _hashes_by_range(rows, keys, width).applyInArrow(repeated, "_hash bigint, _hot boolean, _share double")
+    hot_bits = F.bit_or(F.when(F.col("_hot"), _bits()))
+    return materialize(_screen(found, hot_bits.alias("_hot_bits"), F.sum("_share").alias("_share")))
 
 
 def shared_keys(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
@@ -109,6 +125,23 @@ def split(rows: DataFrame, screen: DataFrame, keys: Keys) -> tuple[DataFrame, Da
     return tuple(probed.where(side).drop("_hash", *screen.columns) for side in (caught, ~caught))
 
 
+def split_by_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[list[DataFrame], DataFrame]:
+    """The rows whose keys may repeat, in parts that have no key in common, and those whose keys surely do not.
+
+    Each part can be aggregated by the keys in bounded tasks. Many rows are dealt out for that, except those of hot
+    keys, which had better collapse in the tasks that read them.
+    """
+    screen = repeated_keys(rows, keys)
+    suspects, single = split(rows, screen, keys)
+    caught_in_vain = (F.bit_count("_bits") / 64) ** 3 / 2**_WORD_BITS
+    caught, hot_words = screen.agg(F.sum(F.col("_share") + caught_in_vain), F.count("_hot_bits")).first()
+    share = min(caught or 0, 1)
+    if not (hot_words and is_large(rows, share)):
+        return [in_bounded_tasks(suspects, keys, share, wide=True)], single
+    hot, others = split(suspects, screen.selectExpr("_word", "_hot_bits AS _bits").dropna(), keys)
+    return [in_bounded_tasks(others, keys, share, wide=True), hot], single
+
+
 def split_by_table(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys may occur in `table`, and those whose keys surely do not. Null matches null."""
     typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in hashable(rows, keys)]

@@ -12,17 +12,18 @@ from closebook.operators.claims import extract_claims
 from closebook.operators.cleaning import count_copies
 from closebook.operators.star import reconcile_model
 from closebook.plans.catalog import PLANS
-from closebook.scaling import frames, screens
+from closebook.scaling import frames, joins, screens
 from closebook.scaling.medians import median_and_deviation
 from closebook.scaling.scratch import materialize
 from closebook.sources.inputs import read_inputs
 from closebook.sources.store import TableStore
 from closebook.sources.warehouse import read_warehouse
 from closebook.streaming.corrections import RESTATED_PNL, correction_applier
-from tests.support.tables import assert_same_table, frame, in_order, rows_of, run_sql
+from tests.support.tables import assert_same_table, frame, in_order, rows_of, run_sql, write_inputs
 
 COMPARES_ONLY_SUSPECTS = re.compile(r"[Cc]ondition ?: [^\n]*_bits.*?hashpartitioning\(document_no", re.DOTALL)
 KEEPS_EVERY_HASH = re.compile(r"Keys \[1\]: \[_?hash#")
+COMPARES_WHILE_READING = re.compile(r"hashpartitioning\(document_no.*ENSURE_REQUIREMENTS")
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
@@ -73,6 +74,17 @@ def rent_line(line_id, amount="5"):
     return line_id, f"D{line_id}", "2026-09-01", "HQ", "Rent", amount, "memo", datetime(2026, 9, 2)
 
 
+def ledger_of(folder, documents):
+    """Inputs whose ledger has a line without a memo for each document number. Equal numbers make copies."""
+    folder.mkdir(exist_ok=True)
+    lines = [(line_id, *rent_line(number)[1:6], None, datetime(2026, 9, 2)) for line_id, number in enumerate(documents)]
+    return write_inputs(folder, {"gl_raw": lines})
+
+
+def most_rows_in_a_task(df):
+    return max(df.rdd.glom().map(len).collect())
+
+
 def ledger_file(spark, file_id, line):
     content = "\n".join(",".join(map(str, record)) for record in (schemas.RAW_LEDGER, line))
     return frame(spark, schemas.CSV_FILES, [(file_id, "name", "ledger", datetime(2026, 10, file_id), content)])
@@ -316,3 +328,21 @@ def test_the_tokens_of_a_text_are_sorted_only_three_times(spark, messy_dir, plan
 def test_cleaning_keeps_no_entry_per_ledger_row(spark, messy_dir, as_if_large, written_plans):
     checked(spark, "ledger_clean", messy_dir)
     assert not KEEPS_EVERY_HASH.search(written_plans())
+
+
+def test_the_duplicate_list_keeps_tasks_small_however_many_the_copies(
+    spark, tmp_path, as_if_large, as_on_a_cluster, monkeypatch, written_plans
+):
+    monkeypatch.setattr(joins, "_ROWS_PER_JOIN_TASK", 200, raising=False)
+    removed = checked(spark, "duplicate_audit", ledger_of(tmp_path, [*range(3000)] * 2 + [7] * 900))
+    assert most_rows_in_a_task(removed) < 700
+    assert not COMPARES_WHILE_READING.search(written_plans())
+
+
+def test_wide_rows_stay_within_an_unbuffered_shuffle_while_their_tasks_can_grow(spark, plan_of):
+    def tasks_for(size, wide):
+        plan = plan_of(frames.dealt_out(spark.range(9), ["id"], size, 10, wide))
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    assert [tasks_for(size, True) for size in (995, 2005, 19_995, 20_005)] == [100, 200, 200, 2001]
+    assert tasks_for(2005, False) == 201
