@@ -346,3 +346,14 @@ def test_wide_rows_stay_within_an_unbuffered_shuffle_while_their_tasks_can_grow(
 
     assert [tasks_for(size, True) for size in (995, 2005, 19_995, 20_005)] == [100, 200, 200, 2001]
     assert tasks_for(2005, False) == 201
+
+
+def test_more_copies_make_more_tasks_for_the_duplicate_count(spark, tmp_path, as_if_large, monkeypatch, plan_of):
+    def tasks_for(name, documents):
+        plan = plan_of(checked(spark, "dedup_audit", ledger_of(tmp_path / name, documents)))
+        assert not COMPARES_WHILE_READING.search(plan)
+        return int(re.search(r"hashpartitioning\(document_no.*, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    monkeypatch.setattr(frames, "_STORED_BYTES_PER_TASK", 3000)
+    assert tasks_for("large", [*range(6000)] * 2) > 3 * tasks_for("small", [*range(1000)] * 2)
+    assert tasks_for("few_copies", [*range(12_000), 7]) == spark.sparkContext.defaultParallelism
