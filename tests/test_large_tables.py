@@ -197,7 +197,7 @@ def test_amounts_are_dealt_out_before_they_are_collected_for_medians(spark, mess
 
 def test_the_pack_deals_out_the_fact_before_its_finest_sums(spark, small_dir, as_if_large, written_plans):
     assert not checked(spark, "report_pack", small_dir).isEmpty()
-    assert len(re.findall(r"hashpartitioning\(.*cost_center.*REPARTITION_BY_NUM", written_plans())) == 5
+    assert len(re.findall(r"hashpartitioning\(.*cost_center.*REPARTITION_BY_NUM", written_plans())) == 6
 
 
 def test_more_text_makes_more_tasks_for_the_claims_and_their_payloads(spark, messy_dir, as_on_a_cluster, monkeypatch):
@@ -357,3 +357,13 @@ def test_more_copies_make_more_tasks_for_the_duplicate_count(spark, tmp_path, as
     monkeypatch.setattr(frames, "_STORED_BYTES_PER_TASK", 3000)
     assert tasks_for("large", [*range(6000)] * 2) > 3 * tasks_for("small", [*range(1000)] * 2)
     assert tasks_for("few_copies", [*range(12_000), 7]) == spark.sparkContext.defaultParallelism
+
+
+def test_cleaning_deals_out_many_copies_but_collapses_a_hot_line_first(
+    spark, tmp_path, as_if_large, as_on_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(frames, "_STORED_BYTES_PER_TASK", 5000)
+    data_dir = ledger_of(tmp_path, [*range(3000)] * 2 + [7] * 5000)
+    assert most_rows_in_a_task(checked(spark, "ledger_clean", data_dir)) < 500
+    (dealt_out, hot), single = screens.split_by_repeats(*read_inputs(spark, data_dir, "gl_raw"), ["document_no"])
+    assert (dealt_out.count(), hot.count(), single.count()) == (5998, 5002, 0)
